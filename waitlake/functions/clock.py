@@ -8,6 +8,7 @@ LAST_MINUTE = 24 * 60 - 1
 
 _INTEGER = r" *[+-]?[0-9]{1,6} *"
 _CLOCK = rf"\A{_INTEGER}:{_INTEGER}\z"
+_STANDARD_LIST = r"\A(?:[0-9][0-9]:[0-5][0-9],)*+\z"
 
 
 def clock_minutes(text: Column) -> Column:
@@ -17,6 +18,12 @@ def clock_minutes(text: Column) -> Column:
     return F.when(text.rlike(_CLOCK), hours * 60 + minutes).otherwise(MALFORMED)
 
 
+def all_standard(texts: Column) -> Column:
+    """True if every element of a non-empty array is zero-padded ``HH:MM``. One match checks the whole array."""
+    joined = F.concat(F.array_join(texts, ",", "?"), F.lit(","))
+    return F.octet_length(F.regexp_extract(joined, _STANDARD_LIST, 0)) == len("HH:MM,") * F.size(texts)
+
+
 def is_time_of_day(minutes: Column) -> Column:
     return minutes.between(0, LAST_MINUTE)
 

@@ -12,32 +12,33 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_body"
 
 
-def _parse_whole(body: Column, element_type: str) -> Column:
-    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":""}}]'))
-    parsed = F.from_json(wrapped, f"ARRAY<{element_type}>", STRICT_JSON)
+def parse_object(body: Column, fields: dict[str, str]) -> Column:
+    """The declared ``fields`` (name to type) of a body that is one JSON object, as a struct.
+
+    A field that cannot be read as its type is null. That includes a syntax error inside it, so a null field
+    leaves open whether the body is valid; ``is_object`` settles that.
+    """
+    declared = ", ".join(f"{name}: {kind}" for name, kind in (fields | {_END_MARK: "BOOLEAN"}).items())
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":true}}]'))
+    parsed = F.from_json(wrapped, f"ARRAY<STRUCT<{declared}>>", STRICT_JSON)
 
     def unwrap(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & F.get(pair, 1)[_END_MARK].isNotNull(), F.get(pair, 0))
+        return F.when((F.size(pair) == 2) & F.get(pair, 1)[_END_MARK], F.get(pair, 0))
 
     # Going through a one-element array names the parsed value, so that the body is parsed only once.
     return F.get(F.transform(F.array(parsed), unwrap), 0)
 
 
-def parse_object(body: Column, fields: dict[str, str]) -> Column:
-    """The declared ``fields`` (name to type) of a body that is one JSON object, as a struct.
-
-    A field that cannot be read as its type is null. That includes a syntax error inside it, so a null field
-    leaves open whether the body is valid; ``object_members`` settles that.
-    """
-    declared = ", ".join(f"{name}: {kind}" for name, kind in (fields | {_END_MARK: "STRING"}).items())
-    return _parse_whole(body, f"STRUCT<{declared}>")
+def is_object(body: Column) -> Column:
+    """True if the body is exactly one valid JSON object. Never null."""
+    return parse_object(body, {}).isNotNull()
 
 
-def object_members(body: Column) -> Column:
-    """A map from each key of the body to its value as text; null unless the body is one valid JSON object."""
-    return _parse_whole(body, "MAP<STRING, STRING>")
+def member(body: Column, key: str, kind: str) -> Column:
+    """One member of a body that is known to be valid; null if it is absent, null or not of that type."""
+    return F.from_json(body, f"{key} {kind}", STRICT_JSON)[key]
 
 
-def delivered_body(status: Column, body: Column) -> Column:
-    """The body of a response that had neither a transport failure (null status) nor an HTTP error."""
-    return F.when(status < 400, body)
+def delivered_body() -> Column:
+    """The ``body`` of a response that had neither a transport failure (null ``status``) nor an HTTP error."""
+    return F.when(F.col("status") < 400, F.col("body"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waitlake.functions.dates import UTC_OFFSET_HOURS, date_chunks, days_between, iso_date, previous_local_day
 from waitlake.operators.catalog import store_ids
 from waitlake.operators.days import is_among
-from waitlake.schemas import STORE_DAY
+from waitlake.schemas import REQUEST_KEY, STORE_DAY
 
 MODES = ("full", "fastscan")
 
@@ -118,6 +118,22 @@ def chunk_grid(stores: DataFrame, open_dates: DataFrame, saved: DataFrame, date_
     return flagged.fillna({"is_saved": False})
 
 
+def chunks_to_request(grid: DataFrame, mode: str) -> DataFrame:
+    """The chunks of ``chunk_grid`` that are neither saved nor, in fastscan mode, over before the store's opening.
+
+    ``request_rank`` numbers a store's chunks from 1 for the newest. A fetcher may stop at the first empty one.
+    """
+    pruned = F.lit(_is_fastscan(mode)) & (F.col("chunk_end") < F.col("earliest_date"))
+    rank = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("chunk_start")))
+    return grid.where(~F.col("is_saved") & ~pruned.eqNullSafe(True)).select(*REQUEST_KEY, rank.alias("request_rank"))
+
+
+def _is_fastscan(mode: str) -> bool:
+    if mode not in MODES:
+        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")
+    return mode == "fastscan"
+
+
 def walk_chunks(grid: DataFrame, answers: DataFrame, mode: str, failed_as_empty: bool = True) -> DataFrame:
     """The ``outcome`` of each chunk of ``chunk_grid``, given the dated answers to its requests.
 
@@ -132,8 +148,6 @@ def walk_chunks(grid: DataFrame, answers: DataFrame, mode: str, failed_as_empty:
     Two findings lower ``open_date``: an ingested chunk whose readings begin after its first day, and an empty chunk,
     which dates the opening to the oldest day of the chunk before it in the walk.
     """
-    if mode not in MODES:
-        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")
     newest_first = Window.partitionBy("store_id").orderBy(F.desc("chunk_start"))
     newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -143,7 +157,7 @@ def walk_chunks(grid: DataFrame, answers: DataFrame, mode: str, failed_as_empty:
     known_opening = F.least("earliest_date", F.min(late_start).over(newer))
     if_reached = (
         F.when(is_saved, "saved")
-        .when(F.lit(mode == "fastscan") & (F.col("chunk_end") < known_opening), "pruned")
+        .when(F.lit(_is_fastscan(mode)) & (F.col("chunk_end") < known_opening), "pruned")
         .when(state.isNull(), "empty" if failed_as_empty else "unanswered")
         .when(state == "empty", "empty")
         .when(state != "ok", "rejected")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlake.functions.columns import computed_once, or_zero
-from waitlake.functions.json_text import STRICT_JSON, delivered_body, object_members
+from waitlake.functions.json_text import STRICT_JSON, delivered_body, is_object, member
 from waitlake.functions.values import empty_to_null, parse_integer
 from waitlake.operators.skew import first_per_key, lookup, number_within
 from waitlake.schemas import STORE_COLUMNS, STORE_TEXTS
@@ -32,6 +32,11 @@ def with_identity(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return lookup(rows, known_stores(stores), ["store_id"])
 
 
+def with_listing(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Like ``with_identity``, but keep all rows. ``is_listed`` is true for known stores and null for the others."""
+    return lookup(rows, known_stores(stores).withColumn("is_listed", F.lit(True)), ["store_id"], "left")
+
+
 def with_id_rank(stores: DataFrame) -> DataFrame:
     """Add ``id_rank``: the place of the row's id among the distinct ids, from 1."""
     ranks = number_within(store_ids(stores), [], ["store_id"], "id_rank").withColumn("id_rank", F.col("id_rank") + 1)
@@ -40,9 +45,8 @@ def with_id_rank(stores: DataFrame) -> DataFrame:
 
 def _with_array(responses: DataFrame, key: str) -> DataFrame:
     """Add ``failed``, and as ``key`` the elements of the body's array of that name, as text; empty without one."""
-    body = delivered_body(F.col("status"), F.col("body"))
-    elements = F.from_json(body, f"{key} ARRAY<STRING>", STRICT_JSON)[key]
-    checked = responses.withColumn("failed", computed_once(object_members(body).isNull()))
+    elements = member(F.col("body"), key, "ARRAY<STRING>")
+    checked = responses.withColumn("failed", computed_once(~is_object(delivered_body())))
     return checked.withColumn(key, F.coalesce(F.when(~F.col("failed"), elements), F.array()))
 
 

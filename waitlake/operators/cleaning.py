@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waitlake.functions.clock import clock_minutes, hour_of, is_time_of_day
 from waitlake.functions.columns import computed_once
 from waitlake.functions.values import finite_or_null
-from waitlake.operators.skew import colocate, last_per_key
+from waitlake.operators.skew import has_hot_group, last_per_key
 from waitlake.schemas import STORE_DAY, TICKET_COUNTS
 
 
@@ -17,10 +17,15 @@ def clean_readings(stored: DataFrame) -> DataFrame:
     stored, a store-day has at most 1,440 clean readings, so it is safe to window over. The result normally is
     partitioned by store-day already.
     """
-    timed = colocate(stored, STORE_DAY).withColumn("minute", computed_once(clock_minutes(F.col("obs_time"))))
-    latest = last_per_key(timed.where(is_time_of_day(F.col("minute"))), [*STORE_DAY, "minute"], ["row_no"])
+    minute = F.col("minute")
+    timed = stored.withColumn("minute", computed_once(clock_minutes(F.col("obs_time")))).where(is_time_of_day(minute))
+    if has_hot_group(stored, STORE_DAY):
+        latest = last_per_key(timed, [*STORE_DAY, "minute"], ["row_no"])
+    else:
+        next_minute = F.lead(minute).over(Window.partitionBy(*STORE_DAY).orderBy(minute, "row_no"))
+        latest = timed.withColumn("is_last", ~next_minute.eqNullSafe(minute)).where("is_last").drop("is_last")
     counts = {count: finite_or_null(F.col(count)) for count in TICKET_COUNTS}
-    return latest.withColumns(counts | {"hour_of_day": hour_of(F.col("minute"))})
+    return latest.withColumns(counts | {"hour_of_day": hour_of(minute)})
 
 
 def announced_waits(stored: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 1. Equal vectors are reduced to the few ids that can be anyone's neighbour, so copies cannot crowd a cell.
 2. Space is cut at quantiles, level by level, until no cell holds more than ``cell_size`` points.
 3. The neighbours in a point's own cell give a radius that its true neighbours cannot lie beyond.
-4. The point is sent down the levels to just those cells whose bounding box comes within that radius.
+4. The point is sent down the levels to just those cells whose bounding box comes within that radius. Each of them
+   answers with its few closest members.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ def distance(left: Column, right: Column, dimensions: int) -> Column:
     return _length(left[axis] - right[axis] for axis in range(dimensions))
 
 
-def _length(components) -> Column:
+def _length(components: Iterable[Column]) -> Column:
     first, *rest = (F.pow(component, 2) for component in components)
     return F.sqrt(sum(rest, first))
 
@@ -33,40 +36,22 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
     # A point finds itself as well, so the search is for one more.
     wanted = k + 1
     points = materialize(points)
-    members, levels = _divide(top_per_key(points, ["vector"], ["id"], wanted, "copy_no"), dimensions, max(cell_size, wanted))
+    eligible = top_per_key(points, ["vector"], ["id"], wanted, "copy_no")
+    members, levels = _divide(eligible, dimensions, max(cell_size, wanted))
     cells = members.groupBy("cell").agg(F.collect_list(F.struct("id", "vector")).alias("members"))
 
-    vector, radius = F.col("vector"), F.col("radius")
-    candidates = F.transform(
-        "members",
-        lambda member: F.struct(
-            distance(vector, member["vector"], dimensions).alias("distance"), member["id"].alias("neighbour_id")
-        ),
-    )
-    at_home = F.get(F.sort_array(candidates["distance"]), wanted - 1)
-    probes = lookup(members.where("copy_no = 1"), cells, ["cell"]).select(
-        "vector", F.least(at_home, "reach").alias("radius"), F.lit("").alias("cell")
-    )
+    def measure(member: Column) -> Column:
+        away = distance(F.col("vector"), member["vector"], dimensions)
+        return F.struct(away.alias("distance"), member["id"].alias("neighbour_id"))
 
-    to_box = _length(
-        F.greatest(F.col("low")[axis] - vector[axis], vector[axis] - F.col("high")[axis], F.lit(0.0))
-        for axis in range(dimensions)
-    )
-    for depth, boxes in enumerate(levels[1:]):
-        children = boxes.groupBy(F.substring("cell", 1, depth).alias("cell")).agg(
-            F.collect_list(F.struct(F.col("cell").alias("child"), "low", "high")).alias("children")
-        )
-        probes = (
-            lookup(probes, children, ["cell"], "left")
-            .select("vector", "radius", "cell", F.inline_outer("children"))
-            .where(F.col("child").isNull() | (to_box <= radius))
-            .select("vector", "radius", F.coalesce("child", "cell").alias("cell"))
-        )
+    measured = F.transform("members", measure)
+    radius = F.least(F.get(F.sort_array(measured["distance"]), wanted - 1), "reach")
+    probes = lookup(members.where("copy_no = 1"), cells, ["cell"]).select("vector", radius.alias("radius"))
+    closest = F.slice(F.sort_array(F.filter(measured, lambda each: each["distance"] <= F.col("radius"))), 1, wanted)
+    found = lookup(_route(probes, levels, dimensions), cells, ["cell"]).select("vector", F.explode(closest).alias("near"))
 
-    closest = F.slice(F.sort_array(F.filter(candidates, lambda found: found["distance"] <= radius)), 1, wanted)
-    found = lookup(probes, cells, ["cell"]).select("vector", F.explode(closest).alias("found"))
-    nearest = top_per_key(found, ["vector"], ["found"], wanted, "place").groupBy("vector")
-    nearest = nearest.agg(F.sort_array(F.collect_list("found")).alias("nearest"))
+    nearest = top_per_key(found, ["vector"], ["near"], wanted, "place")
+    nearest = nearest.groupBy("vector").agg(F.sort_array(F.collect_list("near")).alias("nearest"))
     others = F.slice(F.filter("nearest", lambda near: near["neighbour_id"] != F.col("id")), 1, k)
     return (
         lookup(points, nearest, ["vector"])
@@ -78,28 +63,24 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
 def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Give each point a ``cell``, named by the branches that lead to it, and return the boxes of each level too.
 
-    ``reach`` is a radius within which a point has more than ``cell_size`` others, for when its own cell has few.
+    ``reach`` is a radius that holds more than ``cell_size`` points, for when the point's own cell has too few.
     """
     vector, axes = F.col("vector"), range(dimensions)
 
-    def per_axis(aggregate) -> Column:
+    def per_axis(aggregate: Callable[[Column], Column]) -> Column:
         return F.array(*(aggregate(vector[axis]) for axis in axes))
 
-    box = [
-        F.count("*").alias("size"),
-        per_axis(F.min).alias("low"),
-        per_axis(F.max).alias("high"),
-        per_axis(F.var_pop).alias("variance"),
-    ]
-    widths = F.arrays_zip(F.zip_with("low", "high", lambda low, high: high > low), "variance", F.lit(list(axes)))
-    widest_axis = F.array_max(widths)["2"]
-    to_far_corner = _length(
-        F.greatest(vector[axis] - F.col("low")[axis], F.col("high")[axis] - vector[axis]) for axis in axes
-    )
+    box = [F.count("*").alias("size"), per_axis(F.min).alias("low"), per_axis(F.max).alias("high")]
+    widths = F.zip_with("high", "low", lambda high, low: high - low)
+    widest_axis = (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
     value, low, high = (F.get(name, F.col("axis")) for name in ["vector", "low", "high"])
     # A cut at the greatest value would split nothing off, so it moves to the least.
     branch = F.size(F.filter("cuts", lambda cut: value > F.when(cut < high, cut).otherwise(low)))
     is_split = F.col("cuts").isNotNull()
+    moved = {
+        "cell": F.when(is_split, F.concat("cell", branch.cast("string"))).otherwise(F.col("cell")),
+        "reach": F.when(is_split, distance(F.col("high"), F.col("low"), dimensions)).otherwise(F.col("reach")),
+    }
 
     points = materialize(points.withColumns({"cell": F.lit(""), "reach": F.lit(float("inf"))}))
     levels = []
@@ -111,8 +92,27 @@ def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFra
             return points, levels
         cuts = lookup(points, crowded, ["cell"]).groupBy(*crowded.columns)
         cuts = cuts.agg(F.percentile_approx(value, _CUT_SHARES, 100).alias("cuts"))
-        moved = {
-            "cell": F.when(is_split, F.concat("cell", branch.cast("string"))).otherwise(F.col("cell")),
-            "reach": F.when(is_split, to_far_corner).otherwise(F.col("reach")),
-        }
         points = materialize(lookup(points, cuts, ["cell"], "left").withColumns(moved).select(*points.columns))
+
+
+def _route(probes: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+    """One row per probe and undivided ``cell`` whose box comes within the probe's ``radius``."""
+    vector, low, high = F.col("vector"), F.col("low"), F.col("high")
+    to_box = _length(
+        F.greatest(low[axis] - vector[axis], vector[axis] - high[axis], F.lit(0.0)) for axis in range(dimensions)
+    )
+    children = F.collect_list(F.struct(F.col("cell").alias("child"), low, high)).alias("children")
+
+    probes = probes.withColumn("cell", F.lit(""))
+    for depth, boxes in enumerate(levels[1:]):
+        if depth == 0:
+            probes = probes.withColumn("children", boxes.agg(children).scalar())
+        else:
+            by_parent = boxes.groupBy(F.substring("cell", 1, depth).alias("cell")).agg(children)
+            probes = lookup(probes, by_parent, ["cell"], "left")
+        probes = (
+            probes.select("vector", "radius", "cell", F.inline_outer("children"))
+            .where(F.col("child").isNull() | (to_box <= F.col("radius")))
+            .select("vector", "radius", F.coalesce("child", "cell").alias("cell"))
+        )
+    return probes

@@ -13,7 +13,7 @@ a stray time, or a malformed time at a day's edge therefore shifts all earlier d
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitlake.functions.clock import is_time_of_day
+from waitlake.functions.clock import clock_minutes, is_time_of_day
 from waitlake.functions.columns import computed_once
 from waitlake.operators.merge import without_nan
 from waitlake.operators.responses import decode, latest_answers, response_days, unpack_readings, with_days
@@ -85,11 +85,12 @@ def _cut_into_days(dated: DataFrame) -> DataFrame:
     positions = F.sequence(F.lit(0), F.col("n_times") - 1)
     return (
         dated.withColumnRenamed("day_starts", "rule_starts")
+        .withColumn("minutes", computed_once(F.transform("times", clock_minutes)))
         .withColumn("valid", computed_once(F.filter(positions, lambda pos: is_time_of_day(F.get(minutes, pos)))))
         .withColumn("smooth", computed_once(F.transform(valid, median_of_three)))
         .withColumn("day_starts", computed_once(F.array_prepend(F.sort_array(deepest), 0)))
         .withColumn("slack", n_requested - F.size("day_starts"))
-        .drop("valid", "smooth")
+        .drop("minutes", "valid", "smooth")
     )
 
 

@@ -13,23 +13,22 @@ A response has exactly one state:
 ``ok``         anything else; absent metrics are null, surplus elements and unknown keys are ignored
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitlake.functions.clock import MALFORMED, clock_minutes
+from waitlake.functions.clock import MALFORMED, all_standard, clock_minutes
 from waitlake.functions.columns import all_of, any_of, computed_once
-from waitlake.functions.json_text import delivered_body, object_members, parse_object
+from waitlake.functions.json_text import delivered_body, is_object, member, parse_object
 from waitlake.functions.values import comparable_number, is_bad_value, parse_metric
 from waitlake.operators.skew import last_per_key
-from waitlake.schemas import METRICS, TICKET_COUNTS, WAITS
+from waitlake.schemas import METRICS, WAITS
 
 REJECTED_STATES = ["ragged", "bad_value"]
 
-_NUMERIC_BODY = {"times": "ARRAY<STRING>"} | dict.fromkeys(METRICS, "ARRAY<DOUBLE>")
-_TEXT_BODY = dict.fromkeys(_NUMERIC_BODY, "ARRAY<STRING>")
+_BODY = {"times": "ARRAY<STRING>"} | dict.fromkeys(METRICS, "ARRAY<DOUBLE>")
 
 
 def decode(responses: DataFrame) -> DataFrame:
@@ -41,66 +40,67 @@ def decode(responses: DataFrame) -> DataFrame:
     each metric    its typed array, empty if absent
     ``numbers``    a struct of the metrics as ``comparable_number`` arrays, for audits
 
-    Most bodies hold five arrays of plain numbers and are read once, straight into their types. The rest are read
-    again as text, which is several times slower but tells every kind of fault apart.
+    Most arrays hold plain numbers and are read once, straight into their type. Only the others are read again as
+    text, which is several times slower but tells quoted numbers, spellings of null and bad values apart.
     """
     for columns in _decoding_steps():
         responses = responses.withColumns(columns)
-    return responses.drop("_numeric", "_plain", "_text", "_members")
+    return responses.drop("_parsed", "_plain", "_texts")
 
 
 @cache
 def _decoding_steps() -> list[dict[str, Column]]:
-    body = delivered_body(F.col("status"), F.col("body"))
-    numeric, plain, text, members = F.col("_numeric"), F.col("_plain"), F.col("_text"), F.col("_members")
-    state, times = F.col("state"), F.col("times")
+    body, state = delivered_body(), F.col("state")
+    plain, texts = F.col("_plain"), F.col("_texts")
+
+    def as_text(metric: str) -> Column:
+        return F.when(plain[metric].isNull() & (F.size("times") > 0), member(body, metric, "ARRAY<STRING>"))
 
     def typed(metric: str) -> Column:
-        quick = numeric[metric].cast("array<bigint>" if metric in WAITS else "array<double>")
-        careful = F.transform(text[metric], partial(parse_metric, metric))
-        return F.when(plain, quick).otherwise(F.coalesce(careful, F.array()))
+        quick = plain[metric].cast("array<bigint>") if metric in WAITS else plain[metric]
+        return F.coalesce(quick, F.transform(texts[metric], partial(parse_metric, metric)), F.array())
 
     def comparable(metric: str) -> Column:
-        return F.when(plain, numeric[metric]).otherwise(F.transform(text[metric], comparable_number)).alias(metric)
+        return F.coalesce(plain[metric], F.transform(texts[metric], comparable_number))
+
+    def per_metric(value: Callable[[str], Column]) -> Column:
+        return F.struct(*(value(metric).alias(metric) for metric in METRICS))
 
     return [
-        {"_numeric": parse_object(body, _NUMERIC_BODY)},
-        {"_plain": _is_plain(numeric), "times": numeric["times"]},
-        {"_text": F.when(~plain, parse_object(body, _TEXT_BODY)), "_members": F.when(~plain, object_members(body))},
-        {"state": computed_once(F.when(plain, "ok").otherwise(_state(text, members)))},
+        {"_parsed": parse_object(body, _BODY)},
+        {"times": F.col("_parsed.times"), "_plain": per_metric(_plain_numbers)},
+        {"_texts": per_metric(as_text)},
+        {"state": computed_once(_state(body))},
         {
-            "n_times": F.when(state == "empty", 0).when(state != "failed", F.array_size(times)),
+            "n_times": F.when(state == "empty", 0).when(state != "failed", F.array_size("times")),
             **{metric: typed(metric) for metric in METRICS},
-            "numbers": F.struct(*map(comparable, METRICS)),
+            "numbers": per_metric(comparable),
         },
     ]
 
 
-def _is_plain(body: Column) -> Column:
-    """True if all five arrays were read, are long enough and hold nothing that needs a closer look."""
-    n_times = F.array_size(body["times"])
-    infinities = F.lit([float("inf"), float("-inf")])
-    checks = [
-        n_times > 0,
-        *(F.array_size(body[metric]) >= n_times for metric in METRICS),
-        *(body[wait].try_cast("array<int>").cast("array<double>") == body[wait] for wait in WAITS),
-        *(~F.arrays_overlap(body[count], infinities).eqNullSafe(True) for count in TICKET_COUNTS),
-    ]
-    return F.coalesce(all_of(checks), F.lit(False))
+def _plain_numbers(metric: str) -> Column:
+    """The metric's array if it holds only finite numbers, for a wait only small whole ones; else null."""
+    numbers = F.col("_parsed")[metric]
+    if metric in WAITS:
+        return F.when(numbers.try_cast("array<int>").cast("array<double>") == numbers, numbers)
+    return F.when(~F.arrays_overlap(numbers, F.lit([float("inf"), float("-inf")])).eqNullSafe(True), numbers)
 
 
-def _state(body: Column, members: Column) -> Column:
-    n_times = F.array_size(body["times"])
+def _state(body: Column) -> Column:
+    n_times, plain, texts = F.array_size("times"), F.col("_plain"), F.col("_texts")
+    lengths = {metric: F.coalesce(F.array_size(plain[metric]), F.array_size(texts[metric])) for metric in METRICS}
 
     def is_ragged(metric: str) -> Column:
-        return F.map_contains_key(members, metric) & (F.coalesce(F.array_size(body[metric]), F.lit(0)) < n_times)
+        return F.coalesce(lengths[metric] < n_times, F.array_contains(F.json_object_keys(body), metric))
 
     def has_bad_value(metric: str) -> Column:
-        return F.exists(F.slice(body[metric], 1, n_times), partial(is_bad_value, metric))
+        return F.exists(F.slice(texts[metric], 1, n_times), partial(is_bad_value, metric))
 
     return (
-        F.when(members.isNull(), "failed")
-        .when(F.coalesce(n_times == 0, members["times"].isNull()), "empty")
+        F.when((n_times > 0) & all_of(F.array_size(plain[metric]) >= n_times for metric in METRICS), "ok")
+        .when(~is_object(body), "failed")
+        .when(F.coalesce(n_times == 0, member(body, "times", "STRING").isNull()), "empty")
         .when(n_times.isNull() | any_of(map(is_ragged, METRICS)), "ragged")
         .when(any_of(map(has_bad_value, METRICS)), "bad_value")
         .otherwise("ok")
@@ -123,25 +123,26 @@ def with_days(decoded: DataFrame) -> DataFrame:
     The last reading falls on ``chunk_end``, and each time the clock goes back a new day begins. A malformed time
     never begins a day. ``chunk_start`` has no say, so disorder can push readings before the requested range.
 
-    ``minutes``      the clock minutes of each time
     ``day_starts``   the position of each day's first reading
     ``oldest_date``  the date of the first of those days
     """
     for columns in _dating_steps():
         decoded = decoded.withColumns(columns)
-    return decoded
+    return decoded.drop("_minutes")
 
 
 @cache
 def _dating_steps() -> list[dict[str, Column]]:
-    minutes = F.col("minutes")
+    times, minutes, is_ok = F.col("times"), F.col("_minutes"), F.col("state") == "ok"
 
     def begins_day(pos: Column) -> Column:
-        return (pos == 0) | ((F.get(minutes, pos - 1) > F.get(minutes, pos)) & (F.get(minutes, pos) != MALFORMED))
+        by_minutes = (F.get(minutes, pos - 1) > F.get(minutes, pos)) & (F.get(minutes, pos) != MALFORMED)
+        return (pos == 0) | F.when(minutes.isNull(), F.get(times, pos - 1) > F.get(times, pos)).otherwise(by_minutes)
 
+    # Standard times are in the same order as text and as minutes, so only other series need to be parsed.
     return [
-        {"minutes": F.when(F.col("state") == "ok", F.transform("times", clock_minutes))},
-        {"day_starts": computed_once(F.filter(F.sequence(F.lit(0), F.array_size(minutes) - 1), begins_day))},
+        {"_minutes": F.when(is_ok & ~all_standard(times), F.transform(times, clock_minutes))},
+        {"day_starts": computed_once(F.when(is_ok, F.filter(F.sequence(F.lit(0), F.size(times) - 1), begins_day)))},
         {"oldest_date": F.date_sub("chunk_end", F.array_size("day_starts") - 1)},
     ]
 
@@ -156,12 +157,12 @@ def response_days(dated: DataFrame) -> DataFrame:
 
 
 def unpack_readings(days: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per reading of ``response_days``: ``keep``, ``pos``, ``obs_time``, ``minutes`` and the metrics."""
+    """One row per reading of ``response_days``: ``keep``, ``pos``, ``obs_time`` and the metrics."""
     first, length = F.col("first_pos"), F.col("n_readings")
     readings = F.arrays_zip(
         F.sequence(first, first + length - 1).alias("pos"),
         F.slice("times", first + 1, length).alias("obs_time"),
-        *(F.slice(name, first + 1, length).alias(name) for name in ["minutes", *METRICS]),
+        *(F.slice(metric, first + 1, length).alias(metric) for metric in METRICS),
     )
     return days.select(*keep, F.inline(readings))
 

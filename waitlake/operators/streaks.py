@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitlake.functions.json_text import delivered_body, object_members
+from waitlake.functions.json_text import delivered_body, is_object
 from waitlake.operators.skew import running_total
 from waitlake.session import materialize
 
@@ -16,7 +16,7 @@ def extend_streaks(lasting: DataFrame, responses: DataFrame) -> DataFrame:
     A lasting streak takes part as one failure that weighs as much as it is long. Failures belong to the same streak
     if equally many successes came before them, and the next success ends it.
     """
-    failed = object_members(delivered_body(F.col("status"), F.col("body"))).isNull()
+    failed = ~is_object(delivered_body())
     events = responses.select(
         "store_id",
         F.col("arrival").alias("first_arrival"),

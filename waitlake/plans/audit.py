@@ -103,7 +103,8 @@ def repair(lake: Lake, audit_responses: DataFrame) -> DataFrame:
     table = lake.daily
     audited = table.read(distinct_days(audit_responses))
     changes = materialize(audit.repairs(audited, audit.audit_answers(audit_responses)))
-    days = distinct_days(report("Repairing", changes.groupBy("obs_date", "action").agg(F.count("*").alias("n_stores"))))
+    planned = report("Repairing", changes.groupBy("obs_date", "action").agg(F.count("*").alias("n_stores")))
+    days = {change["obs_date"] for change in planned.rows}
     if days:
         stored = table.read(days)
         deleted = changes.where(F.col("action") == "deleted")

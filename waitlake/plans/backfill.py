@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from waitlake.operators.backfill import (
     DateRange,
     chunk_grid,
+    chunks_to_request,
     earliest_per_store,
     lower_open_dates,
     responses_to,
@@ -31,6 +32,17 @@ class Collection:
     days: DataFrame
 
 
+def _grid(lake: Lake, date_range: DateRange, require_all_days: bool) -> DataFrame:
+    telling_days = date_range.dates() if require_all_days else date_range.chunk_starts()
+    saved = saved_chunks(lake.daily.read(telling_days, skip_unreadable=True), date_range, require_all_days)
+    return chunk_grid(lake.store_list(), lake.known_open_dates(), saved, date_range)
+
+
+def plan_requests(lake: Lake, date_range: DateRange, mode: str = "full", require_all_days: bool = False) -> DataFrame:
+    """The requests whose responses a backfill with these settings may need."""
+    return chunks_to_request(_grid(lake, date_range, require_all_days), mode)
+
+
 def collect_range(
     lake: Lake,
     responses: DataFrame,
@@ -45,18 +57,15 @@ def collect_range(
     A chunk counts as saved if the store has a row on its first day, or with ``require_all_days`` on every day.
     An unreadable day counts as not saved. See ``walk_chunks`` for the outcomes and ``failed_as_empty``.
     """
-    stores = lake.stores.read()
-    answers = hold_decoded(with_days(latest_answers(decode(responses_to(date_range, responses)), REQUEST_KEY)))
-    telling_days = date_range.dates() if require_all_days else date_range.chunk_starts()
-    saved = saved_chunks(lake.daily.read(telling_days, skip_unreadable=True), date_range, require_all_days)
-    grid = chunk_grid(stores, lake.known_open_dates(), saved, date_range)
+    answers = latest_answers(decode(responses_to(date_range, responses)), REQUEST_KEY)
+    answers = hold_decoded(with_identity(with_days(answers), lake.store_list()))
     # The walk depends on what is stored, so it is fixed before anything is written.
-    walk = materialize(walk_chunks(grid, answers, mode, failed_as_empty))
+    walk = materialize(walk_chunks(_grid(lake, date_range, require_all_days), answers, mode, failed_as_empty))
 
     reached = walk.where(F.col("outcome").isin("ingested", "rejected")).select("arrival")
     used = answers.join(reached, "arrival", "left_semi")
     lake.rejected_responses.add(used.where(is_rejected()))
-    return Collection(walk.drop("arrival"), merge_responses(lake.daily, with_identity(used, stores), options))
+    return Collection(walk.drop("arrival"), merge_responses(lake.daily, used, options))
 
 
 def collect_yesterday(

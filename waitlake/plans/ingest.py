@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitlake.operators.catalog import with_identity
-from waitlake.operators.days import is_among
+from waitlake.operators.catalog import with_listing
+from waitlake.operators.days import distinct_days, is_among
 from waitlake.operators.merge import day_totals, days_that_would_change, keep_last
 from waitlake.operators.responses import decode, is_rejected, response_days, unpack_readings, with_days
+from waitlake.operators.skew import has_hot_group, hot_group_rows
 from waitlake.plans.reports import report
 from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
@@ -38,10 +39,10 @@ def ingest(lake: Lake, responses: DataFrame, options: MergeOptions = MergeOption
 
     Returns the report of ``merge_responses``. Ingesting the same responses again changes nothing.
     """
-    stores = lake.stores.read()
-    dated = hold_decoded(with_days(decode(responses)).where((F.col("state") == "ok") | is_rejected()))
+    dated = with_days(decode(responses)).where((F.col("state") == "ok") | is_rejected())
+    dated = hold_decoded(with_listing(dated, lake.store_list()))
     lake.rejected_responses.add(dated.where(is_rejected()))
-    return merge_responses(lake.daily, with_identity(dated, stores), options)
+    return merge_responses(lake.daily, dated.where("is_listed"), options)
 
 
 def hold_decoded(dated: DataFrame) -> DataFrame:
@@ -58,20 +59,29 @@ def merge_responses(table: DailyTable, dated: DataFrame, options: MergeOptions)
     days = response_days(dated)
     if options.before:
         days = days.where(F.col("obs_date") < options.before)
-    incoming = report("Readings received", days.groupBy("obs_date").agg(F.sum("n_readings").alias("incoming_rows")))
-    touched = {row.obs_date for row in incoming.collect()}
+    incoming = (
+        days.groupBy(*STORE_DAY)
+        .agg(F.sum("n_readings").alias("n"))
+        .groupBy("obs_date")
+        .agg(F.sum("n").alias("incoming_rows"), F.max("n").alias("most_for_one_store"))
+    )
+    incoming, received = report("Readings received", incoming)
+    touched = {day["obs_date"] for day in received}
 
     def readings_on(some_days: set[date]) -> DataFrame:
         chosen = days.where(is_among(some_days))
         return as_table_rows(unpack_readings(chosen, ["arrival", *STORE_DAY, "store_name", "region"]))
 
     def stored_on(some_days: set[date]) -> DataFrame:
-        return as_table_rows(table.read(some_days, skip_unreadable=options.replace_unreadable))
+        return table.read(some_days, skip_unreadable=options.replace_unreadable).drop("row_no")
 
-    if touched and options.resume:
-        touched = days_that_would_change(stored_on(touched), readings_on(touched))
+    if options.resume and (begun := distinct_days(stored_on(touched).where(F.col("arrival").isNotNull()))):
+        touched -= begun - days_that_would_change(stored_on(begun), readings_on(begun))
     if touched:
-        as_received = set() if options.dedup_new_days else touched - set(table.days())
-        merged = keep_last(stored_on(touched).unionByName(readings_on(touched - as_received)))
-        table.write_days(merged.unionByName(readings_on(as_received)) if as_received else merged)
-    return report("Day written", incoming.join(day_totals(table.read(touched)), "obs_date"))
+        stored = stored_on(touched)
+        flooded = any(day["most_for_one_store"] > hot_group_rows(table.spark) for day in received)
+        as_received = () if options.dedup_new_days else touched - set(table.days())
+        rows = stored.unionByName(readings_on(touched))
+        table.write_arranged(keep_last(rows, flooded or has_hot_group(stored, STORE_DAY), as_received))
+    totals = incoming.select("obs_date", "incoming_rows").join(day_totals(table.read(touched)), "obs_date")
+    return report("Day written", totals).frame

@@ -28,7 +28,7 @@ class Rebuild:
 
 def compact(lake: Lake, history: DataFrame | None = None) -> None:
     """Write ``history``, by default the daily table itself, to the daily table with only the last row per key."""
-    lake.daily.write_days(keep_last(as_table_rows(lake.daily.read() if history is None else history)))
+    lake.daily.write_arranged(keep_last(as_table_rows(lake.daily.read() if history is None else history)))
 
 
 def write_day_sketches(lake: Lake, history: DataFrame | None = None) -> None:
@@ -48,7 +48,7 @@ def rebuild_unreadable_days(lake: Lake, responses: DataFrame, legacy_files: Data
         return Rebuild([], [])
 
     dated = with_days(decode(responses.where(F.col("chunk_end") >= min(damaged))))
-    days = with_identity(response_days(dated).where(is_among(damaged)), lake.stores.read())
+    days = with_identity(response_days(dated).where(is_among(damaged)), lake.store_list())
     answered = as_table_rows(unpack_readings(days, ["arrival", *STORE_DAY, "store_name", "region"]))
     recovered = materialize(answered.unionByName(as_table_rows(lake.daily.read(damaged, skip_unreadable=True))))
 
@@ -58,7 +58,7 @@ def rebuild_unreadable_days(lake: Lake, responses: DataFrame, legacy_files: Data
 
     rebuilt = distinct_days(recovered.select("obs_date").union(files.select("obs_date")))
     if rebuilt:
-        lake.daily.write_days(keep_last(recovered.unionByName(as_table_rows(legacy.table_rows(files)))))
+        lake.daily.write_arranged(keep_last(recovered.unionByName(as_table_rows(legacy.table_rows(files)))))
     for day in sorted(damaged):
         if day in rebuilt:
             log.info("Day rebuilt: %s", day)

@@ -1,17 +1,19 @@
 """Bringing data from older layouts into the lake. The old files are only ever read."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.operators import legacy
-from waitlake.operators.days import is_among
+from waitlake.operators.days import distinct_days, is_among
 from waitlake.operators.merge import day_totals
-from waitlake.plans.reports import report
+from waitlake.plans.reports import log, report
 from waitlake.session import materialize
+from waitlake.sources.daily_table import as_table_rows
 from waitlake.sources.lake import Lake
+from waitlake.sources.old_layouts import DAY_FILE_PREFIX, list_folder, listed_days, read_day_files
 
 
 def migrate_legacy_files(
@@ -33,14 +35,30 @@ def migrate_legacy_files(
 
     ok_files = parsed.where(legacy.is_ok())
     counts = ok_files.groupBy("obs_date").agg(F.count("*").alias("n_files"), F.sum(F.size("records")).alias("n_rows"))
-    counts = report("Converting day", counts)
-    if days := counts.collect():
-        lake.daily.write_days(legacy.table_rows(ok_files), emptied=[day.obs_date for day in days if not day.n_rows])
+    counts, days = report("Converting day", counts)
+    if days:
+        lake.daily.write_days(legacy.table_rows(ok_files), [day["obs_date"] for day in days if not day["n_rows"]])
     return counts
 
 
-def import_history(lake: Lake, observations: DataFrame) -> DataFrame:
-    """Copy stored rows into the daily table as they are, skipping the days that it has. Returns counts per day."""
+def verify_migration(
+    files: DataFrame, converted: Iterable[date], read_days: Callable[[set[date]], DataFrame]
+) -> DataFrame:
+    """Compare the files of the ``converted`` days with the stored rows, per store-day. Nothing is deleted."""
+    named = legacy.with_path_identity(files).where(is_among(converted))
+    ok_files = materialize(legacy.parse_files(named).where(legacy.is_ok()).drop("content"))
+    return legacy.compare_with_stored(ok_files, read_days(distinct_days(ok_files)))
+
+
+def import_day_files(lake: Lake, folder: str, prefix: str = DAY_FILE_PREFIX) -> DataFrame:
+    """Copy a flat folder of day files into the daily table as they are, skipping the days that it has.
+
+    Returns the counts per imported day. Files that cannot be read are logged and left out.
+    """
     present = set(lake.daily.days())
-    lake.daily.write_days(observations.where(~is_among(present)))
-    return report("Day imported", day_totals(lake.daily.read(set(lake.daily.days()) - present)))
+    wanted = distinct_days(listed_days(list_folder(lake.spark, folder), prefix)) - present
+    if wanted:
+        lake.daily.write_arranged(as_table_rows(read_day_files(lake.spark, folder, wanted, prefix)))
+    for day in sorted(wanted - set(lake.daily.days())):
+        log.warning("The file of %s has no readable rows", day)
+    return report("Day imported", day_totals(lake.daily.read(wanted))).frame

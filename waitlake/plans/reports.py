@@ -1,15 +1,24 @@
 """What the jobs tell the people who run them."""
 
 import logging
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("waitlake")
 
 
-def report(title: str, summary: DataFrame, level: int = logging.INFO) -> DataFrame:
-    """Log a summary with at most a few rows per calendar day, and return it fixed as it is now."""
+class Report(NamedTuple):
+    """A summary as it was when it was reported, whatever is written afterwards."""
+
+    frame: DataFrame
+    rows: list[dict[str, Any]]
+
+
+def report(title: str, summary: DataFrame, level: int = logging.INFO) -> Report:
+    """Log a summary that has at most a few rows per calendar day."""
     table = summary.toArrow()
-    for row in sorted(table.to_pylist(), key=lambda row: list(map(str, row.values()))):
+    rows = sorted(table.to_pylist(), key=lambda row: list(map(str, row.values())))
+    for row in rows:
         log.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.items()))
-    return summary.sparkSession.createDataFrame(table, summary.schema)
+    return Report(summary.sparkSession.createDataFrame(table, summary.schema), rows)

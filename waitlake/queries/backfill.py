@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlake.operators import coverage
-from waitlake.operators.backfill import DateRange, earliest_per_store, partly_saved, resolve_runs, run_chunks
+from waitlake.operators.backfill import (
+    DateRange,
+    chunk_grid,
+    chunks_to_request,
+    earliest_per_store,
+    partly_saved,
+    resolve_runs,
+    run_chunks,
+    saved_chunks,
+)
 from waitlake.plans.backfill import backfill, update_open_dates
 from waitlake.plans.reports import report
 from waitlake.queries.inputs import HISTORY, dated_responses, working_lake
@@ -14,7 +23,7 @@ from waitlake.sources.tables import load
 
 
 def _backfill(spark: SparkSession, data_dir: str, date_range: DateRange, mode: str) -> DataFrame:
-    lake = working_lake(spark, data_dir, "stores", "open_dates", "observations")
+    lake = working_lake(spark, data_dir, "open_dates", "observations")
     return backfill(lake, load(spark, data_dir, "payloads"), date_range, mode).chunks
 
 
@@ -32,6 +41,13 @@ def backfill_fastscan(spark: SparkSession, data_dir: str, date_range: DateRange
     return _backfill(spark, data_dir, date_range, "fastscan")
 
 
+def backfill_requests(spark: SparkSession, data_dir: str, date_range: DateRange = HISTORY) -> DataFrame:
+    """The multi-day requests to fetch for a fastscan backfill: each store's unsaved chunks since its opening."""
+    stored, stores = _history(spark, data_dir)
+    grid = chunk_grid(stores, load(spark, data_dir, "open_dates"), saved_chunks(stored, date_range), date_range)
+    return chunks_to_request(grid, "fastscan")
+
+
 def merge_open_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower the opening dates to each store's first stored day; return the file as read back, with what changed."""
     lake = working_lake(spark, data_dir, "open_dates")

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlake.functions.clock import clock_minutes
 from waitlake.functions.columns import or_zero
 from waitlake.operators import merge
 from waitlake.operators.catalog import with_identity
@@ -23,21 +24,21 @@ from waitlake.sources.tables import load
 
 def ingest_yesterday(spark: SparkSession, data_dir: str, run_at: datetime = LAST_RUN) -> DataFrame:
     """Run the daily collection for the day before ``run_at``; return all rows of the days that it wrote."""
-    lake = working_lake(spark, data_dir, "stores", "observations")
+    lake = working_lake(spark, data_dir, "observations")
     collection = collect_yesterday(lake, load(spark, data_dir, "payloads"), run_at)
     return merge.in_stored_order(lake.daily.read(distinct_days(collection.days)))
 
 
 def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all landed responses, late corrections included; return all rows of the days that were written."""
-    lake = working_lake(spark, data_dir, "stores", "observations")
+    lake = working_lake(spark, data_dir, "observations")
     written = ingest(lake, load(spark, data_dir, "payloads"))
     return merge.in_stored_order(lake.daily.read(distinct_days(written)))
 
 
 def ingest_restart(spark: SparkSession, data_dir: str, stop_before: date = date(2024, 3, 1)) -> DataFrame:
     """Ingest in two runs, the second resuming from what it finds stored; return a summary per written day."""
-    lake = working_lake(spark, data_dir, "stores", "observations")
+    lake = working_lake(spark, data_dir, "observations")
     responses = load(spark, data_dir, "payloads")
     first = ingest(lake, responses, MergeOptions(before=stop_before)).withColumn("written_by", F.lit(1))
     second = ingest(lake, responses, MergeOptions(resume=True)).withColumn("written_by", F.lit(2))
@@ -78,7 +79,8 @@ def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of every ok response, typed and dated, and whether it falls before the range asked for."""
     readings = dated_readings(dated_responses(spark, data_dir), keep=["chunk_start"])
     before_range = (F.col("obs_date") < F.col("chunk_start")).alias("before_range")
-    return readings.select("arrival", "pos", "store_id", "obs_date", "obs_time", "minutes", before_range, *METRICS)
+    minutes = clock_minutes(F.col("obs_time")).alias("minutes")
+    return readings.select("arrival", "pos", "store_id", "obs_date", "obs_time", minutes, before_range, *METRICS)
 
 
 def misdated_responses(spark: SparkSession, data_dir: str) -> DataFrame:

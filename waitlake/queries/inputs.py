@@ -1,6 +1,7 @@
 """What the queries share: their default dates, and loading input tables into a lake."""
 
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,15 @@ LAST_RUN = datetime(2024, 3, 15, 16, 30, tzinfo=timezone.utc)
 
 
 def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
-    """A new lake holding the named input tables: any of ``stores``, ``open_dates`` and ``observations``."""
-    lake = Lake(spark, new_work_folder(spark))
-    writers = {"stores": lake.stores.create, "open_dates": lake.open_dates.replace, "observations": lake.daily.write_days}
+    """A new lake with a copy of the input tables that a job may change: ``stores``, ``open_dates``, ``observations``.
+
+    A store list that is not copied is used where it is.
+    """
+    read_store_list = None if "stores" in tables else partial(load, spark, data_dir, "stores")
+    lake = Lake(spark, new_work_folder(spark), read_store_list)
+    write = {"stores": lake.stores.create, "open_dates": lake.open_dates.replace, "observations": lake.daily.write_days}
     for name in tables:
-        writers[name](load(spark, data_dir, name))
+        write[name](load(spark, data_dir, name))
     return lake
 
 

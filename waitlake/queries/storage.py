@@ -11,10 +11,9 @@ from waitlake.operators import legacy
 from waitlake.operators.coverage import day_calendar
 from waitlake.operators.days import distinct_days, is_among
 from waitlake.operators.merge import in_stored_order
+from waitlake.plans import migrate
 from waitlake.plans.maintenance import compact, write_day_sketches
-from waitlake.plans.migrate import migrate_legacy_files
 from waitlake.queries.inputs import days_with_a_file, working_lake
-from waitlake.session import materialize
 from waitlake.sources.tables import load
 
 
@@ -53,7 +52,7 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_legacy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the legacy files of unconverted days into the daily table; return its rows as read back."""
     lake = working_lake(spark, data_dir)
-    migrate_legacy_files(lake, load(spark, data_dir, "legacy_files"), _converted_days(spark, data_dir))
+    migrate.migrate_legacy_files(lake, load(spark, data_dir, "legacy_files"), _converted_days(spark, data_dir))
     rows = lake.daily.read().withColumn("extra_fields", legacy.extra_fields_text(F.col("extra_fields")))
     return in_stored_order(rows, "extra_fields")
 
@@ -62,8 +61,8 @@ def migrate_restart(spark: SparkSession, data_dir: str, stop_before: date = date
     """Migrate in two runs, the second finding in the table what the first did; return files and rows per day."""
     lake, converted = working_lake(spark, data_dir), _converted_days(spark, data_dir)
     files = load(spark, data_dir, "legacy_files")
-    first = migrate_legacy_files(lake, files, converted, before=stop_before).withColumn("outcome", F.lit("first_run"))
-    second = migrate_legacy_files(lake, files, converted).withColumn("outcome", F.lit("second_run"))
+    first = migrate.migrate_legacy_files(lake, files, converted, stop_before).withColumn("outcome", F.lit("first_run"))
+    second = migrate.migrate_legacy_files(lake, files, converted).withColumn("outcome", F.lit("second_run"))
     skipped = legacy.parse_files(_named_files(spark, data_dir).where(is_among(converted))).where(legacy.is_ok())
     skipped = skipped.select("obs_date", F.lit("skipped").alias("outcome")).distinct()
     read_back = lake.daily.read().groupBy("obs_date").agg(F.count("*").alias("n_rows"))
@@ -98,7 +97,5 @@ def legacy_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every legacy line of the days marked converted is really stored, per store-day."""
-    files = _named_files(spark, data_dir).where(is_among(_converted_days(spark, data_dir)))
-    files = materialize(legacy.parse_files(files).where(legacy.is_ok()).drop("content"))
-    stored = load(spark, data_dir, "observations").where(is_among(distinct_days(files)))
-    return legacy.compare_with_stored(files, stored)
+    files, stored = load(spark, data_dir, "legacy_files"), load(spark, data_dir, "observations")
+    return migrate.verify_migration(files, _converted_days(spark, data_dir), lambda days: stored.where(is_among(days)))

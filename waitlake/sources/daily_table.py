@@ -75,8 +75,11 @@ class DailyTable:
         if emptied := list(emptied):
             rows = rows.unionByName(day_list(self.spark, emptied), allowMissingColumns=True)
         # Rebalancing splits a large day over many tasks and joins small days. Sorting lets readers skip by store.
-        clustered = rows.hint("rebalance", "obs_date").sortWithinPartitions("obs_date", "store_id", "arrival", "pos")
-        replacing_partitions(clustered, "obs_date").parquet(self.path)
+        self.write_arranged(rows.hint("rebalance", "obs_date").sortWithinPartitions("obs_date", "store_id"))
+
+    def write_arranged(self, rows: DataFrame) -> None:
+        """``write_days`` without a shuffle, for rows in the table's columns that each task has only a few days of."""
+        replacing_partitions(rows.select(*DAILY_COLUMNS), "obs_date").parquet(self.path)
 
     def health(self) -> DataFrame:
         """One row per day: ``readable``, and the ``n_rows`` and ``n_stores`` that could be read.

@@ -1,5 +1,7 @@
 """The layout of a lake: every table that the jobs maintain, under one root folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waitlake import schemas
@@ -8,7 +10,9 @@ from waitlake.sources.storage import CsvSnapshot, Quarantine, Snapshot
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, root: str):
+    """Pass ``read_store_list`` if the store list is kept elsewhere; the jobs then do not use the lake's CSV."""
+
+    def __init__(self, spark: SparkSession, root: str, read_store_list: Callable[[], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.daily = DailyTable(spark, self.path("daily"))
@@ -20,10 +24,15 @@ class Lake:
             spark, self.path("rejected_responses"), schemas.REJECTED_RESPONSES, key="arrival"
         )
         self.rejected_files = Quarantine(spark, self.path("rejected_files"), schemas.REJECTED_FILES, key="file_path")
+        self._read_store_list = read_store_list or self.stores.read
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def store_list(self) -> DataFrame:
+        """The stores to collect for. It is an error if there is no list."""
+        return self._read_store_list()
+
     def known_open_dates(self) -> DataFrame:
         """The opening dates. They only save requests, so a missing or unreadable file counts as empty."""
         return self.open_dates.read_leniently().dropna()

@@ -1,6 +1,8 @@
 """Readers for data that was collected before there was a lake."""
 
 import re
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +32,21 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(F.substring_index("path", "/", -1).alias("file_name"), modified_at.alias("modified_at"))
 
 
-def read_day_files(spark: SparkSession, folder: str, prefix: str = DAY_FILE_PREFIX) -> DataFrame:
-    """A flat folder with one Parquet file per day, in the columns of ``observations``.
+def read_day_files(spark: SparkSession, folder: str, days: Iterable[date], prefix: str = DAY_FILE_PREFIX) -> DataFrame:
+    """Some days of a flat folder with one Parquet file per day, in the columns of ``observations``.
 
     The date comes from the file's name and ``row_no`` from the row's place in it. Damaged files are skipped.
     """
-    reader = spark.read.schema(_DAY_FILE).options(ignoreCorruptFiles=True, pathGlobFilter=f"{prefix}_*.parquet")
-    rows = reader.parquet(folder).select(
-        "*",
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    paths = [f"{folder}/{prefix}_{day}.parquet" for day in sorted(days)]
+    date_text = F.substring("_metadata.file_name", -len("yyyy-mm-dd.parquet"), len("yyyy-mm-dd"))
+    return spark.read.schema(_DAY_FILE).option("ignoreCorruptFiles", True).parquet(*paths).select(
         F.col("_metadata.row_index").alias("row_no"),
-    )
-    return listed_days(rows, prefix).select(
-        "row_no", "obs_date", "region", "store_id", "store_name", F.col("time").alias("obs_time"), *METRICS
+        date_text.cast("date").alias("obs_date"),
+        "region",
+        "store_id",
+        "store_name",
+        F.col("time").alias("obs_time"),
+        *METRICS,
     )
 
 

@@ -38,9 +38,9 @@ def read_table_stream(spark: SparkSession, path: str, name: str, files_per_batch
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to use half of the cores. A large scan is left as it is."""
+    """Deal out the documents of a scan that has too few splits to keep all cores busy. A large scan stays as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -39,7 +39,7 @@ def follow_open_dates(lake: Lake, responses: DataFrame, every: str | None = None
 
     def handle(batch: DataFrame, _: int) -> None:
         dated = with_days(decode(spread(batch))).withColumn("candidate", late_start_date())
-        found = materialize(earliest_per_store(dated, "candidate").join(store_ids(lake.stores.read()), "store_id"))
+        found = materialize(earliest_per_store(dated, "candidate").join(store_ids(lake.store_list()), "store_id"))
         if not found.isEmpty():
             seen = _candidates(lake)
             seen.replace(earliest_per_store(seen.read().unionByName(found)))

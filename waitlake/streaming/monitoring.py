@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waitlake.functions.clock import is_time_of_day
+from waitlake.functions.clock import clock_minutes, is_time_of_day
+from waitlake.functions.columns import computed_once
 from waitlake.operators.responses import dated_readings, decode, is_rejected, with_days
 from waitlake.operators.streaks import STREAKS, extend_streaks
 from waitlake.plans.reports import log
@@ -64,7 +65,8 @@ def follow_latest_readings(lake: Lake, responses: DataFrame, every: str | None =
     reading = F.struct("obs_date", "minute_of_day", "arrival", "pos", *METRICS)
 
     def handle(batch: DataFrame, _: int) -> None:
-        readings = dated_readings(with_days(decode(spread(batch)))).withColumnRenamed("minutes", "minute_of_day")
+        readings = dated_readings(with_days(decode(spread(batch))))
+        readings = readings.withColumn("minute_of_day", computed_once(clock_minutes(F.col("obs_time"))))
         readings = readings.where(is_time_of_day(F.col("minute_of_day")) & F.col("wait_data").isNotNull())
         contenders = readings.select(*board.columns).unionByName(board.read())
         board.replace(contenders.groupBy("store_id").agg(F.max(reading).alias("latest")).select("store_id", "latest.*"))
