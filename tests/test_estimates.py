@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import body, day, frame, response, stored_rows, values, write_tables
+from tests.builders import body, day, frame, response, setting, stored_rows, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
 from waitlake.analytics import prediction
@@ -16,6 +16,7 @@ from waitlake.analytics.profiles import PROFILE_HOURS, cluster_by_shape
 from waitlake.operators.cleaning import announced_waits
 from waitlake.operators.neighbours import nearest_neighbours
 from waitlake.operators.redating import redate
+from waitlake.operators.skew import HOT_GROUP_ROWS
 from waitlake.queries import ingest, storage, waits
 from waitlake.queries.equivalents import with_shared_relations
 from waitlake.sources.tables import load
@@ -65,7 +66,8 @@ def test_the_neighbour_search_is_exact_with_ties_copies_and_outliers(spark, n_po
     vectors[1::97] *= 1000
     ids = random.Random(3).sample(range(10_000), n_points)
     points = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", list(zip(ids, vectors.tolist())))
-    assert_true_neighbours(values(nearest_neighbours(points, 3, k=4, cell_size=20)), ids, vectors, 4)
+    with setting(spark, {HOT_GROUP_ROWS: "15"}):
+        assert_true_neighbours(values(nearest_neighbours(points, 3, k=4, cell_size=20)), ids, vectors, 4)
 
 
 def test_clusters_are_tight_and_repeatable(spark, sample_dir):

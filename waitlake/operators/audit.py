@@ -23,7 +23,15 @@ from waitlake.functions.columns import all_of, computed_once, or_zero
 from waitlake.functions.values import finite_or_null, numbers_match, texts_match
 from waitlake.operators.merge import without_nan
 from waitlake.operators.responses import decode, latest_answers, undated_readings
-from waitlake.operators.skew import hot_groups, last_per_key, lookup, top_per_key
+from waitlake.operators.skew import (
+    colocate,
+    has_hot_group,
+    hot_groups,
+    last_per_key,
+    lookup,
+    never_broadcast,
+    top_per_key,
+)
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY
 from waitlake.session import materialize
 
@@ -44,7 +52,8 @@ def _stored_series(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     hot = hot_groups(stored, STORE_DAY)
     if hot.isEmpty():
         return _pack(stored)
-    lengths = decoded.select(*STORE_DAY, F.col("n_times").cast("bigint").alias("n_rows")).distinct()
+    hot = materialize(hot)
+    lengths = lookup(decoded, hot, STORE_DAY, "left_semi").select(*STORE_DAY, F.col("n_times").alias("n_rows")).distinct()
     oversized = materialize(hot.join(lengths, [*STORE_DAY, "n_rows"], "left_anti"))
     packed = _pack(lookup(stored, oversized, STORE_DAY, "left_anti"))
     return packed.unionByName(oversized.withColumnRenamed("n_rows", "stored_rows"), allowMissingColumns=True)
@@ -70,7 +79,32 @@ def _differing_positions() -> Column:
     comparable = F.col("state").isin("ok", "bad_value") & (F.col("stored_rows") == F.col("n_times"))
     positions = F.sequence(F.lit(0), F.col("n_times") - 1)
     differing = F.filter(positions, lambda pos: ~all_of(_cell_matches(name, pos) for name in COMPARED_COLUMNS))
-    return computed_once(F.when(comparable, differing))
+    # Most store-days are identical to the source, which whole arrays show much faster than single cells.
+    series, numbers = F.col("series"), F.col("numbers")
+    same_numbers = all_of(series[metric].cast("array<double>") == numbers[metric] for metric in METRICS)
+    identical = (series["obs_time"] == F.col("times")) & same_numbers
+    return computed_once(F.when(comparable, F.when(identical, F.array()).otherwise(differing)))
+
+
+@cache
+def _differing_cells() -> Column:
+    """The cells that do not match at the ``differing`` positions, in order."""
+
+    def cell(name: str, pos: Column) -> Column:
+        row, no_value, is_time = F.get("series", pos), F.lit(None).cast("double"), name == "time"
+        return F.struct(
+            pos.alias("pos"),
+            F.lit(name).alias("column_name"),
+            row["obs_time"].alias("stored_time"),
+            F.get("times", pos).alias("source_time"),
+            (no_value if is_time else row[name].cast("double")).alias("stored_value"),
+            (no_value if is_time else finite_or_null(F.get(F.col("numbers")[name], pos))).alias("source_value"),
+        )
+
+    def cells_at(pos: Column) -> Column:
+        return F.array_compact(F.array(*(F.when(~_cell_matches(name, pos), cell(name, pos)) for name in COMPARED_COLUMNS)))
+
+    return F.flatten(F.transform("differing", cells_at))
 
 
 def _with_verdict(pairs: DataFrame) -> DataFrame:
@@ -88,24 +122,22 @@ def _with_verdict(pairs: DataFrame) -> DataFrame:
 
 def _compare(stored: DataFrame, answers: DataFrame) -> DataFrame:
     """Each stored store-day with its series, its answer and the verdict."""
-    return _with_verdict(_stored_series(stored, answers).join(answers, STORE_DAY, "left"))
+    return _with_verdict(_stored_series(stored, answers).join(never_broadcast(answers), STORE_DAY, "left"))
 
 
 def verdicts(stored: DataFrame, answers: DataFrame) -> DataFrame:
     """One verdict per stored store-day, with the position and column of the first cell that does not match."""
-    first_pos = F.col("first_pos")
-    first_column = F.coalesce(*(F.when(~_cell_matches(name, first_pos), name) for name in COMPARED_COLUMNS))
     return (
         _compare(stored, answers)
-        .withColumn("first_pos", F.get("differing", 0))
+        .withColumn("differing", F.slice("differing", 1, 1))
         .select(
             "obs_date",
             "store_id",
             "stored_rows",
             F.when(F.col("state") != "ragged", F.col("n_times")).cast("bigint").alias("source_rows"),
             "verdict",
-            "first_pos",
-            F.when(first_pos.isNotNull(), first_column).alias("first_column"),
+            F.get("differing", 0).alias("first_pos"),
+            F.get(_differing_cells(), 0)["column_name"].alias("first_column"),
         )
     )
 
@@ -121,34 +153,15 @@ def response_verdicts(stored: DataFrame, audit_responses: DataFrame) -> DataFram
     """One verdict per response, retries included. Two more come first: ``source_failed`` and ``not_stored``."""
     decoded = decode(audit_responses).drop("body")
     verdict = F.when(F.col("state") == "failed", "source_failed").when(F.col("stored_rows").isNull(), "not_stored")
-    return _with_verdict(lookup(decoded, _stored_series(stored, decoded), STORE_DAY, "left")).select(
+    series = never_broadcast(_stored_series(stored, decoded))
+    return _with_verdict(lookup(decoded, series, STORE_DAY, "left")).select(
         "arrival", *STORE_DAY, or_zero("stored_rows"), verdict.otherwise(F.col("verdict")).alias("verdict")
     )
 
 
 def cell_diffs(stored: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per cell that does not match, in the store-days that have as many rows as their answer has readings."""
-    pos = F.col("pos")
-    row, no_value = F.get("series", pos), F.lit(None).cast("double")
-
-    def cell(name: str) -> Column:
-        is_time = name == "time"
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            row["obs_time"].alias("stored_time"),
-            F.get("times", pos).alias("source_time"),
-            (no_value if is_time else row[name].cast("double")).alias("stored_value"),
-            (no_value if is_time else finite_or_null(F.get(F.col("numbers")[name], pos))).alias("source_value"),
-            _cell_matches(name, pos).alias("matches"),
-        )
-
-    return (
-        _compare(stored, answers)
-        .withColumn("pos", F.explode("differing"))
-        .select("obs_date", "store_id", "pos", F.inline(F.array(*map(cell, COMPARED_COLUMNS))))
-        .where(~F.col("matches"))
-        .drop("matches")
-    )
+    return _compare(stored, answers).select("obs_date", "store_id", F.inline(_differing_cells()))
 
 
 def tally_columns() -> list[Column]:
@@ -175,15 +188,15 @@ def reconcile(stored: DataFrame, answers: DataFrame) -> DataFrame:
 
     Each side's last entry per time counts. Store-days that agree in everything are left out.
     """
-    source = undated_readings(answers, STORE_DAY).select(*READING_KEY, F.struct("pos", *METRICS).alias("source"))
-    kept = without_nan(stored).select(*READING_KEY, F.struct("row_no", *METRICS).alias("stored"))
-    in_source, in_storage = F.col("source").isNotNull(), F.col("stored").isNotNull()
-    same = all_of(numbers_match(F.col("stored")[metric], F.col("source")[metric]) for metric in METRICS)
+    kept = without_nan(stored).select(*READING_KEY, "row_no", *METRICS)
+    both = undated_readings(answers, STORE_DAY).unionByName(kept, allowMissingColumns=True)
+    in_source, in_storage = F.col("n_source") > 0, F.col("n_stored") > 0
+    matches = all_of(numbers_match(F.max_by(metric, "pos"), F.max_by(metric, "row_no")) for metric in METRICS)
     return (
-        source.unionByName(kept, allowMissingColumns=True)
+        colocate(both, STORE_DAY, has_hot_group(stored, STORE_DAY))
         .groupBy(*READING_KEY)
-        .agg(F.max("source").alias("source"), F.max("stored").alias("stored"))
-        .withColumn("same", F.when(in_source & in_storage, same))
+        .agg(F.count("pos").alias("n_source"), F.count("row_no").alias("n_stored"), matches.alias("matches"))
+        .withColumn("same", F.when(in_source & in_storage, F.col("matches")))
         .groupBy("obs_date", "store_id")
         .agg(
             (~F.bool_or(in_storage)).alias("never_saved"),

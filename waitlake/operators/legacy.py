@@ -8,7 +8,8 @@ A file has exactly one state:
 ``ok``           anything else; columns may be absent, unknown or in any order, and lines may be short
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from waitlake.functions.dates import iso_date
 from waitlake.functions.values import empty_to_null, is_bad_value, parse_metric
 from waitlake.operators.merge import without_nan
 from waitlake.operators.skew import running_total
-from waitlake.schemas import METRICS, STORE_DAY
+from waitlake.schemas import METRICS, STORE_DAY, WAITS
 
 CORE_COLUMNS = ["time", *METRICS]
 REJECTED_STATES = ["bad_name", "bad_content"]
@@ -27,6 +28,9 @@ REJECTED_STATES = ["bad_name", "bad_content"]
 # Groups: folder, region, id, name. The name may hold further underscores.
 _PATH = r"\A(202[^/]*)/([^/_]*)_([^/_]*)_([^/]*)\.csv\z"
 _STORE_ID = r"\A[0-9]{1,18}\z"
+# Fifteen digits are exact in a DOUBLE.
+_PLAIN_WAIT = r"-?[0-9]{1,15}+(?:\.0*+)?"
+_PLAIN_COUNT = r"-?[0-9]{1,15}+(?:\.[0-9]*+)?"
 
 
 def with_path_identity(files: DataFrame) -> DataFrame:
@@ -47,75 +51,80 @@ def with_path_identity(files: DataFrame) -> DataFrame:
 
 
 def parse_files(named_files: DataFrame) -> DataFrame:
-    """Add ``state``, ``header`` and ``records``, the fields of each data line, to ``with_path_identity``."""
+    """Add what the content says to the files of ``with_path_identity``.
+
+    ``state``     see the module's description
+    ``header``    the column names
+    ``records``   the fields of each data line
+    ``times``     the column ``time`` as an array
+    each metric   its typed array
+
+    A column of plain numbers is checked with one match and cast as a whole. Only others are parsed field by field.
+    """
     for columns in _parsing_steps():
         named_files = named_files.withColumns(columns)
-    return named_files.drop("_lines")
+    return named_files.drop("_lines", "_places", "_texts", "_plain")
 
 
 @cache
 def _parsing_steps() -> list[dict[str, Column]]:
-    header = F.col("header")
+    header, texts, plain = F.col("header"), F.col("_texts"), F.col("_plain")
+
+    def per_column(names: list[str], value: Callable[[str], Column]) -> Column:
+        return computed_once(F.struct(*(value(name).alias(name) for name in names)))
+
+    def fields_under(name: str) -> Column:
+        return F.transform("records", lambda fields: empty_to_null(F.get(fields, F.col("_places")[name])))
+
+    def is_plain(metric: str) -> Column:
+        number = _PLAIN_WAIT if metric in WAITS else _PLAIN_COUNT
+        return F.array_join(texts[metric], "\n").rlike(rf"\A(?:{number}(?:\n|\z))*+\z")
+
+    def has_bad_value(metric: str) -> Column:
+        return ~plain[metric] & F.exists(texts[metric], partial(is_bad_value, metric))
 
-    def is_bad_record(fields: Column) -> Column:
-        bad_values = (is_bad_value(metric, _field(fields, metric)) for metric in METRICS)
-        return fields.isNull() | (F.size(fields) > F.size(header)) | any_of(bad_values)
+    def typed(metric: str) -> Column:
+        quick = texts[metric].try_cast("array<double>").try_cast("array<bigint>" if metric in WAITS else "array<double>")
+        return F.when(plain[metric], quick).otherwise(F.transform(texts[metric], partial(parse_metric, metric)))
 
     bad_header = header.isNull() | F.array_contains(header, "") | (F.size(F.array_distinct(header)) < F.size(header))
+    bad_line = F.exists("records", lambda fields: fields.isNull() | (F.size(fields) > F.size(header)))
     state = (
         F.when(~F.col("file_path").rlike(_PATH), "ignored")
         .when(F.col("obs_date").isNull(), "bad_name")
-        .when(bad_header | F.exists("records", is_bad_record), "bad_content")
+        .when(bad_header | bad_line | any_of(map(has_bad_value, METRICS)), "bad_content")
         .otherwise("ok")
     )
-    places = F.struct(*((F.array_position(header, name) - 1).cast("int").alias(name) for name in CORE_COLUMNS))
     return [
         {"_lines": F.when(F.col("obs_date").isNotNull(), F.transform(csv_lines(F.col("content")), csv_fields))},
         {"header": F.get("_lines", 0), "records": F.slice("_lines", 2, F.array_size("_lines"))},
-        {"core_places": places},
+        {"_places": per_column(CORE_COLUMNS, lambda name: (F.array_position(header, name) - 1).cast("int"))},
+        {"_texts": per_column(METRICS, fields_under)},
+        {"_plain": per_column(METRICS, is_plain)},
         {"state": computed_once(state)},
+        {"times": fields_under("time"), **{metric: typed(metric) for metric in METRICS}},
     ]
 
 
-def _field(fields: Column, core_column: str) -> Column:
-    return empty_to_null(F.get(fields, F.col("core_places")[core_column]))
-
-
 def is_ok() -> Column:
     return F.col("state") == "ok"
 
 
 def data_lines(ok_files: DataFrame, *keep: str) -> DataFrame:
     """One typed row per data line, numbered in ``line_no``. Unknown columns go to the map ``extra_fields``."""
-    fields = F.col("fields")
-    unknown = F.filter(
-        F.transform("header", lambda name, place: F.struct(name.alias("name"), place.alias("place"))),
-        lambda column: ~column["name"].isin(CORE_COLUMNS),
-    )
 
-    def extra_fields(record: Column) -> Column:
-        entries = F.transform("unknown", lambda column: F.struct(column["name"], F.get(record, column["place"])))
-        return F.map_filter(F.map_from_entries(entries), lambda _, value: value != "")
+    def extra_fields(fields: Column) -> Column:
+        by_name = F.map_from_entries(F.arrays_zip("header", fields))
+        return F.map_filter(by_name, lambda name, value: ~name.isin(CORE_COLUMNS) & (value != ""))
 
-    extras = F.when(F.size("unknown") > 0, F.transform("records", extra_fields)).otherwise(F.array())
+    has_unknown = F.exists("header", lambda name: ~name.isin(CORE_COLUMNS))
     lines = F.arrays_zip(
-        F.sequence(F.lit(0), F.size("records") - 1).alias("line_no"),
-        F.col("records").alias("fields"),
-        extras.alias("extra_fields"),
+        F.col("times").alias("obs_time"),
+        *METRICS,
+        F.when(has_unknown, F.transform("records", extra_fields)).otherwise(F.array()).alias("extra_fields"),
     )
     identity = ["obs_date", "region", "store_id", "store_name", *keep]
-    return (
-        ok_files.where(F.size("records") > 0)
-        .withColumn("unknown", unknown)
-        .select(*identity, "core_places", F.inline(lines))
-        .select(
-            *identity,
-            "line_no",
-            _field(fields, "time").alias("obs_time"),
-            *(parse_metric(metric, _field(fields, metric)).alias(metric) for metric in METRICS),
-            "extra_fields",
-        )
-    )
+    return ok_files.select(*identity, F.posexplode(lines).alias("line_no", "line")).select(*identity, "line_no", "line.*")
 
 
 def table_rows(ok_files: DataFrame) -> DataFrame:

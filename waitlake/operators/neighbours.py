@@ -9,13 +9,17 @@
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitlake.operators.skew import lookup, top_per_key
+from waitlake.operators.skew import lookup, salt_hot_keys, top_per_key
 from waitlake.session import materialize
 
 _CUT_SHARES = [0.25, 0.5, 0.75]
+# Radii and distances to boxes are rounded differently, and a tie must not be lost to that.
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def distance(left: Column, right: Column, dimensions: int) -> Column:
@@ -28,7 +32,7 @@ def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(sum(rest, first))
 
 
-def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: int = 256) -> DataFrame:
+def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: int = 512) -> DataFrame:
     """For each row of ``id`` and ``vector``, its ``k`` nearest other rows; ties go to the smaller id.
 
     Returns ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``.
@@ -38,28 +42,45 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
     points = materialize(points)
     eligible = top_per_key(points, ["vector"], ["id"], wanted, "copy_no")
     members, levels = _divide(eligible, dimensions, max(cell_size, wanted))
-    cells = members.groupBy("cell").agg(F.collect_list(F.struct("id", "vector")).alias("members"))
-
-    def measure(member: Column) -> Column:
-        away = distance(F.col("vector"), member["vector"], dimensions)
-        return F.struct(away.alias("distance"), member["id"].alias("neighbour_id"))
-
-    measured = F.transform("members", measure)
-    radius = F.least(F.get(F.sort_array(measured["distance"]), wanted - 1), "reach")
-    probes = lookup(members.where("copy_no = 1"), cells, ["cell"]).select("vector", radius.alias("radius"))
-    closest = F.slice(F.sort_array(F.filter(measured, lambda each: each["distance"] <= F.col("radius"))), 1, wanted)
-    found = lookup(_route(probes, levels, dimensions), cells, ["cell"]).select("vector", F.explode(closest).alias("near"))
-
-    nearest = top_per_key(found, ["vector"], ["near"], wanted, "place")
-    nearest = nearest.groupBy("vector").agg(F.sort_array(F.collect_list("near")).alias("nearest"))
-    others = F.slice(F.filter("nearest", lambda near: near["neighbour_id"] != F.col("id")), 1, k)
+    probes = members.where("copy_no = 1").select(F.col("id").alias("probe"), "vector", "cell", "reach")
+
+    found = _closest_in_cell(probes, members, wanted, ["cell"])
+    if len(levels) > 1:
+        at_home = found.groupBy("probe").agg(F.when(F.count("*") == wanted, F.max("distance")).alias("at_home"))
+        radius = F.least("at_home", "reach") * _ROUNDING_MARGIN
+        visits = materialize(_route(probes.join(at_home, "probe").withColumn("radius", radius), levels, dimensions))
+        found = _closest_in_cell(*salt_hot_keys(visits, members, "cell", "probe"), wanted, ["cell", "salt"])
+
+    near = ["distance", "neighbour_id"]
+    nearest = top_per_key(found, ["probe"], near, wanted, "place")
+    nearest = nearest.groupBy("probe").agg(F.sort_array(F.collect_list(F.struct(*near))).alias("nearest"))
+    others = F.slice(F.filter("nearest", lambda each: each["neighbour_id"] != F.col("id")), 1, k)
     return (
-        lookup(points, nearest, ["vector"])
+        lookup(points, probes.join(nearest, "probe"), ["vector"])
         .select("id", F.posexplode(others).alias("place", "near"))
         .select("id", (F.col("place") + 1).alias("neighbour_rank"), "near.neighbour_id", "near.distance")
     )
 
 
+def _closest_in_cell(probes: DataFrame, members: DataFrame, wanted: int, keys: list[str]) -> DataFrame:
+    """For each probe, the ``wanted`` closest members of the cell that it is in."""
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("id")
+        candidates = np.array(offered["vector"].to_pylist())
+        found = []
+        for probe in asking.to_pylist():
+            distances = np.linalg.norm(candidates - probe["vector"], axis=1)
+            for place in np.argsort(distances, kind="stable")[:wanted]:
+                found.append((probe["probe"], offered["id"][place].as_py(), distances[place]))
+        columns = pa.struct({"probe": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
+        return pa.Table.from_struct_array(pa.array(found, columns))
+
+    asking = probes.select(*(F.col(name).alias(name) for name in [*keys, "probe", "vector"])).groupBy(*keys)
+    offered = members.select(*keys, "id", "vector").groupBy(*keys)
+    return asking.cogroup(offered).applyInArrow(search, "probe BIGINT, neighbour_id BIGINT, distance DOUBLE")
+
+
 def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Give each point a ``cell``, named by the branches that lead to it, and return the boxes of each level too.
 
@@ -102,8 +123,6 @@ def _route(probes: DataFrame, levels: list[DataFrame], dimensions: int) -> DataF
         F.greatest(low[axis] - vector[axis], vector[axis] - high[axis], F.lit(0.0)) for axis in range(dimensions)
     )
     children = F.collect_list(F.struct(F.col("cell").alias("child"), low, high)).alias("children")
-
-    probes = probes.withColumn("cell", F.lit(""))
     for depth, boxes in enumerate(levels[1:]):
         if depth == 0:
             probes = probes.withColumn("children", boxes.agg(children).scalar())
@@ -111,8 +130,8 @@ def _route(probes: DataFrame, levels: list[DataFrame], dimensions: int) -> DataF
             by_parent = boxes.groupBy(F.substring("cell", 1, depth).alias("cell")).agg(children)
             probes = lookup(probes, by_parent, ["cell"], "left")
         probes = (
-            probes.select("vector", "radius", "cell", F.inline_outer("children"))
+            probes.select("probe", "vector", "radius", "cell", F.inline_outer("children"))
             .where(F.col("child").isNull() | (to_box <= F.col("radius")))
-            .select("vector", "radius", F.coalesce("child", "cell").alias("cell"))
+            .select("probe", "vector", "radius", F.coalesce("child", "cell").alias("cell"))
         )
     return probes

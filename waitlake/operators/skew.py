@@ -7,7 +7,7 @@ columns and is combined before the shuffle, and split the groups only if one is
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitlake.session import materialize
@@ -37,9 +37,7 @@ def colocate(rows: DataFrame, keys: Sequence[str], hot: bool | None = None) -> D
     If a group is hot the rows stay where they are, and each later step combines before it shuffles.
     Here and below, pass ``hot`` where it is already known or cheaper to find from another table.
     """
-    if hot is None:
-        hot = has_hot_group(rows, keys)
-    return rows if hot else rows.repartition(*keys)
+    return rows if _is_hot(rows, keys, hot) else rows.repartition(*keys)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
@@ -47,7 +45,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     Spark plans this as a group limit: each task passes on at most ``n`` rows per key, however hot the key is.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    ranked = rows.withColumn(rank, F.row_number().over(_window(keys, order)))
     return ranked.where(F.col(rank) <= n)
 
 
@@ -71,36 +69,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def salt_hot_keys(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` that cuts each hot key's ``rows`` into tolerable groups, and copy its ``partners`` to each."""
+    n_groups = F.ceil(F.count("*") / hot_group_rows(rows.sparkSession))
+    sizes = rows.groupBy(key).agg(n_groups.alias("_groups"))
+    salted = lookup(rows, sizes, [key]).withColumn("salt", F.pmod(F.xxhash64(spread_by), "_groups"))
+    copied = partners.join(sizes, key).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)))
+    return salted.drop("_groups"), copied.drop("_groups")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side whose rows hold arrays. Spark takes an array for a few bytes and would think the side small."""
+    return rows.hint("merge")
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str, hot: bool | None = None
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the group's rows up to and including this one."""
-    if hot is None:
-        hot = has_hot_group(rows, keys)
 
-    def up_to_here(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
+    def total(window: WindowSpec) -> Column:
         return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    if not hot:
-        return rows.withColumn(name, up_to_here(*keys))
-
-    # Range partitioning cuts a hot group into ordered slices. Its bounds are sampled, so they are pinned.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_part", F.struct(*keys, "_slice"))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(weight).alias("_total"))
-        .select(F.struct(*keys, "_slice").alias("_part"), F.sum("_total").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    # Only the first group of a slice can continue an earlier one, so there is at most one row per partition.
-    return (
-        sliced.join(F.broadcast(carried), "_part", "left")
-        .withColumn(name, up_to_here(*keys, "_slice") + F.coalesce("_carried", F.lit(0)))
-        .select(*rows.columns, name)
-    )
+    if not _is_hot(rows, keys, hot):
+        return rows.withColumn(name, total(_window(keys, order)))
+    earlier_slices = F.sum("_summary").over(_window(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1))
+    sliced = _in_slices(rows, keys, order, F.sum(weight), earlier_slices)
+    result = total(_window([*keys, "_slice"], order)) + F.coalesce("_carried", F.lit(0))
+    return sliced.select(*rows.columns, result.alias(name))
 
 
 def number_within(
@@ -114,14 +110,33 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, hot: bool | None = None
 ) -> DataFrame:
     """Add ``name``: ``value`` in the group's previous row, null for the first."""
-    if hot is None:
-        hot = has_hot_group(rows, keys)
-    if not hot:
-        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    if not _is_hot(rows, keys, hot):
+        return rows.withColumn(name, F.lag(value).over(_window(keys, order)))
+    previous_slice = F.lag("_summary").over(_window(keys, ["_slice"]))
+    sliced = _in_slices(rows, keys, order, F.max_by(value, F.struct(*order)), previous_slice)
+    window = _window([*keys, "_slice"], order)
+    result = F.when(F.row_number().over(window) == 1, F.col("_carried")).otherwise(F.lag(value).over(window))
+    return sliced.select(*rows.columns, result.alias(name))
+
 
-    def place(shift: int) -> Column:
-        return F.struct(*keys, (F.col("_place") + shift).alias("_place")).alias("_at")
+def _is_hot(rows: DataFrame, keys: Sequence[str], known: bool | None) -> bool:
+    return has_hot_group(rows, keys) if known is None else known
 
-    numbered = number_within(rows, keys, order, "_place", hot=True)
-    previous = numbered.select(place(1), value.alias(name))
-    return numbered.select(*rows.columns, place(0)).join(previous, "_at", "left").drop("_at")
+
+def _window(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], summary: Column, carry: Column) -> DataFrame:
+    """Cut the groups into ordered slices of even size, one ``_slice`` per task.
+
+    The aggregate ``summary`` reduces each group's part of a slice to a ``_summary``. From those, the window
+    expression ``carry`` computes what a part has to know of the parts before it, which its rows get as ``_carried``.
+    """
+    # The bounds of a range partitioning are sampled, so the slices are fixed before they are used twice.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    part = F.struct(*keys, "_slice").alias("_part")
+    carried = sliced.groupBy(*keys, "_slice").agg(summary.alias("_summary")).select(part, carry.alias("_carried"))
+    # Only the first group of a slice can continue an earlier one, so at most one row per slice is broadcast.
+    joined = sliced.select("*", part).join(F.broadcast(carried.dropna()), "_part", "left")
+    return joined.drop("_part").repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")

@@ -20,27 +20,28 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet at ``path``, read as the input table ``name``."""
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
-    return spread(rows) if name in _DOCUMENT_TABLES else rows
+    scan = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    return _spread(scan, scan) if name in _DOCUMENT_TABLES else scan
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land at ``path``, as a stream of the input table ``name``."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    landed = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    # By default the source passes over files that are a week older than the newest one.
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern of one name.
         folder, _, file_name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    # By default the source passes over files that are a week older than the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return _spread(reader.parquet(path), landed)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out the documents of a scan that has too few splits to keep all cores busy. A large scan stays as it is."""
+def _spread(documents: DataFrame, scan: DataFrame) -> DataFrame:
+    """Deal out ``documents`` if their ``scan`` has too few splits to keep all cores busy. Large input stays put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return documents.repartition(cores) if scan.rdd.getNumPartitions() <= cores else documents
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

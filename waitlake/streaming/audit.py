@@ -12,7 +12,6 @@ from waitlake.operators.skew import lookup
 from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
 from waitlake.sources.lake import Lake
-from waitlake.sources.tables import spread
 from waitlake.streaming.batches import BatchLog, start
 
 _VERDICTS = "arrival BIGINT, store_id BIGINT, obs_date DATE, stored_rows BIGINT, verdict STRING"
@@ -37,6 +36,6 @@ def follow_audits(
     def handle(batch: DataFrame, batch_id: int) -> None:
         asked = materialize(batch.select(*STORE_DAY).distinct())
         stored = lookup(read_days(distinct_days(asked)), asked, STORE_DAY, "left_semi")
-        verdict_log(lake).append(response_verdicts(stored, spread(batch)), batch_id)
+        verdict_log(lake).append(response_verdicts(stored, batch), batch_id)
 
     return start(lake, "audit", audit_responses, handle, every)

@@ -12,7 +12,6 @@ from waitlake.schemas import OPEN_DATES
 from waitlake.session import materialize
 from waitlake.sources.lake import Lake
 from waitlake.sources.storage import Snapshot
-from waitlake.sources.tables import spread
 from waitlake.streaming.batches import start
 
 
@@ -24,7 +23,7 @@ def follow_readings(lake: Lake, responses: DataFrame, every: str | None = None)
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        ingest(lake, spread(batch))
+        ingest(lake, batch)
 
     return start(lake, "readings", responses, handle, every)
 
@@ -38,7 +37,7 @@ def follow_open_dates(lake: Lake, responses: DataFrame, every: str | None = None
     """Lower a listed store's opening date when one of its series begins after the first day asked for."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        dated = with_days(decode(spread(batch))).withColumn("candidate", late_start_date())
+        dated = with_days(decode(batch)).withColumn("candidate", late_start_date())
         found = materialize(earliest_per_store(dated, "candidate").join(store_ids(lake.store_list()), "store_id"))
         if not found.isEmpty():
             seen = _candidates(lake)

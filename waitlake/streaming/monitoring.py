@@ -13,7 +13,6 @@ from waitlake.schemas import METRICS
 from waitlake.session import materialize
 from waitlake.sources.lake import Lake
 from waitlake.sources.storage import Snapshot
-from waitlake.sources.tables import spread
 from waitlake.streaming.batches import BatchLog, start
 
 ALERT_FAILURES = 3
@@ -65,7 +64,7 @@ def follow_latest_readings(lake: Lake, responses: DataFrame, every: str | None =
     reading = F.struct("obs_date", "minute_of_day", "arrival", "pos", *METRICS)
 
     def handle(batch: DataFrame, _: int) -> None:
-        readings = dated_readings(with_days(decode(spread(batch))))
+        readings = dated_readings(with_days(decode(batch)))
         readings = readings.withColumn("minute_of_day", computed_once(clock_minutes(F.col("obs_time"))))
         readings = readings.where(is_time_of_day(F.col("minute_of_day")) & F.col("wait_data").isNotNull())
         contenders = readings.select(*board.columns).unionByName(board.read())
@@ -91,7 +90,7 @@ def follow_failure_streaks(lake: Lake, responses: DataFrame, every: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         carried = _lasting_streaks(lake, batch_id - 1).read().where(F.col("store_id").isNotNull())
-        streaks = materialize(extend_streaks(carried, spread(batch)))
+        streaks = materialize(extend_streaks(carried, batch))
         ended, alarming = F.col("recovered_arrival").isNotNull(), F.col("n_failures") >= ALERT_FAILURES
         _ended_streaks(lake).append(streaks.where(ended & alarming), batch_id)
         # A row without a store records the batch even when no streak lasts.
