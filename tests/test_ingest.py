@@ -2,13 +2,14 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tests.builders import body, contents, damage, day, files_in, fill, frame, response, values
+from tests.builders import body, contents, damage, day, files_in, fill, frame, response, stored_rows, values
 from waitlake.analytics.waits import daily_stats
 from waitlake.operators.cleaning import clean_readings
 from waitlake.plans.backfill import collect_yesterday
 from waitlake.plans.ingest import MergeOptions, ingest
 from waitlake.plans.maintenance import compact, rebuild_unreadable_days, write_day_sketches
 from waitlake.plans.migrate import migrate_legacy_files
+from waitlake.sources.lake import Lake
 
 
 def payloads(lake, *rows):
@@ -35,6 +36,16 @@ def test_the_last_row_wins_whole_and_moves_to_the_end(lake):
     assert values(stats, "store_id", "n_readings", "mean_wait") == [(1, 3, 6.0), (2, 1, 1.0)]
 
 
+def test_a_layered_table_writes_only_the_touched_days(spark, tmp_path):
+    history = frame(spark, "observations", stored_rows((1, 1, "10:00", 1), (1, 2, "10:00", 2), (2, 2, "10:00", 3)))
+    lake = Lake(spark, str(tmp_path), history=history)
+    fill(lake)
+    ingest(lake, payloads(lake, response(1, 1, 2, 3, body(["10:00", "09:00"], [4, 5]))))
+    assert contents(lake) == [(1, 1, "10:00", 1), (1, 2, "10:00", 4), (1, 3, "09:00", 5), (2, 2, "10:00", 3)]
+    assert lake.daily.days() == [day(1), day(2), day(3)]
+    assert Lake(spark, lake.root).daily.days() == [day(2), day(3)]
+
+
 def test_nothing_is_written_without_new_rows(lake):
     fill(lake)
     assert ingest(lake, payloads(lake, response(1, 1, 1, 1, "{}"))).isEmpty()

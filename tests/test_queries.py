@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.builders import write_tables
+from tests.builders import setting, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
+from waitlake.operators.skew import HOT_GROUP_ROWS
 from waitlake.queries.equivalents import equivalent_sql
 from waitlake.queries.registry import all_queries
 
@@ -19,6 +20,7 @@ WITH_HOT_PLAN = [
     "compact_observations",
     "migrate_legacy_csv",
     "audit_all_store_days",
+    "reconcile_by_time",
     "observation_quality",
     "copied_store_days",
     "rush_episodes",
@@ -60,6 +62,12 @@ def test_hot_keys(spark, odd_dir, every_group_is_hot, name):
     check(spark, odd_dir, name)
 
 
+@pytest.mark.parametrize("name", ["ingest_responses", "audit_all_store_days", "reconcile_by_time", "rush_episodes"])
+def test_hot_and_ordinary_store_days_side_by_side(spark, odd_dir, name):
+    with setting(spark, {HOT_GROUP_ROWS: "14"}):
+        check(spark, odd_dir, name)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_dir, name):
     if name in WITH_SQL:

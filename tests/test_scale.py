@@ -69,6 +69,13 @@ def test_split_groups_give_the_same_windows(spark, every_group_is_hot):
     assert values(table, "place", "total", "previous") == expected
 
 
+@pytest.mark.parametrize("n_hot, expected", [(0, {False: 5000}), (10, {False: 5000, True: 20}), (1500, {True: 8000})])
+def test_only_hot_groups_get_the_costly_plan_while_they_are_few(spark, every_group_is_hot, n_hot, expected):
+    rows = spark.range(-5000, n_hot).union(spark.range(n_hot))
+    planned = skew.split_by_heat(rows, ["id"], lambda part, hot: part.withColumn("hot", F.lit(hot)))
+    assert dict(planned.groupBy("hot").count().collect()) == expected
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, every_group_is_hot):
     numbered = skew.number_within(spark.range(40_000).withColumn("key", F.col("id") % 1), ["key"], ["id"], "place")
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id") == F.col("place")))

@@ -10,6 +10,8 @@ from waitlake.session import materialize
 
 PROFILE_HOURS = range(11, 22)
 
+_STORES_PER_TASK = 200_000
+
 
 def hourly_profiles(waits: DataFrame) -> DataFrame:
     """Per store, the ``vector`` of its mean wait in each of ``PROFILE_HOURS``; 0 for an hour without readings."""
@@ -30,18 +32,19 @@ def cluster_by_shape(waits: DataFrame, n_clusters: int = 4, seed: int = 0, attem
     """
     dimensions = range(len(PROFILE_HOURS))
     total = F.aggregate("vector", F.lit(0.0), lambda so_far, mean: so_far + mean)
-    shapes = (
+    shapes = materialize(
         hourly_profiles(waits)
         .withColumn("total", total)
         .where("total > 0")
         .select("store_id", F.transform("vector", lambda mean: mean / F.col("total")).alias("shape"))
     )
-    # K-means samples its first centres, so a seed only repeats a result if the rows are laid out the same way.
-    partitions = int(waits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shapes = materialize(shapes.repartition(partitions, "store_id").sortWithinPartitions("store_id"))
-    shapes = shapes.withColumn("features", array_to_vector("shape"))
+    # K-means samples its first centres per partition. For a seed to give the same result on any cluster, the layout
+    # of the rows must depend on nothing but the rows.
+    n_stores = shapes.count()
+    laid_out = shapes.repartition(4 + n_stores // _STORES_PER_TASK, "store_id").sortWithinPartitions("store_id")
+    shapes = materialize(laid_out).withColumn("features", array_to_vector("shape"))
 
-    if shapes.isEmpty():
+    if not n_stores:
         assigned = shapes.withColumn("prediction", F.lit(0))
     else:
         runs = (KMeans(k=n_clusters, seed=seed + run, maxIter=100, tol=1e-4).fit(shapes) for run in range(attempts))

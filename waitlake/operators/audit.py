@@ -23,15 +23,7 @@ from waitlake.functions.columns import all_of, computed_once, or_zero
 from waitlake.functions.values import finite_or_null, numbers_match, texts_match
 from waitlake.operators.merge import without_nan
 from waitlake.operators.responses import decode, latest_answers, undated_readings
-from waitlake.operators.skew import (
-    colocate,
-    has_hot_group,
-    hot_groups,
-    last_per_key,
-    lookup,
-    never_broadcast,
-    top_per_key,
-)
+from waitlake.operators.skew import last_per_key, lookup, never_broadcast, split_by_heat, top_per_key
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY
 from waitlake.session import materialize
 
@@ -49,14 +41,16 @@ def _stored_series(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     A hot store-day is only counted, unless a response has just as many readings. That response came as one row,
     so the series then fits into one as well.
     """
-    hot = hot_groups(stored, STORE_DAY)
-    if hot.isEmpty():
-        return _pack(stored)
-    hot = materialize(hot)
-    lengths = lookup(decoded, hot, STORE_DAY, "left_semi").select(*STORE_DAY, F.col("n_times").alias("n_rows")).distinct()
-    oversized = materialize(hot.join(lengths, [*STORE_DAY, "n_rows"], "left_anti"))
-    packed = _pack(lookup(stored, oversized, STORE_DAY, "left_anti"))
-    return packed.unionByName(oversized.withColumnRenamed("n_rows", "stored_rows"), allowMissingColumns=True)
+
+    def pack(rows: DataFrame, hot: bool) -> DataFrame:
+        if not hot:
+            return _pack(rows)
+        sizes = materialize(rows.groupBy(*STORE_DAY).agg(F.count("*").alias("stored_rows")))
+        lengths = lookup(decoded, sizes, STORE_DAY, "left_semi").withColumnRenamed("n_times", "stored_rows")
+        oversized = materialize(sizes.join(lengths.select(*sizes.columns).distinct(), sizes.columns, "left_anti"))
+        return _pack(lookup(rows, oversized, STORE_DAY, "left_anti")).unionByName(oversized, allowMissingColumns=True)
+
+    return split_by_heat(stored, STORE_DAY, pack)
 
 
 def _pack(stored: DataFrame) -> DataFrame:
@@ -192,23 +186,26 @@ def reconcile(stored: DataFrame, answers: DataFrame) -> DataFrame:
     both = undated_readings(answers, STORE_DAY).unionByName(kept, allowMissingColumns=True)
     in_source, in_storage = F.col("n_source") > 0, F.col("n_stored") > 0
     matches = all_of(numbers_match(F.max_by(metric, "pos"), F.max_by(metric, "row_no")) for metric in METRICS)
-    return (
-        colocate(both, STORE_DAY, has_hot_group(stored, STORE_DAY))
-        .groupBy(*READING_KEY)
-        .agg(F.count("pos").alias("n_source"), F.count("row_no").alias("n_stored"), matches.alias("matches"))
-        .withColumn("same", F.when(in_source & in_storage, F.col("matches")))
-        .groupBy("obs_date", "store_id")
-        .agg(
-            (~F.bool_or(in_storage)).alias("never_saved"),
-            F.count_if(~in_storage).alias("only_source"),
-            F.count_if(~in_source).alias("only_stored"),
-            F.count_if(~F.col("same")).alias("n_differing"),
-            F.count_if("same").alias("n_same"),
-            F.bool_or(in_source).alias("answered"),
+
+    def compare(rows: DataFrame, hot: bool) -> DataFrame:
+        rows = rows if hot else rows.repartition(*STORE_DAY)
+        return (
+            rows.groupBy(*READING_KEY)
+            .agg(F.count("pos").alias("n_source"), F.count("row_no").alias("n_stored"), matches.alias("matches"))
+            .withColumn("same", F.when(in_source & in_storage, F.col("matches")))
+            .groupBy("obs_date", "store_id")
+            .agg(
+                (~F.bool_or(in_storage)).alias("never_saved"),
+                F.count_if(~in_storage).alias("only_source"),
+                F.count_if(~in_source).alias("only_stored"),
+                F.count_if(~F.col("same")).alias("n_differing"),
+                F.count_if("same").alias("n_same"),
+                F.bool_or(in_source).alias("answered"),
+            )
         )
-        .where("answered AND only_source + only_stored + n_differing > 0")
-        .drop("answered")
-    )
+
+    store_days = split_by_heat(both, STORE_DAY, compare, counted=stored)
+    return store_days.where("answered AND only_source + only_stored + n_differing > 0").drop("answered")
 
 
 def repairs(stored: DataFrame, answers: DataFrame) -> DataFrame:

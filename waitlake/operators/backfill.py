@@ -59,7 +59,7 @@ class DateRange:
         return F.date_sub(day, F.datediff(day, F.lit(self.first)) % self.chunk_days)
 
     def chunk_end_of(self, chunk_start: Column) -> Column:
-        return F.least(F.date_add(chunk_start, self.chunk_days - 1), F.lit(self.last))
+        return F.date_add(chunk_start, F.least(F.lit(self.chunk_days - 1), F.datediff(F.lit(self.last), chunk_start)))
 
 
 def responses_to(date_range: DateRange, responses: DataFrame) -> DataFrame:

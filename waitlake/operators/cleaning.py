@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waitlake.functions.clock import clock_minutes, hour_of, is_time_of_day
 from waitlake.functions.columns import computed_once
 from waitlake.functions.values import finite_or_null
-from waitlake.operators.skew import has_hot_group, last_per_key
+from waitlake.operators.skew import thin_hot_groups
 from waitlake.schemas import STORE_DAY, TICKET_COUNTS
 
 
@@ -14,16 +14,14 @@ def clean_readings(stored: DataFrame) -> DataFrame:
     """The last stored row for each store, day and ``minute`` of the day, with its ``hour_of_day``.
 
     Rows without a valid time of day are left out, and NaN and infinite values become null. However many rows were
-    stored, a store-day has at most 1,440 clean readings, so it is safe to window over. The result normally is
-    partitioned by store-day already.
+    stored, a store-day has at most 1,440 clean readings, so it is safe to window over. The result is partitioned by
+    store-day and sorted by minute, so such a window needs neither a shuffle nor a sort.
     """
     minute = F.col("minute")
     timed = stored.withColumn("minute", computed_once(clock_minutes(F.col("obs_time")))).where(is_time_of_day(minute))
-    if has_hot_group(stored, STORE_DAY):
-        latest = last_per_key(timed, [*STORE_DAY, "minute"], ["row_no"])
-    else:
-        next_minute = F.lead(minute).over(Window.partitionBy(*STORE_DAY).orderBy(minute, "row_no"))
-        latest = timed.withColumn("is_last", ~next_minute.eqNullSafe(minute)).where("is_last").drop("is_last")
+    timed = thin_hot_groups(timed, STORE_DAY, [*STORE_DAY, "minute"], ["row_no"], counted=stored)
+    next_minute = F.lead(minute).over(Window.partitionBy(*STORE_DAY).orderBy(minute, "row_no"))
+    latest = timed.withColumn("is_last", ~next_minute.eqNullSafe(minute)).where("is_last").drop("is_last")
     counts = {count: finite_or_null(F.col(count)) for count in TICKET_COUNTS}
     return latest.withColumns(counts | {"hour_of_day": hour_of(minute)})
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from waitlake.functions.columns import any_of, or_zero
 from waitlake.functions.values import nan_to_null
 from waitlake.operators.days import distinct_days, is_among
-from waitlake.operators.responses import dated_readings, response_days, unpack_readings
-from waitlake.operators.skew import colocate, has_hot_group, last_per_key, lookup, number_within, with_previous
+from waitlake.operators.responses import dated_readings, decode, response_days, unpack_readings, with_days
+from waitlake.operators.skew import last_per_key, lookup, number_within, split_by_heat, thin_hot_groups, with_previous
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY, TICKET_COUNTS
 from waitlake.session import materialize
 
@@ -26,21 +26,18 @@ def without_nan(stored: DataFrame) -> DataFrame:
     return stored.withColumns({count: nan_to_null(F.col(count)) for count in TICKET_COUNTS})
 
 
-def keep_last(rows: DataFrame, hot: bool | None = None, except_on: Iterable[date] = ()) -> DataFrame:
+def keep_last(rows: DataFrame, except_on: Iterable[date] = ()) -> DataFrame:
     """One row per key, for rows in the daily table's columns. The days in ``except_on`` keep their repeats.
 
     The result is in even ranges of day and store, and sorted by both, so the one shuffle that finds the winners also
-    lays out the files. Only if a store-day is hot are its copies thinned out in a shuffle of their own first.
+    lays out the files.
     """
-    if hot is None:
-        hot = has_hot_group(rows, STORE_DAY)
     key = ["obs_date", "store_id", "obs_time"]
     if except_on := set(except_on):
         rows = rows.withColumn("copy", F.when(is_among(except_on), F.struct(*LANDING_ORDER)))
         key.append("copy")
-    if hot:
-        return last_per_key(rows, key, LANDING_ORDER).repartitionByRange(*key).sortWithinPartitions(*key).drop("copy")
-    return last_per_key(rows.repartitionByRange("obs_date", "store_id"), key, LANDING_ORDER).drop("copy")
+    thinned = thin_hot_groups(rows, STORE_DAY, key, LANDING_ORDER)
+    return last_per_key(thinned.repartitionByRange(*key), key, LANDING_ORDER).drop("copy")
 
 
 def in_stored_order(stored: DataFrame, *extra: str) -> DataFrame:
@@ -93,14 +90,16 @@ def change_feed(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def revisions(dated: DataFrame, hot: bool) -> DataFrame:
-    """One row per metric value that the source changed between two successive responses holding the same key.
+def revisions(responses: DataFrame) -> DataFrame:
+    """One row per metric value that the source changed between two successive responses holding the same key."""
 
-    ``hot`` says whether one store may have more responses than a task should take.
-    """
-    readings = colocate(dated_readings(dated), READING_KEY, hot)
-    readings = last_per_key(readings, [*READING_KEY, "arrival"], ["pos"])
-    pairs = with_previous(readings, READING_KEY, ["arrival"], F.struct("arrival", *METRICS), "previous", hot)
+    def pair_up(some_responses: DataFrame, hot: bool) -> DataFrame:
+        readings = dated_readings(with_days(decode(some_responses)))
+        readings = readings if hot else readings.repartition(*READING_KEY)
+        readings = last_per_key(readings, [*READING_KEY, "arrival"], ["pos"])
+        return with_previous(readings, READING_KEY, ["arrival"], F.struct("arrival", *METRICS), "previous", hot)
+
+    pairs = split_by_heat(responses, ["store_id"], pair_up)
     previous = F.col("previous")
     changed = {metric: ~previous[metric].eqNullSafe(F.col(metric)) for metric in METRICS}
     cells = [

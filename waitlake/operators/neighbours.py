@@ -46,7 +46,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
 
     found = _closest_in_cell(probes, members, wanted, ["cell"])
     if len(levels) > 1:
-        at_home = found.groupBy("probe").agg(F.when(F.count("*") == wanted, F.max("distance")).alias("at_home"))
+        at_home = found.groupBy("probe").agg(F.when(F.count("*") >= wanted, F.max("distance")).alias("at_home"))
         radius = F.least("at_home", "reach") * _ROUNDING_MARGIN
         visits = materialize(_route(probes.join(at_home, "probe").withColumn("radius", radius), levels, dimensions))
         found = _closest_in_cell(*salt_hot_keys(visits, members, "cell", "probe"), wanted, ["cell", "salt"])
@@ -63,18 +63,18 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
 
 
 def _closest_in_cell(probes: DataFrame, members: DataFrame, wanted: int, keys: list[str]) -> DataFrame:
-    """For each probe, the ``wanted`` closest members of the cell that it is in."""
+    """For each probe, the ``wanted`` closest members of the cell that it is in, and any that tie with them."""
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("id")
-        candidates = np.array(offered["vector"].to_pylist())
-        found = []
-        for probe in asking.to_pylist():
-            distances = np.linalg.norm(candidates - probe["vector"], axis=1)
-            for place in np.argsort(distances, kind="stable")[:wanted]:
-                found.append((probe["probe"], offered["id"][place].as_py(), distances[place]))
-        columns = pa.struct({"probe": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
-        return pa.Table.from_struct_array(pa.array(found, columns))
+        ids, vectors = offered["id"].to_numpy(), np.stack(offered["vector"].to_numpy())
+        last = min(wanted, len(ids)) - 1
+        found = [pa.table({"probe": ids[:0], "neighbour_id": ids[:0], "distance": np.empty(0)})]
+        for batch in asking.to_batches(max_chunksize=128):
+            distances = np.linalg.norm(np.array(batch["vector"].to_pylist())[:, None] - vectors, axis=2)
+            rows, places = np.nonzero(distances <= np.partition(distances, last)[:, [last]])
+            near = {"neighbour_id": ids[places], "distance": distances[rows, places]}
+            found.append(pa.table({"probe": batch["probe"].take(rows), **near}))
+        return pa.concat_tables(found)
 
     asking = probes.select(*(F.col(name).alias(name) for name in [*keys, "probe", "vector"])).groupBy(*keys)
     offered = members.select(*keys, "id", "vector").groupBy(*keys)

@@ -7,7 +7,7 @@ from waitlake.functions.clock import clock_minutes, clock_text, is_time_of_day
 from waitlake.functions.columns import any_of, computed_once
 from waitlake.operators.cleaning import day_so_far, through_the_day
 from waitlake.operators.merge import without_nan
-from waitlake.operators.skew import colocate, has_hot_group, lookup, number_within, with_previous
+from waitlake.operators.skew import lookup, number_within, split_by_heat, with_previous
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY
 from waitlake.session import materialize
 
@@ -24,7 +24,6 @@ def clock_census(stored: DataFrame) -> DataFrame:
 
 def daily_profile(stored: DataFrame) -> DataFrame:
     """Per day: repeated keys, bad clock times, rows out of time order, and missing and negative metrics."""
-    hot = has_hot_group(stored, STORE_DAY)
     minutes, good_clock = F.col("minutes"), F.col("good_clock")
     faults = {
         "n_bad_clock": ~good_clock,
@@ -32,37 +31,44 @@ def daily_profile(stored: DataFrame) -> DataFrame:
         **{name: F.col(metric).isNull() for name, metric in _NULL_COUNTS.items()},
         "n_negative": any_of(F.col(metric) < 0 for metric in METRICS),
     }
-    rows = (
-        colocate(without_nan(stored).select(*READING_KEY, "row_no", *METRICS), STORE_DAY, hot)
-        .withColumn("minutes", computed_once(clock_minutes(F.col("obs_time"))))
-        .withColumn("good_clock", is_time_of_day(minutes))
-    )
-    return (
-        with_previous(rows, [*STORE_DAY, "good_clock"], ["row_no"], minutes, "previous", hot)
-        .groupBy(*READING_KEY)
-        .agg(F.count("*").alias("n"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
-        .groupBy("obs_date")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.sum(F.col("n") - 1).alias("n_repeats"),
-            *(F.sum(name).alias(name) for name in faults),
+
+    def count_per_key(rows: DataFrame, hot: bool) -> DataFrame:
+        rows = rows if hot else rows.repartition(*STORE_DAY)
+        rows = rows.withColumn("minutes", computed_once(clock_minutes(F.col("obs_time"))))
+        rows = rows.withColumn("good_clock", is_time_of_day(minutes))
+        return (
+            with_previous(rows, [*STORE_DAY, "good_clock"], ["row_no"], minutes, "previous", hot)
+            .groupBy(*READING_KEY)
+            .agg(F.count("*").alias("n"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
         )
+
+    per_key = split_by_heat(without_nan(stored).select(*READING_KEY, "row_no", *METRICS), STORE_DAY, count_per_key)
+    return per_key.groupBy("obs_date").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.col("n") - 1).alias("n_repeats"),
+        *(F.sum(name).alias(name) for name in faults),
     )
 
 
 def reporting_gaps(clean: DataFrame, tolerated_steps: int = 2) -> DataFrame:
-    """Pauses within a day that are longer than ``tolerated_steps`` times the store's most frequent step."""
-    steps = clean.select(
-        *STORE_DAY, F.lag("minute").over(through_the_day()).alias("from_minute"), F.col("minute").alias("to_minute")
-    ).dropna()
-    step = F.col("to_minute") - F.col("from_minute")
-    usual = (
-        steps.groupBy("store_id", step.alias("step"))
-        .count()
-        .groupBy("store_id")
-        .agg(F.min(F.struct(-F.col("count"), "step"))["step"].alias("usual_step"))
+    """Pauses within a day that are longer than ``tolerated_steps`` times the store's most frequent step.
+
+    A day's steps of equal length travel as one row, so comparing a store's days moves only a few rows for each.
+    """
+    step = F.col("step")
+    of_store = Window.partitionBy("store_id")
+    frequency = F.sum(F.size("starts")).over(of_store.orderBy(step).rangeBetween(0, 0))
+    return (
+        clean.withColumn("step", F.lead("minute").over(through_the_day()) - F.col("minute"))
+        .where(step.isNotNull())
+        .groupBy(*STORE_DAY, step)
+        .agg(F.collect_list("minute").alias("starts"))
+        .withColumn("frequency", frequency)
+        .withColumn("usual_step", F.first(step).over(of_store.orderBy(F.desc("frequency"), step)))
+        .where(step > tolerated_steps * F.col("usual_step"))
+        .withColumn("from_minute", F.explode("starts"))
+        .select(*STORE_DAY, "from_minute", (F.col("from_minute") + step).alias("to_minute"), "usual_step")
     )
-    return steps.join(usual, "store_id").where(step > tolerated_steps * F.col("usual_step"))
 
 
 def frozen_runs(clean: DataFrame, min_readings: int = 4) -> DataFrame:

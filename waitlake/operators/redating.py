@@ -26,6 +26,8 @@ MATCH_SHARE = 0.5
 # What it costs to put readings on a date that was found empty, or that lies before the opening.
 DOUBT = 0.2
 
+_TIE_BREAK = 1e-6
+
 
 def redate(responses: DataFrame, stored: DataFrame, open_dates: DataFrame) -> DataFrame:
     """One row per reading of each ``ok`` multi-day response, with ingest's ``rule_date`` and the better ``obs_date``.
@@ -111,7 +113,9 @@ def _score(options: DataFrame, stored: DataFrame, responses: DataFrame, open_dat
 
     agreement = F.coalesce("n_agreeing", F.lit(0)) / F.least("n_readings", "n_stored")
     doubtful = F.col("found_empty") | (F.col("obs_date") < F.col("earliest_date"))
-    score = F.when(F.col("n_stored").isNotNull(), F.least(agreement, F.lit(1.0)) - MATCH_SHARE).when(doubtful, -DOUBT)
+    # Of two stored days that match equally well, the later is a copy of the earlier.
+    match = F.least(agreement, F.lit(1.0)) * (1 - F.col("shift") * _TIE_BREAK) - MATCH_SHARE
+    score = F.when(F.col("n_stored").isNotNull(), match).when(doubtful, -DOUBT)
     scored = lookup(options.select(*option, *STORE_DAY, "n_readings"), evidence, STORE_DAY, "left")
     return (
         lookup(scored, open_dates, ["store_id"], "left")

@@ -2,10 +2,11 @@
 
 A window sends each group to one task. That is the cheapest plan while groups are small, as a store-day normally
 is, and the worst when a feed runs wild. The helpers here first count the rows per group, which reads only the key
-columns and is combined before the shuffle, and split the groups only if one is hot. Both plans give the same rows.
+columns and is combined before the shuffle. Hot groups then get a plan that splits them, and the others keep the
+cheap one. Both plans give the same rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,29 +16,38 @@ from waitlake.session import materialize
 HOT_GROUP_ROWS = "spark.waitlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
+# Beyond this many hot groups they are not told apart from the rest, and all rows get the plan that splits.
+_MAX_NAMED_GROUPS = 1_000
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows above which a group is not given to a single task."""
     return int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the hot groups, with their size as ``n_rows``."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    return sizes.where(F.col("n_rows") > hot_group_rows(rows.sparkSession))
-
-
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return not hot_groups(rows, keys).isEmpty()
-
-
-def colocate(rows: DataFrame, keys: Sequence[str], hot: bool | None = None) -> DataFrame:
-    """Shuffle once by ``keys``, so that later steps on these or finer keys need no shuffle of their own.
+def split_by_heat(
+    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame], counted: DataFrame | None = None
+) -> DataFrame:
+    """The union of ``plan(rows of ordinary groups, False)`` and ``plan(rows of hot groups, True)``.
 
-    If a group is hot the rows stay where they are, and each later step combines before it shuffles.
-    Here and below, pass ``hot`` where it is already known or cheaper to find from another table.
+    The groups are sized in ``counted``, for when that is cheaper to read than ``rows``.
     """
-    return rows if _is_hot(rows, keys, hot) else rows.repartition(*keys)
+    group = F.xxhash64(F.lit(0), *keys)
+    sizes = (rows if counted is None else counted).groupBy(*keys).agg(F.count("*").alias("_size"))
+    hot = sizes.where(F.col("_size") > hot_group_rows(rows.sparkSession)).select(group).take(_MAX_NAMED_GROUPS + 1)
+    if not hot:
+        return plan(rows, False)
+    if len(hot) > _MAX_NAMED_GROUPS:
+        return plan(rows, True)
+    is_hot = group.isin([row[0] for row in hot])
+    return plan(rows.where(~is_hot), False).unionByName(plan(rows.where(is_hot), True))
+
+
+def thin_hot_groups(
+    rows: DataFrame, group: Sequence[str], keys: Sequence[str], order: Sequence[str], counted: DataFrame | None = None
+) -> DataFrame:
+    """``last_per_key`` within the hot groups only, so that their copies cannot swamp a later shuffle."""
+    return split_by_heat(rows, group, lambda part, hot: last_per_key(part, keys, order) if hot else part, counted)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
@@ -86,12 +96,17 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str, hot: bool | None = None
 ) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over the group's rows up to and including this one."""
+    """Add ``name``: the sum of ``weight`` over the group's rows up to and including this one.
+
+    Here and below, ``hot`` chooses the plan for all rows. By default each group gets the one that suits it.
+    """
+    if hot is None:
+        return split_by_heat(rows, keys, lambda part, hot: running_total(part, keys, order, weight, name, hot))
 
     def total(window: WindowSpec) -> Column:
         return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    if not _is_hot(rows, keys, hot):
+    if not hot:
         return rows.withColumn(name, total(_window(keys, order)))
     earlier_slices = F.sum("_summary").over(_window(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1))
     sliced = _in_slices(rows, keys, order, F.sum(weight), earlier_slices)
@@ -110,7 +125,9 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, hot: bool | None = None
 ) -> DataFrame:
     """Add ``name``: ``value`` in the group's previous row, null for the first."""
-    if not _is_hot(rows, keys, hot):
+    if hot is None:
+        return split_by_heat(rows, keys, lambda part, hot: with_previous(part, keys, order, value, name, hot))
+    if not hot:
         return rows.withColumn(name, F.lag(value).over(_window(keys, order)))
     previous_slice = F.lag("_summary").over(_window(keys, ["_slice"]))
     sliced = _in_slices(rows, keys, order, F.max_by(value, F.struct(*order)), previous_slice)
@@ -119,10 +136,6 @@ def with_previous(
     return sliced.select(*rows.columns, result.alias(name))
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str], known: bool | None) -> bool:
-    return has_hot_group(rows, keys) if known is None else known
-
-
 def _window(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
 

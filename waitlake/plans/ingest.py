@@ -10,7 +10,6 @@ from waitlake.operators.catalog import with_listing
 from waitlake.operators.days import distinct_days, is_among
 from waitlake.operators.merge import day_totals, days_that_would_change, keep_last
 from waitlake.operators.responses import decode, is_rejected, response_days, unpack_readings, with_days
-from waitlake.operators.skew import has_hot_group, hot_group_rows
 from waitlake.plans.reports import report
 from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
@@ -59,12 +58,7 @@ def merge_responses(table: DailyTable, dated: DataFrame, options: MergeOptions)
     days = response_days(dated)
     if options.before:
         days = days.where(F.col("obs_date") < options.before)
-    incoming = (
-        days.groupBy(*STORE_DAY)
-        .agg(F.sum("n_readings").alias("n"))
-        .groupBy("obs_date")
-        .agg(F.sum("n").alias("incoming_rows"), F.max("n").alias("most_for_one_store"))
-    )
+    incoming = days.groupBy("obs_date").agg(F.sum("n_readings").alias("incoming_rows"))
     incoming, received = report("Readings received", incoming)
     touched = {day["obs_date"] for day in received}
 
@@ -78,10 +72,7 @@ def merge_responses(table: DailyTable, dated: DataFrame, options: MergeOptions)
     if options.resume and (begun := distinct_days(stored_on(touched).where(F.col("arrival").isNotNull()))):
         touched -= begun - days_that_would_change(stored_on(begun), readings_on(begun))
     if touched:
-        stored = stored_on(touched)
-        flooded = any(day["most_for_one_store"] > hot_group_rows(table.spark) for day in received)
         as_received = () if options.dedup_new_days else touched - set(table.days())
-        rows = stored.unionByName(readings_on(touched))
-        table.write_arranged(keep_last(rows, flooded or has_hot_group(stored, STORE_DAY), as_received))
+        table.write_arranged(keep_last(stored_on(touched).unionByName(readings_on(touched)), as_received))
     totals = incoming.select("obs_date", "incoming_rows").join(day_totals(table.read(touched)), "obs_date")
     return report("Day written", totals).frame

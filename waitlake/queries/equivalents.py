@@ -24,7 +24,7 @@ def with_shared_relations(statement: str) -> str:
     shared = {path.stem: path.read_text(encoding="utf-8") for path in _SHARED.glob("*.sql")}
 
     def named_in(sql: str) -> list[str]:
-        return sorted(shared.keys() & set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql)))
+        return sorted(shared.keys() & set(re.findall(r"\b(?i:FROM|JOIN)\s+(\w+)", sql)))
 
     needs, pending = {}, named_in(statement)
     while pending:

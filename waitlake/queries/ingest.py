@@ -13,7 +13,6 @@ from waitlake.operators.coverage import requests_to_retry
 from waitlake.operators.days import distinct_days
 from waitlake.operators.redating import redate
 from waitlake.operators.responses import dated_readings, decode, is_rejected
-from waitlake.operators.skew import has_hot_group
 from waitlake.plans.backfill import collect_yesterday
 from waitlake.plans.ingest import MergeOptions, hold_decoded, ingest
 from waitlake.plans.nightly import run_nightly
@@ -42,13 +41,12 @@ def ingest_restart(spark: SparkSession, data_dir: str, stop_before: date = date(
     responses = load(spark, data_dir, "payloads")
     first = ingest(lake, responses, MergeOptions(before=stop_before)).withColumn("written_by", F.lit(1))
     second = ingest(lake, responses, MergeOptions(resume=True)).withColumn("written_by", F.lit(2))
+    written = first.unionByName(second).select("obs_date", "written_by", "incoming_rows")
     before = load(spark, data_dir, "observations").groupBy("obs_date").agg(F.count("*").alias("rows_before"))
-    after = lake.daily.read().groupBy("obs_date")
+    after = lake.daily.read(distinct_days(written)).groupBy("obs_date")
     after = after.agg(*merge.day_total_columns(), F.sum("wait_data").alias("wait_sum"))
     return (
-        first.unionByName(second)
-        .select("obs_date", "written_by", "incoming_rows")
-        .join(before, "obs_date", "left")
+        written.join(before, "obs_date", "left")
         .join(after, "obs_date")
         .select("obs_date", "written_by", or_zero("rows_before"), "incoming_rows", "n_stores", "n_rows", "wait_sum")
     )
@@ -101,8 +99,7 @@ def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric value that the source changed from one response to the next."""
-    hot = has_hot_group(load(spark, data_dir, "payloads"), ["store_id"])
-    return merge.revisions(dated_responses(spark, data_dir), hot)
+    return merge.revisions(load(spark, data_dir, "payloads"))
 
 
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,15 +18,22 @@ LAST_RUN = datetime(2024, 3, 15, 16, 30, tzinfo=timezone.utc)
 
 
 def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
-    """A new lake with a copy of the input tables that a job may change: ``stores``, ``open_dates``, ``observations``.
+    """A new lake that starts out with the input ``tables`` that a job is going to change.
 
+    ``stores`` and ``open_dates`` are copied to its CSV files, and its daily table is layered on ``observations``.
     A store list that is not copied is used where it is.
     """
-    read_store_list = None if "stores" in tables else partial(load, spark, data_dir, "stores")
-    lake = Lake(spark, new_work_folder(spark), read_store_list)
-    write = {"stores": lake.stores.create, "open_dates": lake.open_dates.replace, "observations": lake.daily.write_days}
-    for name in tables:
-        write[name](load(spark, data_dir, name))
+    read = partial(load, spark, data_dir)
+    lake = Lake(
+        spark,
+        new_work_folder(spark),
+        read_store_list=None if "stores" in tables else partial(read, "stores"),
+        history=read("observations") if "observations" in tables else None,
+    )
+    if "stores" in tables:
+        lake.stores.create(read("stores"))
+    if "open_dates" in tables:
+        lake.open_dates.replace(read("open_dates"))
     return lake
 
 

@@ -27,7 +27,9 @@ def _converted_days(spark: SparkSession, data_dir: str) -> set[date]:
 
 def read_one_day(spark: SparkSession, data_dir: str, day: date = date(2024, 2, 29)) -> DataFrame:
     """Store the history by day and read one day back, each store's rows numbered in stored order."""
-    return in_stored_order(working_lake(spark, data_dir, "observations").daily.read([day]))
+    table = working_lake(spark, data_dir).daily
+    table.write_days(load(spark, data_dir, "observations"))
+    return in_stored_order(table.read([day]))
 
 
 def stored_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlake.operators.days import is_among
 from waitlake.queries.inputs import working_lake
 from waitlake.schemas import METRICS
 from waitlake.sources.tables import load, read_table_stream, table_path
@@ -55,7 +54,6 @@ def stream_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each response that was fetched again against the stored rows as it lands; return the log of verdicts."""
-    lake, stored = working_lake(spark, data_dir), load(spark, data_dir, "observations")
-    responses = _landing(spark, data_dir, "audit_payloads")
-    follow_audits(lake, responses, read_days=lambda days: stored.where(is_among(days))).awaitTermination()
+    lake = working_lake(spark, data_dir, "observations")
+    follow_audits(lake, _landing(spark, data_dir, "audit_payloads")).awaitTermination()
     return verdict_log(lake).read()

@@ -8,13 +8,14 @@ from anywhere else has no arrival, comes before all that have one, and is ordere
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlake.functions.columns import or_zero
 from waitlake.functions.values import nan_to_null
-from waitlake.operators.days import day_list
+from waitlake.operators.days import day_list, distinct_days, is_among
 from waitlake.schemas import DAILY_COLUMNS, DAILY_TABLE, TICKET_COUNTS
 from waitlake.sources import files
 from waitlake.sources.storage import replacing_partitions
@@ -46,16 +47,8 @@ class DailyTable:
         return f"{self.path}/{_PARTITION_PREFIX}{day}"
 
     def days(self) -> list[date]:
-        """The days that have a partition, readable or not, oldest first. Stray names are passed over."""
-        days = []
-        for name in files.child_names(self.spark, self.path):
-            try:
-                day = date.fromisoformat(name.removeprefix(_PARTITION_PREFIX))
-            except ValueError:
-                continue
-            if name == f"{_PARTITION_PREFIX}{day}":
-                days.append(day)
-        return days
+        """The stored days, readable or not, oldest first."""
+        return self._partitions()
 
     def read(self, days: Iterable[date] | None = None, skip_unreadable: bool = False) -> DataFrame:
         """The rows of ``days`` (default: all), with a ``row_no`` that sorts each store-day in stored order.
@@ -82,17 +75,17 @@ class DailyTable:
         replacing_partitions(rows.select(*DAILY_COLUMNS), "obs_date").parquet(self.path)
 
     def health(self) -> DataFrame:
-        """One row per day: ``readable``, and the ``n_rows`` and ``n_stores`` that could be read.
+        """One row per partition: ``readable``, and the ``n_rows`` and ``n_stores`` that could be read.
 
         A day is readable if every one of its files gave rows.
         """
-        days = self.days()
+        days = self._partitions()
         if not days:
             return no_rows(self.spark, "obs_date DATE, readable BOOLEAN, n_rows BIGINT, n_stores BIGINT")
         listing = self.spark.read.format("binaryFile").option("basePath", self.path).load(self._folders(days))
         listed = listing.groupBy(F.col("obs_date").cast("date").alias("obs_date")).agg(F.count("*").alias("n_files"))
         read = (
-            self._scan(days, skip_unreadable=True)
+            self._scan_partitions(days, skip_unreadable=True)
             .groupBy("obs_date", "store_id", F.col("_metadata.file_name").alias("file_name"))
             .agg(F.count("store_id").alias("n_rows"))
             .groupBy("obs_date")
@@ -110,13 +103,51 @@ class DailyTable:
             .select("obs_date", readable.alias("readable"), or_zero("n_rows"), or_zero("n_stores"))
         )
 
+    def _partitions(self) -> list[date]:
+        """The days that have a folder. Stray names are passed over."""
+        days = []
+        for name in files.child_names(self.spark, self.path):
+            try:
+                day = date.fromisoformat(name.removeprefix(_PARTITION_PREFIX))
+            except ValueError:
+                continue
+            if name == f"{_PARTITION_PREFIX}{day}":
+                days.append(day)
+        return days
+
     def _folders(self, days: Iterable[date] | None) -> list[str]:
-        stored = self.days()
+        stored = self._partitions()
         return [self.folder(day) for day in (stored if days is None else sorted(set(stored) & set(days)))]
 
     def _scan(self, days: Iterable[date] | None, skip_unreadable: bool) -> DataFrame:
+        return self._scan_partitions(days, skip_unreadable)
+
+    def _scan_partitions(self, days: Iterable[date] | None, skip_unreadable: bool) -> DataFrame:
         folders = self._folders(days)
         if not folders:
             return no_rows(self.spark, DAILY_TABLE)
         reader = self.spark.read.schema(DAILY_TABLE).options(basePath=self.path, ignoreCorruptFiles=skip_unreadable)
         return reader.parquet(*folders)
+
+
+@dataclass(frozen=True)
+class LayeredDailyTable(DailyTable):
+    """A daily table on top of a ``history`` that is only read: stored rows in the columns of ``observations``.
+
+    A day comes from the history until it is first written, and from its own partition after that. So jobs can start
+    on a large existing table, or be tried out on it, without a copy of the days that they do not touch.
+    """
+
+    history: DataFrame
+
+    def days(self) -> list[date]:
+        return sorted({*self._partitions(), *self._history_days})
+
+    @cached_property
+    def _history_days(self) -> set[date]:
+        return distinct_days(self.history)
+
+    def _scan(self, days: Iterable[date] | None, skip_unreadable: bool) -> DataFrame:
+        days, written = None if days is None else set(days), set(self._partitions())
+        inherited = self.history.where(~is_among(written) if days is None else is_among(days - written))
+        return self._scan_partitions(days, skip_unreadable).unionByName(as_table_rows(inherited))

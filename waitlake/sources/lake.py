@@ -5,17 +5,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from waitlake import schemas
-from waitlake.sources.daily_table import DailyTable
+from waitlake.sources.daily_table import DailyTable, LayeredDailyTable
 from waitlake.sources.storage import CsvSnapshot, Quarantine, Snapshot
 
 
 class Lake:
-    """Pass ``read_store_list`` if the store list is kept elsewhere; the jobs then do not use the lake's CSV."""
-
-    def __init__(self, spark: SparkSession, root: str, read_store_list: Callable[[], DataFrame] | None = None):
+    """The tables under ``root``. Two of them can build on data that is kept elsewhere and is never changed.
+
+    ``read_store_list``  gives the store list for the jobs, instead of the lake's CSV
+    ``history``          rows stored earlier, on top of which the daily table is layered
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        read_store_list: Callable[[], DataFrame] | None = None,
+        history: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.daily = DailyTable(spark, self.path("daily"))
+        daily = self.path("daily")
+        self.daily = DailyTable(spark, daily) if history is None else LayeredDailyTable(spark, daily, history)
         self.stores = CsvSnapshot(spark, self.path("stores"), schemas.STORES)
         self.open_dates = CsvSnapshot(spark, self.path("open_dates"), schemas.OPEN_DATES)
         self.store_history = Snapshot(spark, self.path("store_history"), schemas.STORE_HISTORY)

@@ -112,7 +112,7 @@ class CsvSnapshot(Snapshot):
 
 @dataclass(frozen=True)
 class Quarantine(Table):
-    """An append-only Parquet table of input that was set aside, with one row per value of ``key``."""
+    """An append-only Parquet table of input that was set aside, by ``state``, with one row per value of ``key``."""
 
     key: str
 
@@ -124,4 +124,4 @@ class Quarantine(Table):
     def add(self, rejects: DataFrame) -> None:
         """Append the rejects that are not there yet, so that a rerun doubles none."""
         new = rejects.join(self.read().select(self.key), self.key, "left_anti")
-        new.select(*self.columns).hint("rebalance").write.mode("append").parquet(self.path)
+        new.select(*self.columns).hint("rebalance").write.mode("append").partitionBy("state").parquet(self.path)

@@ -1,8 +1,5 @@
 """The continuous audit: a verdict for each response that was fetched again, as it lands."""
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,21 +18,12 @@ def verdict_log(lake: Lake) -> BatchLog:
     return BatchLog(lake.spark, lake.path("audit_log"), _VERDICTS)
 
 
-def follow_audits(
-    lake: Lake,
-    audit_responses: DataFrame,
-    every: str | None = None,
-    read_days: Callable[[set[date]], DataFrame] | None = None,
-) -> StreamingQuery:
-    """Append one verdict per response to the log. A batch reads only the store-days that it asks about.
-
-    ``read_days`` gives the stored rows of some days; by default they come from the lake's daily table.
-    """
-    read_days = read_days or lake.daily.read
+def follow_audits(lake: Lake, audit_responses: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append one verdict per response to the log. A batch reads only the store-days that it asks about."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         asked = materialize(batch.select(*STORE_DAY).distinct())
-        stored = lookup(read_days(distinct_days(asked)), asked, STORE_DAY, "left_semi")
+        stored = lookup(lake.daily.read(distinct_days(asked)), asked, STORE_DAY, "left_semi")
         verdict_log(lake).append(response_verdicts(stored, batch), batch_id)
 
     return start(lake, "audit", audit_responses, handle, every)
