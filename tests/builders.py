@@ -3,6 +3,7 @@
 import json
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -82,7 +83,7 @@ def fill(lake, store_ids=(1, 2), rows=()) -> None:
 
 def contents(lake, days=None) -> list[tuple]:
     """The daily table as ``(store, day, time, wait)``, each store-day in stored order."""
-    rows = sorted(in_stored_order(lake.daily.read(days)).collect(), key=lambda row: (row.store_id, row.obs_date, row.seq))
+    rows = sorted(in_stored_order(lake.daily.read(days)).collect(), key=itemgetter("store_id", "obs_date", "seq"))
     return [(row.store_id, (row.obs_date - day(0)).days, row.obs_time, row.wait_data) for row in rows]
 
 

@@ -115,7 +115,8 @@ def _deliver(chance: random.Random, requests: list[tuple]) -> list[dict]:
     for store, first, last, text in requests:
         for _ in range(chance.choices([0, 1, 2, 3], [1, 12, 3, 1])[0]):
             status = chance.choices([200, 302, 400, None], [20, 1, 3, 3])[0]
-            deliveries.append((store, first, last, chance.choice(ODD_BODIES) if chance.random() < 0.1 else text, status))
+            delivered = chance.choice(ODD_BODIES) if chance.random() < 0.1 else text
+            deliveries.append((store, first, last, delivered, status))
     deliveries += [(7, 2, 2, text, 200) for text in ODD_BODIES]
     chance.shuffle(deliveries)
     deliveries += [(3, 15, 15, body(["12:00", "12:00", "11:00", "11:00"], [1, 2, 3, 4]), 200)]
@@ -152,7 +153,7 @@ def _refreshes() -> dict[str, list]:
     both = '{"regions": ["north", null, "s\\u006futh", "north"]}'
     lists = ["{}", both, both, None, both, '{"regions": ["west"]}', both, '{"regions": "north"}', both, both]
     north, south = listing(*STORES[:5]), listing(*STORES[5:])
-    relaunch = listing((8, "five", "south", "z"), (7, "eight", "south", "z"), (11, "", "south", None), (None, "a"), None)
+    relaunch = listing((8, "five", "south", "z"), (7, "eight", "south", "z"), (11, "", "south"), (None, "a"), None)
     answers = [
         *[(refresh, "north", 200, north) for refresh in (1, 2, 3, 4, 7, 8, 9, 10, 11)],
         *[(refresh, "south", 200, south) for refresh in (2, 3, 5, 7, 7, 9, 10)],
@@ -174,7 +175,9 @@ def _legacy_files(series: dict) -> list[tuple]:
         return "\n".join(",".join("" if field is None else str(field) for field in line) for line in lines)
 
     odd = {
-        "north_1_A B+C_店 100%#.csv": '\N{BYTE ORDER MARK}\r\n"note",time,b,wait_data\r\n"a ""b"", c", 9:05,1,15.0\r\n\r\n,\r\n',
+        "north_1_A B+C_店 100%#.csv": (
+            '\N{BYTE ORDER MARK}\r\n"note",time,b,wait_data\r\n"a ""b"", c", 9:05,1,15.0\r\n\r\n,\r\n'
+        ),
         "_2_.csv": "calls_data,time\nNaN\n1e1,10:00\n1e1,10:00",
         "south_003_header only.csv": "time,wait_data\n",
         "south_9_header only.csv": "time\n",

@@ -42,7 +42,8 @@ def test_an_empty_lake_is_not_audited(spark, lake, caplog):
 
 
 def test_a_repaired_table_passes(spark, lake):
-    fill(lake, rows=[(1, 1, "10:00", 1), (2, 1, "11:00", 2), (2, 1, "10:00", 3), (1, 2, "10:00", 4), (1, 3, "10:00", 5)])
+    rows = [(1, 1, "10:00", 1), (2, 1, "11:00", 2), (2, 1, "10:00", 3), (1, 2, "10:00", 4), (1, 3, "10:00", 5)]
+    fill(lake, rows=rows)
     unchanged = files_in(lake.daily.folder(day(3)))
     responses = [
         response(1, 1, 1, 1, body(["12:00", "09:00", "09:00"], [7, 8, 8])),

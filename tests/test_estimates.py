@@ -88,7 +88,8 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir):
 
 @pytest.mark.parametrize("n_shapes", [1, 4])
 def test_there_are_as_many_clusters_as_shapes_allow(spark, n_shapes):
-    rows = [(store, 1, f"{11 + min(store, n_shapes - 1)}:00", store + 1) for store in range(200)] + [(-1, 1, "12:00", 0)]
+    rows = [(store, 1, f"{11 + min(store, n_shapes - 1)}:00", store + 1) for store in range(200)]
+    rows.append((-1, 1, "12:00", 0))
     clusters = cluster_by_shape(announced_waits(frame(spark, "observations", stored_rows(*rows))))
     assert values(clusters) == [(store, min(store, n_shapes - 1), 0.0) for store in range(200)]
 
@@ -110,7 +111,8 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, sample_dir):
 def test_estimated_distinct_counts_are_close(spark, sample_dir):
     exact = ask(
         sample_dir,
-        """SELECT grain, period_start, count(*), count(DISTINCT store_id), count(DISTINCT (obs_date, store_id, obs_time))
+        """SELECT grain, period_start, count(*), count(DISTINCT store_id),
+            count(DISTINCT (obs_date, store_id, obs_time))
         FROM (SELECT *, unnest(['day', 'week', 'all']) AS grain,
             unnest([obs_date, date_trunc('week', obs_date)::DATE, NULL]) AS period_start FROM observations)
         GROUP BY ALL ORDER BY ALL""",

@@ -1,5 +1,7 @@
 """Every query against its SQL equivalent: on the sample tables, on odd ones, on empty ones, and with hot keys."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import setting, write_tables
@@ -32,46 +34,70 @@ WITH_HOT_PLAN = [
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+def data_dirs(spark, data_root, tmp_path_factory):
+    return {
+        "sample": f"{data_root}/sf0.001",
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="class")
+def results(request, spark, data_dirs):
+    """The futures of a class's selected queries. Planning takes most of their time, so they run side by side."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    data_dir = data_dirs[request.cls.tables]
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    with setting(spark, request.cls.settings):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-def check(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).toArrow()
+
+def assert_matches_sql(result, data_dir, name):
     assert_same_rows(result, run_sql(data_dir, equivalent_sql(QUERIES[name])))
-    return result
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_root, name):
-    check(spark, f"{data_root}/sf0.001", name)
+class TestSampleTables:
+    tables, settings = "sample", {}
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, results, data_dirs, name):
+        assert_matches_sql(results[name].result(), data_dirs[self.tables], name)
+
+
+class TestOddTables:
+    tables, settings = "odd", {}
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, results, data_dirs, name):
+        assert results[name].result().num_rows
+        assert_matches_sql(results[name].result(), data_dirs[self.tables], name)
+
 
+class TestEveryGroupHot:
+    tables, settings = "odd", {HOT_GROUP_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables(spark, odd_dir, name):
-    assert check(spark, odd_dir, name).num_rows
+    @pytest.mark.parametrize("name", WITH_HOT_PLAN)
+    def test_matches_sql(self, results, data_dirs, name):
+        assert_matches_sql(results[name].result(), data_dirs[self.tables], name)
 
 
-@pytest.mark.parametrize("name", WITH_HOT_PLAN)
-def test_hot_keys(spark, odd_dir, every_group_is_hot, name):
-    check(spark, odd_dir, name)
+class TestSomeGroupsHot(TestEveryGroupHot):
+    settings = {HOT_GROUP_ROWS: "14"}
 
 
-@pytest.mark.parametrize("name", ["ingest_responses", "audit_all_store_days", "reconcile_by_time", "rush_episodes"])
-def test_hot_and_ordinary_store_days_side_by_side(spark, odd_dir, name):
-    with setting(spark, {HOT_GROUP_ROWS: "14"}):
-        check(spark, odd_dir, name)
+class TestEmptyTables:
+    tables, settings = "empty", {}
 
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, results, data_dirs, name):
+        assert_matches_sql(results[name].result(), data_dirs[self.tables], name)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check(spark, empty_dir, name)
-    else:
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+    def test_gives_at_most_a_total(self, results, name):
         has_total_row = name in ("approx_distinct_coverage", "estimate_audit_failure_rate")
-        assert len(QUERIES[name](spark, empty_dir).collect()) == has_total_row
+        assert results[name].result().num_rows == has_total_row

@@ -53,7 +53,8 @@ def test_states(spark):
 
 
 def test_metrics_are_typed_exactly(spark):
-    text = body(["a", "b", "c"], [16.0, "16", 2**53 + 1], calls_data=["1.5", "NaN", 2], new_tickets_data=["<NA>", None, 3, 4])
+    counts = {"calls_data": ["1.5", "NaN", 2], "new_tickets_data": ["<NA>", None, 3, 4]}
+    text = body(["a", "b", "c"], [16.0, "16", 2**53 + 1], **counts)
     assert values(dated_readings(with_days(decoded(spark, [text]))), "obs_time", *METRICS) == [
         ("a", 16, None, 1.5, None),
         ("b", 16, None, None, None),
@@ -93,7 +94,8 @@ def test_dating_counts_the_resets_ahead(spark, series):
 def test_a_very_long_response_is_read_whole(spark):
     times = [f"{minute // 60}:{minute % 60}" for minute in range(1440)] * 60
     readings = dated_readings(with_days(decoded(spark, [body(times, list(map(str, range(len(times)))))])))
-    assert readings.where("wait_data = pos AND datediff(DATE'2024-03-03', obs_date) = 59 - pos div 1440").count() == 86_400
+    right = readings.where("wait_data = pos AND datediff(DATE'2024-03-03', obs_date) = 59 - pos div 1440")
+    assert right.count() == len(times)
 
 
 def test_the_answer_is_the_last_response_that_did_not_fail(spark):

@@ -96,7 +96,8 @@ def _differing_cells() -> Column:
         )
 
     def cells_at(pos: Column) -> Column:
-        return F.array_compact(F.array(*(F.when(~_cell_matches(name, pos), cell(name, pos)) for name in COMPARED_COLUMNS)))
+        cells = (F.when(~_cell_matches(name, pos), cell(name, pos)) for name in COMPARED_COLUMNS)
+        return F.array_compact(F.array(*cells))
 
     return F.flatten(F.transform("differing", cells_at))
 

@@ -84,7 +84,8 @@ def _parsing_steps() -> list[dict[str, Column]]:
         return ~plain[metric] & F.exists(texts[metric], partial(is_bad_value, metric))
 
     def typed(metric: str) -> Column:
-        quick = texts[metric].try_cast("array<double>").try_cast("array<bigint>" if metric in WAITS else "array<double>")
+        numbers = texts[metric].try_cast("array<double>")
+        quick = numbers.try_cast("array<bigint>") if metric in WAITS else numbers
         return F.when(plain[metric], quick).otherwise(F.transform(texts[metric], partial(parse_metric, metric)))
 
     bad_header = header.isNull() | F.array_contains(header, "") | (F.size(F.array_distinct(header)) < F.size(header))
@@ -124,7 +125,8 @@ def data_lines(ok_files: DataFrame, *keep: str) -> DataFrame:
         F.when(has_unknown, F.transform("records", extra_fields)).otherwise(F.array()).alias("extra_fields"),
     )
     identity = ["obs_date", "region", "store_id", "store_name", *keep]
-    return ok_files.select(*identity, F.posexplode(lines).alias("line_no", "line")).select(*identity, "line_no", "line.*")
+    numbered = ok_files.select(*identity, F.posexplode(lines).alias("line_no", "line"))
+    return numbered.select(*identity, "line_no", "line.*")
 
 
 def table_rows(ok_files: DataFrame) -> DataFrame:
