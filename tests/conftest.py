@@ -10,12 +10,8 @@ from waitlake.sources.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings["spark.driver.memory"] = "4g"
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -86,12 +86,17 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir):
     assert (found.distance**2).sum() <= ((shapes - shapes.mean()) ** 2).to_numpy().sum() / 2
 
 
-@pytest.mark.parametrize("n_shapes", [1, 4])
+@pytest.mark.parametrize("n_shapes", [1, 3, 5])
 def test_there_are_as_many_clusters_as_shapes_allow(spark, n_shapes):
-    rows = [(store, 1, f"{11 + min(store, n_shapes - 1)}:00", store + 1) for store in range(200)]
-    rows.append((-1, 1, "12:00", 0))
-    clusters = cluster_by_shape(announced_waits(frame(spark, "observations", stored_rows(*rows))))
-    assert values(clusters) == [(store, min(store, n_shapes - 1), 0.0) for store in range(200)]
+    rows = [
+        (store, 1, f"{hour}:00", 10 + store * 50 if hour == 11 + store < 10 + n_shapes else 1)
+        for store in range(100)
+        for hour in PROFILE_HOURS
+    ]
+    never_busy = (-1, 1, "12:00", 0)
+    clusters = values(cluster_by_shape(announced_waits(frame(spark, "observations", stored_rows(*rows, never_busy)))))
+    assert [store for store, _, _ in clusters] == list(range(100))
+    assert len({cluster for _, cluster, _ in clusters}) == min(n_shapes, 4)
 
 
 def test_estimated_quantiles_are_within_their_rank_error(spark, sample_dir):

@@ -1,5 +1,6 @@
 """Every query against its SQL equivalent: on the sample tables, on odd ones, on empty ones, and with hot keys."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,6 +11,8 @@ from tests.odd_tables import odd_tables
 from waitlake.operators.skew import HOT_GROUP_ROWS
 from waitlake.queries.equivalents import equivalent_sql
 from waitlake.queries.registry import all_queries
+from waitlake.sources.lake import Lake
+from waitlake.sources.tables import load, table_path
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -35,9 +38,16 @@ WITH_HOT_PLAN = [
 
 @pytest.fixture(scope="module")
 def data_dirs(spark, data_root, tmp_path_factory):
+    odd = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
+    lake.daily.write_days(load(spark, odd, "observations"))
+    lake.open_dates.replace(load(spark, odd, "open_dates"))
+    for name in ["stores", "payloads", "audit_payloads"]:
+        shutil.copy(table_path(odd, name), lake.root)
     return {
         "sample": f"{data_root}/sf0.001",
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "odd": odd,
+        "lake": lake.root,
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 
@@ -90,6 +100,14 @@ class TestSomeGroupsHot(TestEveryGroupHot):
     settings = {HOT_GROUP_ROWS: "14"}
 
 
+class TestLakeAsInput:
+    tables, settings = "lake", {HOT_GROUP_ROWS: "14"}
+
+    @pytest.mark.parametrize("name", ["ingest_responses", "audit_cell_diffs", "reconcile_by_time", "opening_ramp"])
+    def test_matches_sql(self, results, data_dirs, name):
+        assert_matches_sql(results[name].result(), data_dirs["odd"], name)
+
+
 class TestEmptyTables:
     tables, settings = "empty", {}
 

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,3 +104,10 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     first, second = new_work_folder(spark), new_work_folder(spark)
     assert first != second
     assert not shared or first.startswith(shared)
+
+
+def test_a_cluster_never_gets_a_machine_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        new_work_folder(cluster)

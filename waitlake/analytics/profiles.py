@@ -1,6 +1,6 @@
 """Comparing stores by how their wait runs through the day."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ def most_similar(waits: DataFrame, n_neighbours: int = 5) -> DataFrame:
 def cluster_by_shape(waits: DataFrame, n_clusters: int = 4, seed: int = 0, attempts: int = 3) -> DataFrame:
     """Group the stores by their profile scaled to a sum of 1, keeping the best of several k-means runs.
 
-    A cluster is named after its smallest store id, and ``distance`` is measured to its mean shape.
+    A cluster is named after its smallest store id, and ``distance`` is measured to its mean shape. There are
+    fewer clusters only if there are fewer distinct shapes.
     """
     dimensions = range(len(PROFILE_HOURS))
     total = F.aggregate("vector", F.lit(0.0), lambda so_far, mean: so_far + mean)
@@ -38,17 +39,11 @@ def cluster_by_shape(waits: DataFrame, n_clusters: int = 4, seed: int = 0, attem
         .where("total > 0")
         .select("store_id", F.transform("vector", lambda mean: mean / F.col("total")).alias("shape"))
     )
-    # K-means samples its first centres per partition. For a seed to give the same result on any cluster, the layout
-    # of the rows must depend on nothing but the rows.
-    n_stores = shapes.count()
-    laid_out = shapes.repartition(4 + n_stores // _STORES_PER_TASK, "store_id").sortWithinPartitions("store_id")
-    shapes = materialize(laid_out).withColumn("features", array_to_vector("shape"))
-
-    if not n_stores:
-        assigned = shapes.withColumn("prediction", F.lit(0))
+    n_stores, n_shapes = shapes.agg(F.count("*"), F.count_distinct("shape")).first()
+    if n_shapes <= n_clusters:
+        assigned = shapes.withColumn("prediction", F.col("shape"))
     else:
-        runs = (KMeans(k=n_clusters, seed=seed + run, maxIter=100, tol=1e-4).fit(shapes) for run in range(attempts))
-        assigned = min(runs, key=lambda model: round(model.summary.trainingCost, 9)).transform(shapes)
+        assigned = _best_k_means(shapes, n_stores, n_clusters, range(seed, seed + attempts))
     clusters = assigned.groupBy("prediction").agg(
         F.min("store_id").alias("cluster_id"),
         F.array(*(F.avg(F.col("shape")[axis]) for axis in dimensions)).alias("centre"),
@@ -57,3 +52,17 @@ def cluster_by_shape(waits: DataFrame, n_clusters: int = 4, seed: int = 0, attem
     return assigned.join(F.broadcast(clusters), "prediction").select(
         "store_id", "cluster_id", distance(F.col("shape"), F.col("centre"), len(dimensions)).alias("distance")
     )
+
+
+def _best_k_means(shapes: DataFrame, n_stores: int, n_clusters: int, seeds: range) -> DataFrame:
+    """Add the ``prediction`` of the tightest of the runs that use the most clusters."""
+    # K-means samples its first centres per partition. For a seed to give the same result wherever it runs, the layout
+    # of the rows must depend on nothing but the rows.
+    laid_out = shapes.repartition(4 + n_stores // _STORES_PER_TASK, "store_id").sortWithinPartitions("store_id")
+    points = materialize(laid_out).withColumn("features", array_to_vector("shape"))
+
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        return n_clusters - sum(size > 0 for size in model.summary.clusterSizes), round(model.summary.trainingCost, 9)
+
+    k_means = KMeans(k=n_clusters, initSteps=n_clusters, maxIter=100, tol=1e-4, solver="row")
+    return min((k_means.setSeed(seed).fit(points) for seed in seeds), key=shortfall).transform(points)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from waitlake.analytics.waits import daily_means
 from waitlake.operators.catalog import known_stores
-from waitlake.operators.skew import lookup, running_total, top_per_key
+from waitlake.operators.cleaning import announced_waits
+from waitlake.operators.skew import lookup, running_total, split_by_heat, top_per_key
 from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
 
@@ -59,12 +60,18 @@ def longest_waits(waits: DataFrame, stores: DataFrame, n_stores: int = 3) -> Dat
     return leaders.join(sizes, "group").select("group.*", "wait_rank", *store, "n_ranked")
 
 
-def wait_percentiles(waits: DataFrame) -> DataFrame:
-    """For each reading, the exact share of its region's readings in that hour of the day that waited no longer."""
-    readings = waits.select(*STORE_DAY, "minute", "wait_data", F.struct("region", "hour_of_day").alias("peers"))
-    histogram = materialize(readings.groupBy("peers", "wait_data").count())
+def wait_percentiles(stored: DataFrame) -> DataFrame:
+    """For each clean reading, the exact share of its region's readings in that hour that waited no longer."""
+    peers = F.struct("region", "hour_of_day").alias("peers")
+    readings = announced_waits(stored).select(*STORE_DAY, "minute", "wait_data", peers)
+    histogram = readings.groupBy("peers", "wait_data").count()
     totals = histogram.groupBy("peers").agg(F.sum("count").alias("n_peers"))
-    cumulative = running_total(histogram, ["peers"], ["wait_data"], F.col("count"), "up_to")
+
+    def accumulate(bars: DataFrame, hot: bool) -> DataFrame:
+        return running_total(bars, ["peers"], ["wait_data"], F.col("count"), "up_to", hot)
+
+    # No histogram has more bars than there are distinct waits, and those can be counted without cleaning the rows.
+    cumulative = split_by_heat(histogram, [], accumulate, counted=stored.select("wait_data").distinct())
     shares = lookup(cumulative, totals, ["peers"]).select(
         "peers", "wait_data", (F.col("up_to") / F.col("n_peers")).alias("percentile")
     )

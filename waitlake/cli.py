@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlake import schemas
+from waitlake.analytics.sketches import roll_up
 from waitlake.operators.backfill import MODES, DateRange
 from waitlake.operators.merge import in_stored_order
 from waitlake.plans import audit, backfill, maintenance, migrate
 from waitlake.plans.ingest import MergeOptions, ingest
 from waitlake.plans.nightly import run_nightly
-from waitlake.plans.refresh import refresh_store_list
+from waitlake.plans.refresh import rebuild_store_history, refresh_store_list
 from waitlake.plans.reports import log
 from waitlake.queries.registry import all_queries
 from waitlake.session import build_session
@@ -63,6 +64,11 @@ def _responses(lake: Lake, args: Arguments, table: str = "payloads") -> DataFram
     return read_table(lake.spark, args.responses, table)
 
 
+def _refreshes(lake: Lake, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    regions = read_table(lake.spark, args.region_responses, "region_payloads")
+    return regions, read_table(lake.spark, args.store_responses, "store_payloads")
+
+
 def _import(lake: Lake, args: Arguments) -> None:
     """Bring an existing store list, opening dates or flat folder of day files into the lake."""
     if args.stores:
@@ -88,12 +94,15 @@ def _verify_migration(lake: Lake, args: Arguments) -> bool:
 
 def _refresh(lake: Lake, args: Arguments) -> bool:
     """Replace the store list by the latest refresh, if that is non-empty and different."""
-    regions = read_table(lake.spark, args.region_responses, "region_payloads")
-    stores = read_table(lake.spark, args.store_responses, "store_payloads")
-    refresh = refresh_store_list(lake, regions, stores, allow_partial=not args.require_all_regions)
+    refresh = refresh_store_list(lake, *_refreshes(lake, args), allow_partial=not args.require_all_regions)
     return refresh.outcome not in ("replaced", "unchanged")
 
 
+def _store_history(lake: Lake, args: Arguments) -> None:
+    """Write each store's names and addresses with their periods of validity, from all refreshes."""
+    rebuild_store_history(lake, *_refreshes(lake, args))
+
+
 def _daily(lake: Lake, args: Arguments) -> None:
     """Ingest yesterday for every store that has no row on it yet."""
     backfill.collect_yesterday(lake, _responses(lake, args), args.at, args.replace_unreadable)
@@ -161,6 +170,12 @@ def _rebuild(lake: Lake, args: Arguments) -> bool:
     return bool(maintenance.rebuild_unreadable_days(lake, _responses(lake, args), files).lost)
 
 
+def _summarize(lake: Lake, args: Arguments) -> None:
+    """Update the daily summaries, and estimate from them the distinct stores and keys per day, week and overall."""
+    maintenance.write_day_sketches(lake, lake.daily.read(day for day in lake.daily.days() if day >= args.since))
+    _emit(roll_up(lake.day_sketches.read()).orderBy("grain", "period_start"), args)
+
+
 def _days(lake: Lake, args: Arguments) -> None:
     """List the stored days with their rows and stores, and whether they can be read."""
     _emit(lake.daily.health().orderBy("obs_date"), args)
@@ -179,7 +194,7 @@ def _follow(lake: Lake, args: Arguments) -> None:
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a folder of input tables, or on a lake."""
     _emit(all_queries()[args.name](spark, args.data_dir), args)
 
 
@@ -198,6 +213,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "--before": {"type": date.fromisoformat, "help": "write only the days before this one"},
+    "--since": {"type": date.fromisoformat, "default": date.min, "help": "leave the days before this one alone"},
     "--resume": {"action": "store_true", "help": "do not rewrite days that hold these responses already"},
     "--replace-unreadable": {"action": "store_true", "help": "give up damaged files instead of failing on them"},
     "--chunk-days": {"type": int, "default": 1, "help": "days per request"},
@@ -232,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     command("migrate", _migrate, "lake", "tree", "--before")
     command("verify-migration", _verify_migration, "lake", "tree", *result)
     command("refresh", _refresh, "lake", "region_responses", "store_responses", "--require-all-regions")
+    command("store-history", _store_history, "lake", "region_responses", "store_responses")
     for timed in (
         command("daily", _daily, "lake", "responses", "--replace-unreadable"),
         command("nightly", _nightly, "lake", "data_dir", *result),
@@ -250,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair, "lake", "responses", *result)
     command("compact", _compact, "lake")
     command("rebuild", _rebuild, "lake", "responses", "--tree")
+    command("summarize", _summarize, "lake", "--since", *result)
     command("days", _days, "lake", *result)
     command("show", _show, "lake", "day", *result)
     command("follow", _follow, "lake", "stream", "responses", "--every", "--files-per-batch")

@@ -23,7 +23,7 @@ from waitlake.functions.columns import all_of, computed_once, or_zero
 from waitlake.functions.values import finite_or_null, numbers_match, texts_match
 from waitlake.operators.merge import without_nan
 from waitlake.operators.responses import decode, latest_answers, undated_readings
-from waitlake.operators.skew import last_per_key, lookup, never_broadcast, split_by_heat, top_per_key
+from waitlake.operators.skew import broadcast_if_few, last_per_key, lookup, never_broadcast, split_by_heat, top_per_key
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY
 from waitlake.session import materialize
 
@@ -46,9 +46,11 @@ def _stored_series(stored: DataFrame, decoded: DataFrame) -> DataFrame:
         if not hot:
             return _pack(rows)
         sizes = materialize(rows.groupBy(*STORE_DAY).agg(F.count("*").alias("stored_rows")))
-        lengths = lookup(decoded, sizes, STORE_DAY, "left_semi").withColumnRenamed("n_times", "stored_rows")
-        oversized = materialize(sizes.join(lengths.select(*sizes.columns).distinct(), sizes.columns, "left_anti"))
-        return _pack(lookup(rows, oversized, STORE_DAY, "left_anti")).unionByName(oversized, allowMissingColumns=True)
+        lengths = lookup(decoded, broadcast_if_few(sizes), STORE_DAY, "left_semi")
+        lengths = lengths.select(*STORE_DAY, F.col("n_times").alias("stored_rows")).distinct()
+        oversized = materialize(sizes.join(lengths, sizes.columns, "left_anti"))
+        comparable = lookup(rows, broadcast_if_few(oversized), STORE_DAY, "left_anti")
+        return _pack(comparable).unionByName(oversized, allowMissingColumns=True)
 
     return split_by_heat(stored, STORE_DAY, pack)
 
@@ -139,7 +141,7 @@ def verdicts(stored: DataFrame, answers: DataFrame) -> DataFrame:
 
 def verdicts_of(store_days: DataFrame, stored: DataFrame, audit_responses: DataFrame) -> DataFrame:
     """``verdicts`` for a sample of store-days. Only their responses are decoded."""
-    keys = store_days.select(*STORE_DAY)
+    keys = broadcast_if_few(store_days.select(*STORE_DAY))
     answers = audit_answers(lookup(audit_responses, keys, STORE_DAY, "left_semi"))
     return verdicts(lookup(stored, keys, STORE_DAY, "left_semi"), answers)
 
@@ -219,9 +221,9 @@ def repairs(stored: DataFrame, answers: DataFrame) -> DataFrame:
 
 def apply_repairs(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows that stay, and the source's rows under the name and region of the last row they replace."""
-    keys = changes.select(*STORE_DAY)
+    keys = broadcast_if_few(changes.select(*STORE_DAY))
     replaced = lookup(stored.select(*STORE_DAY, "row_no", "store_name", "region"), keys, STORE_DAY, "left_semi")
-    named = changes.join(last_per_key(replaced, STORE_DAY, ["row_no"]), STORE_DAY)
+    named = never_broadcast(changes).join(last_per_key(replaced, STORE_DAY, ["row_no"]), STORE_DAY)
     return lookup(stored, keys, STORE_DAY, "left_anti"), undated_readings(named, [*STORE_DAY, "store_name", "region"])
 
 

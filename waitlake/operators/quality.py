@@ -7,7 +7,7 @@ from waitlake.functions.clock import clock_minutes, clock_text, is_time_of_day
 from waitlake.functions.columns import any_of, computed_once
 from waitlake.operators.cleaning import day_so_far, through_the_day
 from waitlake.operators.merge import without_nan
-from waitlake.operators.skew import lookup, number_within, split_by_heat, with_previous
+from waitlake.operators.skew import broadcast_if_few, lookup, number_within, split_by_heat, with_previous
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY
 from waitlake.session import materialize
 
@@ -97,10 +97,13 @@ def copied_days(stored: DataFrame) -> DataFrame:
     fingerprint. The few days whose fingerprints agree are then compared row by row.
     """
     values = ["obs_time", *METRICS]
-    rows = number_within(without_nan(stored).select(*STORE_DAY, "row_no", *values), STORE_DAY, ["row_no"], "seq")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return number_within(without_nan(rows).select(*STORE_DAY, "row_no", *values), STORE_DAY, ["row_no"], "seq")
+
     # The hash passes over nulls, so where they are has to be hashed too.
     hashed = ["seq", *values, *(F.col(name).isNull() for name in values)]
-    days = rows.groupBy(*STORE_DAY).agg(
+    days = numbered(stored).groupBy(*STORE_DAY).agg(
         F.count("*").alias("n_rows"),
         F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *hashed)) for seed in (1, 2))).alias("fingerprint"),
     )
@@ -111,6 +114,8 @@ def copied_days(stored: DataFrame) -> DataFrame:
     sides = suspects.select(
         "store_id", F.col("obs_date").alias("suspect"), F.explode(F.array("obs_date", "copy_of")).alias("obs_date")
     )
-    cells = lookup(rows, sides, STORE_DAY).groupBy("store_id", "suspect", "seq", *values).count()
+    sides = broadcast_if_few(sides)
+    involved = numbered(lookup(stored, sides, STORE_DAY, "left_semi"))
+    cells = lookup(involved, sides, STORE_DAY).groupBy("store_id", "suspect", "seq", *values).count()
     refuted = cells.where("count != 2").select("store_id", F.col("suspect").alias("obs_date")).distinct()
     return suspects.join(refuted, STORE_DAY, "left_anti")

@@ -18,6 +18,7 @@ DEFAULT_HOT_GROUP_ROWS = 50_000
 
 # Beyond this many hot groups they are not told apart from the rest, and all rows get the plan that splits.
 _MAX_NAMED_GROUPS = 1_000
+_MAX_BROADCAST_KEYS = 200_000
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -88,6 +89,14 @@ def salt_hot_keys(rows: DataFrame, partners: DataFrame, key: str, spread_by: str
     return salted.drop("_groups"), copied.drop("_groups")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a table of ids and dates that is cheap to read, and mark it for broadcast if it is a few megabytes at most.
+
+    Spark estimates such a table from its source, and would shuffle the large side before it learns the true size.
+    """
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side whose rows hold arrays. Spark takes an array for a few bytes and would think the side small."""
     return rows.hint("merge")

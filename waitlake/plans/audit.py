@@ -98,7 +98,8 @@ def estimate_failure_rate(stored: DataFrame, audit_responses: DataFrame, size: i
 def repair(lake: Lake, audit_responses: DataFrame) -> DataFrame:
     """Delete ghost store-days and replace mismatching ones by the source's rows. Other days keep their files.
 
-    Returns one row per changed store-day, with its rows before and, as read back, after.
+    Returns one row per changed store-day, with its rows before and, as read back, after. Like any stored rows, the
+    repaired ones give way to the responses of a later ingest, so repair after re-ingesting old responses, not before.
     """
     table = lake.daily
     audited = table.read(distinct_days(audit_responses))

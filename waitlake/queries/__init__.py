@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-The input folder is only read. A query that runs a job starts a new lake in the session's shared folder from the
-input tables, runs the job there and returns what it reads back.
+The folder may also be a lake, and is only read. A query that runs a job starts a new lake in the session's shared
+folder from the input tables, runs the job there and returns what it reads back.
 """

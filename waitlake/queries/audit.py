@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitlake.operators import audit, quality
 from waitlake.operators.days import is_among
 from waitlake.plans.audit import audit_everything, audit_sample, estimate_failure_rate, repair
-from waitlake.queries.inputs import clean, days_with_a_file, working_lake
-from waitlake.sources.tables import load
+from waitlake.queries.inputs import clean, days_with_a_file, load, working_lake
 
 
 def _stored_and_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

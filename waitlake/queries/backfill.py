@@ -18,8 +18,7 @@ from waitlake.operators.backfill import (
 )
 from waitlake.plans.backfill import backfill, update_open_dates
 from waitlake.plans.reports import report
-from waitlake.queries.inputs import HISTORY, dated_responses, working_lake
-from waitlake.sources.tables import load
+from waitlake.queries.inputs import HISTORY, dated_responses, load, working_lake
 
 
 def _backfill(spark: SparkSession, data_dir: str, date_range: DateRange, mode: str) -> DataFrame:

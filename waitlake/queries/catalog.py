@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from waitlake.operators import catalog
 from waitlake.operators.lineage import lineages
 from waitlake.plans.refresh import rebuild_store_history, refresh_store_list
-from waitlake.queries.inputs import refresh_tables, working_lake
+from waitlake.queries.inputs import load, refresh_tables, working_lake
 from waitlake.schemas import STORE_COLUMNS
 from waitlake.session import materialize
-from waitlake.sources.tables import load
 
 
 def refresh_stores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,8 @@ from waitlake.operators.responses import dated_readings, decode, is_rejected
 from waitlake.plans.backfill import collect_yesterday
 from waitlake.plans.ingest import MergeOptions, hold_decoded, ingest
 from waitlake.plans.nightly import run_nightly
-from waitlake.queries.inputs import LAST_RUN, dated_responses, refresh_tables, working_lake
+from waitlake.queries.inputs import LAST_RUN, dated_responses, load, refresh_tables, working_lake
 from waitlake.schemas import METRICS, READING_KEY
-from waitlake.sources.tables import load
 
 
 def ingest_yesterday(spark: SparkSession, data_dir: str, run_at: datetime = LAST_RUN) -> DataFrame:

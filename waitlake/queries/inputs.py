@@ -1,4 +1,4 @@
-"""What the queries share: their default dates, and loading input tables into a lake."""
+"""What the queries share: their default dates, their input, and the lake in which they run a job."""
 
 from datetime import date, datetime, timezone
 from functools import partial
@@ -9,16 +9,25 @@ from waitlake.operators.backfill import DateRange
 from waitlake.operators.cleaning import announced_waits, clean_readings
 from waitlake.operators.responses import decode, with_days
 from waitlake.session import new_work_folder
+from waitlake.sources import files, tables
 from waitlake.sources.lake import Lake
 from waitlake.sources.old_layouts import listed_days
-from waitlake.sources.tables import load
 
 HISTORY = DateRange(date(2024, 1, 29), date(2024, 3, 15), chunk_days=7)
 LAST_RUN = datetime(2024, 3, 15, 16, 30, tzinfo=timezone.utc)
 
 
-def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
-    """A new lake that starts out with the input ``tables`` that a job is going to change.
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``name``. If ``data_dir`` is a lake, its own tables stand in for those that it has no file of."""
+    lake = Lake(spark, data_dir)
+    stand_in = {"observations": lake.daily, "stores": lake.stores, "open_dates": lake.open_dates}.get(name)
+    if stand_in and not files.exists(spark, tables.table_path(data_dir, name)) and files.exists(spark, stand_in.path):
+        return stand_in.read()
+    return tables.load(spark, data_dir, name)
+
+
+def working_lake(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    """A new lake that starts out with the named input tables, those that a job is going to change.
 
     ``stores`` and ``open_dates`` are copied to its CSV files, and its daily table is layered on ``observations``.
     A store list that is not copied is used where it is.
@@ -27,12 +36,12 @@ def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     lake = Lake(
         spark,
         new_work_folder(spark),
-        read_store_list=None if "stores" in tables else partial(read, "stores"),
-        history=read("observations") if "observations" in tables else None,
+        read_store_list=None if "stores" in names else partial(read, "stores"),
+        history=read("observations") if "observations" in names else None,
     )
-    if "stores" in tables:
+    if "stores" in names:
         lake.stores.create(read("stores"))
-    if "open_dates" in tables:
+    if "open_dates" in names:
         lake.open_dates.replace(read("open_dates"))
     return lake
 

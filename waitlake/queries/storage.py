@@ -13,8 +13,7 @@ from waitlake.operators.days import distinct_days, is_among
 from waitlake.operators.merge import in_stored_order
 from waitlake.plans import migrate
 from waitlake.plans.maintenance import compact, write_day_sketches
-from waitlake.queries.inputs import days_with_a_file, working_lake
-from waitlake.sources.tables import load
+from waitlake.queries.inputs import days_with_a_file, load, working_lake
 
 
 def _named_files(spark: SparkSession, data_dir: str) -> DataFrame:

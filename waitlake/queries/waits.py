@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlake.analytics import intraday, prediction, profiles, regions, waits
 from waitlake.analytics.imputation import impute_daily_waits
-from waitlake.queries.inputs import clean, clean_waits
-from waitlake.sources.tables import load
+from waitlake.queries.inputs import clean, clean_waits, load
 
 FIRST_PREDICTED_DAY = date(2024, 3, 4)
 
@@ -59,7 +58,7 @@ def longest_wait_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_percentile_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading, how bad its wait is among all readings of its region at that hour of the day."""
-    return regions.wait_percentiles(clean_waits(spark, data_dir))
+    return regions.wait_percentiles(load(spark, data_dir, "observations"))
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
