@@ -156,6 +156,15 @@ def response_verdicts(stored: DataFrame, audit_responses: DataFrame) -> DataFram
     )
 
 
+def count_mismatches(stored: DataFrame, answers: DataFrame) -> DataFrame:
+    """The store-days with the verdict ``ghost`` or ``length_mismatch``. This needs only the stored rows' keys."""
+    counts = stored.groupBy("obs_date", "store_id").agg(F.count("*").alias("stored_rows"))
+    lengths = answers.where("state != 'ragged'").withColumn("source_rows", F.col("n_times").cast("bigint"))
+    verdict = F.when(F.col("source_rows") == 0, "ghost").otherwise("length_mismatch")
+    mismatches = counts.join(lengths, STORE_DAY).where("stored_rows != source_rows")
+    return mismatches.select(*counts.columns, "source_rows", verdict.alias("verdict"))
+
+
 def cell_diffs(stored: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per cell that does not match, in the store-days that have as many rows as their answer has readings."""
     return _compare(stored, answers).select("obs_date", "store_id", F.inline(_differing_cells()))

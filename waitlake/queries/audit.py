@@ -24,6 +24,11 @@ def audit_all_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_everything(load(spark, data_dir, "observations"), load(spark, data_dir, "audit_payloads")).verdicts
 
 
+def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick audit of every store-day: those that the source has nothing for, or another number of readings."""
+    return audit.count_mismatches(*_stored_and_answers(spark, data_dir))
+
+
 def audit_cell_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored cell that differs from the source."""
     return audit.cell_diffs(*_stored_and_answers(spark, data_dir))
