@@ -29,5 +29,6 @@ def csv_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Text after the closing quote belongs to the field and stays as it is."""
+    inner, rest = (F.regexp_extract(field, r'(?s)\A"((?:[^"]++|"")*+)"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
