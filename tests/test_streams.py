@@ -94,3 +94,6 @@ def test_streaks_continue_across_batches_and_restarts(spark, lake, tmp_path, cra
     assert land_and_run(6, "x") == [(1, 3, 6, 4, None)]
     assert "in a row" in caplog.text
     assert land_and_run(7, ".xxx.") == [(1, 3, 6, 4, 7), (1, 8, 10, 3, 11)]
+    assert "landed after" not in caplog.text
+    land_and_run(-5, ".")
+    assert "Response -5 landed after response 11" in caplog.text

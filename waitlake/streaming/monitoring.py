@@ -85,17 +85,16 @@ def _lasting_streaks(lake: Lake, batch_id: int) -> Snapshot:
 def follow_failure_streaks(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Track each store's runs of failed responses, and warn while any has reached ``ALERT_FAILURES``.
 
-    Files must land in the order of their responses' arrival. Within a batch the order is free.
+    Files must land in the order of their responses' arrival. Within a batch the order is free. A batch that breaks
+    the rule is counted as if it had arrived last, and logged as an error.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        carried = _lasting_streaks(lake, batch_id - 1).read().where(F.col("store_id").isNotNull())
-        streaks = materialize(extend_streaks(carried, batch))
+        before = _lasting_streaks(lake, batch_id - 1).read()
+        streaks = materialize(extend_streaks(before.where(F.col("store_id").isNotNull()), batch))
         ended, alarming = F.col("recovered_arrival").isNotNull(), F.col("n_failures") >= ALERT_FAILURES
         _ended_streaks(lake).append(streaks.where(ended & alarming), batch_id)
-        # A row without a store records the batch even when no streak lasts.
-        marker = lake.spark.sql("SELECT CAST(NULL AS BIGINT) AS store_id")
-        lasting = streaks.where(~ended).unionByName(marker, allowMissingColumns=True)
+        lasting = streaks.where(~ended).unionByName(_progress(before, batch), allowMissingColumns=True)
         _lasting_streaks(lake, batch_id).replace(lasting.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         if n_alerts := streaks.where(~ended & alarming).count():
             log.warning("%d stores have failed at least %d times in a row", n_alerts, ALERT_FAILURES)
@@ -103,6 +102,19 @@ def follow_failure_streaks(lake: Lake, responses: DataFrame, every: str | None =
     return start(lake, "failure_streaks", responses, handle, every)
 
 
+def _progress(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """A row without a store that holds the greatest arrival so far. It records the batch even if no streak lasts."""
+    seen, first, last = (
+        batch.select("arrival")
+        .unionByName(before.select("last_arrival"), allowMissingColumns=True)
+        .agg(F.max("last_arrival"), F.min("arrival"), F.max(F.coalesce("arrival", "last_arrival")))
+        .first()
+    )
+    if None not in (seen, first) and first <= seen:
+        log.error("Response %d landed after response %d. The failure streaks around it may be wrong.", first, seen)
+    return batch.sparkSession.sql("SELECT CAST(:last AS BIGINT) AS last_arrival", {"last": last})
+
+
 def failure_streaks(lake: Lake) -> DataFrame:
     """Every streak that has reached ``ALERT_FAILURES``. ``recovered_arrival`` is null while it lasts."""
     lasting = _lasting_streaks(lake, 0).read().unionByName(_lasting_streaks(lake, 1).read())
