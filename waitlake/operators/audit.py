@@ -23,7 +23,7 @@ from waitlake.functions.columns import all_of, computed_once, or_zero
 from waitlake.functions.values import finite_or_null, numbers_match, texts_match
 from waitlake.operators.merge import without_nan
 from waitlake.operators.responses import decode, latest_answers, undated_readings
-from waitlake.operators.skew import broadcast_if_few, last_per_key, lookup, never_broadcast, split_by_heat, top_per_key
+from waitlake.operators.skew import broadcast_if_few, last_per_key, lookup, never_broadcast, split_by_heat
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY
 from waitlake.session import materialize
 
@@ -234,25 +234,3 @@ def apply_repairs(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
     replaced = lookup(stored.select(*STORE_DAY, "row_no", "store_name", "region"), keys, STORE_DAY, "left_semi")
     named = never_broadcast(changes).join(last_per_key(replaced, STORE_DAY, ["row_no"]), STORE_DAY)
     return lookup(stored, keys, STORE_DAY, "left_anti"), undated_readings(named, [*STORE_DAY, "store_name", "region"])
-
-
-def _draw(seed: int, *columns: str) -> Column:
-    """A repeatable random order: the MD5 of the seed and the values, joined by ``|``, with null as empty text."""
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)
-    return F.md5(F.concat_ws("|", F.lit(str(seed)), *texts))
-
-
-def sample_days(days: DataFrame, n_days: int, seed: int) -> DataFrame:
-    return days.select("obs_date").orderBy(_draw(seed, "obs_date")).limit(n_days)
-
-
-def sample_stores_per_day(stored: DataFrame, n_stores: int, seed: int) -> DataFrame:
-    """Draw from each day's distinct id, name and region. A store saved under two names has two chances."""
-    record = ["obs_date", "store_id", "store_name", "region"]
-    order = [_draw(seed, *record), "store_id", "store_name", "region"]
-    return top_per_key(stored.select(*record).distinct(), ["obs_date"], order, n_stores, "draw_no").drop("draw_no")
-
-
-def sample_store_days(store_days: DataFrame, size: int, seed: int) -> DataFrame:
-    """A uniform sample without replacement. Each task keeps only its own best ``size`` draws."""
-    return store_days.orderBy(F.xxhash64(F.lit(seed), *STORE_DAY), *STORE_DAY).limit(size)

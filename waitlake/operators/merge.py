@@ -69,7 +69,10 @@ def day_totals(stored: DataFrame) -> DataFrame:
 
 
 def change_feed(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """What merging ``readings`` would do: an ``insert`` per new key, an ``update`` per key whose metrics change."""
+    """What merging ``readings`` would do: an ``insert`` per new key, an ``update`` per key whose metrics change.
+
+    One aggregate finds both sides' winners, so there is no join, and copies are combined before the only shuffle.
+    """
     new = readings.select(*READING_KEY, F.struct(*LANDING_ORDER, *METRICS).alias("new"))
     old = without_nan(stored).select(*READING_KEY, F.struct("row_no", *METRICS).alias("old"))
     winners = (

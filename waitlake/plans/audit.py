@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.functions.columns import or_zero
-from waitlake.operators import audit
+from waitlake.operators import audit, sampling
 from waitlake.operators.coverage import saved_keys
 from waitlake.operators.days import day_list, distinct_days, is_among
 from waitlake.plans.reports import log, report
@@ -58,11 +58,11 @@ def audit_sample(
 
     ``read_days`` gives the readable rows of the drawn days. A drawn day without any is reported as ``skipped``.
     """
-    drawn_days = distinct_days(audit.sample_days(days, n_days, seed))
+    drawn_days = distinct_days(sampling.sample_days(days, n_days, seed))
     if not drawn_days:
         log.error("There are no stored days to audit.")
     stored = read_days(drawn_days)
-    drawn = materialize(audit.sample_stores_per_day(stored, n_stores, seed))
+    drawn = materialize(sampling.sample_stores_per_day(stored, n_stores, seed))
     unreadable = sorted(drawn_days - distinct_days(drawn))
     for day in unreadable:
         log.warning("Audit: skipping %s, which cannot be read", day)
@@ -82,7 +82,7 @@ def audit_lake_sample(lake: Lake, audit_responses: DataFrame, **sample: int) ->
 def estimate_failure_rate(stored: DataFrame, audit_responses: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:
     """The share of store-days that fail, from a uniform sample. A thousand give a standard error below 0.016."""
     store_days = materialize(saved_keys(stored))
-    sample = materialize(audit.sample_store_days(store_days, size, seed))
+    sample = materialize(sampling.sample_store_days(store_days, size, seed))
     return (
         audit.verdicts_of(sample, stored, audit_responses)
         .agg(*audit.tally_columns())
@@ -107,10 +107,11 @@ def repair(lake: Lake, audit_responses: DataFrame) -> DataFrame:
     planned = report("Repairing", changes.groupBy("obs_date", "action").agg(F.count("*").alias("n_stores")))
     days = {change["obs_date"] for change in planned.rows}
     if days:
-        stored = table.read(days)
         deleted = changes.where(F.col("action") == "deleted")
-        emptied = days - distinct_days(saved_keys(stored).join(deleted, STORE_DAY, "left_anti"))
-        kept, replacements = audit.apply_repairs(stored, changes)
+        emptied = days - {change["obs_date"] for change in planned.rows if change["action"] == "replaced"}
+        if emptied:
+            emptied -= distinct_days(saved_keys(table.read(emptied)).join(deleted, STORE_DAY, "left_anti"))
+        kept, replacements = audit.apply_repairs(table.read(days), changes)
         table.write_days(as_table_rows(kept).unionByName(as_table_rows(replacements)), emptied)
 
     after = table.read(days).groupBy(*STORE_DAY)

@@ -47,7 +47,12 @@ def follow_health(lake: Lake, responses: DataFrame, every: str | None = None) ->
         )
         .withColumns({"hour_start": F.col("window.start"), "failure_share": F.col("n_failed") / F.col("n_responses")})
     )
-    return start(lake, "health", counts, lambda hours, _: hourly_health(lake).replace(hours), every, "complete")
+
+    def handle(hours: DataFrame, _: int) -> None:
+        # A year has 8,760 hours, so one file holds them all.
+        hourly_health(lake).replace(hours.repartition(1))
+
+    return start(lake, "health", counts, handle, every, "complete")
 
 
 def latest_readings(lake: Lake) -> Snapshot:
