@@ -1,0 +1,45 @@
+"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waitlake.llm.documents import stored
+from waitlake.operators.skew import lookup
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For the links between ``one`` and ``other``: each linked ``node`` with the least node it reaches, its ``root``.
+
+    A round never adds edges, and the number of rounds grows with the logarithm of a component's size. Neighbours are
+    only ever reduced to their minimum, so no task holds all neighbours of a node.
+    """
+    edges = links.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    edges = stored(edges.where("high != low").distinct())
+    while not _all_stars(edges):
+        edges = stored(_small_star(_large_star(edges)))
+    roots = edges.select(F.col("low").alias("high"), "low").distinct()
+    return edges.unionByName(roots).select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _least_neighbour(edges: DataFrame, name: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node hands its greater neighbours on to its least one."""
+    joined = lookup(edges, _least_neighbour(edges, "low"), ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node hands its lesser neighbours on to its least one, and keeps the edge to that one."""
+    joined = lookup(edges, _least_neighbour(edges, "high"), ["high"])
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node with an edge down has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("down", "node"))
+    degrees = ends.groupBy("node").agg(F.sum("down").alias("n_down"), F.count("*").alias("n_edges"))
+    return degrees.where("n_down > 0 AND n_edges > 1").isEmpty()
