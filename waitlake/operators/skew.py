@@ -145,6 +145,24 @@ def with_previous(
     return sliced.select(*rows.columns, result.alias(name))
 
 
+def with_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, hot: bool | None = None
+) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not null among the group's rows up to and including this one."""
+    if hot is None:
+        return split_by_heat(rows, keys, lambda part, hot: with_latest(part, keys, order, value, name, hot))
+
+    def latest(of: Column, window: WindowSpec, until: int = Window.currentRow) -> Column:
+        return F.last(of, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, until))
+
+    if not hot:
+        return rows.withColumn(name, latest(value, _window(keys, order)))
+    last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+    sliced = _in_slices(rows, keys, order, last_in_slice, latest(F.col("_summary"), _window(keys, ["_slice"]), -1))
+    result = F.coalesce(latest(value, _window([*keys, "_slice"], order)), "_carried")
+    return sliced.select(*rows.columns, result.alias(name))
+
+
 def _window(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
 
