@@ -110,11 +110,11 @@ def buckets_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.intp)
 
 
-def sum_over_blocks(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """Add up a vector of ``size`` numbers over all blocks of ``rows``: first in each task, then in a shuffle."""
+def sum_over_batches(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """Add up a vector of ``size`` numbers over all batches of ``rows``: first in each task, then in a shuffle."""
 
     def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(vector_of, text_blocks(batches)), np.zeros(size))
+        total = sum(map(vector_of, batches), np.zeros(size))
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total[cells]})
 
@@ -122,3 +122,8 @@ def sum_over_blocks(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.nd
     found, vector = totals.toArrow(), np.zeros(size)
     vector[found["cell"].to_numpy()] = found["value"].to_numpy()
     return vector
+
+
+def sum_over_blocks(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """``sum_over_batches`` for rows with a ``text``, which ``vector_of`` gets in blocks."""
+    return sum_over_batches(rows, lambda batch: sum(map(vector_of, text_blocks([batch]))), size)

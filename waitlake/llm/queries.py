@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlake.llm import decontamination, exact_dedup, language_id, mixing, simhash
+from waitlake.llm import (
+    class_lm,
+    decontamination,
+    exact_dedup,
+    importance,
+    language_id,
+    mixing,
+    simhash,
+    substring_dedup,
+    token_counts,
+)
 from waitlake.sources.tables import table_path
 
 TABLES = {
@@ -26,6 +36,23 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def document_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The number of tokens in each document's most probable segmentation into the pieces of a SentencePiece model."""
+    model = token_counts.UnigramModel.from_sentencepiece(model_path)
+    return token_counts.count_tokens(load(spark, data_dir, "documents"), model)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur twice, and a digest of what is left."""
+    return substring_dedup.remove_repeats(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and the smallest id it reaches in steps of up to two bits."""
     found = simhash.near_duplicates(load(spark, data_dir, "documents"))
@@ -37,11 +64,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(load(spark, data_dir, "documents"), SOURCE_WEIGHTS).per_document()
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a class bigram model. A seventh is ``held_out`` of training."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(2, 7)
+    model = class_lm.train_model(docs.where(~held_out))
+    return class_lm.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item or an edited copy of one, and which."""
     return decontamination.contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
 
 
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards those labelled good and not toxic, and whether it is sampled.
+
+    The sample is as large a share of all documents as the good ones are of those whose quality is labelled.
+    """
+    docs = load(spark, data_dir, "documents")
+    labels = load(spark, data_dir, "labels").where("quality IS NOT NULL")
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    log_ratios = importance.fit_log_ratios(importance.labelled_target(docs, good), docs)
+    return importance.resample(docs, log_ratios, k=round(docs.count() * good.count() / max(labels.count(), 1)))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all with the same text apart from white space."""
     return exact_dedup.exact_duplicates(load(spark, data_dir, "documents"))
