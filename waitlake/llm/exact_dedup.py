@@ -68,16 +68,16 @@ def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
     summaries = digests.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
         F.expr(f"approx_top_k_accumulate(digest, {counters:d})").alias("summary")
     )
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters:d})").alias("summary"))
+    # Without a group, a task that has no rows would have to send an empty merge, which Spark cannot serialise.
+    merged = summaries.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(summary, {counters:d})").alias("summary"))
     candidates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {counters:d})")))
     return candidates.select(F.col("item").alias("digest"))
 
 
 def heavy_winners(digests: DataFrame, counters: int, min_copies: int) -> DataFrame:
     """The exact ``group_size`` and ``winner`` of each frequent digest that truly has ``min_copies`` rows or more."""
-    if not digests.isEmpty():
-        digests = digests.join(F.broadcast(frequent_digests(digests, counters)), "digest", "left_semi")
-    groups = digests.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("claim").alias("winner"))
+    candidates = digests.join(F.broadcast(frequent_digests(digests, counters)), "digest", "left_semi")
+    groups = candidates.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("claim").alias("winner"))
     return stored(groups.where(F.col("group_size") >= min_copies))
 
 
