@@ -49,7 +49,7 @@ def joining_gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, loo
 
     ``after`` and ``before`` count its neighbours by class, and ``loops`` the times that it follows itself.
     """
-    terms, own, sizes = _x_log_x(counts), counts.diagonal(), counts.sum(axis=1)
+    terms, own, sizes = _x_log_x(counts), counts.diagonal(), counts.sum(axis=1) + before
     in_rows = (_x_log_x(counts + after) - terms).sum(axis=1)
     in_columns = (_x_log_x(counts + before[:, None]) - terms).sum(axis=0)
     crossing = _x_log_x(own + after + before + loops) - _x_log_x(own + after) - _x_log_x(own + before) + _x_log_x(own)
