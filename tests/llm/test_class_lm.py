@@ -92,7 +92,8 @@ def test_sample_scores_beat_the_unigram_model_on_held_out_texts(spark, data_root
     rows = sample_rows(data_root)
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2]
     found = language_model_scores(spark, f"{data_root}/sf0.001").collect()
-    assert_close(ordered((r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in found), unigram_scores(rows, training))
+    base_scores = ordered((row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in found)
+    assert_close(base_scores, unigram_scores(rows, training))
     assert {row.doc_id for row in found if not row.held_out} == {row[0] for row in training}
     assert {row.train_tokens for row in found} == {sum(len(tokens_of(row[1])) for row in training)}
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0

@@ -61,7 +61,8 @@ def test_no_python_runs_in_tasks_and_winners_are_broadcast(spark, capsys):
 
 
 def test_an_empty_table_has_no_duplicates(spark):
-    assert exact_duplicates(documents(spark, [])).collect() == drop_exact_duplicates(documents(spark, [])).collect() == []
+    empty = documents(spark, [])
+    assert exact_duplicates(empty).collect() == drop_exact_duplicates(empty).collect() == []
 
 
 def test_sample_groups_match_their_sql(spark, data_root):

@@ -9,7 +9,11 @@ from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from waitlake.llm.language_id import SpectrumKernel, keep_identified, train_identifier
 from waitlake.llm.queries import predicted_languages
 
-SYLLABLES = {"el": "κα λη με ρα σου το", "en": "ba ke li mo nu pra sti tor ul ven wy xa zed é", "fi": "hy vää päi ssä kk"}
+SYLLABLES = {
+    "el": "κα λη με ρα σου το",
+    "en": "ba ke li mo nu pra sti tor ul ven wy xa zed é",
+    "fi": "hy vää päi ssä kk",
+}
 
 
 def labelled_rows(first_id: int, n_each: int, n_words: int) -> list[tuple]:
@@ -31,7 +35,7 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     tested = [(20, f"{training[0][1]} {training[1][1][:5]}"), *labelled_rows(30, 1, 3)]
     identifier = train_identifier(documents(spark, training), landmarks=9, ridge=0.5, kernel=SpectrumKernel(3, 20))
 
-    gram, against = (np.array([[plain_kernel(a[1], b[1]) for b in training] for a in rows]) for rows in (training, tested))
+    gram, against = np.split(np.array([[plain_kernel(a[1], b[1]) for b in training] for a in training + tested]), [9])
     is_language = np.array([[row[2] == lang for lang in SYLLABLES] for row in training])
     outputs = (against @ np.linalg.solve(gram + 0.5 * np.eye(9), is_language)).clip(min=0)
     expected = [(row[0], list(SYLLABLES)[each.argmax()], each.max() / each.sum()) for row, each in zip(tested, outputs)]
@@ -41,7 +45,8 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
 def test_odd_rows_get_results_and_unclear_texts_go(spark):
     mixed = " ".join(prose(7, 30, syllables) for syllables in SYLLABLES.values())
     late = "12 " * 50_000 + prose(8, 30, SYLLABLES["el"])
-    docs = documents(spark, [*labelled_rows(0, 30, 30), *odd_rows(), (2000, "12 + 3 = 15!"), (2001, mixed), (2002, late)])
+    unlabelled = [(2000, "12 + 3 = 15!"), (2001, mixed), (2002, late)]
+    docs = documents(spark, [*labelled_rows(0, 30, 30), *odd_rows(), *unlabelled])
     identifier = train_identifier(docs, texts_per_language=20, landmarks=12)
 
     found = predictions(docs, identifier)

@@ -30,7 +30,8 @@ def http(status: int, headers: list[str], payload: bytes = b"") -> bytes:
 
 
 def full(name: str, url: str, second: int, headers: list[str], *fields: str, payload: bytes | None = None) -> bytes:
-    return record(name, "response", url, second, http(200, headers, name.encode() if payload is None else payload), *fields)
+    block = http(200, headers, name.encode() if payload is None else payload)
+    return record(name, "response", url, second, block, *fields)
 
 
 def revisit(name: str, url: str, second: int, headers: list[str], *fields: str) -> bytes:

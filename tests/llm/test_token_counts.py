@@ -11,7 +11,9 @@ from tests.llm.corpora import documents, odd_rows, ordered, prose, sample_rows
 from waitlake.llm.queries import document_token_counts
 from waitlake.llm.token_counts import PreTokenTrie, UnigramModel, count_tokens
 
-MODEL = UnigramModel.of({" ": -2, "a": -2, "b": -3, "ab": -5, " a": -1, "ba": -6, "aab": -4, "  ": -1, "é": -3, "xx": -1})
+MODEL = UnigramModel.of(
+    {" ": -2, "a": -2, "b": -3, "ab": -5, " a": -1, "ba": -6, "aab": -4, "  ": -1, "é": -3, "xx": -1}
+)
 
 
 def best_segmentation(text: bytes, model: UnigramModel) -> tuple[int, float]:

@@ -168,7 +168,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     """The short words above the lowest count that leaves at most ``limit`` of them, most frequent first."""
     short = vocabulary.where(F.octet_length("word") <= _MAX_HEAD_WORD_BYTES)
-    tally = short.groupBy("count").agg(F.count("*").alias("n_words")).orderBy(F.desc("count")).limit(limit + 1).toArrow()
+    tally = short.groupBy("count").agg(F.count("*").alias("n_words"))
+    tally = tally.orderBy(F.desc("count")).limit(limit + 1).toArrow()
     too_low = tally["count"].to_numpy()[tally["n_words"].to_numpy().cumsum() > limit]
     head = short.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
     return head.sort_by([("count", "descending"), ("word", "ascending")])
@@ -178,11 +179,11 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _word_blocks(batches):
             left, right = lexicon.bigrams(words)
-            pairs, counts = np.unique(left * lexicon.n_units + right, return_counts=True)
+            pairs, counts = np.unique(left << 32 | right, return_counts=True)
             yield pa.record_batch({"pair": pairs, "count": counts})
 
     totals = texts.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    return totals.selectExpr(f"int(pair DIV {lexicon.n_units}) AS left", f"int(pair % {lexicon.n_units}) AS right", "count")
+    return totals.selectExpr("int(pair >> 32) AS left", "int(pair & 4294967295) AS right", "count")
 
 
 def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, int]:

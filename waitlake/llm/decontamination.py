@@ -129,7 +129,8 @@ def _seeded_items(benchmark: DataFrame, log_chances: np.ndarray, rules: LeakRule
             words = Words.of(block["text"], WITHOUT_PUNCTUATION)
             items = np.split(words.folded_hashes(), words.offsets[1:-1])
             seeds = pa.array([seeds_of(item) for item in items], pa.list_(pa.int64()))
-            yield pa.record_batch({"key": block["key"], "item_words": [item.tobytes() for item in items], "seeds": seeds})
+            item_words = [item.tobytes() for item in items]
+            yield pa.record_batch({"key": block["key"], "item_words": item_words, "seeds": seeds})
 
     texts = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
     items = texts.mapInArrow(seed_blocks, f"{KEY}, item_words binary, seeds array<long>")

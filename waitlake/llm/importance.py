@@ -49,7 +49,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
     the id, the text and the ``seed``, so repeated rows tie and take consecutive ranks.
     """
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    drawn = stored(_log_weights(docs, log_ratios)).withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform)))
+    gumbel = -F.log(-F.log(uniform))
+    drawn = stored(_log_weights(docs, log_ratios)).withColumn("sample_key", F.col("log_weight") + gumbel)
     drawn = drawn.withColumns({"wordless": F.col("n_features") == 0, "shortfall": -F.col("sample_key")})
     ranked = number_within(drawn, [], ["wordless", "shortfall", "key"], "place", hot=True)
     return ranked.select(

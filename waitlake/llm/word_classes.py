@@ -67,7 +67,9 @@ def _neighbour_lists(bigrams: DataFrame, n_units: int) -> DataFrame:
         F.struct(F.col("right").alias("unit"), (F.col("left") + n_units).alias("other")),
     )
     entries = bigrams.select(F.inline(sides), "count").repartition("unit")
-    lists = entries.groupBy("unit").agg(F.collect_list("other").alias("others"), F.collect_list("count").alias("counts"))
+    lists = entries.groupBy("unit").agg(
+        F.collect_list("other").alias("others"), F.collect_list("count").alias("counts")
+    )
     n_shards = -(-n_units // _UNITS_PER_SHARD)
     return materialize(lists.repartitionById(n_shards, F.shiftright("unit", 1)).sortWithinPartitions("unit"))
 
