@@ -61,12 +61,12 @@ def resample(waits: DataFrame, step: int = 15) -> DataFrame:
 def backlog(clean: DataFrame) -> DataFrame:
     """Outstanding tickets after each reading: tickets issued minus tickets called, never below zero.
 
-    This is Lindley's recursion, which has a closed form: the running balance minus its lowest point so far.
+    The day is folded step by step. A running balance would be cheaper, but loses digits after one huge value.
     """
     change = F.coalesce("new_tickets_data", F.lit(0.0)) - F.coalesce("calls_data", F.lit(0.0))
-    lowest = F.least(F.min("balance").over(day_so_far()), F.lit(0.0))
-    return clean.withColumn("balance", F.sum(change).over(day_so_far())).select(
-        *STORE_DAY, F.col("minute").alias("minute_of_day"), F.round(F.col("balance") - lowest, 6).alias("backlog")
+    waiting = F.aggregate("changes", F.lit(0.0), lambda before, step: F.greatest(before + step, F.lit(0.0)))
+    return clean.withColumn("changes", F.collect_list(change).over(day_so_far())).select(
+        *STORE_DAY, F.col("minute").alias("minute_of_day"), F.round(waiting, 6).alias("backlog")
     )
 
 

@@ -4,12 +4,15 @@
 first element of a two-element array: the second element is only reached if the body is exactly one value.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_END_MARK = "end_of_body"
+# Random, so that no body can hold it and pass off its own middle as its end.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def parse_object(body: Column, fields: dict[str, str]) -> Column:
@@ -39,6 +42,11 @@ def member(body: Column, key: str, kind: str) -> Column:
     return F.from_json(body, f"{key} {kind}", STRICT_JSON)[key]
 
 
+def with_quoted_numbers(body: Column) -> Column:
+    """A valid body with its numbers as strings, which reading cannot round."""
+    return F.regexp_replace(body, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
+
+
 def delivered_body() -> Column:
     """The ``body`` of a response that had neither a transport failure (null ``status``) nor an HTTP error."""
     return F.when(F.col("status") < 400, F.col("body"))

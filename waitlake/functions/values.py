@@ -11,6 +11,7 @@ _INFINITY = float("inf")
 # How a missing value is spelled when it was written out as text.
 _NULL_TEXT = r"\A(?:(?i:nan)|<NA>)\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_PARTS = r"\A[+-]?([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 _PLAIN_INTEGER = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
 _INFINITY_TEXT = r"\A(?i:[+-]?inf(?:inity)?)\z"
 
@@ -39,7 +40,10 @@ def parse_number(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """A decimal number that is a 64-bit integer (``16``, ``16.0``, ``1.6e1``); null for any other text."""
     whole = text.try_cast("decimal(38, 0)")
-    is_whole = (parse_number(text) == whole.cast("double")) & (text.try_cast("decimal(38, 19)") % 1 == 0)
+    before_point, after_point, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, part) for part in (1, 2, 3))
+    n_digits = F.length(F.rtrim(F.concat(before_point, after_point), F.lit("0")))
+    point = F.length(before_point) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    is_whole = (n_digits == 0) | (n_digits <= point)
     return F.when(text.rlike(_PLAIN_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint")).when(
         F.abs(parse_number(text)) < 1e19, F.when(is_whole, whole.try_cast("bigint"))
     )

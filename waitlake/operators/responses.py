@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from waitlake.functions.clock import MALFORMED, all_standard, clock_minutes
 from waitlake.functions.columns import all_of, any_of, computed_once
-from waitlake.functions.json_text import delivered_body, is_object, member, parse_object
+from waitlake.functions.json_text import delivered_body, is_object, member, parse_object, with_quoted_numbers
 from waitlake.functions.values import comparable_number, is_bad_value, parse_metric
 from waitlake.operators.skew import last_per_key
 from waitlake.schemas import METRICS, WAITS
@@ -29,6 +29,8 @@ from waitlake.schemas import METRICS, WAITS
 REJECTED_STATES = ["ragged", "bad_value"]
 
 _BODY = {"times": "ARRAY<STRING>"} | dict.fromkeys(METRICS, "ARRAY<DOUBLE>")
+# A fraction that a DOUBLE rounds to a small whole number is spelled with one of these.
+_SIGNS_OF_ROUNDING = ["000000", "999999", "e-", "E-"]
 
 
 def decode(responses: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def decode(responses: DataFrame) -> DataFrame:
     """
     for columns in _decoding_steps():
         responses = responses.withColumns(columns)
-    return responses.drop("_parsed", "_plain", "_texts")
+    return responses.drop("_parsed", "_may_round", "_plain", "_texts")
 
 
 @cache
@@ -54,7 +56,8 @@ def _decoding_steps() -> list[dict[str, Column]]:
     plain, texts = F.col("_plain"), F.col("_texts")
 
     def as_text(metric: str) -> Column:
-        return F.when(plain[metric].isNull() & (F.size("times") > 0), member(body, metric, "ARRAY<STRING>"))
+        exact = F.when(F.col("_may_round"), with_quoted_numbers(body)).otherwise(body) if metric in WAITS else body
+        return F.when(plain[metric].isNull() & (F.size("times") > 0), member(exact, metric, "ARRAY<STRING>"))
 
     def typed(metric: str) -> Column:
         quick = plain[metric].cast("array<bigint>") if metric in WAITS else plain[metric]
@@ -67,7 +70,7 @@ def _decoding_steps() -> list[dict[str, Column]]:
         return F.struct(*(value(metric).alias(metric) for metric in METRICS))
 
     return [
-        {"_parsed": parse_object(body, _BODY)},
+        {"_parsed": parse_object(body, _BODY), "_may_round": any_of(map(body.contains, _SIGNS_OF_ROUNDING))},
         {"times": F.col("_parsed.times"), "_plain": per_metric(_plain_numbers)},
         {"_texts": per_metric(as_text)},
         {"state": computed_once(_state(body))},
@@ -83,7 +86,7 @@ def _plain_numbers(metric: str) -> Column:
     """The metric's array if it holds only finite numbers, for a wait only small whole ones; else null."""
     numbers = F.col("_parsed")[metric]
     if metric in WAITS:
-        return F.when(numbers.try_cast("array<int>").cast("array<double>") == numbers, numbers)
+        return F.when(~F.col("_may_round") & (numbers.try_cast("array<int>").cast("array<double>") == numbers), numbers)
     return F.when(~F.arrays_overlap(numbers, F.lit([float("inf"), float("-inf")])).eqNullSafe(True), numbers)
 
 
