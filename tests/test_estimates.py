@@ -70,6 +70,16 @@ def test_the_neighbour_search_is_exact_with_ties_copies_and_outliers(spark, n_po
         assert_true_neighbours(values(nearest_neighbours(points, 3, k=4, cell_size=20)), ids, vectors, 4)
 
 
+def test_a_fixed_number_of_visits_finds_most_neighbours_of_many_noisy_profiles(spark, sample_dir):
+    chance = np.random.default_rng(0)
+    vectors = chance.choice(profiles(sample_dir).to_numpy(), 20_000) * chance.normal(1, 0.25, (20_000, 11))
+    points = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", list(enumerate(vectors.tolist())))
+    found = set(values(nearest_neighbours(points, 11, k=5).where("id < 400"), "id", "neighbour_id"))
+    nearest = (np.argsort(np.linalg.norm(vectors - vector, axis=1))[1:6] for vector in vectors[:400])
+    assert len(found) == 2000
+    assert np.mean([(one, other) in found for one, others in enumerate(nearest) for other in others]) >= 0.9
+
+
 def test_clusters_are_tight_and_repeatable(spark, sample_dir):
     result = waits.cluster_store_profiles(spark, sample_dir).toArrow()
     assert_same_rows(waits.cluster_store_profiles(spark, sample_dir).toArrow(), result)
@@ -212,11 +222,31 @@ def test_redating_recovers_known_dates(spark):
     assert values(redate(*(frame(spark, *table) for table in tables)), "arrival", "pos", "obs_date") == truth
 
 
+def test_redating_keeps_short_days_and_fuses_none(spark):
+    full_day = [f"{hour}:00" for hour in range(10, 20)]
+    with_stray = [*full_day[:5], "9:00", *full_day[6:]]
+    responses = [
+        response(1, 1, 1, 3, body(["10:00", "20:00"] * 3)),
+        response(2, 2, 2, 3, body(full_day * 3)),
+        response(3, 3, 1, 3, body(full_day + with_stray, list(range(20)))),
+    ]
+    stored = stored_rows(*((3, 3, time, wait) for wait, time in enumerate(with_stray, 10)))
+    tables = [("payloads", responses), ("observations", stored), ("open_dates", [])]
+    found = values(redate(*(frame(spark, *table) for table in tables)), "arrival", "pos", "obs_date", "basis")
+    assert [row[2:] for row in found] == [
+        *((day(number), "complete") for number in (1, 1, 2, 2, 3, 3)),
+        *((day(number), "surplus") for number in (1, 2, 3) for _ in full_day),
+        *[(day(2), "inferred")] * 10,
+        *[(day(3), "matched")] * 10,
+    ]
+
+
 def test_redating_keeps_every_reading_in_order_and_in_range(spark, odd_dir):
     result = ingest.redate_gapped_series(spark, odd_dir).toArrow()
     expected = """SELECT arrival, pos, store_id, obs_time, obs_date AS rule_date,
         wait_data, actual_wait_data, calls_data, new_tickets_data FROM dated_readings WHERE chunk_start < chunk_end"""
     assert_same_rows(result.drop(["obs_date", "basis"]), ask(odd_dir, expected))
     rows = result.to_pandas().merge(ask(odd_dir, "SELECT * FROM payloads").to_pandas()).sort_values("pos")
-    assert rows.obs_date.between(rows.chunk_start, rows.chunk_end).all()
+    assert (rows.obs_date <= rows.chunk_end).all()
+    assert set(rows.arrival[rows.obs_date < rows.chunk_start]) == set(rows.arrival[rows.basis == "surplus"])
     assert rows.groupby("arrival").obs_date.is_monotonic_increasing.all()

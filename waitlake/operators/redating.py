@@ -3,11 +3,13 @@
 Ingest counts days backwards from the end of the range, one for each time the clock goes back. A day without data,
 a stray time, or a malformed time at a day's edge therefore shifts all earlier days. This takes a second look:
 
-1. Days are cut on a running median of the valid times, which a single stray cannot move, and never into more days
-   than were asked for.
+1. Days are cut on a running median of the valid times, which a single stray cannot move. There are more days than
+   were asked for only where the clock falls about as far as it does overnight; those count back from the range's end.
 2. If there are fewer, each day's readings are scored against every date that they could fall on: by what is stored
    for that date, by one-day responses that found it empty, and by the store's opening date.
 3. The ascending dates with the best total score are chosen. Without evidence the later date wins, as in ingest.
+4. A median erases very short days. So where ingest's days fill the range exactly, they stand unless more stored rows
+   agree with the new dates than with them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +35,8 @@ def redate(responses: DataFrame, stored: DataFrame, open_dates: DataFrame) -> Da
     """One row per reading of each ``ok`` multi-day response, with ingest's ``rule_date`` and the better ``obs_date``.
 
     ``basis`` says how that is known: ``complete`` if the response has every day asked for, ``matched`` if the
-    readings agree with the stored rows of that date, ``inferred`` if only the other evidence places them.
+    readings agree with the stored rows of that date, ``inferred`` if only the other evidence places them, and
+    ``surplus`` if there are more days than were asked for, so that the first ones lie before the range.
     """
     multi_day = with_days(decode(responses.where("chunk_start < chunk_end"))).where("state = 'ok'")
     series = materialize(_cut_into_days(multi_day.drop("body", "numbers")))
@@ -43,7 +46,7 @@ def redate(responses: DataFrame, stored: DataFrame, open_dates: DataFrame) -> Da
     options = response_days(gapped).withColumn("shift", F.explode(F.sequence(F.lit(0), "slack")))
     options = options.withColumn("obs_date", F.date_add("chunk_start", F.col("day_no") + F.col("shift")))
     scores = _score(options, stored, responses, open_dates)
-    placements = (
+    placements = materialize(
         scores.groupBy("arrival", "day_no")
         .agg(F.sort_array(F.collect_list(F.struct("shift", "score", "matched"))).alias("options"))
         .groupBy("arrival")
@@ -52,10 +55,18 @@ def redate(responses: DataFrame, stored: DataFrame, open_dates: DataFrame) -> Da
     )
 
     chosen = F.get("placement", F.col("day_no"))
-    basis = F.when(F.col("slack") == 0, "complete").when(chosen["matched"], "matched").otherwise("inferred")
+    basis = F.when(F.col("slack") == 0, "complete").when(F.col("slack") < 0, "surplus")
     days = response_days(series.join(placements, "arrival", "left")).withColumns(
-        {"obs_date": F.date_add("chunk_start", F.col("day_no") + F.coalesce(chosen["shift"], F.lit(0))), "basis": basis}
+        {
+            "obs_date": F.date_add("chunk_start", F.col("day_no") + F.coalesce(chosen["shift"], "slack")),
+            "basis": basis.when(chosen["matched"], "matched").otherwise("inferred"),
+        }
     )
+    settled = _settle(materialize(_readings(days.where("disputed"))), stored)
+    return _readings(days.where("NOT disputed")).unionByName(settled)
+
+
+def _readings(days: DataFrame) -> DataFrame:
     later_resets = F.size(F.filter("rule_starts", lambda start: start > F.col("pos")))
     return unpack_readings(days, ["arrival", *STORE_DAY, "basis", "chunk_end", "rule_starts"]).select(
         "arrival",
@@ -69,8 +80,27 @@ def redate(responses: DataFrame, stored: DataFrame, open_dates: DataFrame) -> Da
     )
 
 
+def _settle(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each response ingest's dates back, unless more of its readings are stored on their new dates."""
+    votes = readings.withColumn("vote", F.lit(1))
+    votes = votes.unionByName(readings.withColumns({"obs_date": F.col("rule_date"), "vote": F.lit(-1)}))
+    reading = F.struct(*READING_KEY, *METRICS).alias("reading")
+    known = lookup(without_nan(stored), votes.select(*STORE_DAY).distinct(), STORE_DAY, "left_semi").select(reading)
+    confirmed = lookup(votes.select("arrival", "vote", reading), known.distinct(), ["reading"], "left_semi")
+    overruled = F.col("lead") > 0
+    return (
+        readings.join(confirmed.groupBy("arrival").agg(F.sum("vote").alias("lead")), "arrival", "left")
+        .withColumn("obs_date", F.when(overruled, F.col("obs_date")).otherwise(F.col("rule_date")))
+        .withColumn("basis", F.when(overruled, F.col("basis")).otherwise("complete"))
+        .drop("lead")
+    )
+
+
 def _cut_into_days(dated: DataFrame) -> DataFrame:
-    """Replace ``day_starts`` by the robust ones, and add ``slack``: how many dates of the range have no day."""
+    """Replace ``day_starts`` by the robust ones, and add ``slack``: how many dates of the range have no day.
+
+    A response is ``disputed`` if they differ from ingest's although those fill the range.
+    """
     minutes, valid, smooth = F.col("minutes"), F.col("valid"), F.col("smooth")
 
     def median_of_three(pos: Column, place: Column) -> Column:
@@ -83,16 +113,21 @@ def _cut_into_days(dated: DataFrame) -> DataFrame:
 
     n_requested = F.datediff("chunk_end", "chunk_start") + 1
     falls = F.filter(F.transform(valid, fall), lambda each: each["depth"] > 0)
-    deepest = F.slice(F.sort_array(falls, asc=False), 1, n_requested - 1)["pos"]
+
+    def is_night(each: Column, rank: Column) -> Column:
+        return (rank < n_requested - 1) | (2 * each["depth"] > F.get("falls", 0)["depth"])
+
     positions = F.sequence(F.lit(0), F.col("n_times") - 1)
     return (
         dated.withColumnRenamed("day_starts", "rule_starts")
         .withColumn("minutes", computed_once(F.transform("times", clock_minutes)))
         .withColumn("valid", computed_once(F.filter(positions, lambda pos: is_time_of_day(F.get(minutes, pos)))))
         .withColumn("smooth", computed_once(F.transform(valid, median_of_three)))
-        .withColumn("day_starts", computed_once(F.array_prepend(F.sort_array(deepest), 0)))
+        .withColumn("falls", computed_once(F.sort_array(falls, asc=False)))
+        .withColumn("day_starts", computed_once(F.array_prepend(F.sort_array(F.filter("falls", is_night)["pos"]), 0)))
         .withColumn("slack", n_requested - F.size("day_starts"))
-        .drop("minutes", "valid", "smooth")
+        .withColumn("disputed", (F.size("rule_starts") == n_requested) & (F.col("rule_starts") != F.col("day_starts")))
+        .drop("minutes", "valid", "smooth", "falls")
     )
 
 
