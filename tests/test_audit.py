@@ -36,8 +36,17 @@ def test_a_sample_carries_on_past_an_unreadable_day(spark, lake):
     assert (audit.n_tested, audit.all_clear) == (2, True)
 
 
+def test_a_failed_sample_says_where_it_failed(spark, lake):
+    fill(lake, rows=[(1, 1, "10:00", 5), (1, 1, "10:05", 6), (2, 1, "9:05")])
+    responses = [response(1, 1, 1, 1, body(TIMES, [5, 7])), response(2, 2, 1, 1, body(["09:05"]))]
+    verdicts = audit_lake_sample(lake, frame(spark, "audit_payloads", responses)).verdicts
+    found = values(verdicts, "store_id", "source_rows", "first_pos", "first_column", "stored_value", "source_value")
+    assert found == [(1, 2, 1, "wait_data", "6.0", "7.0"), (2, 1, 0, "time", "9:05", "09:05")]
+
+
 def test_an_empty_lake_is_not_audited(spark, lake, caplog):
-    assert audit_lake_sample(lake, frame(spark, "audit_payloads", [])).n_tested == 0
+    audit = audit_lake_sample(lake, frame(spark, "audit_payloads", []))
+    assert (audit.n_tested, audit.all_clear) == (0, False)
     assert "no stored days" in caplog.text
 
 

@@ -48,6 +48,12 @@ def test_a_failed_region_is_reported_and_its_stores_vanish(spark, lake, caplog):
     assert "south" in caplog.text
 
 
+def test_every_failed_region_is_recorded(lake):
+    failed = [f"region {number:02}" for number in range(25)]
+    refresh(lake, ["north", *failed], {"north": OLD})
+    assert values(lake.failed_regions.read()) == [(region, 1) for region in failed]
+
+
 @pytest.mark.parametrize("old_file", [None, b'\xff"made-up damage\n\x00,1'])
 def test_a_missing_or_unreadable_list_counts_as_changed(lake, old_file):
     if old_file:

@@ -3,14 +3,19 @@
 import random
 import re
 from collections import defaultdict
+from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, files_in, fill, frame, setting, stored_rows, values
+from tests.builders import body, damage, day, files_in, fill, frame, response, setting, stored_rows, values
 from waitlake.operators import skew
+from waitlake.operators.backfill import DateRange
+from waitlake.plans import backfill
 from waitlake.plans.maintenance import compact
 from waitlake.queries.registry import all_queries
+from waitlake.sources.lake import Lake
 
 
 @pytest.fixture
@@ -55,6 +60,43 @@ def test_reading_a_day_lists_no_other(lake):
     assert ["obs_date=2024-03-02" in path for path in lake.daily.read([day(2)]).inputFiles()] == [True]
 
 
+def test_the_daily_run_reads_its_day_in_full_once_and_no_other_day_at_all(spark, lake, tmp_path):
+    waits_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(waits):
+        waits_read.add(len(waits))
+        return waits
+
+    fill(lake, rows=[(2, 2, f"10:{minute}", 5) for minute in range(50)])
+    damage(lake, 1)
+    history = lake.daily.read().withColumn("wait_data", counted("wait_data"))
+    layered = Lake(spark, str(tmp_path), lake.store_list, history)
+    responses = frame(spark, "payloads", [response(1, 1, 2, 2, body(["10:00"], [1]))])
+    assert values(backfill.collect_yesterday(layered, responses, datetime(2024, 3, 3)).days) == [(day(2), 1, 2, 51)]
+    assert waits_read.value == 50
+
+
+def test_a_backfill_decodes_neither_saved_nor_pruned_chunks_and_ranks_no_body(spark, lake):
+    fill(lake, [1], rows=[(1, 3, "10:00")])
+    lake.open_dates.replace(frame(spark, "open_dates", [(1, day(2))]))
+    responses = frame(spark, "payloads", [response(number, 1, number, number, body(["9:00"])) for number in (1, 2, 3)])
+    with (
+        patch.object(backfill, "decode", wraps=backfill.decode) as decode,
+        patch.object(backfill, "latest_answers", wraps=backfill.latest_answers) as rank,
+    ):
+        walk = backfill.backfill(lake, responses, DateRange(day(1), day(3)), "fastscan").chunks
+    assert [outcome for _, outcome in values(walk, "chunk_start", "outcome")] == ["pruned", "ingested", "saved"]
+    assert values(decode.call_args.args[0], "arrival") == [(2,)]
+    assert values(rank.call_args.args[0], "body") == [(None,)]
+
+
+def test_the_latest_value_is_carried_through_a_split_group(spark, every_group_is_hot):
+    rows = spark.range(300).withColumn("key", F.col("id") < 250)
+    carried = skew.with_latest(rows, ["key"], ["id"], F.when(F.col("id") % 100 == 7, F.col("id")), "latest")
+    assert values(carried, "id", "latest") == [(n, n - (n - 7) % 100 if 7 <= n < 250 else None) for n in range(300)]
+
+
 def test_split_groups_give_the_same_windows(spark, every_group_is_hot):
     chance = random.Random(2)
     rows = [(chance.choice([None, None, "a", str(order % 40)]), order, chance.randrange(3)) for order in range(600)]
@@ -69,8 +111,9 @@ def test_split_groups_give_the_same_windows(spark, every_group_is_hot):
     assert values(table, "place", "total", "previous") == expected
 
 
-@pytest.mark.parametrize("n_hot, expected", [(0, {False: 5000}), (10, {False: 5000, True: 20}), (1500, {True: 8000})])
-def test_only_hot_groups_get_the_costly_plan_while_they_are_few(spark, every_group_is_hot, n_hot, expected):
+@pytest.mark.parametrize("n_hot", [0, 10, 1500])
+def test_only_hot_groups_get_the_costly_plan(spark, every_group_is_hot, n_hot):
+    expected = {False: 5000} | ({True: 2 * n_hot} if n_hot else {})
     rows = spark.range(-5000, n_hot).union(spark.range(n_hot))
     planned = skew.split_by_heat(rows, ["id"], lambda part, hot: part.withColumn("hot", F.lit(hot)))
     assert dict(planned.groupBy("hot").count().collect()) == expected

@@ -86,7 +86,7 @@ def test_flat_day_files_are_imported_in_their_row_order(lake, tmp_path):
     (folder / "shop_2024-03-03.parquet").write_text("made-up damage")
     fill(lake, rows=[(2, 2, "12:00", 9)])
 
-    assert values(import_day_files(lake, str(folder), "shop")) == [(day(1), 1, 3)]
+    assert values(import_day_files(lake, str(folder), "shop").days) == [(day(1), 1, 3)]
     assert contents(lake) == [(1, 1, "11:00", 1), (1, 1, "10:00", 2), (1, 1, "10:00", 3), (2, 2, "12:00", 9)]
 
 
@@ -99,11 +99,12 @@ def test_the_legacy_tree_keeps_odd_names_and_whole_texts(spark, tmp_path):
     assert dict(values(read_legacy_tree(spark, str(root)))) == tree
 
 
-def test_work_folders_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get(CHECKPOINT_DIR, None)
-    first, second = new_work_folder(spark), new_work_folder(spark)
+def test_work_folders_lie_in_the_shared_folder(spark, tmp_path):
+    with setting(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with setting(spark, {CHECKPOINT_DIR: str(tmp_path)}):
+            first, second = new_work_folder(spark), new_work_folder(spark)
     assert first != second
-    assert not shared or first.startswith(shared)
+    assert Path(first).parent == Path(second).parent == tmp_path
 
 
 def test_a_cluster_never_gets_a_machine_local_folder():

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from waitlake import schemas
 from waitlake.analytics.sketches import roll_up
+from waitlake.operators import legacy
 from waitlake.operators.backfill import MODES, DateRange
+from waitlake.operators.days import parse_day
 from waitlake.operators.merge import in_stored_order
 from waitlake.plans import audit, backfill, maintenance, migrate
 from waitlake.plans.ingest import MergeOptions, ingest
@@ -69,25 +71,27 @@ def _refreshes(lake: Lake, args: Arguments) -> tuple[DataFrame, DataFrame]:
     return regions, read_table(lake.spark, args.store_responses, "store_payloads")
 
 
-def _import(lake: Lake, args: Arguments) -> None:
+def _import(lake: Lake, args: Arguments) -> bool:
     """Bring an existing store list, opening dates or flat folder of day files into the lake."""
     if args.stores:
         lake.stores.replace(read_csv(lake.spark, args.stores, schemas.STORES))
     if args.open_dates:
         backfill.update_open_dates(lake, read_csv(lake.spark, args.open_dates, schemas.OPEN_DATES))
-    if args.day_files:
-        migrate.import_day_files(lake, args.day_files, args.prefix)
+    return bool(args.day_files and migrate.import_day_files(lake, args.day_files, args.prefix).unreadable)
 
 
-def _migrate(lake: Lake, args: Arguments) -> None:
-    """Compact a tree of per-store CSV files into the daily table, skipping the days that it has."""
-    migrate.migrate_legacy_files(lake, read_legacy_tree(lake.spark, args.tree), before=args.before)
+def _migrate(lake: Lake, args: Arguments) -> bool:
+    """Compact a tree of per-store CSV files into the daily table, and list the files that gave no rows to it."""
+    left_out = migrate.migrate_tree(lake, args.tree, before=args.before).where(~legacy.is_ok())
+    _emit(left_out.select("file_path", "state"), args)
+    return not left_out.where(legacy.is_rejected()).isEmpty()
 
 
 def _verify_migration(lake: Lake, args: Arguments) -> bool:
     """List the store-days of the daily table that lack lines of their CSV files."""
-    files = read_legacy_tree(lake.spark, args.tree)
-    unsafe = migrate.verify_migration(files, lake.daily.days(), lake.daily.read).where(~F.col("safe_to_delete"))
+    days = lake.daily.days()
+    files = read_legacy_tree(lake.spark, args.tree, lambda folder: parse_day(folder) in days)
+    unsafe = migrate.verify_migration(files, days, lake.daily.read).where(~F.col("safe_to_delete"))
     _emit(unsafe, args)
     return not unsafe.isEmpty()
 
@@ -95,7 +99,7 @@ def _verify_migration(lake: Lake, args: Arguments) -> bool:
 def _refresh(lake: Lake, args: Arguments) -> bool:
     """Replace the store list by the latest refresh, if that is non-empty and different."""
     refresh = refresh_store_list(lake, *_refreshes(lake, args), allow_partial=not args.require_all_regions)
-    return refresh.outcome not in ("replaced", "unchanged")
+    return not refresh.succeeded
 
 
 def _store_history(lake: Lake, args: Arguments) -> None:
@@ -137,9 +141,9 @@ def _backfill(lake: Lake, args: Arguments) -> None:
 def _nightly(lake: Lake, args: Arguments) -> bool:
     """Refresh the store list, ingest yesterday and check its row counts against the source."""
     names = ["region_payloads", "store_payloads", "payloads", "audit_payloads"]
-    result = run_nightly(lake, *(load(lake.spark, args.data_dir, name) for name in names), args.at)
-    _emit(result, args)
-    return not result.where(~F.col("complete")).isEmpty()
+    night = run_nightly(lake, *(load(lake.spark, args.data_dir, name) for name in names), args.at)
+    _emit(night.stores, args)
+    return not (night.refresh.succeeded and night.stores.where(~F.col("complete")).isEmpty())
 
 
 def _audit(lake: Lake, args: Arguments) -> bool:
@@ -151,12 +155,17 @@ def _audit(lake: Lake, args: Arguments) -> bool:
         log.info("Drawing the sample with --seed %d", args.seed)
         result = audit.audit_lake_sample(lake, responses, n_days=args.days, n_stores=args.stores, seed=args.seed)
     _emit(result.verdicts, args)
-    return not (result.n_tested and result.all_clear)
+    return not result.all_clear
 
 
 def _repair(lake: Lake, args: Arguments) -> None:
     """Delete ghost store-days and replace mismatching ones by the source's rows."""
-    _emit(audit.repair(lake, _responses(lake, args, "audit_payloads")), args)
+    _emit(audit.repair(lake, _responses(lake, args, "audit_payloads"), args.superseded_arrival), args)
+
+
+def _archive(lake: Lake, args: Arguments) -> None:
+    """Sort landed responses into those that an ingest still needs and an archive of superseded ones."""
+    _emit(maintenance.archive_superseded(lake, _responses(lake, args)).groupBy("standing").count(), args)
 
 
 def _compact(lake: Lake, _: Arguments) -> None:
@@ -221,6 +230,7 @@ _ARGUMENTS = {
     "--require-all-days": {"action": "store_true", "help": "a chunk is saved only if all its days are"},
     "--doubt-failures": {"action": "store_true", "help": "do not take a failed request for the start of a history"},
     "--require-all-regions": {"action": "store_true", "help": "keep the old list if any region failed"},
+    "--superseded-arrival": {"type": int, "help": "the repair also overrules the responses up to this arrival"},
     "--tree": {"help": "the legacy CSV files to fall back on"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int},
@@ -245,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--open-dates", help="a CSV file with the opening dates")
     importing.add_argument("--day-files", help="a folder of files named <prefix>_<yyyy-mm-dd>.parquet")
     importing.add_argument("--prefix", default=DAY_FILE_PREFIX)
-    command("migrate", _migrate, "lake", "tree", "--before")
+    command("migrate", _migrate, "lake", "tree", "--before", *result)
     command("verify-migration", _verify_migration, "lake", "tree", *result)
     command("refresh", _refresh, "lake", "region_responses", "store_responses", "--require-all-regions")
     command("store-history", _store_history, "lake", "region_responses", "store_responses")
@@ -264,7 +274,8 @@ def _parser() -> argparse.ArgumentParser:
     auditing.add_argument("--days", type=int, default=5, help="days to draw")
     auditing.add_argument("--stores", type=int, default=10, help="stores to draw on each day")
     auditing.add_argument("--seed", type=int, default=random.randrange(2**31), help="repeats a draw; default random")
-    command("repair", _repair, "lake", "responses", *result)
+    command("repair", _repair, "lake", "responses", "--superseded-arrival", *result)
+    command("archive", _archive, "lake", "responses", *result)
     command("compact", _compact, "lake")
     command("rebuild", _rebuild, "lake", "responses", "--tree")
     command("summarize", _summarize, "lake", "--since", *result)

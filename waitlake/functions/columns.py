@@ -21,6 +21,11 @@ def or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
+def decodes(*columns: Column | str) -> Column:
+    """True for every row, but only once ``columns`` have been read. It makes a scan meet any damage in them."""
+    return F.xxhash64(*columns) >= -(2**63)
+
+
 def computed_once(value: Column) -> Column:
     """``value`` unchanged, as a generated column.
 

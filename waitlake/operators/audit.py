@@ -123,10 +123,16 @@ def _compare(stored: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def verdicts(stored: DataFrame, answers: DataFrame) -> DataFrame:
-    """One verdict per stored store-day, with the position and column of the first cell that does not match."""
+    """One verdict per stored store-day, with the position, column and both values of the first cell that differs."""
+
+    def value(side: str) -> Column:
+        number = F.col(f"cell.{side}_value").cast("string")
+        return F.when(F.col("cell.column_name") == "time", F.col(f"cell.{side}_time")).otherwise(number)
+
     return (
         _compare(stored, answers)
         .withColumn("differing", F.slice("differing", 1, 1))
+        .withColumn("cell", F.get(_differing_cells(), 0))
         .select(
             "obs_date",
             "store_id",
@@ -134,7 +140,9 @@ def verdicts(stored: DataFrame, answers: DataFrame) -> DataFrame:
             F.when(F.col("state") != "ragged", F.col("n_times")).cast("bigint").alias("source_rows"),
             "verdict",
             F.get("differing", 0).alias("first_pos"),
-            F.get(_differing_cells(), 0)["column_name"].alias("first_column"),
+            F.col("cell.column_name").alias("first_column"),
+            value("stored").alias("stored_value"),
+            value("source").alias("source_value"),
         )
     )
 

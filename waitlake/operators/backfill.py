@@ -118,14 +118,16 @@ def chunk_grid(stores: DataFrame, open_dates: DataFrame, saved: DataFrame, date_
     return flagged.fillna({"is_saved": False})
 
 
-def chunks_to_request(grid: DataFrame, mode: str) -> DataFrame:
-    """The chunks of ``chunk_grid`` that are neither saved nor, in fastscan mode, over before the store's opening.
-
-    ``request_rank`` numbers a store's chunks from 1 for the newest. A fetcher may stop at the first empty one.
-    """
+def open_chunks(grid: DataFrame, mode: str) -> DataFrame:
+    """The chunks of ``chunk_grid`` that are neither saved nor, in fastscan mode, over before the store's opening."""
     pruned = F.lit(_is_fastscan(mode)) & (F.col("chunk_end") < F.col("earliest_date"))
+    return grid.where(~F.col("is_saved") & ~pruned.eqNullSafe(True)).select(*REQUEST_KEY)
+
+
+def chunks_to_request(grid: DataFrame, mode: str) -> DataFrame:
+    """``open_chunks`` with a ``request_rank`` from 1 for a store's newest. A fetcher may stop at the first empty."""
     rank = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("chunk_start")))
-    return grid.where(~F.col("is_saved") & ~pruned.eqNullSafe(True)).select(*REQUEST_KEY, rank.alias("request_rank"))
+    return open_chunks(grid, mode).withColumn("request_rank", rank)
 
 
 def _is_fastscan(mode: str) -> bool:

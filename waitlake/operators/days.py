@@ -7,6 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def parse_day(text: str) -> date | None:
+    """The date that is spelled exactly ``yyyy-mm-dd``; None for any other text."""
+    try:
+        day = date.fromisoformat(text)
+    except ValueError:
+        return None
+    return day if day.isoformat() == text else None
+
+
 def distinct_days(rows: DataFrame) -> set[date]:
     return {row.obs_date for row in rows.select("obs_date").dropna().distinct().collect()}
 

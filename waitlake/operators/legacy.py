@@ -14,7 +14,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitlake.functions.columns import any_of, computed_once
+from waitlake.functions.columns import any_of, computed_once, or_zero
 from waitlake.functions.csv_text import csv_fields, csv_lines
 from waitlake.functions.dates import iso_date
 from waitlake.functions.values import empty_to_null, is_bad_value, parse_metric
@@ -111,6 +111,10 @@ def is_ok() -> Column:
     return F.col("state") == "ok"
 
 
+def is_rejected() -> Column:
+    return F.col("state").isin(REJECTED_STATES)
+
+
 def data_lines(ok_files: DataFrame, *keep: str) -> DataFrame:
     """One typed row per data line, numbered in ``line_no``. Unknown columns go to the map ``extra_fields``."""
 
@@ -129,14 +133,34 @@ def data_lines(ok_files: DataFrame, *keep: str) -> DataFrame:
     return numbered.select(*identity, "line_no", "line.*")
 
 
-def table_rows(ok_files: DataFrame) -> DataFrame:
+def table_rows(ok_files: DataFrame, *keep: str) -> DataFrame:
     """The data lines as rows for the daily table: ``pos`` orders a store-day by path, then line."""
     n_lines = F.size("records")
     placed = running_total(ok_files, STORE_DAY, ["file_path"], n_lines, "lines_so_far")
-    lines = data_lines(placed.withColumn("first_pos", F.col("lines_so_far") - n_lines), "first_pos")
+    lines = data_lines(placed.withColumn("first_pos", F.col("lines_so_far") - n_lines), "first_pos", *keep)
     return lines.withColumn("pos", F.col("first_pos") + F.col("line_no")).drop("first_pos", "line_no")
 
 
+def account_for(parsed: DataFrame, written: DataFrame) -> DataFrame:
+    """Per file: its ``state``, and the ``n_rows`` and ``wait_sum`` of the ``written`` rows in the places of its lines.
+
+    ``n_lost`` counts the lines whose place is empty or holds another time or other metrics.
+    """
+    place, content = [*STORE_DAY, "pos"], F.struct("obs_time", *METRICS)
+    lines = table_rows(parsed.where(is_ok()), "file_path").select("file_path", *place, content.alias("line"))
+    per_file = (
+        lines.join(written.select(*place, content.alias("row")), place, "left")
+        .groupBy("file_path")
+        .agg(
+            F.count("row").alias("n_rows"),
+            F.sum("row.wait_data").alias("wait_sum"),
+            F.count_if(~F.col("line").eqNullSafe(F.col("row"))).alias("n_lost"),
+        )
+    )
+    files = parsed.select("file_path", "state").join(per_file, "file_path", "left")
+    return files.select("file_path", "state", or_zero("n_rows"), "wait_sum", or_zero("n_lost"))
+
+
 def extra_fields_text(extra_fields: Column) -> Column:
     """The map of unknown columns as ``name=value`` pairs, sorted by name and joined by ``;``; null if empty."""
     entries = F.sort_array(F.map_entries(extra_fields))

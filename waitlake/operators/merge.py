@@ -5,7 +5,7 @@ any other. Of the rows that share a key, the one that landed last wins whole, nu
 depend on the order in which rows are merged, so reruns and replays are harmless.
 """
 
-from collections.abc import Iterable
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,31 +13,45 @@ from pyspark.sql import functions as F
 
 from waitlake.functions.columns import any_of, or_zero
 from waitlake.functions.values import nan_to_null
-from waitlake.operators.days import distinct_days, is_among
+from waitlake.operators.days import distinct_days
 from waitlake.operators.responses import dated_readings, decode, response_days, unpack_readings, with_days
 from waitlake.operators.skew import last_per_key, lookup, number_within, split_by_heat, thin_hot_groups, with_previous
-from waitlake.schemas import METRICS, READING_KEY, STORE_DAY, TICKET_COUNTS
+from waitlake.schemas import METRICS, READING_KEY, REQUEST_KEY, STORE_DAY, TICKET_COUNTS
 from waitlake.session import materialize
 
 LANDING_ORDER = ["arrival", "pos"]
 
+_BUCKETS_PER_TASK = 4
+
 
 def without_nan(stored: DataFrame) -> DataFrame:
     return stored.withColumns({count: nan_to_null(F.col(count)) for count in TICKET_COUNTS})
 
 
-def keep_last(rows: DataFrame, except_on: Iterable[date] = ()) -> DataFrame:
-    """One row per key, for rows in the daily table's columns. The days in ``except_on`` keep their repeats.
+def keep_last(
+    rows: DataFrame, n_days: int, keeps_repeats: Column | None = None, counted: DataFrame | None = None
+) -> DataFrame:
+    """One row per key, for rows of ``n_days`` days in the daily table's columns, except where ``keeps_repeats``.
 
-    The result is in even ranges of day and store, and sorted by both, so the one shuffle that finds the winners also
-    lays out the files.
+    ``rows`` is read once. Each day is hashed into a few buckets and sorted by store, so the one shuffle that finds
+    the winners also lays out the files. ``counted`` is that of ``split_by_heat``.
     """
     key = ["obs_date", "store_id", "obs_time"]
-    if except_on := set(except_on):
-        rows = rows.withColumn("copy", F.when(is_among(except_on), F.struct(*LANDING_ORDER)))
+    if keeps_repeats is not None:
+        rows = rows.withColumn("copy", F.when(keeps_repeats, F.struct(*LANDING_ORDER)))
         key.append("copy")
-    thinned = thin_hot_groups(rows, STORE_DAY, key, LANDING_ORDER)
-    return last_per_key(thinned.repartitionByRange(*key), key, LANDING_ORDER).drop("copy")
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), math.ceil(_BUCKETS_PER_TASK * n_tasks / max(n_days, 1)))
+    bucketed = thin_hot_groups(rows, STORE_DAY, key, LANDING_ORDER, counted).withColumn("bucket", bucket)
+    winners = last_per_key(bucketed.repartition("obs_date", "bucket"), [*key, "bucket"], LANDING_ORDER)
+    return winners.drop("copy", "bucket")
+
+
+def not_superseded(days: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The rows of ``response_days`` that landed after every repair of their store-day."""
+    limits = repairs.groupBy(*STORE_DAY).agg(F.max("superseded_arrival").alias("superseded_arrival"))
+    newer = lookup(days, limits, STORE_DAY, "left").where("superseded_arrival IS NULL OR arrival > superseded_arrival")
+    return newer.drop("superseded_arrival")
 
 
 def in_stored_order(stored: DataFrame, *extra: str) -> DataFrame:
@@ -119,6 +133,27 @@ def revisions(responses: DataFrame) -> DataFrame:
     return revised.select(*READING_KEY, "arrival", F.inline(F.array(*cells))).where("changed").drop("changed")
 
 
+def standings(dated: DataFrame) -> DataFrame:
+    """Per ``arrival``: ``n_live``, its readings that win their key, and whether anything still needs the response.
+
+    ``live``        some of its readings win
+    ``answer``      it is the last response to its request that did not fail, which a backfill goes by
+    ``unanswered``  all responses to its request failed, so the request is still to be retried
+    ``archived``    none of these
+    """
+    winners = dated_readings(dated).groupBy(*READING_KEY).agg(F.max("arrival").alias("arrival"))
+    live = winners.groupBy("arrival").agg(F.count("*").alias("n_live"))
+    answers = dated.where("state != 'failed'").groupBy(*REQUEST_KEY).agg(F.max("arrival").alias("answer"))
+    standing = (
+        F.when(F.col("n_live") > 0, "live")
+        .when(F.col("arrival") == F.col("answer"), "answer")
+        .when(F.col("answer").isNull(), "unanswered")
+        .otherwise("archived")
+    )
+    responses = lookup(dated.select("arrival", *REQUEST_KEY), answers, REQUEST_KEY, "left")
+    return responses.join(live, "arrival", "left").select("arrival", standing.alias("standing"), or_zero("n_live"))
+
+
 def misdated(dated: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``ok`` responses that hold more (``spill``) or fewer (``short``) days than were asked for.
 

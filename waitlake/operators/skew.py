@@ -15,8 +15,9 @@ from waitlake.session import materialize
 
 HOT_GROUP_ROWS = "spark.waitlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
+STANDS_FOR = "_stands_for"
 
-# Beyond this many hot groups they are not told apart from the rest, and all rows get the plan that splits.
+# Up to this many hot groups are named in a filter. More are found by a join.
 _MAX_NAMED_GROUPS = 1_000
 _MAX_BROADCAST_KEYS = 200_000
 
@@ -31,17 +32,23 @@ def split_by_heat(
 ) -> DataFrame:
     """The union of ``plan(rows of ordinary groups, False)`` and ``plan(rows of hot groups, True)``.
 
-    The groups are sized in ``counted``, for when that is cheaper to read than ``rows``.
+    The groups are sized in ``counted``, for when that is cheaper to read than ``rows``. If it has the column
+    ``STANDS_FOR``, each of its rows counts that many times.
     """
+    counted = rows if counted is None else counted
+    size = F.sum(STANDS_FOR) if STANDS_FOR in counted.columns else F.count("*")
     group = F.xxhash64(F.lit(0), *keys)
-    sizes = (rows if counted is None else counted).groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot = sizes.where(F.col("_size") > hot_group_rows(rows.sparkSession)).select(group).take(_MAX_NAMED_GROUPS + 1)
-    if not hot:
+    sizes = counted.groupBy(*keys).agg(size.alias("_size"))
+    hot = sizes.where(F.col("_size") > hot_group_rows(rows.sparkSession)).select(group.alias("_hot_group"))
+    named = [row[0] for row in hot.take(_MAX_NAMED_GROUPS + 1)]
+    if not named:
         return plan(rows, False)
-    if len(hot) > _MAX_NAMED_GROUPS:
-        return plan(rows, True)
-    is_hot = group.isin([row[0] for row in hot])
-    return plan(rows.where(~is_hot), False).unionByName(plan(rows.where(is_hot), True))
+    if len(named) <= _MAX_NAMED_GROUPS:
+        ordinary_rows, hot_rows = rows.where(~group.isin(named)), rows.where(group.isin(named))
+    else:
+        hot = broadcast_if_few(materialize(hot))
+        ordinary_rows, hot_rows = (rows.join(hot, group == F.col("_hot_group"), how) for how in ("anti", "semi"))
+    return plan(ordinary_rows, False).unionByName(plan(hot_rows, True))
 
 
 def thin_hot_groups(

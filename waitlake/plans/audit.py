@@ -16,11 +16,21 @@ from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
 from waitlake.sources.daily_table import as_table_rows
 from waitlake.sources.lake import Lake
+from waitlake.sources.tables import no_rows
+
+_SAMPLE_VERDICTS = (
+    "obs_date DATE, store_id BIGINT, store_name STRING, region STRING, stored_rows BIGINT, source_rows BIGINT, "
+    "verdict STRING, first_pos INT, first_column STRING, stored_value STRING, source_value STRING"
+)
+_BEFORE_ALL_ARRIVALS = -(2**63)
 
 
 @dataclass(frozen=True)
 class Audit:
-    """The verdicts of an audit and their tally. Skipped days count as neither passed nor failed."""
+    """The verdicts of an audit and their tally. Skipped days count as neither passed nor failed.
+
+    All is clear only if something was tested and nothing failed.
+    """
 
     verdicts: DataFrame
     n_tested: int
@@ -31,7 +41,8 @@ class Audit:
 
 def _conclude(verdicts: DataFrame) -> Audit:
     verdicts = materialize(verdicts)
-    result = Audit(verdicts, *verdicts.where(F.col("verdict") != "skipped").agg(*audit.tally_columns()).first())
+    tally = verdicts.where(F.col("verdict") != "skipped").agg(*audit.tally_columns()).first()
+    result = Audit(verdicts, tally.n_tested, tally.n_passed, tally.n_failed, tally.all_clear and tally.n_tested > 0)
     if not result.n_tested:
         log.warning("Audit: nothing was tested")
     elif result.all_clear:
@@ -61,6 +72,7 @@ def audit_sample(
     drawn_days = distinct_days(sampling.sample_days(days, n_days, seed))
     if not drawn_days:
         log.error("There are no stored days to audit.")
+        return Audit(no_rows(days.sparkSession, _SAMPLE_VERDICTS), 0, 0, 0, all_clear=False)
     stored = read_days(drawn_days)
     drawn = materialize(sampling.sample_stores_per_day(stored, n_stores, seed))
     unreadable = sorted(drawn_days - distinct_days(drawn))
@@ -68,7 +80,7 @@ def audit_sample(
         log.warning("Audit: skipping %s, which cannot be read", day)
 
     verdicts = audit.verdicts_of(drawn, stored, audit_responses.where(is_among(drawn_days)))
-    tested = drawn.join(verdicts, STORE_DAY).select(*drawn.columns, "stored_rows", "verdict")
+    tested = drawn.join(verdicts, ["obs_date", "store_id"])
     skipped = day_list(days.sparkSession, unreadable).withColumn("verdict", F.lit("skipped"))
     return _conclude(tested.unionByName(skipped, allowMissingColumns=True))
 
@@ -95,11 +107,12 @@ def estimate_failure_rate(stored: DataFrame, audit_responses: DataFrame, size: i
     )
 
 
-def repair(lake: Lake, audit_responses: DataFrame) -> DataFrame:
+def repair(lake: Lake, audit_responses: DataFrame, superseded_arrival: int | None = None) -> DataFrame:
     """Delete ghost store-days and replace mismatching ones by the source's rows. Other days keep their files.
 
-    Returns one row per changed store-day, with its rows before and, as read back, after. Like any stored rows, the
-    repaired ones give way to the responses of a later ingest, so repair after re-ingesting old responses, not before.
+    Returns one row per changed store-day, with its rows before and, as read back, after. Later ingests ignore,
+    for these store-days, the responses that their old rows came from and all earlier ones, and also those up to
+    ``superseded_arrival``. Newer responses still win.
     """
     table = lake.daily
     audited = table.read(distinct_days(audit_responses))
@@ -111,6 +124,9 @@ def repair(lake: Lake, audit_responses: DataFrame) -> DataFrame:
         emptied = days - {change["obs_date"] for change in planned.rows if change["action"] == "replaced"}
         if emptied:
             emptied -= distinct_days(saved_keys(table.read(emptied)).join(deleted, STORE_DAY, "left_anti"))
+        overruled = table.read(days).groupBy(*STORE_DAY).agg(F.max("arrival").alias("arrival"))
+        limit = F.greatest("arrival", F.lit(superseded_arrival), F.lit(_BEFORE_ALL_ARRIVALS))
+        lake.repairs.add(overruled.join(changes, STORE_DAY, "left_semi").withColumn("superseded_arrival", limit))
         kept, replacements = audit.apply_repairs(table.read(days), changes)
         table.write_days(as_table_rows(kept).unionByName(as_table_rows(replacements)), emptied)
 

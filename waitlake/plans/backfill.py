@@ -12,13 +12,15 @@ from waitlake.operators.backfill import (
     chunks_to_request,
     earliest_per_store,
     lower_open_dates,
+    open_chunks,
     responses_to,
     saved_chunks,
     walk_chunks,
 )
 from waitlake.operators.catalog import with_identity
 from waitlake.operators.responses import decode, is_rejected, latest_answers, with_days
-from waitlake.plans.ingest import MergeOptions, hold_decoded, merge_responses
+from waitlake.operators.skew import broadcast_if_few
+from waitlake.plans.ingest import MergeOptions, merge_responses, without_bodies
 from waitlake.schemas import REQUEST_KEY
 from waitlake.session import materialize
 from waitlake.sources.lake import Lake
@@ -55,17 +57,20 @@ def collect_range(
     """Walk each listed store's chunks, newest first, and ingest those that are not saved yet.
 
     A chunk counts as saved if the store has a row on its first day, or with ``require_all_days`` on every day.
-    An unreadable day counts as not saved. See ``walk_chunks`` for the outcomes and ``failed_as_empty``.
+    An unreadable day counts as not saved. Responses to chunks that are saved, or that fastscan knows to lie before the
+    opening, are not decoded. See ``walk_chunks`` for the outcomes and ``failed_as_empty``.
     """
-    answers = latest_answers(decode(responses_to(date_range, responses)), REQUEST_KEY)
-    answers = hold_decoded(with_identity(with_days(answers), lake.store_list()))
-    # The walk depends on what is stored, so it is fixed before anything is written.
-    walk = materialize(walk_chunks(_grid(lake, date_range, require_all_days), answers, mode, failed_as_empty))
+    # The walk depends on what is stored, so that is fixed before anything is written.
+    grid = materialize(_grid(lake, date_range, require_all_days))
+    wanted = broadcast_if_few(open_chunks(grid, mode))
+    decoded = without_bodies(decode(responses_to(date_range, responses).join(wanted, REQUEST_KEY, "left_semi")))
+    answers = materialize(with_days(latest_answers(decoded, REQUEST_KEY)))
+    walk = materialize(walk_chunks(grid, answers, mode, failed_as_empty))
 
     reached = walk.where(F.col("outcome").isin("ingested", "rejected")).select("arrival")
-    used = answers.join(reached, "arrival", "left_semi")
+    used = materialize(with_identity(answers.join(reached, "arrival", "left_semi"), lake.store_list()))
     lake.rejected_responses.add(used.where(is_rejected()))
-    return Collection(walk.drop("arrival"), merge_responses(lake.daily, used, options))
+    return Collection(walk.drop("arrival"), merge_responses(lake, used, options))
 
 
 def collect_yesterday(

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from waitlake.operators.catalog import with_listing
 from waitlake.operators.days import distinct_days, is_among
-from waitlake.operators.merge import day_totals, days_that_would_change, keep_last
+from waitlake.operators.merge import day_totals, days_that_would_change, keep_last, not_superseded
 from waitlake.operators.responses import decode, is_rejected, response_days, unpack_readings, with_days
+from waitlake.operators.skew import STANDS_FOR, broadcast_if_few
 from waitlake.plans.reports import report
 from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
-from waitlake.sources.daily_table import DailyTable, as_table_rows
+from waitlake.sources.daily_table import as_table_rows
 from waitlake.sources.lake import Lake
 
 
@@ -41,38 +42,61 @@ def ingest(lake: Lake, responses: DataFrame, options: MergeOptions = MergeOption
     dated = with_days(decode(responses)).where((F.col("state") == "ok") | is_rejected())
     dated = hold_decoded(with_listing(dated, lake.store_list()))
     lake.rejected_responses.add(dated.where(is_rejected()))
-    return merge_responses(lake.daily, dated.where("is_listed"), options)
+    return merge_responses(lake, dated.where("is_listed"), options)
+
+
+def without_bodies(decoded: DataFrame) -> DataFrame:
+    """Decoded responses of which only the rejects keep their body, for the quarantine."""
+    return decoded.drop("numbers").withColumn("body", F.when(is_rejected(), F.col("body")))
 
 
 def hold_decoded(dated: DataFrame) -> DataFrame:
-    """Decode once for all the steps of a job. Only the rejects keep their body, for the quarantine."""
-    return materialize(dated.drop("numbers").withColumn("body", F.when(is_rejected(), F.col("body"))))
+    """Decode once for all the steps of a job."""
+    return materialize(without_bodies(dated))
 
 
-def merge_responses(table: DailyTable, dated: DataFrame, options: MergeOptions) -> DataFrame:
+def merge_responses(lake: Lake, dated: DataFrame, options: MergeOptions) -> DataFrame:
     """Upsert the readings of dated responses that carry their store's name and region.
 
-    Only the days that receive readings are read and rewritten. Returns one row per written day: ``incoming_rows``
-    before deduplication, and the ``n_stores`` and ``n_rows`` that the day holds now.
+    Only the days that receive readings are read and rewritten. A repaired store-day stays as the repair left it until
+    a newer response comes. Returns one row per written day: ``incoming_rows`` before deduplication, and the
+    ``n_stores`` and ``n_rows`` that the day holds now.
     """
-    days = response_days(dated)
+    table, days = lake.daily, response_days(dated)
+    table.finish_stopped_write()
     if options.before:
         days = days.where(F.col("obs_date") < options.before)
+    if has_repairs := lake.repairs.exists():
+        days = not_superseded(days, lake.repairs.read())
     incoming = days.groupBy("obs_date").agg(F.sum("n_readings").alias("incoming_rows"))
     incoming, received = report("Readings received", incoming)
     touched = {day["obs_date"] for day in received}
+    settled = _settled_store_days(lake, days, touched) if has_repairs else None
 
     def readings_on(some_days: set[date]) -> DataFrame:
         chosen = days.where(is_among(some_days))
         return as_table_rows(unpack_readings(chosen, ["arrival", *STORE_DAY, "store_name", "region"]))
 
     def stored_on(some_days: set[date]) -> DataFrame:
-        return table.read(some_days, skip_unreadable=options.replace_unreadable).drop("row_no")
+        rows = table.read(some_days, skip_unreadable=options.replace_unreadable).drop("row_no")
+        return rows.withColumn("settled", F.lit(None)) if settled is None else rows.join(settled, STORE_DAY, "left")
 
     if options.resume and (begun := distinct_days(stored_on(touched).where(F.col("arrival").isNotNull()))):
-        touched -= begun - days_that_would_change(stored_on(begun), readings_on(begun))
+        touched -= begun - days_that_would_change(stored_on(begun).where("settled IS NULL"), readings_on(begun))
     if touched:
-        as_received = () if options.dedup_new_days else touched - set(table.days())
-        table.write_arranged(keep_last(stored_on(touched).unionByName(readings_on(touched)), as_received))
+        stored = stored_on(touched)
+        as_received = set() if options.dedup_new_days else touched - set(table.days(touched))
+        keeps_repeats = is_among(as_received) | F.col("settled").isNotNull() if as_received or has_repairs else None
+        sizes = days.where(is_among(touched)).select(*STORE_DAY, F.col("n_readings").alias(STANDS_FOR))
+        sizes = sizes.unionByName(stored.select(*STORE_DAY, F.lit(1).alias(STANDS_FOR)))
+        rows = stored.unionByName(readings_on(touched), allowMissingColumns=True)
+        table.write_arranged(keep_last(rows, len(touched), keeps_repeats, sizes))
     totals = incoming.select("obs_date", "incoming_rows").join(day_totals(table.read(touched)), "obs_date")
     return report("Day written", totals).frame
+
+
+def _settled_store_days(lake: Lake, days: DataFrame, touched: set[date]) -> DataFrame:
+    """The repaired store-days on the ``touched`` days that receive no new readings."""
+    repaired = lake.repairs.read().where(is_among(touched)).select(*STORE_DAY).distinct()
+    untouched = repaired.join(days.select(*STORE_DAY).distinct(), STORE_DAY, "left_anti")
+    return broadcast_if_few(materialize(untouched.withColumn("settled", F.lit(True))))

@@ -1,4 +1,4 @@
-"""Upkeep of the daily table: removing repeats, rebuilding damaged days, keeping daily summaries."""
+"""Upkeep of the lake: removing repeats, rebuilding damaged days, daily summaries, archiving responses."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -10,9 +10,9 @@ from waitlake.analytics.sketches import summarize_days
 from waitlake.operators import legacy
 from waitlake.operators.catalog import with_identity
 from waitlake.operators.days import distinct_days, is_among
-from waitlake.operators.merge import keep_last
+from waitlake.operators.merge import keep_last, not_superseded, standings
 from waitlake.operators.responses import decode, response_days, unpack_readings, with_days
-from waitlake.operators.skew import lookup
+from waitlake.operators.skew import broadcast_if_few, lookup
 from waitlake.plans.reports import log
 from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
@@ -28,7 +28,34 @@ class Rebuild:
 
 def compact(lake: Lake, history: DataFrame | None = None) -> None:
     """Write ``history``, by default the daily table itself, to the daily table with only the last row per key."""
-    lake.daily.write_arranged(keep_last(as_table_rows(lake.daily.read() if history is None else history)))
+    rows, days = (lake.daily.read(), lake.daily.days()) if history is None else (history, distinct_days(history))
+    lake.daily.write_arranged(keep_last(as_table_rows(rows), len(days)))
+
+
+def archive_superseded(lake: Lake, landed: DataFrame) -> DataFrame:
+    """Sort ``landed`` responses, and those kept before, into the lake's kept responses and its archive.
+
+    Ingesting only the kept ones stores what ingesting all would. The archive is written first, so a stop between the
+    two writes leaves some responses in both tables until the next run, and none in neither. Returns the ``standings``
+    of the responses that were not in the archive alone.
+    """
+    kept, archive = lake.kept_responses, lake.archived_responses
+    kept.finish_stopped_write()
+    known = kept.read().select("arrival").union(archive.read().select("arrival"))
+    new = landed.select(*kept.columns).join(known, "arrival", "left_anti").withColumn("is_new", F.lit(True))
+    responses = new.unionByName(kept.read().withColumn("is_new", F.lit(False)))
+    dated = materialize(with_days(decode(responses)).drop("body", "numbers"))
+    found = materialize(standings(dated))
+
+    superseded = F.col("standing") == "archived"
+    changed = dated.join(found, "arrival").where(F.col("is_new") != superseded)
+    changed_days = distinct_days(changed.select(F.col("chunk_end").alias("obs_date")))
+    leaving = broadcast_if_few(found.where(superseded).select("arrival"))
+    archive.add(responses.join(leaving, "arrival", "left_semi"))
+    if changed_days:
+        staying = responses.where(F.col("chunk_end").isin(changed_days)).join(leaving, "arrival", "left_anti")
+        kept.write(staying.hint("rebalance", "chunk_end"))
+    return found
 
 
 def write_day_sketches(lake: Lake, history: DataFrame | None = None) -> None:
@@ -48,7 +75,8 @@ def rebuild_unreadable_days(lake: Lake, responses: DataFrame, legacy_files: Data
         return Rebuild([], [])
 
     dated = with_days(decode(responses.where(F.col("chunk_end") >= min(damaged))))
-    days = with_identity(response_days(dated).where(is_among(damaged)), lake.store_list())
+    days = not_superseded(response_days(dated).where(is_among(damaged)), lake.repairs.read())
+    days = with_identity(days, lake.store_list())
     answered = as_table_rows(unpack_readings(days, ["arrival", *STORE_DAY, "store_name", "region"]))
     recovered = materialize(answered.unionByName(as_table_rows(lake.daily.read(damaged, skip_unreadable=True))))
 
@@ -58,7 +86,8 @@ def rebuild_unreadable_days(lake: Lake, responses: DataFrame, legacy_files: Data
 
     rebuilt = distinct_days(recovered.select("obs_date").union(files.select("obs_date")))
     if rebuilt:
-        lake.daily.write_arranged(keep_last(recovered.unionByName(as_table_rows(legacy.table_rows(files)))))
+        rows = recovered.unionByName(as_table_rows(legacy.table_rows(files)))
+        lake.daily.write_arranged(keep_last(rows, len(rebuilt)))
     for day in sorted(damaged):
         if day in rebuilt:
             log.info("Day rebuilt: %s", day)

@@ -1,19 +1,27 @@
 """Bringing data from older layouts into the lake. The old files are only ever read."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.operators import legacy
-from waitlake.operators.days import distinct_days, is_among
+from waitlake.operators.days import distinct_days, is_among, parse_day
 from waitlake.operators.merge import day_totals
 from waitlake.plans.reports import log, report
 from waitlake.session import materialize
-from waitlake.sources.daily_table import as_table_rows
 from waitlake.sources.lake import Lake
-from waitlake.sources.old_layouts import DAY_FILE_PREFIX, list_folder, listed_days, read_day_files
+from waitlake.sources.old_layouts import DAY_FILE_PREFIX, DayFiles, read_legacy_tree
+
+
+@dataclass(frozen=True)
+class Import:
+    """What an import did: ``days`` has the counts per imported day, and the ``unreadable`` days were left out."""
+
+    days: DataFrame
+    unreadable: list[date]
 
 
 def migrate_legacy_files(
@@ -21,18 +29,53 @@ def migrate_legacy_files(
 ) -> DataFrame:
     """Compact the small per-store CSV files into the daily table, one row per line, and quarantine the bad ones.
 
-    A day that the table has, or that is in ``converted_elsewhere``, is skipped without parsing its files. A day
-    appears in the table only once it is complete, so a stopped migration is finished by running it again. ``before``
-    limits a run to the earlier days. Returns ``n_files`` and ``n_rows`` per converted day.
+    A day that the table has, or that is in ``converted_elsewhere``, is skipped without parsing its files. A day counts
+    only once it is completely written, so a stopped migration is finished by running it again. ``before`` limits a run
+    to the earlier days. Returns ``n_files`` and ``n_rows`` per converted day.
     """
-    to_convert = ~is_among({*lake.daily.days(), *converted_elsewhere})
+    to_convert = ~is_among({*_finished_days(lake), *converted_elsewhere})
     if before:
         to_convert &= F.col("obs_date") < before
-    named = legacy.with_path_identity(files).where(F.col("obs_date").isNull() | to_convert)
-    rejected = F.col("state").isin(legacy.REJECTED_STATES)
-    parsed = materialize(legacy.parse_files(named).withColumn("content", F.when(rejected, F.col("content"))))
-    lake.rejected_files.add(parsed.where(rejected))
+    return _convert(lake, _parse(legacy.with_path_identity(files).where(F.col("obs_date").isNull() | to_convert)))
+
+
+def migrate_tree(
+    lake: Lake, root: str, converted_elsewhere: Iterable[date] = (), before: date | None = None
+) -> DataFrame:
+    """``migrate_legacy_files`` for the folders in ``root`` that start with ``202``, opening none of a skipped day.
+
+    Returns ``legacy.account_for`` every file in the other folders, whatever its name or size.
+    """
+    skipped = {*_finished_days(lake), *converted_elsewhere}
+
+    def is_wanted(folder: str) -> bool:
+        day = parse_day(folder)
+        return folder.startswith("202") and day not in skipped and not (day and before and day >= before)
+
+    parsed = _parse(legacy.with_path_identity(read_legacy_tree(lake.spark, root, is_wanted)))
+    written = lake.daily.read(distinct_days(_convert(lake, parsed)))
+    account = materialize(legacy.account_for(parsed, written))
+    if not account.where("n_lost > 0").isEmpty():
+        raise OSError(f"The daily table lacks lines that were just written from {root}. Keep the old files.")
+    return account
+
+
+def _finished_days(lake: Lake) -> set[date]:
+    """The days that older data must not overwrite: those written whole, and any that holds rows of a response."""
+    lake.daily.finish_stopped_write()
+    finished = set(lake.daily.finished_days())
+    if others := set(lake.daily.days()) - finished:
+        finished |= distinct_days(lake.daily.read(others, skip_unreadable=True).where("arrival IS NOT NULL"))
+    return finished
+
+
+def _parse(named: DataFrame) -> DataFrame:
+    """Parse once for all steps. Only the rejects keep their content, for the quarantine."""
+    return materialize(legacy.parse_files(named).withColumn("content", F.when(legacy.is_rejected(), F.col("content"))))
+
 
+def _convert(lake: Lake, parsed: DataFrame) -> DataFrame:
+    lake.rejected_files.add(parsed.where(legacy.is_rejected()))
     ok_files = parsed.where(legacy.is_ok())
     counts = ok_files.groupBy("obs_date").agg(F.count("*").alias("n_files"), F.sum(F.size("records")).alias("n_rows"))
     counts, days = report("Converting day", counts)
@@ -50,15 +93,17 @@ def verify_migration(
     return legacy.compare_with_stored(ok_files, read_days(distinct_days(ok_files)))
 
 
-def import_day_files(lake: Lake, folder: str, prefix: str = DAY_FILE_PREFIX) -> DataFrame:
+def import_day_files(lake: Lake, folder: str, prefix: str = DAY_FILE_PREFIX) -> Import:
     """Copy a flat folder of day files into the daily table as they are, skipping the days that it has.
 
-    Returns the counts per imported day. Files that cannot be read are logged and left out.
+    A file that cannot be read whole gives no row at all. It is reported, and the next import tries it again.
     """
-    present = set(lake.daily.days())
-    wanted = distinct_days(listed_days(list_folder(lake.spark, folder), prefix)) - present
-    if wanted:
-        lake.daily.write_arranged(as_table_rows(read_day_files(lake.spark, folder, wanted, prefix)))
-    for day in sorted(wanted - set(lake.daily.days())):
-        log.warning("The file of %s has no readable rows", day)
-    return report("Day imported", day_totals(lake.daily.read(wanted))).frame
+    source = DayFiles(lake.spark, folder, prefix)
+    wanted = set(source.days()) - _finished_days(lake)
+    rows, n_rows = source.read_whole(wanted)
+    if n_rows:
+        lake.daily.write_days(rows, emptied=[day for day, count in n_rows.items() if not count])
+    unreadable = sorted(wanted - n_rows.keys())
+    for day in unreadable:
+        log.warning("The file of %s cannot be read whole and is left out", day)
+    return Import(report("Day imported", day_totals(lake.daily.read(n_rows))).frame, unreadable)

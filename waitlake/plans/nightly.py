@@ -1,5 +1,6 @@
 """The nightly chain: refresh the store list, ingest yesterday, check the row counts."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,22 @@ from waitlake.operators.audit import audit_answers
 from waitlake.operators.backfill import DateRange
 from waitlake.operators.catalog import store_ids
 from waitlake.plans.backfill import collect_yesterday
-from waitlake.plans.refresh import refresh_store_list
-from waitlake.session import materialize
+from waitlake.plans.refresh import Refresh, refresh_store_list
 from waitlake.sources.lake import Lake
 
 
+@dataclass(frozen=True)
+class Night:
+    """What the ``refresh`` did, and one row per store of the list that it left.
+
+    In ``stores``, ``action`` is the outcome of its ingest, ``n_rows`` what the table now holds for it, and
+    ``complete`` whether the source, asked again, has as many readings; null if it gave no usable answer.
+    """
+
+    refresh: Refresh
+    stores: DataFrame
+
+
 def run_nightly(
     lake: Lake,
     region_payloads: DataFrame,
@@ -22,14 +34,10 @@ def run_nightly(
     responses: DataFrame,
     audit_responses: DataFrame,
     run_at: datetime,
-) -> DataFrame:
-    """Run the chain for the day before ``run_at``. Returns one row per store of the list that the refresh left.
-
-    ``action`` is the outcome of its ingest, ``n_rows`` what the table now holds for it, and ``complete`` whether the
-    source, asked again, has as many readings; null if it gave no usable answer.
-    """
-    listed_before = materialize(store_ids(lake.stores.read_leniently()).withColumn("was_listed", F.lit(True)))
-    refresh_store_list(lake, region_payloads, store_payloads)
+) -> Night:
+    """Run the chain for the day before ``run_at``. If the refresh gets no list, the old one is collected for."""
+    listed_before = store_ids(lake.stores.read_or_empty()).withColumn("was_listed", F.lit(True))
+    refresh = refresh_store_list(lake, region_payloads, store_payloads)
     collection = collect_yesterday(lake, responses, run_at)
 
     day = DateRange.yesterday(run_at).first
@@ -39,7 +47,7 @@ def run_nightly(
         .where(F.col("state") == "ok")
         .select("store_id", F.col("n_times").cast("bigint").alias("source_rows"))
     )
-    return (
+    stores = (
         collection.chunks.join(listed_before, "store_id", "left")
         .join(stored, "store_id", "left")
         .join(source, "store_id", "left")
@@ -52,3 +60,4 @@ def run_nightly(
         )
         .withColumn("complete", F.col("n_rows") == F.col("source_rows"))
     )
+    return Night(refresh, stores)

@@ -27,34 +27,40 @@ class Refresh:
     n_records: int
     failed_regions: DataFrame
 
+    @property
+    def succeeded(self) -> bool:
+        return self.outcome in ("replaced", "unchanged")
+
 
 def refresh_store_list(
     lake: Lake, region_payloads: DataFrame, store_payloads: DataFrame, allow_partial: bool = True
 ) -> Refresh:
     """Replace the store list by the latest refresh's snapshot, if that is non-empty and different.
 
-    With ``allow_partial``, the stores of a region whose request failed vanish from the list.
+    With ``allow_partial``, the stores of a region whose request failed vanish from the list. All such regions go to
+    the lake's table ``failed_regions``. An old list that is missing or unreadable counts as different.
     """
     regions, stores = catalog.latest_refresh(region_payloads, store_payloads)
     snapshot = materialize(catalog.as_store_list(catalog.store_records(regions, stores)))
-    failed = materialize(catalog.failed_regions(regions, stores).select("requested_region"))
+    failed = materialize(catalog.failed_regions(regions, stores).select(*lake.failed_regions.columns))
     n_records = snapshot.count()
     some_failed = [row.requested_region for row in failed.orderBy("requested_region").take(_REGIONS_NAMED_IN_LOG)]
     if some_failed:
-        log.warning("%d regions failed, among them: %s", failed.count(), ", ".join(some_failed))
+        lake.failed_regions.write(failed.hint("rebalance"))
+        log.warning("Regions failed, such as %s. All are in %s", ", ".join(some_failed), lake.failed_regions.path)
 
     if not n_records:
         outcome = "aborted" if catalog.requested_regions(regions).isEmpty() else "no_stores"
         log.error("The source sent no %s. The store list is kept.", "regions" if outcome == "aborted" else "stores")
     elif some_failed and not allow_partial:
         outcome = "incomplete"
-    elif catalog.same_store_list(lake.stores.read_leniently(), snapshot):
+    elif catalog.same_store_list(lake.stores.read_or_empty(), snapshot):
         outcome = "unchanged"
     else:
         lake.stores.replace(snapshot)
         outcome = "replaced"
     log.info("Store list: %s, %d records received", outcome, n_records)
-    return Refresh(outcome, n_records, failed)
+    return Refresh(outcome, n_records, failed.select("requested_region"))
 
 
 def rebuild_store_history(lake: Lake, region_payloads: DataFrame, store_payloads: DataFrame) -> None:

@@ -16,12 +16,14 @@ def audit_sampled(spark: SparkSession, data_dir: str, n_days: int = 5, n_stores:
     """The verdicts on a repeatable two-stage sample: some days, and some stores on each."""
     stored, responses = load(spark, data_dir, "observations"), load(spark, data_dir, "audit_payloads")
     listed = days_with_a_file(spark, data_dir)
-    return audit_sample(listed, lambda days: stored.where(is_among(days)), responses, n_days, n_stores, seed).verdicts
+    sample = audit_sample(listed, lambda days: stored.where(is_among(days)), responses, n_days, n_stores, seed)
+    return sample.verdicts.select("obs_date", "store_id", "store_name", "region", "stored_rows", "verdict")
 
 
 def audit_all_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every stored store-day, with its first failure."""
-    return audit_everything(load(spark, data_dir, "observations"), load(spark, data_dir, "audit_payloads")).verdicts
+    result = audit_everything(load(spark, data_dir, "observations"), load(spark, data_dir, "audit_payloads"))
+    return result.verdicts.drop("stored_value", "source_value")
 
 
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ from waitlake.plans.reports import report
 from waitlake.queries.inputs import HISTORY, dated_responses, load, working_lake
 
 
-def _backfill(spark: SparkSession, data_dir: str, date_range: DateRange, mode: str) -> DataFrame:
+def _backfill(spark: SparkSession, data_dir: str, date_range: DateRange, mode: str, **settings: bool) -> DataFrame:
     lake = working_lake(spark, data_dir, "open_dates", "observations")
-    return backfill(lake, load(spark, data_dir, "payloads"), date_range, mode).chunks
+    return backfill(lake, load(spark, data_dir, "payloads"), date_range, mode, **settings).chunks
 
 
 def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +40,14 @@ def backfill_fastscan(spark: SparkSession, data_dir: str, date_range: DateRange
     return _backfill(spark, data_dir, date_range, "fastscan")
 
 
+def backfill_cautious(
+    spark: SparkSession, data_dir: str, date_range: DateRange = HISTORY, mode: str = "full"
+) -> DataFrame:
+    """Backfill so that a ``failed`` request sets no opening date and a chunk is saved only if all its days are."""
+    chunks = _backfill(spark, data_dir, date_range, mode, require_all_days=True, failed_as_empty=False)
+    return chunks.replace("unanswered", "failed", "outcome")
+
+
 def backfill_requests(spark: SparkSession, data_dir: str, date_range: DateRange = HISTORY) -> DataFrame:
     """The multi-day requests to fetch for a fastscan backfill: each store's unsaved chunks since its opening."""
     stored, stores = _history(spark, data_dir)

@@ -15,6 +15,7 @@ from waitlake.operators.redating import redate
 from waitlake.operators.responses import dated_readings, decode, is_rejected
 from waitlake.plans.backfill import collect_yesterday
 from waitlake.plans.ingest import MergeOptions, hold_decoded, ingest
+from waitlake.plans.maintenance import archive_superseded
 from waitlake.plans.nightly import run_nightly
 from waitlake.queries.inputs import LAST_RUN, dated_responses, load, refresh_tables, working_lake
 from waitlake.schemas import METRICS, READING_KEY
@@ -55,7 +56,7 @@ def nightly_run(spark: SparkSession, data_dir: str, run_at: datetime = LAST_RUN)
     """Refresh the store list, ingest yesterday and check its row counts; return one row per store."""
     lake = working_lake(spark, data_dir, "stores", "observations")
     responses, audits = load(spark, data_dir, "payloads"), load(spark, data_dir, "audit_payloads")
-    return run_nightly(lake, *refresh_tables(spark, data_dir), responses, audits, run_at)
+    return run_nightly(lake, *refresh_tables(spark, data_dir), responses, audits, run_at).stores
 
 
 def landed_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +102,14 @@ def source_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.revisions(load(spark, data_dir, "payloads"))
 
 
+def archive_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move superseded responses to the archive; return every response's standing, as read back from both tables."""
+    lake = working_lake(spark, data_dir)
+    found = archive_superseded(lake, load(spark, data_dir, "payloads"))
+    read_back = lake.kept_responses.read().unionByName(lake.archived_responses.read())
+    return read_back.select("arrival", "store_id").join(found, "arrival")
+
+
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests to fetch again because no usable response has landed."""
     return requests_to_retry(decode(load(spark, data_dir, "payloads")))

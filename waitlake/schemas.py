@@ -50,6 +50,8 @@ DAILY_COLUMNS = ["region", "store_id", "store_name", "obs_time", *METRICS, "extr
 
 REJECTED_RESPONSES = f"{PAYLOADS}, state STRING"
 REJECTED_FILES = f"{LEGACY_FILES}, state STRING"
+FAILED_REGIONS = "requested_region STRING, refresh_id BIGINT"
+REPAIRS = "store_id BIGINT, obs_date DATE, superseded_arrival BIGINT"
 STORE_HISTORY = (
     "store_id BIGINT, version_no INT, store_name STRING, region STRING, address STRING, "
     "valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"

@@ -1,6 +1,7 @@
 """The Spark session and the shared folder in which intermediate results are kept."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,14 +51,14 @@ def _suit_one_machine(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder that goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="waitlake-")
+        folder = files.make_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

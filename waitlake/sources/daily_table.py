@@ -8,21 +8,17 @@ from anywhere else has no arrival, comes before all that have one, and is ordere
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlake.functions.columns import or_zero
+from waitlake.functions.columns import decodes, or_zero
 from waitlake.functions.values import nan_to_null
-from waitlake.operators.days import day_list, distinct_days, is_among
+from waitlake.operators.days import day_list, distinct_days, is_among, parse_day
 from waitlake.schemas import DAILY_COLUMNS, DAILY_TABLE, TICKET_COUNTS
-from waitlake.sources import files
-from waitlake.sources.storage import replacing_partitions
+from waitlake.sources.partitions import PartitionedTable
 from waitlake.sources.tables import no_rows
 
-_PARTITION_PREFIX = "obs_date="
-
 
 def as_table_rows(rows: DataFrame) -> DataFrame:
     """Bring readings into the table's columns. Rows without ``pos`` keep the order of their ``row_no``."""
@@ -43,12 +39,21 @@ class DailyTable:
     spark: SparkSession
     path: str
 
+    @property
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path, DAILY_TABLE, "obs_date")
+
     def folder(self, day: date) -> str:
-        return f"{self.path}/{_PARTITION_PREFIX}{day}"
+        return self._table.folder(day)
+
+    def days(self, among: Iterable[date] | None = None) -> list[date]:
+        """The stored days, readable or not, oldest first; only those ``among`` some days, if given."""
+        return sorted(self._partitions() if among is None else self._partitions().keys() & set(among))
 
-    def days(self) -> list[date]:
-        """The stored days, readable or not, oldest first."""
-        return self._partitions()
+    def finished_days(self) -> list[date]:
+        """The stored days without those whose folder is not the whole result of a write."""
+        unfinished = self._table.unfinished()
+        return [day for day in self.days() if str(day) not in unfinished]
 
     def read(self, days: Iterable[date] | None = None, skip_unreadable: bool = False) -> DataFrame:
         """The rows of ``days`` (default: all), with a ``row_no`` that sorts each store-day in stored order.
@@ -72,62 +77,47 @@ class DailyTable:
 
     def write_arranged(self, rows: DataFrame) -> None:
         """``write_days`` without a shuffle, for rows in the table's columns that each task has only a few days of."""
-        replacing_partitions(rows.select(*DAILY_COLUMNS), "obs_date").parquet(self.path)
+        self._table.write(rows)
+
+    def finish_stopped_write(self) -> None:
+        """What a job that resumes another does first, even if it then finds nothing more to write."""
+        self._table.finish_stopped_write()
 
     def health(self) -> DataFrame:
         """One row per partition: ``readable``, and the ``n_rows`` and ``n_stores`` that could be read.
 
-        A day is readable if every one of its files gave rows.
+        A day is readable if none of its files is missing, and each gives all columns of as many rows as its footer
+        counts.
         """
-        days = self._partitions()
-        if not days:
+        n_files = {day: self._table.n_files(folders) for day, folders in self._partitions().items()}
+        if not n_files:
             return no_rows(self.spark, "obs_date DATE, readable BOOLEAN, n_rows BIGINT, n_stores BIGINT")
-        listing = self.spark.read.format("binaryFile").option("basePath", self.path).load(self._folders(days))
-        listed = listing.groupBy(F.col("obs_date").cast("date").alias("obs_date")).agg(F.count("*").alias("n_files"))
-        read = (
-            self._scan_partitions(days, skip_unreadable=True)
-            .groupBy("obs_date", "store_id", F.col("_metadata.file_name").alias("file_name"))
-            .agg(F.count("store_id").alias("n_rows"))
-            .groupBy("obs_date")
-            .agg(
-                F.count_distinct("file_name").alias("n_files_read"),
-                F.sum("n_rows").alias("n_rows"),
-                F.count_distinct("store_id").alias("n_stores"),
-            )
+        rows = self._table.read(n_files, [*DAILY_COLUMNS, "_metadata.file_name"], skip_unreadable=True)
+        # A count that needs no column is answered from the footers.
+        promised = rows.groupBy("obs_date").agg(
+            F.count_distinct("file_name").alias("n_opened"), F.count("*").alias("n_promised")
+        )
+        every_column = [F.map_entries(name) if name == "extra_fields" else name for name in DAILY_COLUMNS]
+        read = rows.groupBy("obs_date").agg(
+            F.count_if(decodes(*every_column)).alias("n_decoded"),
+            F.count("store_id").alias("n_rows"),
+            F.count_distinct("store_id").alias("n_stores"),
         )
-        readable = F.coalesce(F.col("n_files_read") == F.col("n_files"), F.lit(False))
+        expected = F.create_map(*(F.lit(each) for pair in n_files.items() for each in pair))[F.col("obs_date")]
+        readable = (F.col("n_opened") == expected) & (F.col("n_decoded") == F.col("n_promised"))
         return (
-            day_list(self.spark, days)
-            .join(listed, "obs_date", "left")
+            day_list(self.spark, n_files)
+            .join(promised, "obs_date", "left")
             .join(read, "obs_date", "left")
-            .select("obs_date", readable.alias("readable"), or_zero("n_rows"), or_zero("n_stores"))
+            .select("obs_date", readable.eqNullSafe(True).alias("readable"), or_zero("n_rows"), or_zero("n_stores"))
         )
 
-    def _partitions(self) -> list[date]:
-        """The days that have a folder. Stray names are passed over."""
-        days = []
-        for name in files.child_names(self.spark, self.path):
-            try:
-                day = date.fromisoformat(name.removeprefix(_PARTITION_PREFIX))
-            except ValueError:
-                continue
-            if name == f"{_PARTITION_PREFIX}{day}":
-                days.append(day)
-        return days
-
-    def _folders(self, days: Iterable[date] | None) -> list[str]:
-        stored = self._partitions()
-        return [self.folder(day) for day in (stored if days is None else sorted(set(stored) & set(days)))]
+    def _partitions(self) -> dict[date, list[str]]:
+        """The folders of each day that has any. Stray names are passed over."""
+        return {day: folders for text, folders in self._table.partitions().items() if (day := parse_day(text))}
 
     def _scan(self, days: Iterable[date] | None, skip_unreadable: bool) -> DataFrame:
-        return self._scan_partitions(days, skip_unreadable)
-
-    def _scan_partitions(self, days: Iterable[date] | None, skip_unreadable: bool) -> DataFrame:
-        folders = self._folders(days)
-        if not folders:
-            return no_rows(self.spark, DAILY_TABLE)
-        reader = self.spark.read.schema(DAILY_TABLE).options(basePath=self.path, ignoreCorruptFiles=skip_unreadable)
-        return reader.parquet(*folders)
+        return self._table.read(self._partitions() if days is None else days, skip_unreadable=skip_unreadable)
 
 
 @dataclass(frozen=True)
@@ -140,14 +130,14 @@ class LayeredDailyTable(DailyTable):
 
     history: DataFrame
 
-    def days(self) -> list[date]:
-        return sorted({*self._partitions(), *self._history_days})
+    def days(self, among: Iterable[date] | None = None) -> list[date]:
+        among = None if among is None else set(among)
+        return sorted({*super().days(among), *distinct_days(self._inherited(among))})
 
-    @cached_property
-    def _history_days(self) -> set[date]:
-        return distinct_days(self.history)
+    def _inherited(self, days: set[date] | None) -> DataFrame:
+        written = self._partitions().keys()
+        return self.history.where(~is_among(written) if days is None else is_among(days - written))
 
     def _scan(self, days: Iterable[date] | None, skip_unreadable: bool) -> DataFrame:
-        days, written = None if days is None else set(days), set(self._partitions())
-        inherited = self.history.where(~is_among(written) if days is None else is_among(days - written))
-        return self._scan_partitions(days, skip_unreadable).unionByName(as_table_rows(inherited))
+        days = None if days is None else set(days)
+        return super()._scan(days, skip_unreadable).unionByName(as_table_rows(self._inherited(days)))

@@ -1,13 +1,22 @@
 """Folder operations through Hadoop's file system layer, so that any URI that Spark can read works."""
 
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(context: SparkContext):
+    """The class of paths and the configuration. Looking them up takes several calls to the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,10 +43,45 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one of that name."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder, or move the rest of it if an earlier move stopped halfway, as it can in an object store."""
+    if not exists(spark, target):
+        move(spark, source, target)
+        return
+    for name in set(child_names(spark, source)) - set(child_names(spark, target)):
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+class OwnFolder:
+    """A new, uniquely named folder inside ``parent``. Such folders are all that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/waitlake-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder inside ``parent``. That folder alone goes when the application ends."""
-    folder = f"{parent.rstrip('/')}/waitlake-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    folder = OwnFolder(spark, parent)
+    folder.remove_at_exit()
+    return folder.path

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlake import schemas
 from waitlake.sources.daily_table import DailyTable, LayeredDailyTable
-from waitlake.sources.storage import CsvSnapshot, Quarantine, Snapshot
+from waitlake.sources.partitions import PartitionedTable
+from waitlake.sources.storage import CsvSnapshot, Ledger, Snapshot
 
 
 class Lake:
@@ -31,10 +32,16 @@ class Lake:
         self.open_dates = CsvSnapshot(spark, self.path("open_dates"), schemas.OPEN_DATES)
         self.store_history = Snapshot(spark, self.path("store_history"), schemas.STORE_HISTORY)
         self.day_sketches = Snapshot(spark, self.path("day_sketches"), schemas.DAY_SKETCHES)
-        self.rejected_responses = Quarantine(
-            spark, self.path("rejected_responses"), schemas.REJECTED_RESPONSES, key="arrival"
-        )
-        self.rejected_files = Quarantine(spark, self.path("rejected_files"), schemas.REJECTED_FILES, key="file_path")
+        self.failed_regions = PartitionedTable(spark, self.path("failed_regions"), schemas.FAILED_REGIONS, "refresh_id")
+        self.kept_responses = PartitionedTable(spark, self.path("kept_responses"), schemas.PAYLOADS, "chunk_end")
+
+        def ledger(name: str, schema: str, key: list[str], column: str) -> Ledger:
+            return Ledger(spark, self.path(name), schema, key, column)
+
+        self.archived_responses = ledger("archived_responses", schemas.PAYLOADS, ["arrival"], "chunk_end")
+        self.rejected_responses = ledger("rejected_responses", schemas.REJECTED_RESPONSES, ["arrival"], "state")
+        self.rejected_files = ledger("rejected_files", schemas.REJECTED_FILES, ["file_path"], "state")
+        self.repairs = ledger("repairs", schemas.REPAIRS, [*schemas.STORE_DAY, "superseded_arrival"], "obs_date")
         self._read_store_list = read_store_list or self.stores.read
 
     def path(self, name: str) -> str:
@@ -46,4 +53,4 @@ class Lake:
 
     def known_open_dates(self) -> DataFrame:
         """The opening dates. They only save requests, so a missing or unreadable file counts as empty."""
-        return self.open_dates.read_leniently().dropna()
+        return self.open_dates.read_or_empty().dropna()

@@ -1,15 +1,33 @@
-"""Readers for data that was collected before there was a lake."""
+"""Readers for data that was collected before there was a lake.
+
+Spark's own listing hides empty files and names that start with ``_`` or ``.``. Every old file has to be accounted for
+before it is deleted, so these readers list the folders themselves.
+"""
 
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, StringType, StructType
 
+from waitlake.functions.columns import all_of, decodes
 from waitlake.functions.dates import iso_date
-from waitlake.schemas import METRICS
+from waitlake.functions.values import nan_to_null
+from waitlake.operators.days import parse_day
+from waitlake.schemas import DAILY_TABLE, LEGACY_FILES
 from waitlake.sources import files
+from waitlake.sources.tables import no_rows
 
 DAY_FILE_PREFIX = "queue"
 
@@ -17,6 +35,7 @@ _DAY_FILE = (
     "region STRING, store_id BIGINT, store_name STRING, time STRING, "
     "wait_data BIGINT, actual_wait_data BIGINT, calls_data DOUBLE, new_tickets_data DOUBLE"
 )
+_FILES_AT_ONCE = 256
 
 
 def listed_days(listing: DataFrame, prefix: str = DAY_FILE_PREFIX) -> DataFrame:
@@ -25,38 +44,127 @@ def listed_days(listing: DataFrame, prefix: str = DAY_FILE_PREFIX) -> DataFrame:
     return listing.withColumn("obs_date", iso_date(date_text)).where(F.col("obs_date").isNotNull())
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``modified_at`` (UTC) of the non-empty files in ``folder``. No file is opened."""
-    modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    listing = spark.read.format("binaryFile").load(folder)
-    return listing.select(F.substring_index("path", "/", -1).alias("file_name"), modified_at.alias("modified_at"))
+@dataclass(frozen=True)
+class DayFiles:
+    """A flat folder with one Parquet file per day, ``<prefix>_<yyyy-mm-dd>.parquet``. Other names are ignored."""
 
+    spark: SparkSession
+    folder: str
+    prefix: str = DAY_FILE_PREFIX
 
-def read_day_files(spark: SparkSession, folder: str, days: Iterable[date], prefix: str = DAY_FILE_PREFIX) -> DataFrame:
-    """Some days of a flat folder with one Parquet file per day, in the columns of ``observations``.
+    def path(self, day: date) -> str:
+        return f"{self.folder}/{self.prefix}_{day}.parquet"
 
-    The date comes from the file's name and ``row_no`` from the row's place in it. Damaged files are skipped.
-    """
-    paths = [f"{folder}/{prefix}_{day}.parquet" for day in sorted(days)]
+    def days(self) -> list[date]:
+        """The days that have a file, even an empty one."""
+        pattern = re.compile(rf"{re.escape(self.prefix)}_(.*)\.parquet")
+        matches = map(pattern.fullmatch, _names_in(self.spark, self.folder))
+        return [day for match in matches if match and (day := parse_day(match[1]))]
+
+    def read_whole(self, days: Iterable[date]) -> tuple[DataFrame, dict[date, int]]:
+        """The rows of those ``days`` whose file can be read whole, and how many each of these days has.
+
+        A file is whole if it gives all columns of as many rows as its footer counts, each with a store, and with values
+        that fit their column's type. ``pos`` is a row's place in its file. Absent columns are null, and unknown ones go
+        to ``extra_fields`` as text.
+        """
+        days = list(days)
+        with ThreadPoolExecutor() as pool:
+            schemas = {day: schema for day, schema in zip(days, pool.map(self._schema, days)) if schema}
+        if not schemas:
+            return no_rows(self.spark, DAILY_TABLE), {}
+        tolerant = self._scan(schemas, skip_unreadable=True)
+        # A count that needs no column is answered from the footers.
+        promised = dict(tolerant.groupBy("obs_date").count().collect())
+        found = dict(tolerant.where("fits").groupBy("obs_date").count().collect())
+        whole = {day: schema for day, schema in schemas.items() if promised.get(day) == found.get(day)}
+        return self._scan(whole, skip_unreadable=False).drop("fits"), {day: found.get(day, 0) for day in whole}
+
+    def _schema(self, day: date) -> StructType | None:
+        try:
+            return self.spark.read.parquet(self.path(day)).schema
+        except (PySparkException, Py4JJavaError):
+            return None
+
+    def _scan(self, schemas: dict[date, StructType], skip_unreadable: bool) -> DataFrame:
+        paths = defaultdict(list)
+        for day, schema in schemas.items():
+            paths[schema].append(self.path(day))
+        reader = self.spark.read.option("ignoreCorruptFiles", skip_unreadable)
+        scans = [_in_table_columns(reader.schema(schema).parquet(*alike)) for schema, alike in paths.items()]
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, DAILY_TABLE)
+
+
+def _in_table_columns(scan: DataFrame) -> DataFrame:
+    """A scan of day files that share a schema, in the declared types, and whether each row ``fits`` them."""
+    known = {field.name: field.dataType for field in StructType.fromDDL(_DAY_FILE)}
+    given = {}
+    for field in scan.schema:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        given[field.name] = nan_to_null(column) if isinstance(field.dataType, FractionalType) else column
+
+    def survives(value: Column, kind: DataType) -> Column:
+        return value.isNull() | (value.try_cast(kind) == value.try_cast("double"))
+
+    numbers = [survives(given[name], kind) for name, kind in known.items() if name in given and kind != StringType()]
+    has_store = given.get("store_id", F.lit(None)).isNotNull()
+    unknown = [each for name in given if name not in known for each in (F.lit(name), given[name].cast("string"))]
+    extra_fields = F.map_filter(F.create_map(*unknown), lambda _, value: value.isNotNull()) if unknown else F.lit(None)
     date_text = F.substring("_metadata.file_name", -len("yyyy-mm-dd.parquet"), len("yyyy-mm-dd"))
-    return spark.read.schema(_DAY_FILE).option("ignoreCorruptFiles", True).parquet(*paths).select(
-        F.col("_metadata.row_index").alias("row_no"),
+    return scan.select(
         date_text.cast("date").alias("obs_date"),
-        "region",
-        "store_id",
-        "store_name",
-        F.col("time").alias("obs_time"),
-        *METRICS,
-    )
+        F.col("_metadata.row_index").alias("pos"),
+        *(given.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in known.items()),
+        extra_fields.cast("map<string, string>").alias("extra_fields"),
+        all_of([decodes(*(value.cast("string") for value in given.values())), has_store, *numbers]).alias("fits"),
+    ).withColumnRenamed("time", "obs_time")
+
+
+def task_file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """A file system that Python tasks can use, and the path of ``folder`` in it."""
+    scheme, _, rest = files.qualified(spark, folder).rstrip("/").partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def read_legacy_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files below ``root``, one row each: ``file_path`` relative to the root, and ``content``.
+def read_legacy_tree(spark: SparkSession, root: str, is_wanted: Callable[[str], bool] = bool) -> DataFrame:
+    """Every file below the folders of ``root`` whose name ``is_wanted``: ``file_path`` from the root, and ``content``.
 
-    Spark's listing leaves out empty files and names that start with ``_`` or ``.``.
+    Tasks list the folders and read the files, and no other folder is opened. The content is null for a file that does
+    not end in ``.csv`` or is not UTF-8.
     """
-    prefix = files.qualified(spark, root).rstrip("/") + "/"
-    tree = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root)
-    return tree.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"), F.col("content").cast("string").alias("content")
-    )
+    file_system, base = task_file_system(spark, root)
+
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (f"{base}/{name}" for batch in batches for name in batch["folder"].to_pylist()):
+            if file_system.get_file_info(folder).type == fs.FileType.Directory:
+                entries = file_system.get_file_info(fs.FileSelector(folder, recursive=True))
+                paths = [entry.path.removeprefix(f"{base}/") for entry in entries if entry.is_file]
+                yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+
+    def text_of(path: str) -> str | None:
+        with file_system.open_input_stream(f"{base}/{path}") as stream:
+            try:
+                return stream.read().decode()
+            except UnicodeDecodeError:
+                return None
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _FILES_AT_ONCE):
+                some = batch.slice(first, _FILES_AT_ONCE)
+                texts = [text_of(path) if path.endswith(".csv") else None for path in some["file_path"].to_pylist()]
+                yield some.append_column("content", pa.array(texts, pa.string()))
+
+    names = pa.array(filter(is_wanted, _names_in(spark, root)), pa.string())
+    folders = spark.createDataFrame(pa.table({"folder": names})).repartition(max(len(names), 1))
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paths = folders.mapInArrow(list_folders, "file_path STRING").repartition(n_tasks, "file_path")
+    return paths.mapInArrow(read_files, LEGACY_FILES)
+
+
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    return files.child_names(spark, folder)

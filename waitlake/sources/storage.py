@@ -6,16 +6,22 @@ writing leaves the old rows in place, and nothing outside the written partitions
 one writer at a time.
 """
 
+import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waitlake.functions.csv_text import BYTE_ORDER_MARK
+from waitlake.session import materialize
 from waitlake.sources import files
 from waitlake.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 # Standard CSV that keeps text exactly: doubled quotes, no trimming.
 _CSV_FORMAT = {
     "header": True,
@@ -31,10 +37,10 @@ def replacing_partitions(rows: DataFrame, partition_column: str) -> DataFrameWri
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, strict: bool = True, **options: str) -> DataFrame:
-    """CSV with a header. If ``strict``, a wrong header or row fails the read; otherwise it gives nulls."""
+def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """CSV with a header. A wrong header or row fails the read."""
     reader = spark.read.schema(schema).options(**_CSV_FORMAT, **options)
-    return reader.csv(path, multiLine=True, enforceSchema=not strict, mode="FAILFAST" if strict else "PERMISSIVE")
+    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 @dataclass(frozen=True)
@@ -85,11 +91,16 @@ class CsvSnapshot(Snapshot):
             raise FileNotFoundError(f"There is no table at {self.path}. Import or refresh it first.")
         return read_csv(self.spark, self.folder, self.schema, lineSep="\n")
 
-    def read_leniently(self) -> DataFrame:
-        """The rows, with null for whatever cannot be read; none if the file is missing."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        return read_csv(self.spark, self.folder, self.schema, strict=False, lineSep="\n")
+    def read_or_empty(self) -> DataFrame:
+        """The rows, read once and now; none if the table is missing or any of it is damaged or malformed."""
+        if self.exists():
+            try:
+                return materialize(self.read())
+            except (PySparkException, Py4JJavaError) as error:
+                if "FAILED_READ_FILE" not in str(error):
+                    raise
+                log.warning("The table at %s cannot be read and counts as empty.", self.path)
+        return no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         ordered = self._as_edition(rows).repartitionByRange("store_id").sortWithinPartitions("edition", "store_id")
@@ -111,17 +122,21 @@ class CsvSnapshot(Snapshot):
 
 
 @dataclass(frozen=True)
-class Quarantine(Table):
-    """An append-only Parquet table of input that was set aside, by ``state``, with one row per value of ``key``."""
+class Ledger(Table):
+    """An append-only Parquet table, partitioned by ``column``, with one row per value of the columns ``key``."""
 
-    key: str
+    key: list[str]
+    column: str
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
-    def add(self, rejects: DataFrame) -> None:
-        """Append the rejects that are not there yet, so that a rerun doubles none."""
-        new = rejects.join(self.read().select(self.key), self.key, "left_anti")
-        new.select(*self.columns).hint("rebalance").write.mode("append").partitionBy("state").parquet(self.path)
+    def add(self, rows: DataFrame) -> None:
+        """Append the rows that are not there yet, so that a rerun doubles none."""
+        new = rows.join(self.read().select(*self.key), self.key, "left_anti").select(*self.columns)
+        new.hint("rebalance", self.column).write.mode("append").partitionBy(self.column).parquet(self.path)
