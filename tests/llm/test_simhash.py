@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 
 from tests.builders import frame, values
 from tests.llm.corpora import documents, least_id, odd_rows, ordered, prose, sample_rows
-from waitlake.llm.components import connected_components
 from waitlake.llm.golay import fuzzy_keys, nearby_indices
 from waitlake.llm.queries import simhash_components
 from waitlake.llm.simhash import close_links, drop_near_duplicates, near_duplicates
@@ -86,13 +85,6 @@ def test_a_distance_that_the_keys_cannot_find_is_refused(spark):
         close_links(frame(spark, "fingerprint long", []), 3)
 
 
-def test_components_follow_long_chains(spark):
-    chain = random.Random(0).sample(range(-20, 20), 40)
-    links = [*zip(chain, chain[1:]), (100, 101), (101, 100), (102, 102)]
-    expected = [(node, -20) for node in range(-20, 20)] + [(100, 100), (101, 100)]
-    assert values(connected_components(frame(spark, "one long, other long", links))) == expected
-
-
 def test_edited_and_odd_rows_match_brute_force(spark, rows):
     expected = brute_force(rows)
     assert len({value for _, value, component in expected if component == 0}) > 1

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlake.llm.blocks import byte_strings, text_blocks
-from waitlake.llm.components import connected_components
 from waitlake.llm.documents import KEY, keep_one_of_each, keyed_texts, stored
 from waitlake.llm.golay import fuzzy_keys
+from waitlake.operators.lineage import connected_components
 from waitlake.operators.skew import lookup, top_per_key
 
 SHINGLE_WORDS = 3
@@ -117,5 +117,7 @@ def _distance(one: str, other: str) -> Column:
 def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key``, its ``fingerprint``, and the least fingerprint of its component as ``root``."""
     prints = stored(fingerprints(docs, shingle_words))
-    roots = connected_components(close_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
+    links = close_links(prints, max_distance)
+    edges = links.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    roots = connected_components(edges).select(F.col("high").alias("fingerprint"), F.col("low").alias("root"))
     return lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
