@@ -58,7 +58,7 @@ def test_exchange_finds_the_parts_of_speech(spark):
 def test_scores_are_those_of_a_proper_class_model(spark, head_words):
     training = [*odd_rows(), *((number, prose(number, 80)) for number in range(20))]
     rows = [*training, (50, prose(50, 200).upper()), (51, "never seen")]
-    model = train_model(documents(spark, training), 6, frequent_words=20, endings=8, rounds=2, head_words=head_words)
+    model = train_model(documents(spark, training), 6, frequent_words=20, endings=8, sweeps=2, head_words=head_words)
 
     counts = Counter(token for row in training for token in tokens_of(row[1]))
     words = list({token for row in rows for token in tokens_of(row[1])} - {END})
@@ -81,7 +81,7 @@ def test_scores_are_those_of_a_proper_class_model(spark, head_words):
 
 
 def test_an_untrained_model_knows_nothing_and_scores_all(spark):
-    model = train_model(documents(spark, []), rounds=1)
+    model = train_model(documents(spark, []), sweeps=1)
     assert score_documents(documents(spark, []), model).collect() == []
     scored = score_documents(documents(spark, [(1, "some words"), (2, None)]), model).collect()
     assert ordered(row[:4] for row in scored) == [(1, 3, 0, 0.0), (2, 1, 0, 0.0)]

@@ -97,7 +97,7 @@ def train_model(
     n_classes: int = 64,
     frequent_words: int = 4096,
     endings: int = 1024,
-    rounds: int = 8,
+    sweeps: int = 8,
     head_words: int = 1 << 18,
 ) -> ClassModel:
     """Learn from every token of ``docs``.
@@ -110,7 +110,7 @@ def train_model(
     head = _most_frequent(vocabulary, max(head_words, frequent_words))
     counts = head["count"].to_numpy()
     lexicon = Lexicon(head["word"].combine_chunks(), counts, min(frequent_words, int((counts > 1).sum())), endings)
-    classes, class_bigrams = exchange_classes(_unit_bigrams(texts, lexicon), lexicon.n_units, n_classes, rounds)
+    classes, class_bigrams = exchange_classes(_unit_bigrams(texts, lexicon), lexicon.n_units, n_classes, sweeps)
 
     n_words, n_singletons = _words_per_unit(vocabulary, lexicon)
     unknown_weight = 1 + n_singletons / endings

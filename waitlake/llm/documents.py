@@ -34,6 +34,16 @@ def tie_break() -> Column:
     return F.xxhash64(F.col("row").withField("text", F.lit("")).cast("string"))
 
 
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number between 0 and 1 that looks random but depends only on ``columns``, so a retried task draws the same."""
+    return (F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) + 0.5) / (1 << 52)
+
+
+def may_be_among_first(draw: Column, size: int, n_rows: Column) -> Column:
+    """A filter that passes about twice ``size`` of ``n_rows`` rows, and all but surely those with the least draws."""
+    return draw * n_rows < 2 * size + 50
+
+
 def keep_one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each ``key`` in ``keys``."""
     distinct_rows = top_per_key(keyed_rows(docs), ["key"], [tie_break()], 1, "place")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.llm.blocks import PUNCTUATION_APART, Words, buckets_of, ngram_hashes, sum_over_blocks, text_blocks
-from waitlake.llm.documents import KEY, keyed_texts, stored, text_bytes
+from waitlake.llm.documents import KEY, keyed_texts, may_be_among_first, stored, text_bytes, uniform_draw
 from waitlake.operators.skew import number_within
 
 FEATURE_BITS = 14
@@ -26,8 +26,9 @@ _PRIOR_PER_FEATURE = 10
 
 def labelled_target(docs: DataFrame, ids: DataFrame, max_documents: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
     """The documents whose ``doc_id`` is in a repeatable sample of at most ``max_documents`` of ``ids``."""
-    sample = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    return docs.join(F.broadcast(sample), "doc_id", "left_semi")
+    ids, draw = ids.select("doc_id").distinct(), uniform_draw("doc_id")
+    likely = ids.where(may_be_among_first(draw, max_documents, F.lit(ids.count())))
+    return docs.join(F.broadcast(likely.orderBy(draw, "doc_id").limit(max_documents)), "doc_id", "left_semi")
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, bits: int = FEATURE_BITS) -> np.ndarray:
@@ -48,8 +49,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
     The first ``k`` rows are selected, except that texts without words rank last and never are. The noise depends on
     the id, the text and the ``seed``, so repeated rows tie and take consecutive ranks.
     """
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    gumbel = -F.log(-F.log(uniform))
+    gumbel = -F.log(-F.log(uniform_draw(F.lit(seed), "key")))
     drawn = stored(_log_weights(docs, log_ratios)).withColumn("sample_key", F.col("log_weight") + gumbel)
     drawn = drawn.withColumns({"wordless": F.col("n_features") == 0, "shortfall": -F.col("sample_key")})
     ranked = number_within(drawn, [], ["wordless", "shortfall", "key"], "place", hot=True)

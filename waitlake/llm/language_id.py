@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.llm.blocks import byte_strings, sum_over_blocks
-from waitlake.llm.documents import stored, text_bytes
+from waitlake.llm.documents import may_be_among_first, stored, text_bytes, uniform_draw
 from waitlake.operators.skew import top_per_key
 
 UNDETERMINED = "und"
@@ -136,14 +136,14 @@ def _has_letter() -> Column:
 
 def _sample_per_language(labelled: DataFrame, size: int) -> DataFrame:
     """The first ``size`` usable rows of each language in hash order, with their ``place`` in it."""
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
+    draw = uniform_draw("doc_id", "text")
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     rows = usable.select(F.col("lang").cast("string"), text_bytes().alias("text"), draw.alias("draw"))
     counts = stored(rows.groupBy("lang").agg(F.count("*").alias("n_texts")))
     if counts.count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     # Only rows that stand a chance of being among the first have their text shuffled.
-    likely = rows.join(F.broadcast(counts), "lang").where(F.col("draw") * F.col("n_texts") < 2 * size + 50)
+    likely = rows.join(F.broadcast(counts), "lang").where(may_be_among_first(F.col("draw"), size, F.col("n_texts")))
     return top_per_key(likely, ["lang"], ["draw"], size, "place").select("lang", "text", "place")
 
 

@@ -1,6 +1,6 @@
 """Word classes by distributed exchange clustering (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
-The aim is the likelihood of the corpus under a class bigram model. In each round, every task takes the current class
+The aim is the likelihood of the corpus under a class bigram model. In each sweep, every task takes the current class
 bigram counts and moves some of its units, one after another, to the class where they raise that likelihood most. The
 moves of all tasks are then put together and the class bigrams are counted again.
 """
@@ -21,16 +21,16 @@ BOUNDARY = 0
 _UNITS_PER_SHARD = 1024
 
 
-def exchange_classes(bigrams: DataFrame, n_units: int, n_classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+def exchange_classes(bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit and the class bigram counts, from the ``count`` of each pair of ``left`` and ``right``.
 
-    Tasks do not see each other's moves, so only half of the units may move in a round, and a round that lowers the
+    Tasks do not see each other's moves, so only half of the units may move in a sweep, and a sweep that lowers the
     likelihood is undone. The result does not depend on how ``bigrams`` is partitioned.
     """
     neighbours = _neighbour_lists(bigrams, n_units)
     classes = np.concatenate([[BOUNDARY], 1 + np.arange(n_units - 1) % (n_classes - 1)])
     counts = _class_bigrams(neighbours, classes, n_classes)
-    for turn in range(rounds):
+    for turn in range(sweeps):
         moved = _after_moves(neighbours.where(F.col("unit") % 2 == turn % 2), classes, counts)
         if (moved != classes).any():
             moved_counts = _class_bigrams(neighbours, moved, n_classes)
