@@ -2,7 +2,9 @@
 
 import uuid
 from functools import cache
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def task_file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """A file system that Python tasks can use, and the path of ``folder`` in it."""
+    scheme, _, rest = qualified(spark, folder).rstrip("/").partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

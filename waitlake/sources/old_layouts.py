@@ -11,7 +11,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -120,21 +119,13 @@ def _in_table_columns(scan: DataFrame) -> DataFrame:
     ).withColumnRenamed("time", "obs_time")
 
 
-def task_file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """A file system that Python tasks can use, and the path of ``folder`` in it."""
-    scheme, _, rest = files.qualified(spark, folder).rstrip("/").partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def read_legacy_tree(spark: SparkSession, root: str, is_wanted: Callable[[str], bool] = bool) -> DataFrame:
     """Every file below the folders of ``root`` whose name ``is_wanted``: ``file_path`` from the root, and ``content``.
 
     Tasks list the folders and read the files, and no other folder is opened. The content is null for a file that does
     not end in ``.csv`` or is not UTF-8.
     """
-    file_system, base = task_file_system(spark, root)
+    file_system, base = files.task_file_system(spark, root)
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (f"{base}/{name}" for batch in batches for name in batch["folder"].to_pylist()):
