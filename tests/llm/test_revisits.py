@@ -1,5 +1,6 @@
 """All records, sites and headers here are made up for the tests, the broken ones deliberately so."""
 
+import gzip
 import random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, values
 from waitlake.llm.revisits import resolve_revisits
-from waitlake.llm.warc import canonical_url
+from waitlake.llm.warc import canonical_url, read_warc
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
@@ -56,6 +57,16 @@ def test_canonical_urls(spark):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == cases
 
 
+def test_records_come_back_from_plain_and_compressed_files(spark, tmp_path):
+    records = [full(f"r{n}", "a", n, [], payload=b"\r\n\r\nWARC/1.1\r\n\xff" * n) for n in range(100)]
+    (tmp_path / "a crawl").mkdir()
+    (tmp_path / "a crawl/one.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:90])))
+    (tmp_path / "two.warc").write_bytes(b"".join(records[90:]) + b"WARC/1.1\r\ncut off")
+    (tmp_path / "notes.txt").write_text("no archive")
+    expected = [each.removesuffix(b"\r\n\r\n") for each in records] + [b"WARC/1.1\r\ncut off"]
+    assert [each for (each,) in values(read_warc(spark, str(tmp_path)))] == sorted(expected)
+
+
 def test_outcomes(spark):
     one, two, monday = ['ETag: "1"'], ['ETag: "2"'], ["Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"]
     long_payload = b"\xff\x00\r\n\r\n\xc3" * 300_000

@@ -1,14 +1,56 @@
-"""WARC records (ISO 28500), the HTTP responses in them, and canonical URLs, as column expressions."""
+"""WARC files and records (ISO 28500), the HTTP responses in them, and canonical URLs."""
 
-from pyspark.sql import Column, DataFrame
+import io
+import re
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlake.sources import files
+
 LINE_END = "\r\n"
 BLANK_LINE = LINE_END * 2
 
 _URL = r"(?is)\Ahttps?://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that say where a visitor came from, and not what was asked for.
 _TRACKING_PARAMETER = r"(?i)\A(utm_\w*|gclid|fbclid)(=|\z)"
+_RECORDS_AT_ONCE = 64
+
+
+def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """A binary ``record`` for each record of the ``.warc`` and ``.warc.gz`` files below ``folder``.
+
+    Tasks stream the files, so their size does not matter. Bytes that are no whole record give a row too, which
+    ``split_records`` marks as not intact. A damaged gzip stream fails the read.
+    """
+    file_system, base = files.task_file_system(spark, folder)
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with io.BufferedReader(file_system.open_input_stream(base + path)) as stream:
+                records = _records_in(stream)
+                while some := list(islice(records, _RECORDS_AT_ONCE)):
+                    yield pa.record_batch({"record": some})
+
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    below_folder = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 1))
+    return reader.load(folder).select(below_folder.alias("path")).mapInArrow(read_files, "record binary")
+
+
+def _records_in(stream: io.BufferedReader) -> Iterator[bytes]:
+    head = b""
+    for line in stream:
+        if line.strip():
+            head += line
+        elif head:
+            length = re.search(rb"(?im)^Content-Length:[ \t]*(\d{1,9})\b", head)
+            yield head + line + stream.read(int(length[1]) if length else 0)
+            head = b""
+    if head:
+        yield head
 
 
 def split_records(records: DataFrame) -> DataFrame:
