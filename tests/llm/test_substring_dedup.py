@@ -80,6 +80,11 @@ def test_planted_and_odd_rows_match_brute_force(spark, length, max_contexts):
         assert [spans[each] for each in (30, 32, 35, 36, 39)] == [[(1, 201)], [], [(0, 202)], [], []]
 
 
+def test_megabytes_of_periodic_text_are_one_span(spark):
+    found = remove_repeats(documents(spark, [(1, f"<{'-' * 2_000_000}>"), (2, "tick tock " * 200_000)]))
+    assert values(found) == [(1, 2_000_002, [(1, 2_000_001)], b"<>"), (2, 2_000_000, [(0, 2_000_000)], b"")]
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.llm.blocks import byte_strings, concatenated, offsets_of, text_blocks, true_runs
@@ -55,33 +55,42 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_contexts:
 
 
 def _parse(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
-    """A row per phrase: its ``n_suffixes`` from byte ``start``, and fingerprints of its ``trigger`` and ``context``."""
+    """A row per phrase: its ``n_suffixes`` from byte ``start``, and fingerprints of its ``trigger`` and ``context``.
+
+    Within a block, the first phrase with a context counts its ``copies``. The later ones count none, and are joined
+    where they follow each other, so that a periodic text gives a few rows and not one for every period.
+    """
 
     def fingerprints(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        parts = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        parts = map(data.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
         return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(starts)).view(np.int64)
 
     def parse_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             data, offsets = concatenated(byte_strings(block["text"]))
             text, start, trigger, end = parser.contexts(data, offsets)
+            context, copies = fingerprints(data, start, end), np.zeros(len(text), np.int32)
+            _, firsts, counts = np.unique(context, return_index=True, return_counts=True)
+            copies[firsts] = counts
+            rows = np.flatnonzero((copies > 0) | (np.roll(copies, 1) > 0) | (text != np.roll(text, 1)))
             yield pa.record_batch(
                 {
-                    "key": block["key"].take(text),
-                    "start": (start - offsets[text]).astype(np.int32),
-                    "n_suffixes": (end - start - parser.depth + 1).astype(np.int32),
-                    "trigger": fingerprints(data, trigger, trigger + parser.window),
-                    "context": fingerprints(data, start, end),
+                    "key": block["key"].take(text[rows]),
+                    "start": (start - offsets[text])[rows].astype(np.int32),
+                    "n_suffixes": np.add.reduceat(end - start - parser.depth + 1, rows).astype(np.int32),
+                    "copies": copies[rows],
+                    "trigger": fingerprints(data, trigger[rows], trigger[rows] + parser.window),
+                    "context": context[rows],
                 }
             )
 
-    return texts.mapInArrow(parse_blocks, f"{KEY}, start int, n_suffixes int, trigger long, context long")
+    return texts.mapInArrow(parse_blocks, f"{KEY}, start int, n_suffixes int, copies int, trigger long, context long")
 
 
 def _with_shared_trigger(phrases: DataFrame) -> DataFrame:
     """The phrases whose trigger occurs more than once, and whether its context ``varies``."""
     triggers = phrases.groupBy("trigger").agg(
-        F.count("*").alias("n_phrases"), (F.min("context") != F.max("context")).alias("varies")
+        F.sum("copies").alias("n_phrases"), (F.min("context") != F.max("context")).alias("varies")
     )
     return lookup(phrases, triggers.where("n_phrases > 1").drop("n_phrases"), ["trigger"])
 
@@ -89,7 +98,7 @@ def _with_shared_trigger(phrases: DataFrame) -> DataFrame:
 def _distinct_contexts(phrases: DataFrame) -> DataFrame:
     """One place of each context, with its number of ``copies`` and the ``n_contexts`` of its trigger."""
     place = F.min(F.struct("key", "start", "n_suffixes")).alias("place")
-    contexts = phrases.groupBy("trigger", "context").agg(F.count("*").alias("copies"), place)
+    contexts = phrases.where("copies > 0").groupBy("trigger", "context").agg(F.sum("copies").alias("copies"), place)
     contexts = stored(contexts.select("trigger", "copies", "place.*"))
     return lookup(contexts, contexts.groupBy("trigger").agg(F.count("*").alias("n_contexts")), ["trigger"])
 
@@ -98,11 +107,15 @@ def _with_text(contexts: DataFrame, texts: DataFrame, min_length: int) -> DataFr
     """Add the ``text`` of each context. The join uses the same shuffle of the texts as the final cut."""
     wanted = F.collect_list(F.struct("trigger", "copies", "n_contexts", "start", "n_suffixes")).alias("wanted")
     joined = texts.join(never_broadcast(contexts.groupBy("key").agg(wanted)), "key")
-    with_text = F.transform(
-        "wanted",
-        lambda each: each.withField("text", F.substring("text", each.start + 1, each.n_suffixes + min_length - 1)),
-    )
-    return joined.select("key", F.inline(with_text))
+
+    def cut_out_of(whole: Column) -> Column:
+        def with_text(each: Column) -> Column:
+            return each.withField("text", F.substring(whole, each.start + 1, each.n_suffixes + min_length - 1))
+
+        return F.transform("wanted", with_text)
+
+    # Going through a one-element array names the text, so that it is not copied out of its row for each context.
+    return joined.select("key", F.inline(F.flatten(F.transform(F.array("text"), cut_out_of))))
 
 
 def _unmatched_in_order(contexts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
