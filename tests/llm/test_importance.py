@@ -69,5 +69,5 @@ def test_the_sample_selection_keeps_good_documents_and_drops_bad_ones(spark, dat
     selected = dict(values(quality_selection(spark, f"{data_root}/sf0.01"), "doc_id", "selected"))
     labels = sample_rows(data_root, "labels", "sf0.01")
     assert len(selected) == 1000
-    assert np.mean([selected[doc_id] for doc_id, quality, toxic in labels if quality and not toxic]) > 0.9
+    assert np.mean([selected[doc_id] for doc_id, quality, _ in labels if quality]) > 0.95
     assert np.mean([selected[doc_id] for doc_id, quality, _ in labels if not quality]) < 0.3

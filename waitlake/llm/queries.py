@@ -86,13 +86,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's importance weight towards those labelled good and not toxic, and whether it is sampled.
+    """Each document's importance weight towards those labelled as good, and whether it is sampled.
 
     The sample is as large a share of all documents as the good ones are of those whose quality is labelled.
     """
     docs = load(spark, data_dir, "documents")
     labels = load(spark, data_dir, "labels").where("quality IS NOT NULL")
-    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    good = labels.where("quality = 1")
     log_ratios = importance.fit_log_ratios(importance.labelled_target(docs, good), docs)
     return importance.resample(docs, log_ratios, k=round(docs.count() * good.count() / max(labels.count(), 1)))
 
