@@ -113,6 +113,7 @@ def test_a_partial_day_folder_is_converted_again(spark, lake, tmp_path):
     converted = migrate.migrate_legacy_files(lake, frame(spark, "legacy_files", legacy_files))
     assert values(converted) == [(day(1), 2, 2), (day(2), 2, 2)]
     assert len(contents(lake)) == 4
+    assert values(spark.read.parquet(lake.path("displaced_rows")), "store_id", "obs_date") == [(1, day(2))]
 
 
 def test_a_day_with_one_damaged_column_is_reported_and_rebuilt(spark, lake):

@@ -69,6 +69,15 @@ def _finished_days(lake: Lake) -> set[date]:
     return finished
 
 
+def _write_days(lake: Lake, rows: DataFrame, n_rows: dict[date, int]) -> None:
+    """Write the days in ``n_rows``. What can be read of the unfinished ones that they replace is set aside first."""
+    if unfinished := lake.daily.days(n_rows):
+        displaced = lake.daily.read(unfinished, skip_unreadable=True).drop("row_no")
+        displaced.write.mode("append").partitionBy("obs_date").parquet(lake.path("displaced_rows"))
+        log.warning("Unfinished days are written again. Their rows so far are in %s", lake.path("displaced_rows"))
+    lake.daily.write_days(rows, emptied=[day for day, count in n_rows.items() if not count])
+
+
 def _parse(named: DataFrame) -> DataFrame:
     """Parse once for all steps. Only the rejects keep their content, for the quarantine."""
     return materialize(legacy.parse_files(named).withColumn("content", F.when(legacy.is_rejected(), F.col("content"))))
@@ -80,7 +89,7 @@ def _convert(lake: Lake, parsed: DataFrame) -> DataFrame:
     counts = ok_files.groupBy("obs_date").agg(F.count("*").alias("n_files"), F.sum(F.size("records")).alias("n_rows"))
     counts, days = report("Converting day", counts)
     if days:
-        lake.daily.write_days(legacy.table_rows(ok_files), [day["obs_date"] for day in days if not day["n_rows"]])
+        _write_days(lake, legacy.table_rows(ok_files), {day["obs_date"]: day["n_rows"] for day in days})
     return counts
 
 
@@ -102,7 +111,7 @@ def import_day_files(lake: Lake, folder: str, prefix: str = DAY_FILE_PREFIX) ->
     wanted = set(source.days()) - _finished_days(lake)
     rows, n_rows = source.read_whole(wanted)
     if n_rows:
-        lake.daily.write_days(rows, emptied=[day for day, count in n_rows.items() if not count])
+        _write_days(lake, rows, n_rows)
     unreadable = sorted(wanted - n_rows.keys())
     for day in unreadable:
         log.warning("The file of %s cannot be read whole and is left out", day)
