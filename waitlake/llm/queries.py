@@ -19,7 +19,7 @@ from waitlake.sources.tables import table_path
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "pages": "page_id long, url string, html string",
 }
 
