@@ -8,6 +8,8 @@ from waitlake.session import new_work_folder
 
 KEY = "key struct<doc_id: bigint, variant: bigint>"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_bytes() -> Column:
     """The text as UTF-8; empty for null."""
@@ -58,9 +60,15 @@ def drop_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder.
 
-    Unlike a checkpoint, the table can be read by column and tells Spark its true size.
+    Unlike a checkpoint, the table can be read by column and tells Spark its true size. The shuffle files behind it are
+    released as soon as it is written, and not only when the garbage collector next happens to run.
     """
     spark = rows.sparkSession
     path = f"{new_work_folder(spark)}/rows"
-    rows.write.option("compression", "zstd").parquet(path)
+    usual = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, usual)
     return spark.read.schema(rows.schema).parquet(path)
