@@ -79,6 +79,13 @@ def test_every_stretch_of_the_stream_keeps_to_the_weights_and_reruns_agree(spark
     assert sorted(first_pass) != first_pass != second_pass
 
 
+def test_a_stream_with_more_slots_than_cells_fills_each_once(spark):
+    rows = [(number, "word " * 30_000, "en", source) for number, source in enumerate("abc")]
+    stream = mix_sources(documents(spark, rows), [5, 2, 1], block_words=1).stream().toArrow()
+    assert sorted(stream["slot"].to_pylist()) == list(range(90_000))
+    assert Counter(stream["source"].to_pylist()) == {"a": 56_250, "b": 22_500, "c": 11_250}
+
+
 def test_taken_rows_keep_their_columns_and_add_up(spark):
     docs = documents(spark, odd_rows())
     taken = mix_sources(docs, [5, 2, 1]).take_from(docs)

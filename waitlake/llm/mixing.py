@@ -24,7 +24,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 _ORIGIN = "origin struct<unnamed: boolean, source: string>"
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
-_POINTS_PER_CELL = 16
+_MIN_CELLS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -150,18 +150,20 @@ def _targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int)
 def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
     """The source of each ``slot``, and the slot's rank among that source's slots as ``block``.
 
-    The points lie on a circle with one place per block, on which each source owns an arc as long as its blocks.
+    The points lie on a circle with one place per block, on which each source owns an arc as long as its blocks. Points
+    meet arcs in equal cells of the circle, whose number grows with the sources and not with the largest one.
     """
     arcs = targets.where("quota > 0").withColumn("n_blocks", F.expr(f"(quota - 1) DIV {block_words:d} + 1"))
-    n_slots = arcs.agg(F.sum("n_blocks")).first()[0] or 0
+    n_arcs, n_slots = arcs.agg(F.count("*"), F.coalesce(F.sum("n_blocks"), F.lit(0))).first()
+    width = n_slots // max(n_arcs, _MIN_CELLS) + 1
     arcs = running_total(arcs, [], ["origin"], F.col("n_blocks"), "arc_end")
     arcs = arcs.select("origin", "arc_end", F.expr("arc_end - n_blocks").alias("arc_start"))
-    cells = F.expr(f"sequence(arc_start DIV {_POINTS_PER_CELL}, (arc_end - 1) DIV {_POINTS_PER_CELL})")
+    cells = F.expr(f"sequence(arc_start DIV {width}, (arc_end - 1) DIV {width})")
 
     circle = max(n_slots, 1)
     point = (F.col("slot").cast("decimal(19)") * golden_step(circle) % circle).cast("long")
     slots = targets.sparkSession.range(n_slots).toDF("slot").withColumn("point", point)
-    slots = slots.withColumn("cell", F.expr(f"point DIV {_POINTS_PER_CELL}"))
+    slots = slots.withColumn("cell", F.expr(f"point DIV {width}"))
     owned = slots.join(arcs.withColumn("cell", F.explode(cells)).hint("merge"), "cell")
     owned = owned.where("point >= arc_start AND point < arc_end").select("origin", "slot")
     return number_within(owned, ["origin"], ["slot"], "block", hot=True)
