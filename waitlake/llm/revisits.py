@@ -87,7 +87,8 @@ def _captures(parts: DataFrame) -> DataFrame:
     placed = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
     kind = F.when(~F.col("intact") | (not_modified & ~placed), "malformed")
     kind = kind.when(not_modified, "not_modified").when(is_full & placed, "full")
-    kept = ["record_md5", "record_id", "url", "captured_at", "http_head", "validators"]
+    http_head = F.when(F.col("status").isNotNull(), F.col("http_head")).otherwise("").alias("http_head")
+    kept = ["record_md5", "record_id", "url", "captured_at", http_head, "validators"]
     return fields.select(*kept, canonical_url(F.col("url")).alias("canonical_url"), kind.alias("kind"))
 
 
