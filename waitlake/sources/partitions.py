@@ -9,6 +9,7 @@ time.
 
 from collections import defaultdict
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +21,7 @@ from waitlake.sources.tables import no_rows
 
 # Names of empty files that serve as marks.
 _READY, _FINISHED, _REPLACES, _COMPLETE = "_ready", "_finished", "_replaces", "_complete-"
+_MARKS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -82,10 +84,14 @@ class PartitionedTable(Table):
 
     def _mark_ready(self, stage: str) -> None:
         existing = self._values_in(self.path)
-        for value in self._values_in(stage):
+
+        def mark(value: str) -> None:
             self._mark_complete(staged := f"{stage}/{self.column}={value}")
             if value in existing:
                 files.touch(self.spark, f"{staged}/{_REPLACES}")
+
+        with ThreadPoolExecutor(_MARKS_AT_ONCE) as pool:
+            list(pool.map(mark, self._values_in(stage)))
         files.touch(self.spark, f"{stage}/{_READY}")
 
     def _publish(self, stage: str) -> None:

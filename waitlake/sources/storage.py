@@ -3,7 +3,7 @@
 Every replacement goes through Spark's dynamic partition overwrite. New files are staged in a hidden folder and take
 a partition's place only once all tasks have succeeded. So a job may read the table it writes, a job that dies while
 writing leaves the old rows in place, and nothing outside the written partitions is touched. Each table must have
-one writer at a time.
+one writer at a time. Tables that cannot be made again from the source use the safer writes of ``partitions``.
 """
 
 import logging
