@@ -1,19 +1,21 @@
 import math
 import os
 
+import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import values
 from tests.llm.corpora import documents, odd_rows, ordered, prose, sample_rows
 from waitlake.llm.queries import document_token_counts
-from waitlake.llm.token_counts import PreTokenTrie, UnigramModel, count_tokens
+from waitlake.llm.token_counts import PieceIndex, PreTokenTrie, UnigramModel, count_block, count_tokens, pre_tokens
 
 MODEL = UnigramModel.of(
     {" ": -2, "a": -2, "b": -3, "ab": -5, " a": -1, "ba": -6, "aab": -4, "  ": -1, "é": -3, "xx": -1}
 )
+PIECES = PieceIndex(MODEL)
 
 
 def best_segmentation(text: bytes, model: UnigramModel) -> tuple[int, float]:
@@ -26,28 +28,30 @@ def best_segmentation(text: bytes, model: UnigramModel) -> tuple[int, float]:
     return -best[-1][1], best[-1][0]
 
 
+def counted(texts: list[str]) -> list[tuple]:
+    return [tuple(row.values()) for row in count_block(pa.array(texts, pa.binary()), PIECES).to_pylist()]
+
+
+@settings(deadline=None)
 @given(st.lists(st.text("ab é\nz", max_size=14), max_size=5))
 def test_a_shared_trie_gives_what_each_text_would_get_alone(texts):
-    trie = PreTokenTrie(MODEL.endings())
-    for text in texts:
-        assert trie.count(text.encode())[1:] == best_segmentation(text.encode(), MODEL)
+    assert [row[1:] for row in counted(texts)] == [best_segmentation(text.encode(), MODEL) for text in texts]
 
 
 def test_a_prefix_is_scored_once():
-    trie = PreTokenTrie(MODEL.endings())
-    trie.count(b"abab abba abab ab")
-    assert len(trie.forward) == 1 + len(" abab") + len("ba")
+    scores, _ = PreTokenTrie(pre_tokens(pa.array([b"abab abaa abab ab"]), PIECES).distinct).forward_scores(PIECES)
+    assert len(scores) == 1 + len(" abab") + len("a")
 
 
 def test_a_tie_goes_to_fewer_tokens():
-    assert PreTokenTrie(MODEL.endings()).count(b"\nab") == (3, 3, -2 - 16 - 5)
+    assert counted(["\nab"]) == [(3, 3, -2 - 16 - 5)]
 
 
-@pytest.mark.parametrize("max_nodes", [10, 1_000_000])
-def test_odd_rows_match_brute_force_whatever_the_size_of_the_trie(spark, max_nodes):
+@pytest.mark.parametrize("trie_bytes", [50, 1_000_000])
+def test_odd_rows_match_brute_force_whatever_the_size_of_the_trie(spark, trie_bytes):
     rows = [*odd_rows(), *((number, prose(number, 40)) for number in range(10))]
     expected = [(doc_id, *best_segmentation((text or "").encode(), MODEL)) for doc_id, text, *_ in rows]
-    counts = count_tokens(documents(spark, rows), MODEL, max_nodes)
+    counts = count_tokens(documents(spark, rows), MODEL, trie_bytes)
     assert values(counts, "doc_id", "n_tokens", "log_prob") == ordered(expected)
 
 

@@ -71,10 +71,14 @@ class Words:
         edge[text_offsets] = True
         starts, ends = np.flatnonzero(edge & inside[1:]), np.flatnonzero(edge & inside[:-1])
         letters = np.frombuffer(data.lower() if lower_ascii else data, np.uint8)[inside[1:-1]]
-        buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(letters)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        distinct = encoded.dictionary.cast(pa.binary())
-        return cls(distinct, encoded.indices.to_numpy(), np.searchsorted(starts, text_offsets))
+        return cls.from_offsets(letters, offsets_of(ends - starts), np.searchsorted(starts, text_offsets))
+
+    @classmethod
+    def from_offsets(cls, letters: np.ndarray, byte_offsets: np.ndarray, word_offsets: np.ndarray) -> "Words":
+        """From the bytes of all words laid end to end, where each word begins, and with which word each text does."""
+        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(letters)]
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(byte_offsets) - 1, buffers).dictionary_encode()
+        return cls(encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), word_offsets)
 
     @property
     def per_text(self) -> np.ndarray:

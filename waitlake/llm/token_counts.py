@@ -1,33 +1,32 @@
 """Token counts under a unigram model, with the dynamic programme shared through a trie.
 
-A text is cut into pre-tokens, words with their leading spaces, and each is segmented into its most probable pieces.
-The best segmentation of a prefix does not depend on what follows it. So each task inserts its distinct pre-tokens into
-a trie, computes the forward score of a node once, when the node is made, and reads counts off the terminal nodes.
-Nothing is shuffled, and a trie that has grown to its limit is begun anew, which changes no result.
+A text is cut into pre-tokens wherever no piece can reach across, which for usual vocabularies gives words with their
+leading space, and each is segmented into its most probable pieces. The best segmentation of a prefix does not depend
+on what follows it. So a task inserts the distinct pre-tokens of a block of texts into a trie, computes each node's
+forward score once, a whole level at a time, and reads the counts off the terminal nodes. Nothing is shuffled, and
+the result is that of Viterbi's algorithm on each whole text.
 """
 
-import math
 import os
-import re
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waitlake.llm.blocks import Words, byte_strings, concatenated, text_blocks
 from waitlake.llm.documents import text_bytes
 
-MAX_TRIE_NODES = 500_000
+TRIE_BYTES = 1 << 20
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _FALLBACK_PENALTY = 10.0
-_PRE_TOKEN = re.compile(rb" *+[^ \n]+| +|\n")
-_COUNTS = pa.struct([("n_pre_tokens", pa.int64()), ("n_tokens", pa.int64()), ("log_prob", pa.float64())])
 
 
 @dataclass(frozen=True)
@@ -60,76 +59,115 @@ class UnigramModel:
             scores = np.log(shares / shares.sum()).tolist()
         return cls.of({model.id_to_piece(each).replace(_SPACE_MARK, " "): score for each, score in zip(ids, scores)})
 
-    def endings(self) -> dict[bytes, float]:
-        """Every suffix of a piece, with its log probability; minus infinity if it is no piece itself."""
-        suffixes = {piece[skip:]: -math.inf for piece in self.log_probs for skip in range(1, len(piece))}
-        return suffixes | dict(self.log_probs)
 
+class PieceIndex:
+    """A model's pieces as a trie that is read backwards, to find all pieces that end at a given byte.
 
-class PreTokenTrie(dict):
-    """Maps a pre-token to its terminal node, and inserts it at the first lookup.
+    State 0 is the root, and ``edges[i]``, a state and a byte in one number, leads to state ``i + 1``. ``joins`` says
+    for each two bytes whether any piece has them side by side.
+    """
+
+    def __init__(self, model: UnigramModel):
+        endings = {piece[skip:] for piece in model.log_probs for skip in range(len(piece) + 1)}
+        endings = sorted(endings, key=lambda ending: (len(ending), ending[::-1]))
+        state_of = dict(zip(endings, count()))
+        self.edges = np.array([state_of[ending[1:]] << 8 | ending[0] for ending in endings[1:]])
+        self.log_probs = np.array([model.log_probs.get(ending, -np.inf) for ending in endings])
+        self.joins = np.zeros(1 << 16, bool)
+        self.joins[[ending[0] << 8 | ending[1] for ending in endings if len(ending) > 1]] = True
+
+    def step(self, states: np.ndarray, earlier_bytes: np.ndarray) -> np.ndarray:
+        """The states after reading one more byte each; 0 where no piece ends like that."""
+        wanted = states << 8 | earlier_bytes
+        reached = np.searchsorted(self.edges, wanted, "right")
+        return reached * (self.edges[reached - 1] == wanted)
+
+
+class PreTokenTrie:
+    """A trie of distinct pre-tokens, in arrays. Node 0 is the root, and the others are numbered level by level.
 
-    A node stands for a prefix. ``forward`` has the log probability of its best segmentation and ``n_tokens`` the
-    number of pieces in that; of equally probable segmentations the shorter counts.
+    The pre-tokens are inserted in sorted order, so each follows the path of the one before it up to the first byte that
+    differs, and adds a node for every byte from there. ``node_at`` is the node that each of their bytes leads to.
     """
 
-    def __init__(self, endings: Mapping[bytes, float]):
-        self.endings = endings
-        self.children: dict[int, int] = {}
-        self.forward, self.n_tokens = array("d", [0.0]), array("q", [0])
-
-    def __missing__(self, pre_token: bytes) -> int:
-        node, path, children = 0, [0], self.children
-        for byte in pre_token:
-            edge = node << 8 | byte
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._new_node(pre_token, path)
-            path.append(node)
-        self[pre_token] = node
-        return node
-
-    def _new_node(self, pre_token: bytes, ancestors: list[int]) -> int:
-        """Score the prefix one byte below ``ancestors``: the best of an ancestor and the piece from there to here."""
-        endings, forward, n_tokens = self.endings, self.forward, self.n_tokens
-        end, best, fewest = len(ancestors), -math.inf, 0
-        for start in range(end - 1, -1, -1):
-            log_prob = endings.get(pre_token[start:end])
-            if log_prob is None:
-                break
-            ancestor = ancestors[start]
-            score = forward[ancestor] + log_prob
-            if score > best or score == best and n_tokens[ancestor] < fewest:
-                best, fewest = score, n_tokens[ancestor]
-        forward.append(best)
-        n_tokens.append(fewest + 1)
-        return len(forward) - 1
-
-    def count(self, text: bytes) -> tuple[int, int, float]:
-        """The pre-tokens, tokens and log probability of a text. Its first word gets a leading space like the rest."""
-        terminals = list(map(self.__getitem__, _PRE_TOKEN.findall(b" " + text if text else text)))
-        tokens = sum(map(self.n_tokens.__getitem__, terminals))
-        return len(terminals), tokens, sum(map(self.forward.__getitem__, terminals), 0.0)
-
-
-def token_count(model: UnigramModel, max_nodes: int = MAX_TRIE_NODES) -> Column:
+    def __init__(self, pre_tokens: pa.Array):
+        order = pc.sort_indices(pre_tokens).to_numpy()
+        data, offsets = concatenated(byte_strings(pre_tokens.take(order)))
+        self.bytes, lengths = np.frombuffer(data, np.uint8), np.diff(offsets)
+        position, first = np.arange(len(data)), np.repeat(offsets[:-1], lengths)
+        depth, previous_length = position - first, np.repeat(np.append(0, lengths)[:-1], lengths)
+        differs = (depth >= previous_length) | (self.bytes != self.bytes[position - previous_length])
+        adds_node = np.maximum.accumulate(np.where(differs, position, -1)) >= first
+
+        by_level = np.argsort(depth.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+        self.node_at, self.terminals = np.empty(len(data), np.int64), np.empty(len(order), np.int64)
+        self.node_at[by_level] = np.cumsum(adds_node[by_level])
+        self.terminals[order] = self.node_at[offsets[1:] - 1]
+        self.last_byte = by_level[adds_node[by_level]]
+        self.level = depth[self.last_byte]
+
+    def forward_scores(self, pieces: PieceIndex) -> tuple[np.ndarray, np.ndarray]:
+        """Per node: the log probability of its prefix's best segmentation, and the number of tokens in that."""
+        nodes, ancestors, log_probs = self._last_pieces(pieces)
+        first_piece = np.searchsorted(nodes, np.arange(len(self.level) + 2))
+        level_starts = 1 + np.flatnonzero(np.diff(self.level, prepend=-1, append=-1))
+        # Complex numbers are ordered by their real part first, so of equally probable paths the shorter one wins.
+        best, steps = np.zeros(len(self.level) + 1, complex), log_probs - 1j
+        for start, end in pairwise(level_starts):
+            low, high = first_piece[start], first_piece[end]
+            paths = best[ancestors[low:high]] + steps[low:high]
+            best[start:end] = np.maximum.reduceat(paths, first_piece[start:end] - low)
+        return best.real, -best.imag
+
+    def _last_pieces(self, pieces: PieceIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each piece with which a prefix can end, in order of nodes: the node, the one before it, and its score."""
+        position, n_before = self.last_byte, self.level
+        nodes, states, found = self.node_at[position], np.zeros_like(position), []
+        while len(nodes) or not found:
+            states = pieces.step(states, self.bytes[position])
+            whole = np.flatnonzero(np.isfinite(pieces.log_probs[states]))
+            ancestors = np.where(n_before[whole] > 0, self.node_at[position[whole] - 1], 0)
+            found.append((nodes[whole], ancestors, pieces.log_probs[states[whole]]))
+            alive = np.flatnonzero((states > 0) & (n_before > 0))
+            nodes, states, position, n_before = nodes[alive], states[alive], position[alive] - 1, n_before[alive] - 1
+        nodes, ancestors, log_probs = map(np.concatenate, zip(*found))
+        order = np.argsort(nodes, kind="stable")
+        return nodes[order], ancestors[order], log_probs[order]
+
+
+def pre_tokens(texts: pa.Array, pieces: PieceIndex) -> Words:
+    """Cut texts between any two bytes that no piece joins. A text's first word gets a leading space like the rest."""
+    data, text_offsets = concatenated([text and b" " + text for text in byte_strings(texts)])
+    values = np.frombuffer(data, np.uint8)
+    begins = np.append(~pieces.joins.take(np.roll(values, 1).astype(np.uint16) << 8 | values), True)
+    begins[text_offsets] = True
+    offsets = np.flatnonzero(begins)
+    return Words.from_offsets(values, offsets, np.searchsorted(offsets, text_offsets))
+
+
+def count_block(texts: pa.Array, pieces: PieceIndex, trie_bytes: int = TRIE_BYTES) -> pa.StructArray:
+    """The pre-tokens, tokens and log probability of each text. One trie holds about ``trie_bytes`` of pre-tokens."""
+    words, at_terminals = pre_tokens(texts, pieces), [np.zeros((2, 0))]
+    for some in text_blocks([pa.record_batch({"text": words.distinct})], trie_bytes):
+        trie = PreTokenTrie(some["text"])
+        at_terminals.append(np.array(trie.forward_scores(pieces))[:, trie.terminals])
+    log_prob, n_tokens = map(words.sum_per_text, np.hstack(at_terminals))
+    columns = [words.per_text, n_tokens.astype(np.int64), log_prob]
+    return pa.StructArray.from_arrays(columns, ["n_pre_tokens", "n_tokens", "log_prob"])
+
+
+def token_count(model: UnigramModel, trie_bytes: int = TRIE_BYTES) -> Column:
     """A struct of ``n_pre_tokens``, ``n_tokens`` and ``log_prob`` for the column ``text``; zeros if null or empty."""
+    pieces = PieceIndex(model)
 
     @F.arrow_udf("n_pre_tokens long, n_tokens long, log_prob double")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        endings = model.endings()
-        trie = PreTokenTrie(endings)
-        for texts in batches:
-            counts = []
-            for text in texts:
-                if len(trie.forward) > max_nodes:
-                    trie = PreTokenTrie(endings)
-                counts.append(trie.count(text.as_py()))
-            yield pa.array(counts, _COUNTS)
+    def count_batch(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([count_block(block["text"], pieces, trie_bytes) for block in blocks])
 
-    return count(text_bytes())
+    return count_batch(text_bytes())
 
 
-def count_tokens(docs: DataFrame, model: UnigramModel, max_nodes: int = MAX_TRIE_NODES) -> DataFrame:
+def count_tokens(docs: DataFrame, model: UnigramModel, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """Per row, repeated ones too: ``doc_id`` and the fields of ``token_count``."""
-    return docs.select("doc_id", token_count(model, max_nodes).alias("counts")).select("doc_id", "counts.*")
+    return docs.select("doc_id", token_count(model, trie_bytes).alias("counts")).select("doc_id", "counts.*")
