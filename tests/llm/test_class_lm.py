@@ -63,7 +63,7 @@ def test_scores_are_those_of_a_proper_class_model(spark, head_words):
     counts = Counter(token for row in training for token in tokens_of(row[1]))
     words = list({token for row in rows for token in tokens_of(row[1])} - {END})
     class_of = dict(zip(words, model.classes[model.lexicon.units(pa.array(words))])) | {END: 0}
-    steps, weights = np.full((6, 6), 0.5), np.bincount(model.classes[-8:], minlength=6) * model.unknown_weight
+    steps, weights = np.full((6, 6), 0.5), np.bincount(model.classes[-8:], minlength=6)
     for row in training:
         path = [class_of[token] for token in [END, *tokens_of(row[1])]]
         np.add.at(steps, (path[:-1], path[1:]), 1)
@@ -72,7 +72,7 @@ def test_scores_are_those_of_a_proper_class_model(spark, head_words):
     steps /= steps.sum(axis=1, keepdims=True)
 
     def log_probability(previous, token) -> float:
-        weight = counts[token] + 1 if token in counts else model.unknown_weight
+        weight = counts[token] + 1
         return math.log10(steps[class_of[previous], class_of[token]] * weight / weights[class_of[token]])
 
     scores = [sum(map(log_probability, [END, *tokens_of(row[1])], tokens_of(row[1]))) for row in rows]
@@ -97,3 +97,5 @@ def test_sample_scores_beat_the_unigram_model_on_held_out_texts(spark, data_root
     assert {row.doc_id for row in found if not row.held_out} == {row[0] for row in training}
     assert {row.train_tokens for row in found} == {sum(len(tokens_of(row[1])) for row in training)}
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
+    unseen, seen = (np.median([row.perplexity for row in found if row.held_out == each]) for each in (True, False))
+    assert unseen > seen

@@ -65,8 +65,8 @@ class Lexicon:
 class ClassModel:
     """A trained model.
 
-    Within its class, a known word weighs its count plus one. The unknown words with one ending together weigh
-    ``unknown_weight``, an even share of the words seen once. ``class_weights`` are the sums of these per class.
+    Within its class, a word weighs its count plus one, and each group of endings holds one unknown word. So an unknown
+    word is less probable than any known word of its class. ``class_weights`` are the sums of these weights.
     """
 
     vocabulary: DataFrame
@@ -74,7 +74,6 @@ class ClassModel:
     classes: np.ndarray
     class_bigrams: np.ndarray
     class_weights: np.ndarray
-    unknown_weight: float
     n_distinct_words: int
 
     @property
@@ -112,12 +111,11 @@ def train_model(
     lexicon = Lexicon(head["word"].combine_chunks(), counts, min(frequent_words, int((counts > 1).sum())), endings)
     classes, class_bigrams = exchange_classes(_unit_bigrams(texts, lexicon), lexicon.n_units, n_classes, sweeps)
 
-    n_words, n_singletons = _words_per_unit(vocabulary, lexicon)
-    unknown_weight = 1 + n_singletons / endings
+    n_words = _words_per_unit(vocabulary, lexicon)
     is_ending = np.arange(lexicon.n_units) > lexicon.n_frequent
-    class_weights = class_bigrams.sum(axis=0) + np.bincount(classes, n_words + unknown_weight * is_ending, n_classes)
+    class_weights = class_bigrams.sum(axis=0) + np.bincount(classes, n_words + is_ending, n_classes)
     class_weights[BOUNDARY] += 1
-    return ClassModel(vocabulary, lexicon, classes, class_bigrams, class_weights, unknown_weight, int(n_words.sum()))
+    return ClassModel(vocabulary, lexicon, classes, class_bigrams, class_weights, int(n_words.sum()))
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -141,7 +139,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     log_weight = F.col("log_weight") + F.col("tail_log_weight") / copies + math.log10(model.n_texts + 1)
     end_is_known = int(model.n_texts > 0)
     log_total = math.log10(model.n_tokens + model.n_distinct_words + end_is_known + 1)
-    score = F.col("log_steps") + log_weight + n_unknown * math.log10(model.unknown_weight)
+    score = F.col("log_steps") + log_weight
     return rows.select(
         "key.doc_id",
         "n_tokens",
@@ -186,15 +184,11 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return totals.selectExpr("int(pair >> 32) AS left", "int(pair & 4294967295) AS right", "count")
 
 
-def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, int]:
-    """The number of distinct words in each unit, and the number of all words that were seen once."""
-
+def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        n_words = np.bincount(lexicon.units(batch["word"]), minlength=lexicon.n_units)
-        return np.append(n_words, (batch["count"].to_numpy() == 1).sum())
+        return np.bincount(lexicon.units(batch["word"]), minlength=lexicon.n_units)
 
-    totals = sum_over_batches(vocabulary, count, lexicon.n_units + 1)
-    return totals[:-1], int(totals[-1])
+    return sum_over_batches(vocabulary.select("word"), count, lexicon.n_units)
 
 
 def _head_sums(texts: DataFrame, model: ClassModel) -> DataFrame:
