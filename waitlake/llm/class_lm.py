@@ -27,7 +27,7 @@ from waitlake.llm.documents import KEY, keyed_texts, stored
 from waitlake.llm.word_classes import BOUNDARY, exchange_classes
 from waitlake.operators.skew import lookup
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 3 << 20
 _ENDING_BYTES = 2
 _MAX_HEAD_WORD_BYTES = 64
 _TRANSITION_PRIOR = 0.5
@@ -124,14 +124,14 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     ``score`` is its log10 probability and ``perplexity`` follows from that. For comparison, ``base_score`` is the log10
     probability under a unigram model with add-one smoothing and one unknown word.
     """
-    texts = keyed_texts(docs)
-    tail = lookup(_tail_words(texts, model.lexicon), model.vocabulary, ["word"], "left")
+    head_sums = stored(_head_sums(keyed_texts(docs), model))
+    tail = lookup(head_sums.select("key", F.explode("tail").alias("word")), model.vocabulary, ["word"], "left")
     tail_sums = tail.groupBy("key").agg(
         F.count("*").alias("tail_words"),
         F.count("count").alias("tail_known"),
         F.sum(F.log10(F.col("count") + 1)).alias("tail_log_weight"),
     )
-    rows = lookup(_head_sums(texts, model), tail_sums, ["key"], "left").fillna(0)
+    rows = lookup(head_sums.drop("tail"), tail_sums, ["key"], "left").fillna(0)
 
     # Repeated rows share a key, so their tail words were added up once for each of them.
     copies = F.coalesce(F.try_divide("tail_words", "n_tail"), F.lit(1))
@@ -192,7 +192,7 @@ def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
 
 def _head_sums(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """All of a text's score that needs no join: its class steps, and the weights of its words in the head."""
+    """A text's class steps and the weights of its words in the head, and its other words as the list ``tail``."""
     lexicon, classes = model.lexicon, model.classes
     log_steps = np.log10(model.transitions / np.maximum(model.class_weights, 1))
 
@@ -202,26 +202,18 @@ def _head_sums(texts: DataFrame, model: ClassModel) -> DataFrame:
             left, right = lexicon.bigrams(words)
             first_tokens = words.offsets[:-1] + np.arange(len(block))
             places = lexicon.places(words.distinct)
+            in_tail = np.flatnonzero((places == len(lexicon.words))[words.ids])
+            tail_offsets = np.searchsorted(in_tail, words.offsets)
             yield pa.record_batch(
                 {
                     "key": block["key"],
                     "n_tokens": words.per_text + 1,
-                    "n_tail": words.sum_per_text(places == len(lexicon.words)).astype(np.int64),
+                    "n_tail": np.diff(tail_offsets),
+                    "tail": pa.ListArray.from_arrays(tail_offsets, words.distinct.take(words.ids[in_tail])),
                     "log_weight": words.sum_per_text(log_weights[places]),
                     "log_steps": np.add.reduceat(log_steps[classes[left], classes[right]], first_tokens),
                 }
             )
 
-    return texts.mapInArrow(add_up, f"{KEY}, n_tokens long, n_tail long, log_weight double, log_steps double")
-
-
-def _tail_words(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """A row for each occurrence of a ``word`` that is not in the head."""
-
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, words in _word_blocks(batches):
-            in_tail = (lexicon.places(words.distinct) == len(lexicon.words))[words.ids]
-            keys = block["key"].take(words.text_of_word()[in_tail])
-            yield pa.record_batch({"key": keys, "word": words.distinct.take(words.ids[in_tail])})
-
-    return texts.mapInArrow(find, f"{KEY}, word binary")
+    schema = f"{KEY}, n_tokens long, n_tail long, tail array<binary>, log_weight double, log_steps double"
+    return texts.mapInArrow(add_up, schema)
