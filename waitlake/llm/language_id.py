@@ -135,13 +135,13 @@ def _has_letter() -> Column:
 
 
 def _sample_per_language(labelled: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` usable rows of each language in hash order, with their ``place`` in it."""
-    draw = uniform_draw("doc_id", "text")
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    rows = usable.select(F.col("lang").cast("string"), text_bytes().alias("text"), draw.alias("draw"))
-    counts = stored(rows.groupBy("lang").agg(F.count("*").alias("n_texts")))
+    """Up to ``size`` usable rows of each language, the first in hash order, with their ``place`` in it."""
+    named = labelled.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
+    counts = stored(named.groupBy("lang").agg(F.count("*").alias("n_texts")))
     if counts.count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+    draw = uniform_draw("doc_id", "text").alias("draw")
+    rows = named.where(_has_letter()).select("lang", text_bytes().alias("text"), draw)
     # Only rows that stand a chance of being among the first have their text shuffled.
     likely = rows.join(F.broadcast(counts), "lang").where(may_be_among_first(F.col("draw"), size, F.col("n_texts")))
     return top_per_key(likely, ["lang"], ["draw"], size, "place").select("lang", "text", "place")
