@@ -229,6 +229,8 @@ def test_redating_keeps_short_days_and_fuses_none(spark):
         response(1, 1, 1, 3, body(["10:00", "20:00"] * 3)),
         response(2, 2, 2, 3, body(full_day * 3)),
         response(3, 3, 1, 3, body(full_day + with_stray, list(range(20)))),
+        response(4, 4, 1, 3, body(full_day + full_day[:2] + full_day)),
+        response(5, 5, 1, 2, body([*full_day[:4], full_day[5], full_day[4], *full_day[6:]])),
     ]
     stored = stored_rows(*((3, 3, time, wait) for wait, time in enumerate(with_stray, 10)))
     tables = [("payloads", responses), ("observations", stored), ("open_dates", [])]
@@ -238,6 +240,8 @@ def test_redating_keeps_short_days_and_fuses_none(spark):
         *((day(number), "surplus") for number in (1, 2, 3) for _ in full_day),
         *[(day(2), "inferred")] * 10,
         *[(day(3), "matched")] * 10,
+        *((day(number), "complete") for number in [1] * 10 + [2] * 2 + [3] * 10),
+        *[(day(2), "inferred")] * 10,
     ]
 
 

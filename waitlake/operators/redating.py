@@ -8,8 +8,8 @@ a stray time, or a malformed time at a day's edge therefore shifts all earlier d
 2. If there are fewer, each day's readings are scored against every date that they could fall on: by what is stored
    for that date, by one-day responses that found it empty, and by the store's opening date.
 3. The ascending dates with the best total score are chosen. Without evidence the later date wins, as in ingest.
-4. A median erases very short days. So where ingest's days fill the range exactly, they stand unless more stored rows
-   agree with the new dates than with them.
+4. A median erases very short days. So where ingest's days fill the range exactly, and none begins at an evident
+   stray, they stand unless more stored rows agree with the new dates than with them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -99,7 +99,7 @@ def _settle(readings: DataFrame, stored: DataFrame) -> DataFrame:
 def _cut_into_days(dated: DataFrame) -> DataFrame:
     """Replace ``day_starts`` by the robust ones, and add ``slack``: how many dates of the range have no day.
 
-    A response is ``disputed`` if they differ from ingest's although those fill the range.
+    A response is ``disputed`` if they differ from ingest's although those fill the range without a stray.
     """
     minutes, valid, smooth = F.col("minutes"), F.col("valid"), F.col("smooth")
 
@@ -117,6 +117,14 @@ def _cut_into_days(dated: DataFrame) -> DataFrame:
     def is_night(each: Column, rank: Column) -> Column:
         return (rank < n_requested - 1) | (2 * each["depth"] > F.get("falls", 0)["depth"])
 
+    def is_stray(start: Column) -> Column:
+        """Whether the clock goes back here from or to an invalid time, or just a little and for one reading."""
+        second_last, last, first, second = (F.get(minutes, start + step) for step in (-2, -1, 0, 1))
+        is_slight = 2 * (last - first) < F.array_max(smooth) - F.array_min(smooth)
+        is_brief = (second_last < first) | (last < second)
+        return (~is_time_of_day(last) | ~is_time_of_day(first) | (is_slight & is_brief)).eqNullSafe(True) & (start > 0)
+
+    rule_fits = (F.size("rule_starts") == n_requested) & ~F.exists("rule_starts", is_stray)
     positions = F.sequence(F.lit(0), F.col("n_times") - 1)
     return (
         dated.withColumnRenamed("day_starts", "rule_starts")
@@ -126,7 +134,7 @@ def _cut_into_days(dated: DataFrame) -> DataFrame:
         .withColumn("falls", computed_once(F.sort_array(falls, asc=False)))
         .withColumn("day_starts", computed_once(F.array_prepend(F.sort_array(F.filter("falls", is_night)["pos"]), 0)))
         .withColumn("slack", n_requested - F.size("day_starts"))
-        .withColumn("disputed", (F.size("rule_starts") == n_requested) & (F.col("rule_starts") != F.col("day_starts")))
+        .withColumn("disputed", rule_fits & (F.col("rule_starts") != F.col("day_starts")))
         .drop("minutes", "valid", "smooth", "falls")
     )
 
