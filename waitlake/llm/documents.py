@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from waitlake.operators.skew import top_per_key
 from waitlake.session import new_work_folder
 
-KEY = "key struct<doc_id: bigint, variant: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
+KEY = f"key {_KEY_TYPE}"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,8 +18,11 @@ def text_bytes() -> Column:
 
 
 def row_key() -> Column:
-    """A join key that is never null and that tells apart different texts under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("variant"))
+    """A join key that is never null and that tells apart different texts under one id.
+
+    It has the very type that it is read back with. Otherwise a join would cast it, and shuffle its rows once more.
+    """
+    return F.struct("doc_id", F.xxhash64(text_bytes())).cast(_KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

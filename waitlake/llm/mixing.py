@@ -22,7 +22,7 @@ from waitlake.operators.skew import hot_group_rows, lookup, number_within, runni
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-_ORIGIN = "origin struct<unnamed: boolean, source: string>"
+_ORIGIN_TYPE = "struct<unnamed: boolean, source: string>"
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _MIN_CELLS = 1 << 16
 
@@ -100,8 +100,7 @@ def golden_step(n_slots: int) -> int:
 
 def _origin() -> Column:
     """The source as a value that is never null and that sorts a null source last."""
-    source = F.col("source").cast("string")
-    return F.struct(source.isNull().alias("unnamed"), source.alias("source")).alias("origin")
+    return F.struct(F.col("source").isNull(), "source").cast(_ORIGIN_TYPE).alias("origin")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def _sizes(docs: DataFrame) -> DataFrame:
             yield block.drop_columns("text").append_column("size", sizes)
 
     texts = docs.select(row_key().alias("key"), _origin(), text_bytes().alias("text"))
-    return texts.mapInArrow(count_words, f"{KEY}, {_ORIGIN}, size long")
+    return texts.mapInArrow(count_words, f"{KEY}, origin {_ORIGIN_TYPE}, size long")
 
 
 def _with_weights(sources: DataFrame, weights: Weights, many: bool) -> DataFrame:
