@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a table of documents with the columns ``doc_id`` and ``text`` (and ``lang`` or ``source`` where they say
+They take a table of documents with an integer ``doc_id`` and a ``text`` (and ``lang`` or ``source`` where they say
 so), and share these rules unless their own docstring adds to them:
 
 - A null text is an empty text. Texts are always processed whole, however long.
