@@ -70,6 +70,32 @@ def test_an_item_that_fills_the_corpus_is_still_found_and_odd_rows_get_results(s
     assert {row[1:] for row in found if not row[1]} == {(False, 0, None, 0, 0.0)}
 
 
+def test_an_item_as_long_as_a_book_is_found_whole_and_by_any_excerpt(spark):
+    book = prose(7, 100_000).split()
+    excerpts = [(first, " ".join(book[first : first + 20])) for first in (0, 246, 374, 50_000, 99_980)]
+    items = frame(spark, TABLES["benchmark"], [(1, " ".join(book)), (2, "la " * 100_000)])
+    docs = documents(spark, [(-2, "la " * 100_000), (-1, " ".join(book)), *excerpts])
+    assert values(find_leaks(docs, items), "doc_id", "item_id", "score", "first_word") == [
+        (-2, 2, 768, 0),
+        (-1, 1, 768, 0),
+        *((first, 1, 40, 0) for first, _ in excerpts),
+    ]
+
+
+def test_an_instruction_that_all_items_share_is_no_leak(spark):
+    instruction = prose(8, 20, "qua ji fo")
+    items = [(number, f"{instruction} {prose(number, 30)}") for number in range(100, 250)]
+    rows = [*((number, between_prose(number, instruction)) for number in range(300, 350)), (1, items[7][1])]
+    leaks = find_leaks(documents(spark, rows), frame(spark, TABLES["benchmark"], items))
+    assert values(leaks, "doc_id", "item_id", "similarity") == [(1, 107, 1.0)]
+
+
+def test_items_that_are_variants_or_copies_of_one_text_are_all_found(spark):
+    items = [(number, f"{ITEM} {number}" if number % 2 else ITEM) for number in range(300)]
+    found = contamination(documents(spark, [(1, between_prose(10, ITEM))]), frame(spark, TABLES["benchmark"], items))
+    assert values(found) == [(1, True, 300, 0, 80, 1.0)]
+
+
 def test_clean_rows_stay_with_all_their_columns(spark, benchmark):
     docs = documents(spark, odd_rows())
     kept = drop_contaminated(docs, benchmark)

@@ -2,7 +2,8 @@
 
 The rare word n-grams of the items are seeds. Passages of the documents are joined to the items with which they share
 a seed, and each such pair is scored by Smith-Waterman alignment. A filter of fixed size keeps the passages without a
-seed out of the join, so the benchmark may have any size, and next to nothing of a clean corpus is shuffled.
+seed out of the join, so the benchmark may have any size, and next to nothing of a clean corpus is shuffled. Equal
+passages are aligned once however many documents hold them, and long items in parts, so no alignment is large.
 
 Words are compared without case and ASCII punctuation. The benchmark has the columns ``item_id`` and ``text``. An item
 that is null or too short to reach ``min_score`` matches nothing, and repeated items count once.
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,13 @@ class LeakRules:
     of at most ``max_seed_chance``, or if it is in the ``rarest_share`` of its item. Rarity is judged from single words
     because an item that has leaked a million times would otherwise have no rare n-gram.
 
-    A passage is a stretch of ``passage_words`` words that holds a seed, with as many words before and after it.
+    An n-gram of more than ``template_items`` different items belongs to their template. It ranks after all others, so
+    it is a seed only where an item has too little of its own to fill its ``rarest_share``. A template at the start or
+    end of an item that could reach ``min_score`` alone, such as an instruction before each question, is not counted as
+    part of the item, provided that the rest can reach that score too and is at least the ``rarest_share``.
+
+    A passage is a stretch of ``passage_words`` words that holds a seed, with as many words before and after it. An item
+    that is longer than a passage is seeded and aligned in parts of that length, which overlap by ``passage_words``.
 
     An equal word scores 2, and a changed, added or missing one -1. An alignment is a leak from ``sure_score``, which
     is 13 words in a row. From ``min_score``, it is one if it has ``min_similarity`` of the score of an exact copy.
@@ -51,6 +59,7 @@ class LeakRules:
     seed_words: int = 3
     max_seed_chance: float = 1e-8
     rarest_share: float = 0.25
+    template_items: int = 100
     passage_words: int = 128
     sure_score: int = 26
     min_score: int = 10
@@ -85,19 +94,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     texts = keyed_texts(docs)
-    items = stored(_seeded_items(benchmark, _word_log_chances(texts), rules))
-    seeds = items.select("item", F.explode("seeds").alias("seed"))
-    passages = stored(_seeded_passages(texts, _seed_filter(seeds), rules).dropDuplicates(["key", "stretch"]))
-
-    hits = passages.select("key", "stretch", F.explode("seeds").alias("seed"))
-    pairs = lookup(hits, seeds, ["seed"]).drop("seed").distinct()
-    pairs = lookup(pairs, items.select("item", "item_words"), ["item"])
-    pairs = pairs.join(never_broadcast(passages.drop("seeds")), ["key", "stretch"])
-
-    aligned = _aligned(pairs)
-    is_similar = (F.col("score") >= rules.min_score) & (F.col("similarity") >= rules.min_similarity)
-    leaks = aligned.where(is_similar | (F.col("score") >= rules.sure_score))
-    best = top_per_key(leaks, ["key", "item"], [F.desc("score"), "first_word", "end_word"], 1, "place")
+    parts = stored(_item_parts(benchmark, rules.passage_words))
+    seeded = stored(_seeded_parts(_with_templates(parts, rules), _word_log_chances(texts), rules))
+    seeds = seeded.select("part", F.explode("seeds").alias("seed"))
+    passages = stored(_seeded_passages(texts, _seed_filter(seeds), rules))
+
+    hits = passages.select("passage", F.explode("seeds").alias("seed")).distinct()
+    pairs = lookup(lookup(hits, seeds, ["seed"]).drop("seed").distinct(), seeded.drop("seeds"), ["part"])
+    pairs = pairs.join(never_broadcast(passages.select("passage", "words").dropDuplicates(["passage"])), "passage")
+
+    aligned = _aligned(pairs).where(F.col("score") >= min(rules.min_score, rules.sure_score))
+    aligned = lookup(aligned, parts.drop("part_words"), ["part"])
+    aligned = aligned.withColumn("similarity", F.col("score") / (MATCH * F.expr("item_length - n_trimmed")))
+    leaking = aligned.where((F.col("similarity") >= rules.min_similarity) | (F.col("score") >= rules.sure_score))
+
+    leaks = lookup(passages.select("passage", "key", "offset"), leaking, ["passage"])
+    leaks = leaks.withColumns({"first_word": F.expr("offset + start"), "end_word": F.expr("offset + end")})
+    best = top_per_key(leaks, ["key", "item"], [F.desc("score"), "first_word", "end_word", "matches"], 1, "place")
     return best.select(
         "key", F.col("item.doc_id").alias("item_id"), "score", "similarity", "matches", "first_word", "end_word"
     )
@@ -114,27 +127,80 @@ def _word_log_chances(texts: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum()).astype(np.float32)
 
 
-def _seeded_items(benchmark: DataFrame, log_chances: np.ndarray, rules: LeakRules) -> DataFrame:
-    """Each ``item`` with the hashes of its words and of its ``seeds``."""
+def _digests(word_runs: list[bytes]) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, word_runs), pa.binary())
 
-    def seeds_of(words: np.ndarray) -> np.ndarray:
-        if len(words) < rules.seed_words:
-            return np.zeros(0, np.int64)
-        chances = np.convolve(log_chances[buckets_of(words, _FREQUENCY_BITS)], np.ones(rules.seed_words), "valid")
-        limit = max(math.log(rules.max_seed_chance), np.quantile(chances, rules.rarest_share, method="higher"))
-        return np.unique(ngram_hashes(words, np.flatnonzero(chances <= limit), rules.seed_words)).view(np.int64)
 
-    def seed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_parts(benchmark: DataFrame, overlap: int) -> DataFrame:
+    """The parts of each ``item``: the hashes of their words, a digest of those as ``part``, and the ``item_length``."""
+
+    def part_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words = Words.of(block["text"], WITHOUT_PUNCTUATION)
-            items = np.split(words.folded_hashes(), words.offsets[1:-1])
-            seeds = pa.array([seeds_of(item) for item in items], pa.list_(pa.int64()))
-            item_words = [item.tobytes() for item in items]
-            yield pa.record_batch({"key": block["key"], "item_words": item_words, "seeds": seeds})
+            words, owners, parts = Words.of(block["text"], WITHOUT_PUNCTUATION), [], []
+            for owner, item in enumerate(np.split(words.folded_hashes(), words.offsets[1:-1])):
+                for first in range(0, max(len(item) - overlap, 1), 2 * overlap):
+                    owners.append(owner)
+                    parts.append(item[first : first + 3 * overlap].tobytes())
+            columns = [block["key"].take(owners), words.per_text[owners], _digests(parts), parts]
+            yield pa.record_batch(columns, ["key", "item_length", "part", "part_words"])
 
     texts = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    items = texts.mapInArrow(seed_blocks, f"{KEY}, item_words binary, seeds array<long>")
-    return items.withColumnRenamed("key", "item")
+    parts = texts.mapInArrow(part_blocks, f"{KEY}, item_length long, part binary, part_words binary")
+    return parts.where("item_length > 0").withColumnRenamed("key", "item")
+
+
+def _ngrams(words: np.ndarray, n: int) -> np.ndarray:
+    return ngram_hashes(words, np.arange(len(words) - n + 1), n).view(np.int64)
+
+
+def _with_templates(parts: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each distinct ``part`` with its words and, as ``template``, those of its n-grams that very many parts have."""
+
+    @F.arrow_udf("array<long>")
+    def distinct_ngrams(some: pa.Array) -> pa.Array:
+        found = (np.unique(_ngrams(np.frombuffer(part, np.uint64), rules.seed_words)) for part in byte_strings(some))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    distinct = parts.select("part", "part_words").dropDuplicates(["part"])
+    ngrams = distinct.select("part", F.explode(distinct_ngrams("part_words")).alias("ngram"))
+    shared = ngrams.groupBy("ngram").count().where(F.col("count") > rules.template_items)
+    templates = lookup(ngrams, shared, ["ngram"]).groupBy("part").agg(F.collect_list("ngram").alias("template"))
+    return distinct.join(never_broadcast(templates), "part", "left")
+
+
+def _own_span(in_template: np.ndarray, rules: LeakRules) -> slice:
+    """The n-grams of a part that lie clear of a template at its start and end."""
+    n_ngrams, overhang, shortest = len(in_template), rules.seed_words - 1, rules.min_score / MATCH
+    runs = int(in_template.argmin()), int(in_template[::-1].argmin())
+    head, tail = (run + overhang if run and run + overhang >= shortest else 0 for run in runs)
+    n_words = n_ngrams + overhang
+    enough = n_words - head - tail >= max(shortest, rules.seed_words, rules.rarest_share * n_words)
+    return slice(head, n_ngrams - tail) if enough else slice(0, n_ngrams)
+
+
+def _seeded_parts(parts: DataFrame, log_chances: np.ndarray, rules: LeakRules) -> DataFrame:
+    """Each ``part`` with its ``seeds``, and with the words that are left when ``n_trimmed`` of a template are gone."""
+
+    def seeded(words: np.ndarray, template: list[int] | None) -> tuple[bytes, int, np.ndarray]:
+        ngrams = _ngrams(words, rules.seed_words)
+        if not len(ngrams):
+            return b"", 0, ngrams
+        in_template = np.isin(ngrams, np.array(template or [], np.int64))
+        span = _own_span(in_template, rules)
+        own = words[span.start : span.stop + rules.seed_words - 1]
+        chances = np.convolve(log_chances[buckets_of(own, _FREQUENCY_BITS)], np.ones(rules.seed_words), "valid")
+        chances += in_template[span] * (1 - chances.min())
+        limit = max(math.log(rules.max_seed_chance), np.quantile(chances, rules.rarest_share, method="higher"))
+        return own.tobytes(), len(words) - len(own), np.unique(ngrams[span][chances <= limit])
+
+    def seed_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = (np.frombuffer(part, np.uint64) for part in byte_strings(batch["part_words"]))
+            own, n_trimmed, seeds = zip(*map(seeded, words, batch["template"].to_pylist()))
+            columns = [batch["part"], pa.array(own), pa.array(n_trimmed), pa.array(seeds, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, ["part", "part_words", "n_trimmed", "seeds"])
+
+    return parts.mapInArrow(seed_batches, "part binary, part_words binary, n_trimmed long, seeds array<long>")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -158,7 +224,7 @@ def _may_be_seeds(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 
 def _seeded_passages(texts: DataFrame, bloom: np.ndarray, rules: LeakRules) -> DataFrame:
-    """Each ``stretch`` of a text that may hold ``seeds``, with the ``words`` of its passage, from word ``offset``."""
+    """Per stretch that may hold ``seeds``: the ``words`` around it from ``offset``, and their digest ``passage``."""
     width = rules.passage_words
 
     def passage_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,17 +240,18 @@ def _seeded_passages(texts: DataFrame, bloom: np.ndarray, rules: LeakRules) -> D
             offsets = (stretch - 1).clip(min=0) * width
             begins = words.offsets[text] + offsets
             ends = np.minimum(words.offsets[text] + (stretch + 2) * width, words.offsets[text + 1])
+            passages = [hashes[begin:end].tobytes() for begin, end in zip(begins, ends)]
             yield pa.record_batch(
                 {
                     "key": block["key"].take(text),
-                    "stretch": stretch,
                     "offset": offsets,
-                    "words": pa.array([hashes[begin:end].tobytes() for begin, end in zip(begins, ends)], pa.binary()),
+                    "passage": _digests(passages),
+                    "words": pa.array(passages, pa.binary()),
                     "seeds": pa.ListArray.from_arrays(np.append(firsts, len(hits)), ngrams[hits].view(np.int64)),
                 }
             )
 
-    return texts.mapInArrow(passage_blocks, f"{KEY}, stretch long, offset long, words binary, seeds array<long>")
+    return texts.mapInArrow(passage_blocks, f"{KEY}, offset long, passage binary, words binary, seeds array<long>")
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
@@ -197,14 +264,5 @@ def _aligned(pairs: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(field) for field in zip(*found)], Alignment._fields)
 
     # Marked so that Spark does not run it once for a filter and again for the result.
-    aligned = pairs.withColumn("found", align.asNondeterministic()("item_words", "words"))
-    item_length = F.octet_length("item_words") / 8
-    return aligned.select(
-        "key",
-        "item",
-        "found.score",
-        (F.col("found.score") / (MATCH * item_length)).alias("similarity"),
-        "found.matches",
-        (F.col("offset") + F.col("found.start")).alias("first_word"),
-        (F.col("offset") + F.col("found.end")).alias("end_word"),
-    )
+    aligned = pairs.withColumn("found", align.asNondeterministic()("part_words", "words"))
+    return aligned.select("passage", "part", "n_trimmed", "found.*")
