@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, values
 from waitlake.llm.revisits import resolve_revisits
-from waitlake.llm.warc import canonical_url, read_warc
+from waitlake.llm.warc import canonical_url, field, read_warc, split_records
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
@@ -64,7 +64,28 @@ def test_records_come_back_from_plain_and_compressed_files(spark, tmp_path):
     (tmp_path / "two.warc").write_bytes(b"".join(records[90:]) + b"WARC/1.1\r\ncut off")
     (tmp_path / "notes.txt").write_text("no archive")
     expected = [each.removesuffix(b"\r\n\r\n") for each in records] + [b"WARC/1.1\r\ncut off"]
-    assert [each for (each,) in values(read_warc(spark, str(tmp_path)))] == sorted(expected)
+    assert [each for (each,) in values(read_warc(spark, str(tmp_path)), "record")] == sorted(expected)
+
+
+def test_damaged_gzip_members_are_reported_and_cost_no_other_record(spark, tmp_path):
+    noise = random.Random(0).randbytes
+    records = [full(f"f{n}", "a", n, [], payload=noise(50_000) + b"\x1f\x8b\x08") for n in range(8)]
+    members = [bytearray(gzip.compress(each)) for each in records]
+    members[1][0] ^= 1
+    members[3][30_000] ^= 1
+    del members[5][20_000:]
+    del members[7][-4:]
+    (tmp_path / "damaged.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").write_bytes(b"")
+    (tmp_path / "junk.warc.gz").write_bytes(b"no gzip")
+    (tmp_path / "zeros.warc").write_bytes(bytes(5 << 20))
+
+    found = read_warc(spark, str(tmp_path))
+    intact = split_records(found).where("intact").select(field("warc_head", "WARC-Record-ID"))
+    assert sorted(name for (name,) in intact.collect()) == ["f0", "f2", "f4", "f6"]
+    assert values(found.where("record IS NULL"), "file") == [("damaged.warc.gz",)] * 4 + [("junk.warc.gz",)]
+    sizes = [len(each) for (each,) in values(found.where("file = 'zeros.warc'"), "record")]
+    assert sum(sizes) == 5 << 20 and max(sizes) <= 2 << 20
 
 
 def test_outcomes(spark):

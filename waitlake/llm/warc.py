@@ -3,12 +3,13 @@
 import io
 import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlake.llm.blocks import BLOCK_BYTES
+from waitlake.llm.gzip_members import readable_stretches
 from waitlake.sources import files
 
 LINE_END = "\r\n"
@@ -17,40 +18,53 @@ BLANK_LINE = LINE_END * 2
 _URL = r"(?is)\Ahttps?://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that say where a visitor came from, and not what was asked for.
 _TRACKING_PARAMETER = r"(?i)\A(utm_\w*|gclid|fbclid)(=|\z)"
-_RECORDS_AT_ONCE = 64
+_MAX_HEAD_BYTES = 1 << 20
+_FILE_BUFFER_BYTES = 1 << 20
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """A binary ``record`` for each record of the ``.warc`` and ``.warc.gz`` files below ``folder``.
+    """The ``file`` and the bytes of each ``record`` of the ``.warc`` and ``.warc.gz`` files below ``folder``.
 
-    Tasks stream the files, so their size does not matter. Bytes that are no whole record give a row too, which
-    ``split_records`` marks as not intact. A damaged gzip stream fails the read.
+    Tasks stream the files, so their size does not matter. Bytes that are no whole record give a row too, and each run
+    of damaged or cut gzip members gives a null one; ``split_records`` marks both as not intact. Reading goes on with
+    the next sound member.
     """
     file_system, base = files.task_file_system(spark, folder)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with io.BufferedReader(file_system.open_input_stream(base + path)) as stream:
-                records = _records_in(stream)
-                while some := list(islice(records, _RECORDS_AT_ONCE)):
-                    yield pa.record_batch({"record": some})
+            with io.BufferedReader(file_system.open_input_file(base + path), _FILE_BUFFER_BYTES) as file:
+                for stream in readable_stretches(file) if path.endswith(".gz") else [file]:
+                    for some in _in_blocks(_records_in(stream)) if stream else [[None]]:
+                        yield pa.record_batch({"file": [path[1:]] * len(some), "record": pa.array(some, pa.binary())})
 
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     below_folder = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 1))
-    return reader.load(folder).select(below_folder.alias("path")).mapInArrow(read_files, "record binary")
+    return reader.load(folder).select(below_folder.alias("path")).mapInArrow(read_files, "file string, record binary")
 
 
 def _records_in(stream: io.BufferedReader) -> Iterator[bytes]:
-    head = b""
-    for line in stream:
-        if line.strip():
+    head = bytearray()
+    while line := stream.readline(_MAX_HEAD_BYTES):
+        if line.strip() and len(head) < _MAX_HEAD_BYTES:
             head += line
         elif head:
             length = re.search(rb"(?im)^Content-Length:[ \t]*(\d{1,9})\b", head)
-            yield head + line + stream.read(int(length[1]) if length else 0)
-            head = b""
+            yield bytes(head) + line + stream.read(int(length[1]) if length else 0)
+            head = bytearray()
     if head:
-        yield head
+        yield bytes(head)
+
+
+def _in_blocks(records: Iterable[bytes]) -> Iterator[list[bytes]]:
+    block, size = [], 0
+    for record in records:
+        block.append(record)
+        if (size := size + len(record)) >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def split_records(records: DataFrame) -> DataFrame:
