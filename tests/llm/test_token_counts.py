@@ -1,5 +1,7 @@
 import math
 import os
+import random
+import struct
 
 import pyarrow as pa
 import pytest
@@ -55,6 +57,35 @@ def test_odd_rows_match_brute_force_whatever_the_size_of_the_trie(spark, trie_by
     assert values(counts, "doc_id", "n_tokens", "log_prob") == ordered(expected)
 
 
+def unigram_model_file(scores: dict[str, float]) -> bytes:
+    """A SentencePiece unigram model of made-up pieces that falls back on bytes and keeps white space."""
+
+    def message(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return message(1, message(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    unigram_with_byte_fallback, keeping_white_space = b"\x18\x01\x98\x02\x01", b"\x20\x00"
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [piece(text.replace(" ", "\N{LOWER ONE EIGHTH BLOCK}"), score, normal) for text, score in scores.items()]
+    return b"".join(pieces) + message(2, unigram_with_byte_fallback) + message(3, keeping_white_space)
+
+
+def test_counts_under_a_unigram_model_file_are_those_of_its_own_encoder(spark, tmp_path):
+    draw, sample = random.Random(0), prose(0, 400)
+    pieces = sorted({sample[first : first + draw.randint(1, 6)] for first in range(len(sample))} | set(sample))
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model_file({piece: -draw.uniform(2, 12) for piece in pieces}))
+    rows = [*odd_rows(), *((number, prose(number, 200)) for number in range(30))]
+    encoder = sentencepiece.SentencePieceProcessor(str(path))
+    expected = [(doc_id, len(encoder.encode(text or ""))) for doc_id, text, *_ in rows if doc_id != 1007]
+    counts = count_tokens(documents(spark, rows), UnigramModel.from_sentencepiece(str(path)))
+    # The encoder adds in single precision, which is too coarse to find the best path through the longest text.
+    assert values(counts.where("doc_id IS DISTINCT FROM 1007"), "doc_id", "n_tokens") == ordered(expected)
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), MODEL).collect() == []
 
