@@ -19,7 +19,8 @@ from waitlake.plans.backfill import backfill, update_open_dates
 from waitlake.plans.ingest import MergeOptions, ingest
 from waitlake.plans.maintenance import archive_superseded, rebuild_unreadable_days
 from waitlake.plans.nightly import run_nightly
-from waitlake.sources import files, partitions
+from waitlake.plans.refresh import refresh_store_list
+from waitlake.sources import files, partitions, storage
 from waitlake.sources.lake import Lake
 
 
@@ -103,6 +104,45 @@ def test_an_ingest_that_stops_inside_the_swap_loses_nothing(spark, lake, moment)
     assert lake.daily.finished_days() == [day(1), day(2)]
 
 
+def replace_and_stop(table: storage.Snapshot, rows) -> None:
+    """Stop a replacement when the old files are gone and the new ones are not yet in place."""
+
+    def delete_and_stop(*_):
+        shutil.rmtree(table.folder, ignore_errors=True)
+        raise Stop
+
+    with patch.object(storage, "replacing_partitions", delete_and_stop), pytest.raises(Stop):
+        table.replace(rows)
+
+
+def test_a_snapshot_survives_stops_inside_the_swap_and_inside_its_recovery(spark, tmp_path):
+    table = storage.Snapshot(spark, str(tmp_path / "totals"), "id BIGINT")
+    table.replace(spark.range(1))
+    replace_and_stop(table, spark.range(2))
+    replace_and_stop(table, spark.range(3))
+    assert table.exists()
+    assert values(table.read()) == [(0,), (1,)]
+    table.replace(table.read().selectExpr("id + 10 AS id"))
+    table.replace(spark.range(0))
+    assert values(table.read()) == values(spark.read.parquet(table.folder)) == [(10,), (11,)]
+
+
+def test_jobs_with_nothing_new_still_finish_a_stopped_swap_of_their_csv_file(spark, lake):
+    fill(lake, [1])
+    lake.open_dates.replace(frame(spark, "open_dates", [(1, day(2))]))
+    replace_and_stop(lake.open_dates, frame(spark, "open_dates", [(1, day(1))]))
+    assert values(update_open_dates(lake, frame(spark, "open_dates", [(1, day(5))]))) == [(1, day(1), "kept")]
+
+    replace_and_stop(lake.stores, frame(spark, "stores", [(2, "new", "north", None)]))
+    assert values(lake.store_list()) == [(2, "new", "north", None)]
+    listing = json.dumps({"stores": [{"id": 2, "name": "new", "region": "north"}]})
+    regions = frame(spark, "region_payloads", [(1, datetime(2024, 3, 4), 200, '{"regions": ["north"]}')])
+    stores = frame(spark, "store_payloads", [(1, 1, "north", 200, listing)])
+    assert refresh_store_list(lake, regions, stores).outcome == "unchanged"
+    for table, line in [(lake.open_dates, "1,2024-03-01"), (lake.stores, "2,new,north,")]:
+        assert [Path(path).read_text(encoding="utf-8").splitlines()[1:] for path in files_in(table.folder)] == [[line]]
+
+
 def test_a_partial_day_folder_is_converted_again(spark, lake, tmp_path):
     legacy_files = [(f"{day(number)}/n_{store}_a.csv", "time\n10:00") for store in (1, 2) for number in (1, 2)]
     other = Lake(spark, str(tmp_path / "other"))

@@ -102,4 +102,6 @@ def update_open_dates(lake: Lake, candidates: DataFrame) -> DataFrame:
     merged = materialize(lower_open_dates(lake.known_open_dates(), candidates))
     if not merged.where(F.col("change") != "kept").isEmpty():
         lake.open_dates.replace(merged)
+    else:
+        lake.open_dates.finish_stopped_write()
     return merged

@@ -40,6 +40,7 @@ def refresh_store_list(
     With ``allow_partial``, the stores of a region whose request failed vanish from the list. All such regions go to
     the lake's table ``failed_regions``. An old list that is missing or unreadable counts as different.
     """
+    lake.stores.finish_stopped_write()
     regions, stores = catalog.latest_refresh(region_payloads, store_payloads)
     snapshot = materialize(catalog.as_store_list(catalog.store_records(regions, stores)))
     failed = materialize(catalog.failed_regions(regions, stores).select(*lake.failed_regions.columns))

@@ -1,10 +1,7 @@
 """A partitioned Parquet table whose writes can be stopped at any moment without losing a partition.
 
-Spark replaces a partition by deleting it and then renaming the new one into place, and a stop in between loses both.
-So a write first stages its partitions in ``_pending`` and marks them as ready. New partitions are then moved in, and
-those that replace others are copied in by Spark's overwrite, so that the staged ones stay whole until the end. Until
-then readers use whichever copy is complete, and the next job finishes a stopped write. A table takes one writer at a
-time.
+Once a stage is ready, its new partitions are moved in. Those that replace others are copied in by Spark's overwrite,
+so that the staged ones stay whole until the end. Until then readers use whichever copy is complete.
 """
 
 from collections import defaultdict
@@ -13,19 +10,19 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from waitlake.sources import files
-from waitlake.sources.storage import Table, replacing_partitions
+from waitlake.sources.storage import StagedTable, replacing_partitions
 from waitlake.sources.tables import no_rows
 
 # Names of empty files that serve as marks.
-_READY, _FINISHED, _REPLACES, _COMPLETE = "_ready", "_finished", "_replaces", "_complete-"
+_REPLACES, _COMPLETE = "_replaces", "_complete-"
 _MARKS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
-class PartitionedTable(Table):
+class PartitionedTable(StagedTable):
     """Partitions are named by their value of ``column`` as text, which must need no escaping in a path."""
 
     column: str
@@ -64,23 +61,8 @@ class PartitionedTable(Table):
         scans = [reader.option("basePath", base).parquet(*paths).select(*columns) for base, paths in by_base.items()]
         return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, self.schema)
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions for which ``rows`` has a row. ``rows`` may be read from the table itself."""
-        stage = files.OwnFolder(self.spark, f"{self.path}/_pending")
-        try:
-            rows.select(*self.columns).write.mode("append").partitionBy(self.column).parquet(stage.path)
-        except Exception:
-            stage.remove()
-            raise
-        self.finish_stopped_write()
-        self._mark_ready(stage.path)
-        self._publish(stage.path)
-        stage.remove()
-
-    def finish_stopped_write(self) -> None:
-        """Finish a write that was stopped after it was ready. Only the table's writer may call this."""
-        for stopped in self._ready_stages():
-            self._publish(stopped)
+    def _stage_writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.columns).write.partitionBy(self.column)
 
     def _mark_ready(self, stage: str) -> None:
         existing = self._values_in(self.path)
@@ -92,10 +74,9 @@ class PartitionedTable(Table):
 
         with ThreadPoolExecutor(_MARKS_AT_ONCE) as pool:
             list(pool.map(mark, self._values_in(stage)))
-        files.touch(self.spark, f"{stage}/{_READY}")
+        super()._mark_ready(stage)
 
-    def _publish(self, stage: str) -> None:
-        """Bring a stage's partitions into the table. After a stop at any point, this can simply be done again."""
+    def _swap_in(self, stage: str) -> None:
         replacing = {}
         for value in self._values_in(stage):
             staged = f"{stage}/{self.column}={value}"
@@ -108,16 +89,11 @@ class PartitionedTable(Table):
             replacing_partitions(rows, self.column).parquet(self.path)
             for value in replacing:
                 self._mark_complete(self.folder(value))
-        files.move(self.spark, f"{stage}/{_READY}", f"{stage}/{_FINISHED}")
 
     def _values_in(self, base: str) -> set[str]:
         prefix = f"{self.column}="
         return {name.removeprefix(prefix) for name in files.child_names(self.spark, base) if name.startswith(prefix)}
 
-    def _ready_stages(self) -> list[str]:
-        stages = (f"{self.path}/_pending/{name}" for name in files.child_names(self.spark, f"{self.path}/_pending"))
-        return [stage for stage in stages if files.exists(self.spark, f"{stage}/{_READY}")]
-
     def _file_counts(self, folders: list[str]) -> tuple[int, int | None]:
         """The number of data files that are there, and the number that the mark of a finished write gives."""
         names = {name for folder in folders for name in files.child_names(self.spark, folder)}

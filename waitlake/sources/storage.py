@@ -1,12 +1,13 @@
 """Tables that the jobs write.
 
-Every replacement goes through Spark's dynamic partition overwrite. New files are staged in a hidden folder and take
-a partition's place only once all tasks have succeeded. So a job may read the table it writes, a job that dies while
-writing leaves the old rows in place, and nothing outside the written partitions is touched. Each table must have
-one writer at a time. Tables that cannot be made again from the source use the safer writes of ``partitions``.
+Every replacement goes through Spark's dynamic partition overwrite, so nothing outside the written partitions is
+touched. Spark deletes a partition and then renames the new one into place, and a stop in between would lose both. So
+a write first stages its rows in ``_pending`` and marks them as ready. Readers use that copy until the swap is done,
+and the next writer finishes a stopped one. A job may read the table it writes. A table takes one writer at a time.
 """
 
 import logging
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +23,10 @@ from waitlake.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
+# Names of the empty files that mark a stage.
+_READY, _FINISHED = "_ready", "_finished"
+_EDITION = "edition=current"
+
 # Standard CSV that keeps text exactly: doubled quotes, no trimming.
 _CSV_FORMAT = {
     "header": True,
@@ -54,26 +59,94 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
 
-class Snapshot(Table):
+class StagedTable(Table, ABC):
+    """A table whose writes can be stopped at any moment without losing rows."""
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace exactly the partitions for which ``rows`` has a row. ``rows`` may be read from the table itself."""
+        stage = files.OwnFolder(self.spark, f"{self.path}/_pending")
+        try:
+            self._stage_writer(rows).mode("append").parquet(stage.path)
+        except Exception:
+            stage.remove()
+            raise
+        self.finish_stopped_write()
+        self._mark_ready(stage.path)
+        self._publish(stage.path)
+        stage.remove()
+
+    def finish_stopped_write(self) -> None:
+        """Finish a write that was stopped after it was ready. Only the table's writer may call this."""
+        for stopped in self._ready_stages():
+            self._publish(stopped)
+
+    @abstractmethod
+    def _stage_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of ``rows`` in the table's partitions."""
+
+    @abstractmethod
+    def _swap_in(self, stage: str) -> None:
+        """Bring a stage's partitions into the table. After a stop at any point, this can simply be done again."""
+
+    def _mark_ready(self, stage: str) -> None:
+        files.touch(self.spark, f"{stage}/{_READY}")
+
+    def _publish(self, stage: str) -> None:
+        self._swap_in(stage)
+        files.move(self.spark, f"{stage}/{_READY}", f"{stage}/{_FINISHED}")
+
+    def _ready_stages(self) -> list[str]:
+        stages = (f"{self.path}/_pending/{name}" for name in files.child_names(self.spark, f"{self.path}/_pending"))
+        return [stage for stage in stages if files.exists(self.spark, f"{stage}/{_READY}")]
+
+
+class Snapshot(StagedTable):
     """A Parquet table that is replaced as a whole. Its files lie in the single partition ``edition=current``."""
 
     @property
     def folder(self) -> str:
-        return f"{self.path}/edition=current"
+        return f"{self.path}/{_EDITION}"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.folder)
+        return files.exists(self.spark, self.folder) or self._staged_rows(self._ready_stages()) is not None
 
     def read(self) -> DataFrame:
-        """The rows; none if the table was never written."""
-        if not self.exists():
+        """The rows of the last write that got as far as being ready."""
+        staged = self._staged_rows(self._ready_stages())
+        return self._read_edition() if staged is None else staged
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table. No rows means no change, so an empty input can never wipe it.
+
+        The first write has nothing to lose, and is not staged.
+        """
+        if self.exists():
+            self.write(rows)
+        else:
+            self._write_edition(rows)
+
+    def _read_edition(self) -> DataFrame:
+        """No rows if the table was never written."""
+        if not files.exists(self.spark, self.folder):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table. No rows means no change, so an empty input can never wipe it."""
+    def _write_edition(self, rows: DataFrame) -> None:
         replacing_partitions(self._as_edition(rows), "edition").parquet(self.path)
 
+    def _stage_writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._as_edition(rows).write.partitionBy("edition")
+
+    def _swap_in(self, stage: str) -> None:
+        if (rows := self._staged_rows([stage])) is not None:
+            self._write_edition(rows)
+
+    def _staged_rows(self, stages: list[str]) -> DataFrame | None:
+        for stage in stages:
+            if files.exists(self.spark, f"{stage}/{_EDITION}"):
+                return self.spark.read.schema(self.schema).parquet(f"{stage}/{_EDITION}")
+        return None
+
     def _as_edition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, F.lit("current").alias("edition"))
 
@@ -82,15 +155,10 @@ class CsvSnapshot(Snapshot):
     """A table keyed by ``store_id``, kept as CSV that spreadsheets open correctly.
 
     A small table is one file. A large one is several, each with a byte-order mark and the header, whose names are
-    in ``store_id`` order like their rows. Empty text reads back as null.
+    in ``store_id`` order like their rows. Empty text reads back as null. To ``read`` a missing or malformed file is an
+    error.
     """
 
-    def read(self) -> DataFrame:
-        """The rows. A missing or malformed file is an error."""
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.path}. Import or refresh it first.")
-        return read_csv(self.spark, self.folder, self.schema, lineSep="\n")
-
     def read_or_empty(self) -> DataFrame:
         """The rows, read once and now; none if the table is missing or any of it is damaged or malformed."""
         if self.exists():
@@ -102,22 +170,27 @@ class CsvSnapshot(Snapshot):
                 log.warning("The table at %s cannot be read and counts as empty.", self.path)
         return no_rows(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        ordered = self._as_edition(rows).repartitionByRange("store_id").sortWithinPartitions("edition", "store_id")
-        self._write(replacing_partitions(self._marked(ordered), "edition"), self.path)
-
     def create(self, rows: DataFrame) -> None:
         """Like ``replace``, but a table that does not exist yet is made even without rows, as a bare header."""
         self.replace(rows)
         if not self.exists():
-            self._write(self._marked(no_rows(self.spark, self.schema)).write, self.folder)
+            self._write_csv(self._marked(no_rows(self.spark, self.schema)).write, self.folder)
+
+    def _read_edition(self) -> DataFrame:
+        if not files.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"There is no table at {self.path}. Import or refresh it first.")
+        return read_csv(self.spark, self.folder, self.schema, lineSep="\n")
+
+    def _write_edition(self, rows: DataFrame) -> None:
+        ordered = self._as_edition(rows).repartitionByRange("store_id").sortWithinPartitions("edition", "store_id")
+        self._write_csv(replacing_partitions(self._marked(ordered), "edition"), self.path)
 
     @staticmethod
     def _marked(rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed("store_id", f"{BYTE_ORDER_MARK}store_id")
 
     @staticmethod
-    def _write(writer: DataFrameWriter, path: str) -> None:
+    def _write_csv(writer: DataFrameWriter, path: str) -> None:
         writer.options(**_CSV_FORMAT).csv(path, lineSep="\n", emptyValue="")
 
 
