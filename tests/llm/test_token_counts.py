@@ -40,6 +40,13 @@ def test_a_shared_trie_gives_what_each_text_would_get_alone(texts):
     assert [row[1:] for row in counted(texts)] == [best_segmentation(text.encode(), MODEL) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.text("ab éx", max_size=40), st.integers(1, 8))
+def test_a_long_pre_token_scores_alike_in_sections_of_any_length(text, trie_bytes):
+    [found] = count_block(pa.array([text], pa.binary()), PIECES, trie_bytes).to_pylist()
+    assert (found["n_tokens"], found["log_prob"]) == best_segmentation(text.encode(), MODEL)
+
+
 def test_a_prefix_is_scored_once():
     scores, _ = PreTokenTrie(pre_tokens(pa.array([b"abab abaa abab ab"]), PIECES).distinct).forward_scores(PIECES)
     assert len(scores) == 1 + len(" abab") + len("a")

@@ -27,6 +27,8 @@ TRIE_BYTES = 1 << 20
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _FALLBACK_PENALTY = 10.0
+_MAX_DEPTH = 32 << 10
+_AT_ROOT = np.zeros((2, 1))
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,7 @@ class PieceIndex:
         state_of = dict(zip(endings, count()))
         self.edges = np.array([state_of[ending[1:]] << 8 | ending[0] for ending in endings[1:]])
         self.log_probs = np.array([model.log_probs.get(ending, -np.inf) for ending in endings])
+        self.longest = len(endings[-1])
         self.joins = np.zeros(1 << 16, bool)
         self.joins[[ending[0] << 8 | ending[1] for ending in endings if len(ending) > 1]] = True
 
@@ -106,18 +109,22 @@ class PreTokenTrie:
         self.last_byte = by_level[adds_node[by_level]]
         self.level = depth[self.last_byte]
 
-    def forward_scores(self, pieces: PieceIndex) -> tuple[np.ndarray, np.ndarray]:
-        """Per node: the log probability of its prefix's best segmentation, and the number of tokens in that."""
+    def forward_scores(self, pieces: PieceIndex, known: np.ndarray = _AT_ROOT) -> np.ndarray:
+        """A column per node: the log probability of its prefix's best segmentation, and the number of tokens in that.
+
+        For a trie of one path, the first columns may be ``known`` already.
+        """
         nodes, ancestors, log_probs = self._last_pieces(pieces)
         first_piece = np.searchsorted(nodes, np.arange(len(self.level) + 2))
         level_starts = 1 + np.flatnonzero(np.diff(self.level, prepend=-1, append=-1))
         # Complex numbers are ordered by their real part first, so of equally probable paths the shorter one wins.
         best, steps = np.zeros(len(self.level) + 1, complex), log_probs - 1j
-        for start, end in pairwise(level_starts):
+        best[: known.shape[1]] = known[0] - 1j * known[1]
+        for start, end in pairwise(level_starts[known.shape[1] - 1 :].tolist()):
             low, high = first_piece[start], first_piece[end]
             paths = best[ancestors[low:high]] + steps[low:high]
             best[start:end] = np.maximum.reduceat(paths, first_piece[start:end] - low)
-        return best.real, -best.imag
+        return np.array([best.real, -best.imag])
 
     def _last_pieces(self, pieces: PieceIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each piece with which a prefix can end, in order of nodes: the node, the one before it, and its score."""
@@ -145,13 +152,32 @@ def pre_tokens(texts: pa.Array, pieces: PieceIndex) -> Words:
     return Words.from_offsets(values, offsets, np.searchsorted(offsets, text_offsets))
 
 
+def _score_in_sections(pre_token: bytes, pieces: PieceIndex, depth: int) -> np.ndarray:
+    """Follow a long path ``depth`` bytes at a time, keeping only the scores that a later piece can start from."""
+    known = _AT_ROOT
+    for first in range(0, len(pre_token), depth):
+        section = pre_token[first + 1 - known.shape[1] : first + depth]
+        known = PreTokenTrie(pa.array([section])).forward_scores(pieces, known)[:, -pieces.longest :]
+    return known[:, -1]
+
+
+def _terminal_scores(distinct: pa.Array, pieces: PieceIndex, trie_bytes: int) -> np.ndarray:
+    """The forward scores at the end of each pre-token."""
+    depth, scores = min(trie_bytes, _MAX_DEPTH), np.zeros((2, len(distinct)))
+    is_long = pc.binary_length(distinct).to_numpy() > depth
+    short = np.flatnonzero(~is_long)
+    for some in text_blocks([pa.record_batch({"text": distinct.take(short), "place": short})], trie_bytes):
+        trie = PreTokenTrie(some["text"])
+        scores[:, some["place"].to_numpy()] = trie.forward_scores(pieces)[:, trie.terminals]
+    for place in np.flatnonzero(is_long):
+        scores[:, place] = _score_in_sections(distinct[place].as_py(), pieces, depth)
+    return scores
+
+
 def count_block(texts: pa.Array, pieces: PieceIndex, trie_bytes: int = TRIE_BYTES) -> pa.StructArray:
     """The pre-tokens, tokens and log probability of each text. One trie holds about ``trie_bytes`` of pre-tokens."""
-    words, at_terminals = pre_tokens(texts, pieces), [np.zeros((2, 0))]
-    for some in text_blocks([pa.record_batch({"text": words.distinct})], trie_bytes):
-        trie = PreTokenTrie(some["text"])
-        at_terminals.append(np.array(trie.forward_scores(pieces))[:, trie.terminals])
-    log_prob, n_tokens = map(words.sum_per_text, np.hstack(at_terminals))
+    words = pre_tokens(texts, pieces)
+    log_prob, n_tokens = map(words.sum_per_text, _terminal_scores(words.distinct, pieces, trie_bytes))
     columns = [words.per_text, n_tokens.astype(np.int64), log_prob]
     return pa.StructArray.from_arrays(columns, ["n_pre_tokens", "n_tokens", "log_prob"])
 
