@@ -8,7 +8,7 @@ import xxhash
 from tests.builders import frame, values
 from tests.llm.corpora import documents, odd_rows, ordered, prose, sample_rows
 from waitlake.llm.blocks import buckets_of, ngram_hashes
-from waitlake.llm.importance import fit_log_ratios, labelled_target, resample
+from waitlake.llm.importance import fit_log_ratios, keep_resampled, labelled_target, resample
 from waitlake.llm.queries import load, quality_selection
 
 
@@ -46,6 +46,13 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert sum(doc_id % 2 for doc_id in drawn) == pytest.approx(750, abs=50)
 
 
+def test_selected_documents_come_back_whole_and_once(spark):
+    docs = documents(spark, odd_rows())
+    kept = keep_resampled(docs, np.zeros(256), k=100)
+    assert kept.columns == docs.columns
+    assert values(kept, "doc_id", "text") == ordered({row[:2] for row in odd_rows() if (row[1] or "").strip()})
+
+
 def test_the_labelled_sample_is_bounded(spark):
     docs = documents(spark, [(number, "text") for number in range(30)])
     assert labelled_target(docs, docs.where("doc_id < 20").union(docs.where("doc_id < 20")), 7).count() == 7

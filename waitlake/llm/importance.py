@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.llm.blocks import PUNCTUATION_APART, Words, buckets_of, ngram_hashes, sum_over_blocks, text_blocks
-from waitlake.llm.documents import KEY, keyed_texts, may_be_among_first, stored, text_bytes, uniform_draw
+from waitlake.llm.documents import (
+    KEY,
+    keep_one_of_each,
+    keyed_texts,
+    may_be_among_first,
+    stored,
+    text_bytes,
+    uniform_draw,
+)
 from waitlake.operators.skew import number_within
 
 FEATURE_BITS = 14
@@ -49,12 +57,21 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
     The first ``k`` rows are selected, except that texts without words rank last and never are. The noise depends on
     the id, the text and the ``seed``, so repeated rows tie and take consecutive ranks.
     """
+    return _ranked(docs, log_ratios, k, seed).select("key.doc_id", "*").drop("key")
+
+
+def keep_resampled(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) -> DataFrame:
+    """The documents that ``resample`` selects, with all their columns. Rows that agree in id and text come once."""
+    return keep_one_of_each(docs, _ranked(docs, log_ratios, k, seed).where("selected").select("key"))
+
+
+def _ranked(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int) -> DataFrame:
     gumbel = -F.log(-F.log(uniform_draw(F.lit(seed), "key")))
     drawn = stored(_log_weights(docs, log_ratios)).withColumn("sample_key", F.col("log_weight") + gumbel)
     drawn = drawn.withColumns({"wordless": F.col("n_features") == 0, "shortfall": -F.col("sample_key")})
     ranked = number_within(drawn, [], ["wordless", "shortfall", "key"], "place", hot=True)
     return ranked.select(
-        "key.doc_id",
+        "key",
         "n_features",
         "log_weight",
         "sample_key",
