@@ -42,6 +42,16 @@ def test_a_command_writes_what_its_operator_gives(spark, inputs, tmp_path, comma
     assert [doc_id for (doc_id,) in values(spark.read.parquet(f"{tmp_path}/out").where(condition), "doc_id")] == ids
 
 
+def test_resampling_strikes_the_texts_to_avoid(spark, tmp_path):
+    # The insults are made up for the test.
+    rows = [(number, prose(number, 50) + " grubwit snorfle blarg" * (number % 2)) for number in range(60)]
+    for name, some in {"docs": rows, "good": rows[::2], "bad": rows[1::2]}.items():
+        documents(spark, some).write.parquet(f"{tmp_path}/{name}")
+    options = ["--target", f"{tmp_path}/good", "--avoid", f"{tmp_path}/bad", "--count", "60"]
+    main(["resample", f"{tmp_path}/docs", f"{tmp_path}/out", *options], spark)
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "text") == rows[::2]
+
+
 def test_revisits_are_resolved_from_files(spark, tmp_path):
     # These captures are made up for the test.
     (tmp_path / "crawl.warc").write_bytes(full("f", "a", 1, ['ETag: "1"']) + revisit("r", "a", 2, ['ETag: "1"']))

@@ -8,7 +8,7 @@ import xxhash
 from tests.builders import frame, values
 from tests.llm.corpora import documents, odd_rows, ordered, prose, sample_rows
 from waitlake.llm.blocks import buckets_of, ngram_hashes
-from waitlake.llm.importance import fit_log_ratios, keep_resampled, labelled_target, resample
+from waitlake.llm.importance import fit_avoidance, fit_log_ratios, keep_resampled, labelled_targets, resample
 from waitlake.llm.queries import load, quality_selection
 
 
@@ -55,26 +55,62 @@ def test_selected_documents_come_back_whole_and_once(spark):
 
 def test_the_labelled_sample_is_bounded(spark):
     docs = documents(spark, [(number, "text") for number in range(30)])
-    assert labelled_target(docs, docs.where("doc_id < 20").union(docs.where("doc_id < 20")), 7).count() == 7
+    twice, few = docs.where("doc_id < 20").union(docs.where("doc_id < 20")), docs.where("doc_id IN (19, 25)")
+    cut, whole = labelled_targets(docs, twice, few, max_documents=7)
+    assert cut.count() == cut.where("doc_id < 20").count() == 7
+    assert values(whole) == [(19, "text"), (25, "text")]
+
+
+def test_a_few_telling_words_strike_a_text_from_the_draw_and_leave_the_others_alone(spark):
+    # The insults are made up for the test.
+    insults = "Grubwit, snorfle and blarg!"
+    acceptable = [(number, prose(number, 100)) for number in range(60)]
+    unwanted = [(number, f"{prose(number, 100)} {insults}") for number in range(60, 90)]
+    avoidance = fit_avoidance(documents(spark, [*unwanted, (90, None)]), documents(spark, [*acceptable, (91, "")]))
+
+    docs = documents(spark, [*odd_rows(), (1, f"{insults.upper()} {prose(101, 200)}"), (2, prose(102, 200))])
+    found = resample(docs, np.zeros(256), k=100, avoidance=avoidance)
+    assert values(found.where("unwanted"), "doc_id", "selected") == [(1, False)]
+    others = "doc_id IS DISTINCT FROM 1"
+    assert values(found.where(others)) == values(resample(docs, np.zeros(256), k=100).where(others))
+    assert values(keep_resampled(docs, np.zeros(256), 100, avoidance=avoidance).where("doc_id < 9"), "doc_id") == [(2,)]
+
+
+def test_a_word_that_one_unwanted_text_repeats_is_not_avoided(spark):
+    texts = [(number, prose(number, 100)) for number in range(40)]
+    avoidance = fit_avoidance(documents(spark, [*texts[:20], (50, "again " * 1000)]), documents(spark, texts[20:]))
+    assert np.abs(avoidance).max() < 1e-6
 
 
 def test_empty_tables_give_even_weights_and_no_rows(spark):
     empty = documents(spark, [])
     assert fit_log_ratios(empty, documents(spark, [(1, "some words")])) == pytest.approx(0, abs=1e-9)
+    assert not fit_avoidance(empty, documents(spark, [(1, "some words")])).any()
+    assert not fit_avoidance(documents(spark, [(1, "some words")]), empty).any()
     assert resample(empty, fit_log_ratios(empty, empty), k=3).collect() == []
 
 
 def test_weights_tell_quality_on_held_out_labels(spark, data_root):
     docs, labels = (load(spark, f"{data_root}/sf0.01", name) for name in ("documents", "labels"))
-    log_ratios = fit_log_ratios(labelled_target(docs, labels.where("quality = 1 AND doc_id % 2 = 0")), docs)
+    log_ratios = fit_log_ratios(*labelled_targets(docs, labels.where("quality = 1 AND doc_id % 2 = 0")), docs)
     held_out = resample(docs, log_ratios, k=0).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     good, bad = (np.array([row.log_weight for row in held_out if row.quality == label]) for label in (1, 0))
     assert (good[:, None] > bad).mean() > 0.85
 
 
-def test_the_sample_selection_keeps_good_documents_and_drops_bad_ones(spark, data_root):
+def test_toxic_documents_are_unwanted_on_held_out_labels(spark, data_root):
+    docs, labels = (load(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    examples = labelled_targets(docs, *(labels.where(f"toxic = {label} AND doc_id % 3 > 0") for label in (1, 0)))
+    found = resample(docs, np.zeros(256), k=0, avoidance=fit_avoidance(*examples))
+    held_out = found.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    assert np.mean([row.unwanted for row in held_out if row.toxic]) > 0.85
+    assert np.mean([row.unwanted for row in held_out if not row.toxic]) < 0.005
+
+
+def test_the_sample_selection_keeps_good_documents_and_drops_bad_and_toxic_ones(spark, data_root):
     selected = dict(values(quality_selection(spark, f"{data_root}/sf0.01"), "doc_id", "selected"))
     labels = sample_rows(data_root, "labels", "sf0.01")
     assert len(selected) == 1000
-    assert np.mean([selected[doc_id] for doc_id, quality, _ in labels if quality]) > 0.95
+    assert np.mean([selected[doc_id] for doc_id, quality, toxic in labels if quality and not toxic]) > 0.95
     assert np.mean([selected[doc_id] for doc_id, quality, _ in labels if not quality]) < 0.3
+    assert np.mean([selected[doc_id] for doc_id, _, toxic in labels if toxic]) < 0.4

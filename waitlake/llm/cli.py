@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitlake.llm.class_lm import score_documents, train_model
 from waitlake.llm.decontamination import drop_contaminated
 from waitlake.llm.exact_dedup import drop_exact_duplicates
-from waitlake.llm.importance import fit_log_ratios, keep_resampled
+from waitlake.llm.importance import fit_avoidance, fit_log_ratios, keep_resampled
 from waitlake.llm.language_id import keep_identified, train_identifier
 from waitlake.llm.mixing import mix_sources
 from waitlake.llm.revisits import resolve_revisits
@@ -49,9 +49,10 @@ def _decontaminate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _resample(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Draw documents that resemble the target texts."""
-    docs = spark.read.parquet(args.input)
-    return keep_resampled(docs, fit_log_ratios(spark.read.parquet(args.target), docs), args.count, args.seed)
+    """Draw documents that resemble the target texts, and strike those that resemble the texts to avoid."""
+    docs, target = spark.read.parquet(args.input), spark.read.parquet(args.target)
+    avoidance = fit_avoidance(spark.read.parquet(args.avoid), target) if args.avoid else None
+    return keep_resampled(docs, fit_log_ratios(target, docs), args.count, args.seed, avoidance)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -98,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     command("decontaminate", _decontaminate).add_argument("--benchmark", required=True, help="has item_id and text")
     resampling = command("resample", _resample)
     resampling.add_argument("--target", required=True, help="a table of texts of the wanted kind")
+    resampling.add_argument("--avoid", help="a table of texts of an unwanted kind, such as toxic ones")
     resampling.add_argument("--count", type=int, required=True, help="documents to draw")
     command("score", _score).add_argument("--train", help="documents to learn from; default the input")
     command("tokens", _tokens).add_argument("--model", help="a SentencePiece file; default the one in $TOKENIZER_DIR")

@@ -4,10 +4,16 @@ Two generative models draw hashed unigrams and bigrams: one is fitted to the tar
 document's importance weight is the ratio of its probabilities under the two. Adding Gumbel noise to the log weights
 and taking the top k samples k documents without replacement, in proportion to their weights.
 
+A few words can make a text unwanted, as insults do, while the rest of it is as good as any. They hardly move its
+weight, so a second pair of models weighs each document towards unwanted examples, and strikes it from the sample if
+they explain it far better than acceptable ones do.
+
 Words are compared without case, and a run of punctuation is a word of its own.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +33,34 @@ from waitlake.llm.documents import (
 from waitlake.operators.skew import number_within
 
 FEATURE_BITS = 14
+WORD_BITS = 20
 MAX_TARGET_DOCUMENTS = 50_000
+MAX_UNWANTED_WEIGHT = 100
 
 _PRIOR_PER_FEATURE = 10
+_MIN_LIFT = 8
+# The G statistic that chance exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
+
+# From a block's words, their hashes and a number of bits to the text and the feature of each thing that a model draws.
+_Features = Callable[[Words, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+
+
+def labelled_targets(docs: DataFrame, *ids: DataFrame, max_documents: int = MAX_TARGET_DOCUMENTS) -> list[DataFrame]:
+    """For each table of ``ids``, the ``doc_id`` and ``text`` of a repeatable sample of at most ``max_documents`` ids.
+
+    One pass over ``docs`` fetches all the samples.
+    """
 
+    def sample_of(named: DataFrame) -> DataFrame:
+        named, draw = named.select("doc_id").distinct(), uniform_draw("doc_id")
+        likely = named.where(may_be_among_first(draw, max_documents, F.lit(named.count())))
+        return stored(likely.orderBy(draw, "doc_id").limit(max_documents))
 
-def labelled_target(docs: DataFrame, ids: DataFrame, max_documents: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
-    """The documents whose ``doc_id`` is in a repeatable sample of at most ``max_documents`` of ``ids``."""
-    ids, draw = ids.select("doc_id").distinct(), uniform_draw("doc_id")
-    likely = ids.where(may_be_among_first(draw, max_documents, F.lit(ids.count())))
-    return docs.join(F.broadcast(likely.orderBy(draw, "doc_id").limit(max_documents)), "doc_id", "left_semi")
+    samples = list(map(sample_of, ids))
+    wanted = F.broadcast(reduce(DataFrame.union, samples))
+    fetched = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"))
+    return [fetched.join(F.broadcast(sample), "doc_id", "left_semi") for sample in samples]
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, bits: int = FEATURE_BITS) -> np.ndarray:
@@ -45,29 +69,51 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, bits: int = FEATURE_BITS)
     Both tables need only ``text`` and are counted whole. The target model is smoothed towards the raw one, so that
     thin evidence gives a ratio near 1, and an empty target makes all documents equally important.
     """
-    raw_counts, target_counts = _feature_counts(raw, bits) + 1, _feature_counts(target, bits)
+    raw_counts, target_counts = _counts(raw, _ngrams, bits) + 1, _counts(target, _ngrams, bits)
     raw_model = raw_counts / raw_counts.sum()
     smoothed = target_counts + _PRIOR_PER_FEATURE * len(raw_model) * raw_model
     return np.log(smoothed / smoothed.sum() / raw_model)
 
 
-def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) -> DataFrame:
-    """Per row: ``doc_id``, ``n_features``, ``log_weight``, the noisy ``sample_key``, its ``rank`` and ``selected``.
+def fit_avoidance(unwanted: DataFrame, acceptable: DataFrame, bits: int = WORD_BITS) -> np.ndarray:
+    """For each of ``2 ** bits`` hashed words, the log of its probability in ``unwanted`` over that in ``acceptable``.
 
-    The first ``k`` rows are selected, except that texts without words rank last and never are. The noise depends on
-    the id, the text and the ``seed``, so repeated rows tie and take consecutive ranks.
+    A word counts once in a text. Only words that are significantly and at least eight times more common in unwanted
+    texts have a probability of their own. All others share one, so that their noise cannot drown those few. If either
+    table has no words, nothing is avoided.
+    """
+    bad, good = (_counts(texts, _distinct_words, bits) for texts in (unwanted, acceptable))
+    if not bad.any() or not good.any():
+        return np.zeros(1 << bits, np.float32)
+    share, both = bad.sum() / (bad.sum() + good.sum()), np.maximum(bad + good, 1)
+    surprise = sum(2 * n * np.log(np.maximum(n, 1) / both / part) for n, part in ((bad, share), (good, 1 - share)))
+    telling = (surprise > _SIGNIFICANT) & (bad / share > _MIN_LIFT * good / (1 - share))
+    bad, good = (np.where(telling, counts, counts[~telling].sum()) for counts in (bad, good))
+    return np.log((bad / share + 1) / (good / (1 - share) + 1)).astype(np.float32)
+
+
+def resample(
+    docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0, avoidance: np.ndarray | None = None
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_features``, ``log_weight``, ``sample_key``, its ``rank``, ``selected`` and ``unwanted``.
+
+    A row is unwanted if its weight by the ratios ``avoidance`` is above ``MAX_UNWANTED_WEIGHT``. Of the first ``k``
+    rows, all others are selected, except that texts without words rank last and never are. The noise in the key depends
+    on the id, the text and the ``seed``, so repeated rows tie and take consecutive ranks.
     """
-    return _ranked(docs, log_ratios, k, seed).select("key.doc_id", "*").drop("key")
+    return _ranked(docs, log_ratios, k, seed, avoidance).select("key.doc_id", "*").drop("key")
 
 
-def keep_resampled(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) -> DataFrame:
+def keep_resampled(
+    docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0, avoidance: np.ndarray | None = None
+) -> DataFrame:
     """The documents that ``resample`` selects, with all their columns. Rows that agree in id and text come once."""
-    return keep_one_of_each(docs, _ranked(docs, log_ratios, k, seed).where("selected").select("key"))
+    return keep_one_of_each(docs, _ranked(docs, log_ratios, k, seed, avoidance).where("selected").select("key"))
 
 
-def _ranked(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int) -> DataFrame:
+def _ranked(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int, avoidance: np.ndarray | None) -> DataFrame:
     gumbel = -F.log(-F.log(uniform_draw(F.lit(seed), "key")))
-    drawn = stored(_log_weights(docs, log_ratios)).withColumn("sample_key", F.col("log_weight") + gumbel)
+    drawn = stored(_log_weights(docs, log_ratios, avoidance)).withColumn("sample_key", F.col("log_weight") + gumbel)
     drawn = drawn.withColumns({"wordless": F.col("n_features") == 0, "shortfall": -F.col("sample_key")})
     ranked = number_within(drawn, [], ["wordless", "shortfall", "key"], "place", hot=True)
     return ranked.select(
@@ -76,37 +122,52 @@ def _ranked(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int) -> DataF
         "log_weight",
         "sample_key",
         (F.col("place") + 1).alias("rank"),
-        ((F.col("place") < k) & ~F.col("wordless")).alias("selected"),
+        ((F.col("place") < k) & ~F.col("wordless") & ~F.col("unwanted")).alias("selected"),
+        "unwanted",
     )
 
 
-def _features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each unigram and bigram of a block: its text, and its feature."""
-    words = Words.of(texts, PUNCTUATION_APART)
-    hashes, text, starts = words.folded_hashes(), words.text_of_word(), words.ngram_starts(2)
+def _ngrams(words: Words, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every unigram and bigram."""
+    text, starts = words.text_of_word(), words.ngram_starts(2)
     features = buckets_of(np.concatenate([hashes, ngram_hashes(hashes, starts, 2)]), bits)
     return np.concatenate([text, text[starts]]), features
 
 
-def _feature_counts(docs: DataFrame, bits: int) -> np.ndarray:
+def _distinct_words(words: Words, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every unigram, once in each text that has it."""
+    pairs = np.sort(words.text_of_word() << bits | buckets_of(hashes, bits))
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << bits)
+
+
+def _counts(docs: DataFrame, features: _Features, bits: int) -> np.ndarray:
     def count(block: pa.RecordBatch) -> np.ndarray:
-        return np.bincount(_features(block["text"], bits)[1], minlength=1 << bits)
+        words = Words.of(block["text"], PUNCTUATION_APART)
+        return np.bincount(features(words, words.folded_hashes(), bits)[1], minlength=1 << bits)
 
     return sum_over_blocks(docs.select(text_bytes().alias("text")), count, 1 << bits)
 
 
-def _log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    bits = len(log_ratios).bit_length() - 1
+def _summed(log_ratios: np.ndarray | None, features: _Features, words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Each text's log weight; 0 without ratios."""
+    if log_ratios is None:
+        return np.zeros(len(words.per_text))
+    text, found = features(words, hashes, len(log_ratios).bit_length() - 1)
+    return np.bincount(text, log_ratios[found], len(words.per_text)).astype(np.float64)
+
 
+def _log_weights(docs: DataFrame, log_ratios: np.ndarray, avoidance: np.ndarray | None) -> DataFrame:
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            text, features = _features(block["text"], bits)
+            words = Words.of(block["text"], PUNCTUATION_APART)
+            hashes = words.folded_hashes()
             yield pa.record_batch(
                 {
                     "key": block["key"],
-                    "n_features": np.bincount(text, minlength=len(block)),
-                    "log_weight": np.bincount(text, log_ratios[features], len(block)).astype(np.float64),
+                    "n_features": (2 * words.per_text - 1).clip(min=0),
+                    "log_weight": _summed(log_ratios, _ngrams, words, hashes),
+                    "unwanted": _summed(avoidance, _distinct_words, words, hashes) > math.log(MAX_UNWANTED_WEIGHT),
                 }
             )
 
-    return keyed_texts(docs).mapInArrow(weigh, f"{KEY}, n_features long, log_weight double")
+    return keyed_texts(docs).mapInArrow(weigh, f"{KEY}, n_features long, log_weight double, unwanted boolean")

@@ -88,13 +88,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards those labelled as good, and whether it is sampled.
 
-    The sample is as large a share of all documents as the good ones are of those whose quality is labelled.
+    The draw is as large a share of all documents as the good ones are of those whose quality is labelled. Documents
+    that resemble those labelled as toxic are ``unwanted``, and are struck from it.
     """
-    docs = load(spark, data_dir, "documents")
-    labels = load(spark, data_dir, "labels").where("quality IS NOT NULL")
-    good = labels.where("quality = 1")
-    log_ratios = importance.fit_log_ratios(importance.labelled_target(docs, good), docs)
-    return importance.resample(docs, log_ratios, k=round(docs.count() * good.count() / max(labels.count(), 1)))
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    kinds = ["quality = 1 AND toxic IS DISTINCT FROM 1", "toxic = 1", "toxic = 0"]
+    good, toxic, harmless = importance.labelled_targets(docs, *map(labels.where, kinds))
+    good_share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0] or 0.0
+    log_ratios, avoidance = importance.fit_log_ratios(good, docs), importance.fit_avoidance(toxic, harmless)
+    return importance.resample(docs, log_ratios, k=round(docs.count() * good_share), avoidance=avoidance)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
