@@ -21,7 +21,7 @@ def spark():
 def data_root():
     """The folder that holds the sample tables in several sizes."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

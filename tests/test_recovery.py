@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import body, contents, day, files_in, fill, frame, response, values, write_tables
+from tests.builders import body, contents, damage, day, files_in, fill, frame, response, values, write_tables
 from waitlake.cli import main
+from waitlake.operators import legacy
 from waitlake.operators.backfill import DateRange
 from waitlake.plans import migrate
 from waitlake.plans.audit import audit_everything, repair
@@ -49,6 +50,13 @@ def break_header(folder: str) -> None:
         path.with_name(f".{path.name}.crc").unlink()
 
 
+def write_tree(root: Path, contents_by_path: dict[str, bytes]) -> str:
+    for path, content in contents_by_path.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 @pytest.mark.parametrize("spoil", [overwrite_bytes, break_header])
 def test_jobs_replace_state_files_that_cannot_be_read(spark, lake, spoil, caplog):
     fill(lake, [1])
@@ -212,9 +220,7 @@ def test_a_real_tree_accounts_for_every_file_and_converted_folders_stay_shut(spa
         "2024-13-01/n_1_a.csv": (b"time", "bad_name", 0, None),
     }
     unseen = dict.fromkeys(["2024-03-02/n_x_a.csv", "backup/n_1_a.csv", "2024.txt"], (b"time",))
-    for name, (content, *_) in (tree | unseen).items():
-        (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "tree" / name).write_bytes(content)
+    write_tree(tmp_path / "tree", {name: content for name, (content, *_) in (tree | unseen).items()})
     fill(lake, rows=[(1, 2, "10:00", 9)])
 
     account = migrate.migrate_tree(lake, str(tmp_path / "tree"))
@@ -242,3 +248,30 @@ def test_archiving_survives_a_stop_and_changes_no_ingest(spark, lake, tmp_path):
     fill(lake)
     ingest(lake, lake.kept_responses.read())
     assert contents(lake) == [(1, 1, "10:00", 2), (2, 1, "10:00", 4)]
+
+
+def test_a_tree_is_not_safe_to_delete_while_any_file_holds_what_the_lake_lacks(spark, lake, tmp_path):
+    line, unclosed = b"time,wait_data\n10:00,1\n", b'time\n"10:00\n'
+    first_day = {"n_1_a.csv": line, "n_2_a.csv": line, "n_3_a.csv": unclosed, "n_4_a.csv": b"", "n_5_a.csv": b"\xff"}
+    given = {f"2024-03-01/{name}": content for name, content in first_day.items()} | {"2024-03-02/n_1_a.csv": line}
+    tree = write_tree(tmp_path / "tree", given)
+    migrate.migrate_tree(lake, tree, before=day(2))
+    write_tree(tmp_path / "tree", {"2024-03-01/n_2_a.csv": line + b"10:05,2\n", "2024-03-01/n_4_a.csv": unclosed})
+
+    assert main(["verify-migration", lake.root, tree, "--output", f"{tmp_path}/risks"], spark) == 1
+    assert values(spark.read.parquet(f"{tmp_path}/risks")) == [
+        ("2024-03-01/n_2_a.csv", "lines_missing", 1),
+        ("2024-03-01/n_4_a.csv", "not_quarantined", None),
+        ("2024-03-01/n_5_a.csv", "not_quarantined", None),
+        ("2024-03-02/n_1_a.csv", "not_converted", 1),
+    ]
+
+
+def test_a_rebuild_opens_only_the_folders_of_unreadable_days(spark, lake, tmp_path):
+    fill(lake, rows=[(1, 1, "10:00", 1)])
+    damage(lake, 2)
+    tree = write_tree(tmp_path / "tree", {f"{day(n)}/n_1_a.csv": b"time,wait_data\n11:00,7\n" for n in (1, 2, 3)})
+    with patch.object(legacy, "with_path_identity", wraps=legacy.with_path_identity) as name_files:
+        assert rebuild_unreadable_days(lake, frame(spark, "payloads", []), tree).rebuilt == [day(2)]
+    assert values(name_files.call_args.args[0], "file_path") == [("2024-03-02/n_1_a.csv",)]
+    assert contents(lake) == [(1, 1, "10:00", 1), (1, 2, "11:00", 7)]

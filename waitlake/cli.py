@@ -13,7 +13,6 @@ from waitlake import schemas
 from waitlake.analytics.sketches import roll_up
 from waitlake.operators import legacy
 from waitlake.operators.backfill import MODES, DateRange
-from waitlake.operators.days import parse_day
 from waitlake.operators.merge import in_stored_order
 from waitlake.plans import audit, backfill, maintenance, migrate
 from waitlake.plans.ingest import MergeOptions, ingest
@@ -21,9 +20,9 @@ from waitlake.plans.nightly import run_nightly
 from waitlake.plans.refresh import rebuild_store_history, refresh_store_list
 from waitlake.plans.reports import log
 from waitlake.queries.registry import all_queries
-from waitlake.session import build_session
+from waitlake.session import build_session, materialize
 from waitlake.sources.lake import Lake
-from waitlake.sources.old_layouts import DAY_FILE_PREFIX, read_legacy_tree
+from waitlake.sources.old_layouts import DAY_FILE_PREFIX
 from waitlake.sources.storage import read_csv
 from waitlake.sources.tables import load, no_rows, read_table, read_table_stream
 from waitlake.streaming import monitoring
@@ -88,12 +87,10 @@ def _migrate(lake: Lake, args: Arguments) -> bool:
 
 
 def _verify_migration(lake: Lake, args: Arguments) -> bool:
-    """List the store-days of the daily table that lack lines of their CSV files."""
-    days = lake.daily.days()
-    files = read_legacy_tree(lake.spark, args.tree, lambda folder: parse_day(folder) in days)
-    unsafe = migrate.verify_migration(files, days, lake.daily.read).where(~F.col("safe_to_delete"))
-    _emit(unsafe, args)
-    return not unsafe.isEmpty()
+    """List the CSV files that must not be deleted yet, because the lake lacks some of what they hold."""
+    at_risk = materialize(migrate.files_at_risk(lake, args.tree))
+    _emit(at_risk, args)
+    return not at_risk.isEmpty()
 
 
 def _refresh(lake: Lake, args: Arguments) -> bool:
@@ -175,7 +172,7 @@ def _compact(lake: Lake, _: Arguments) -> None:
 
 def _rebuild(lake: Lake, args: Arguments) -> bool:
     """Overwrite unreadable days with what the landed responses and the legacy CSV files still hold."""
-    files = read_legacy_tree(lake.spark, args.tree) if args.tree else no_rows(lake.spark, schemas.LEGACY_FILES)
+    files = args.tree or no_rows(lake.spark, schemas.LEGACY_FILES)
     return bool(maintenance.rebuild_unreadable_days(lake, _responses(lake, args), files).lost)
 
 

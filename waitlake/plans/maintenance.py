@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waitlake.analytics.sketches import summarize_days
 from waitlake.operators import legacy
 from waitlake.operators.catalog import with_identity
-from waitlake.operators.days import distinct_days, is_among
+from waitlake.operators.days import distinct_days, is_among, parse_day
 from waitlake.operators.merge import keep_last, not_superseded, standings
 from waitlake.operators.responses import decode, response_days, unpack_readings, with_days
 from waitlake.operators.skew import broadcast_if_few, lookup
@@ -18,6 +18,7 @@ from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
 from waitlake.sources.daily_table import as_table_rows
 from waitlake.sources.lake import Lake
+from waitlake.sources.old_layouts import read_legacy_tree
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,12 @@ def write_day_sketches(lake: Lake, history: DataFrame | None = None) -> None:
     lake.day_sketches.replace(lake.day_sketches.read().join(fresh, "obs_date", "left_anti").unionByName(fresh))
 
 
-def rebuild_unreadable_days(lake: Lake, responses: DataFrame, legacy_files: DataFrame) -> Rebuild:
+def rebuild_unreadable_days(lake: Lake, responses: DataFrame, legacy_files: DataFrame | str) -> Rebuild:
     """Overwrite each unreadable day with what can still be had, and report the days for which nothing can.
 
     A store's rows come from the day's files that are still readable and from its landed responses. Only a store
-    that has neither falls back on its legacy CSV files. The last row per key stays.
+    that has neither falls back on its legacy CSV files. The last row per key stays. ``legacy_files`` is a table of
+    those files or the root of their tree, of which only the folders of unreadable days are opened.
     """
     damaged = distinct_days(lake.daily.health().where(~F.col("readable")))
     if not damaged:
@@ -80,6 +82,8 @@ def rebuild_unreadable_days(lake: Lake, responses: DataFrame, legacy_files: Data
     answered = as_table_rows(unpack_readings(days, ["arrival", *STORE_DAY, "store_name", "region"]))
     recovered = materialize(answered.unionByName(as_table_rows(lake.daily.read(damaged, skip_unreadable=True))))
 
+    if isinstance(legacy_files, str):
+        legacy_files = read_legacy_tree(lake.spark, legacy_files, lambda folder: parse_day(folder) in damaged)
     files = legacy.with_path_identity(legacy_files).where(is_among(damaged))
     files = lookup(files, recovered.select(*STORE_DAY).distinct(), STORE_DAY, "left_anti")
     files = materialize(legacy.parse_files(files).where(legacy.is_ok()).drop("content")).where(F.size("records") > 0)

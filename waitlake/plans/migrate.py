@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from waitlake.operators import legacy
 from waitlake.operators.days import distinct_days, is_among, parse_day
 from waitlake.operators.merge import day_totals
+from waitlake.operators.skew import lookup
 from waitlake.plans.reports import log, report
+from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
 from waitlake.sources.lake import Lake
 from waitlake.sources.old_layouts import DAY_FILE_PREFIX, DayFiles, read_legacy_tree
@@ -50,7 +52,7 @@ def migrate_tree(
 
     def is_wanted(folder: str) -> bool:
         day = parse_day(folder)
-        return folder.startswith("202") and day not in skipped and not (day and before and day >= before)
+        return _is_legacy_folder(folder) and day not in skipped and not (day and before and day >= before)
 
     parsed = _parse(legacy.with_path_identity(read_legacy_tree(lake.spark, root, is_wanted)))
     written = lake.daily.read(distinct_days(_convert(lake, parsed)))
@@ -60,6 +62,10 @@ def migrate_tree(
     return account
 
 
+def _is_legacy_folder(name: str) -> bool:
+    return name.startswith("202")
+
+
 def _finished_days(lake: Lake) -> set[date]:
     """The days that older data must not overwrite: those written whole, and any that holds rows of a response."""
     lake.daily.finish_stopped_write()
@@ -102,6 +108,30 @@ def verify_migration(
     return legacy.compare_with_stored(ok_files, read_days(distinct_days(ok_files)))
 
 
+def files_at_risk(lake: Lake, root: str) -> DataFrame:
+    """The files of the tree at ``root`` that must not be deleted yet, as ``file_path``, ``risk`` and ``missing_rows``.
+
+    ``not_converted``    its day is not in the daily table
+    ``lines_missing``    what can be read of its store-day lacks ``missing_rows`` lines of that store-day's files
+    ``not_quarantined``  it is rejected, and the quarantine does not have its present text
+
+    Ignored files are never brought into the lake. They are only counted, in the log.
+    """
+    parsed = _parse(legacy.with_path_identity(read_legacy_tree(lake.spark, root, _is_legacy_folder)))
+    if n_ignored := parsed.where(F.col("state") == "ignored").count():
+        log.warning("%d files below %s are not named like a store's file, and are not checked", n_ignored, root)
+
+    ok_files = parsed.where(legacy.is_ok())
+    converted = lake.daily.days(distinct_days(ok_files))
+    compared = legacy.compare_with_stored(ok_files, lake.daily.read(converted, skip_unreadable=True))
+    lacking = lookup(ok_files.select("file_path", *STORE_DAY), compared.where(~F.col("safe_to_delete")), STORE_DAY)
+    risk = F.when(is_among(converted), "lines_missing").otherwise("not_converted")
+    unsaved = parsed.where(legacy.is_rejected()).join(lake.rejected_files.read(), ["file_path", "content"], "left_anti")
+    return lacking.select("file_path", risk.alias("risk"), "missing_rows").unionByName(
+        unsaved.select("file_path", F.lit("not_quarantined").alias("risk")), allowMissingColumns=True
+    )
+
+
 def import_day_files(lake: Lake, folder: str, prefix: str = DAY_FILE_PREFIX) -> Import:
     """Copy a flat folder of day files into the daily table as they are, skipping the days that it has.
 
