@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 
 import numpy as np
@@ -62,6 +63,24 @@ def test_odd_rows_get_results_and_unclear_texts_go(spark):
     assert (2001,) not in values(kept, "doc_id")
 
 
+def test_a_book_that_has_nearly_every_hashed_ngram_is_judged_like_one_of_its_pages(spark):
+    # Made-up languages of random letters, as the first code point and the size of their alphabets.
+    alphabets, draw = {"en": (0x61, 26), "ru": (0x430, 32), "zh": (0x4E00, 3000)}, random.Random(0)
+
+    def written(lang: str, length: int) -> str:
+        first, size = alphabets[lang]
+        frequencies = [1 / rank for rank in range(1, size + 1)]
+        return "".join(map(chr, draw.choices(range(first, first + size), frequencies, k=length)))
+
+    books = [(number, written(lang, 1_000_000), lang) for number, lang in enumerate(alphabets)]
+    pages = [(number, written(lang, 100 * number), lang) for number, lang in enumerate(list(alphabets) * 10, 3)]
+    identifier = train_identifier(documents(spark, pages))
+    found = predictions(documents(spark, books), identifier)
+    assert [(lang, score >= 0.5) for _, lang, score in found] == [(lang, True) for lang in alphabets]
+    first_pages = documents(spark, [(number, text[:4000]) for number, text, _ in books])
+    assert found == [pytest.approx(row, abs=0.03) for row in predictions(first_pages, identifier)]
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     docs = documents(spark, [(1, "words"), (2, "12"), (3, None, "en")])
     identifier = train_identifier(docs)

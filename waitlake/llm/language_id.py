@@ -4,8 +4,12 @@ The kernel is the blended-spectrum presence kernel: the number of distinct chara
 limit, that two texts share, scaled so that a text has 1 with itself. One kernel ridge regression per language tells
 it from the rest. Following Nyström, the regressions may only use the kernel values against a few landmark texts, so
 training is a sum of small matrices over tasks, and scoring is a matrix product with no shuffle.
+
+A book holds nearly every hashed n-gram somewhere, and so would resemble all languages alike. A long text is therefore
+cut into sections that cover it whole, and its kernel values are the mean of theirs.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,19 +35,42 @@ class SpectrumKernel:
 
     max_length: int = 4
     bits: int = 16
+    section_length: int = 4096
+
+    def presence(self, characters: np.ndarray) -> np.ndarray:
+        """Which n-grams occur anywhere in a run of code points."""
+        present, hashes = np.zeros(1 << self.bits, bool), np.ones(len(characters) + 1, np.uint32)
+        for skip in range(self.max_length):
+            hashes = (hashes[:-1] + characters[skip:]) * np.uint32(_NGRAM_MULTIPLIER)
+            present[(hashes >> 32 - self.bits).astype(np.intp)] = True
+        return present
 
-    def presence(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For a few texts at a time, a row per text that says which n-grams occur anywhere in it."""
+    def features(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """For a few texts at a time, a row per text: the mean of the ``unit_rows`` of its sections.
+
+        A section counts by its number of distinct n-grams, so a long monotonous run does not outweigh real prose.
+        """
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             some = byte_strings(texts.slice(first, _TEXTS_AT_ONCE))
-            present = np.zeros((len(some), 1 << self.bits), bool)
-            for row, text in zip(present, some):
-                characters = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
-                hashes = np.ones(len(characters) + 1, np.uint32)
-                for skip in range(self.max_length):
-                    hashes = (hashes[:-1] + characters[skip:]) * np.uint32(_NGRAM_MULTIPLIER)
-                    row[(hashes >> 32 - self.bits).astype(np.intp)] = True
-            yield present
+            rows = np.zeros((len(some), 1 << self.bits), np.float32)
+            for row, text in zip(rows, some):
+                total = 0
+                for section in self._sections(_characters(text)):
+                    found = np.flatnonzero(self.presence(section))
+                    row[found] += math.sqrt(len(found))
+                    total += len(found)
+                row /= total
+            yield rows
+
+    def _sections(self, characters: np.ndarray) -> Iterator[np.ndarray]:
+        """Even parts of up to ``section_length``, each with the characters that finish its last n-grams."""
+        step = math.ceil(len(characters) / math.ceil(len(characters) / self.section_length))
+        return (characters[start : start + step + self.max_length - 1] for start in range(0, len(characters), step))
+
+
+def _characters(text: bytes) -> np.ndarray:
+    """The code points of a text in lower case, between two spaces."""
+    return np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
 
 
 def unit_rows(present: np.ndarray) -> np.ndarray:
@@ -76,7 +103,7 @@ class LanguageIdentifier:
 
         @F.arrow_udf("lang_pred string, score double")
         def predict(texts: pa.Array) -> pa.Array:
-            outputs = np.vstack([unit_rows(present) @ self.weights for present in self.kernel.presence(texts)])
+            outputs = np.vstack([rows @ self.weights for rows in self.kernel.features(texts)])
             support = outputs.astype(np.float64).clip(min=1e-9)
             winners = pa.array(self.languages).take(outputs.argmax(axis=1))
             scores = pa.array(support.max(axis=1) / support.sum(axis=1))
@@ -106,7 +133,7 @@ def train_identifier(
 
     def normal_equations(block: pa.RecordBatch) -> np.ndarray:
         used, basis = _landmark_features(packed)
-        values = np.vstack([unit_rows(present)[:, used] @ basis.T for present in kernel.presence(block["text"])])
+        values = np.vstack([rows[:, used] @ basis.T for rows in kernel.features(block["text"])])
         is_language = np.equal.outer(block["lang"].to_numpy(zero_copy_only=False), np.array(languages, object))
         return (values.T @ np.hstack([values, is_language], dtype=np.float64)).ravel()
 
@@ -152,8 +179,8 @@ def _packed_presence(landmarks: DataFrame, kernel: SpectrumKernel) -> np.ndarray
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for present in kernel.presence(batch["text"]):
-                yield pa.record_batch({"bits": [np.packbits(row).tobytes() for row in present]})
+            present = map(kernel.presence, map(_characters, byte_strings(batch["text"])))
+            yield pa.record_batch({"bits": pa.array([np.packbits(row).tobytes() for row in present], pa.binary())})
 
     rows = landmarks.select("text").mapInArrow(pack, "bits binary").collect()
     return np.array([np.frombuffer(bits, np.uint8) for bits in sorted(bytes(row.bits) for row in rows)])
