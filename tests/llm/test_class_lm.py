@@ -4,14 +4,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.builders import frame, values
 from tests.llm.corpora import documents, odd_rows, ordered, prose, sample_rows
 from waitlake.llm.class_lm import score_documents, train_model
 from waitlake.llm.queries import language_model_scores
-from waitlake.llm.word_classes import exchange_classes, joining_gains, log_likelihood
+from waitlake.llm.word_classes import exchange_classes, joining_gains, log_likelihood, moving_gains
 
 END = None
 
@@ -45,6 +44,42 @@ def test_gains_are_the_changes_of_the_likelihood():
     assert gains - gains[0] == pytest.approx(likelihoods - likelihoods[0])
 
 
+def test_gains_of_many_units_at_once_are_the_changes_of_the_likelihood():
+    chance = np.random.default_rng(0)
+    classes, text = chance.integers(0, 4, 12), chance.zipf(1.5, 200) % 12
+    pairs = np.zeros((12, 12))
+    np.add.at(pairs, (np.roll(text, 1), text), 1)
+    member, apart = np.eye(4)[classes], pairs - np.diag(pairs.diagonal())
+    counts = member.T @ pairs @ member
+    gains = moving_gains(counts, classes, apart @ member, apart.T @ member, pairs.diagonal())
+    for (unit, to), gain in np.ndenumerate(gains):
+        moved = np.eye(4)[np.where(np.arange(12) == unit, to, classes)]
+        assert gain == pytest.approx(log_likelihood(moved.T @ pairs @ moved) - log_likelihood(counts), abs=1e-9)
+
+
+def test_every_word_of_a_large_vocabulary_is_classed_by_its_own_contexts(spark):
+    # All 6,000 words end alike, so only their neighbours tell the two kinds apart.
+    def sentence(word: int, kind: int) -> str:
+        return ["the {}zz sleeps", "we {}zz it"][kind].format(word)
+
+    kinds = random.Random(0).choices([0, 1], k=6000)
+    training = [(word, sentence(word, kind)) for word, kind in enumerate(kinds)]
+    swapped = [(word, sentence(word, 1 - kind)) for word, kind in enumerate(kinds)]
+    model = train_model(documents(spark, training * 2))
+    right, wrong = (
+        np.array(values(score_documents(documents(spark, rows), model), "doc_id", "score"))[:, 1]
+        for rows in (training, swapped)
+    )
+    assert (right > wrong + 1).all()
+
+
+def test_classes_depend_neither_on_the_head_nor_on_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr("waitlake.llm.word_classes._TOKENS_PER_SHARD", 500)
+    docs = documents(spark, [(number, prose(number, 80)) for number in range(40)])
+    one, other = train_model(docs, 6, sweeps=2), train_model(docs.repartition(7), 6, sweeps=2, head_words=0)
+    assert (one.classes == other.classes).all() and one.n_tokens == other.n_tokens == 40 * 81
+
+
 def test_exchange_finds_the_parts_of_speech(spark):
     draw, parts = random.Random(0), [range(1, 5), range(5, 15), range(15, 22)]
     text = [unit for _ in range(1500) for unit in (*map(draw.choice, parts), 0)]
@@ -58,11 +93,13 @@ def test_exchange_finds_the_parts_of_speech(spark):
 def test_scores_are_those_of_a_proper_class_model(spark, head_words):
     training = [*odd_rows(), *((number, prose(number, 80)) for number in range(20))]
     rows = [*training, (50, prose(50, 200).upper()), (51, "never seen")]
-    model = train_model(documents(spark, training), 6, frequent_words=20, endings=8, sweeps=2, head_words=head_words)
+    model = train_model(documents(spark, training), 6, endings=8, sweeps=2, head_words=head_words)
 
     counts = Counter(token for row in training for token in tokens_of(row[1]))
     words = list({token for row in rows for token in tokens_of(row[1])} - {END})
-    class_of = dict(zip(words, model.classes[model.lexicon.units(pa.array(words))])) | {END: 0}
+    units = dict(values(model.vocabulary, "word", "unit"))
+    assert sorted(units.values()) == list(range(1, len(counts)))
+    class_of = {word: model.classes[units.get(word, zlib.crc32(word[-2:]) % 8 - 8)] for word in words} | {END: 0}
     steps, weights = np.full((6, 6), 0.5), np.bincount(model.classes[-8:], minlength=6)
     for row in training:
         path = [class_of[token] for token in [END, *tokens_of(row[1])]]

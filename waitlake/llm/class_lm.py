@@ -1,31 +1,30 @@
 """Scoring documents with a class-based bigram model (Brown et al., 1992).
 
 A word's probability is that of its class after the previous word's class, times that of the word within its class.
-Exchange clustering finds the classes. It moves units: a frequent word is one, and all other words, of which too little
-is known singly, form one for each hashed ending. That also gives a class to words that training never saw.
+Exchange clustering finds the classes. It moves units, and every training word is one, however rare. Only a word that
+training never saw goes by its hashed ending: it gets the class that best fits the known words with that ending.
 
-Every training word keeps its exact count, in a table. Only a bounded head of that table goes to the tasks, which
-spares the join its hot keys; the other words find their counts in a join.
+Every training word keeps its exact count and its unit, in a table. Only a bounded head of that table goes to the tasks,
+which spares the join its hot keys; the other words find both in a join. The size of the head changes no result.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end mark. So a null or empty text
 is one token. Repeated rows count in training each time. Without training rows the model is uniform.
 """
 
 import math
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitlake.llm.blocks import Words, byte_strings, sum_over_batches, text_blocks
+from waitlake.llm.blocks import Words, byte_strings, concatenated, sum_over_batches, text_blocks
 from waitlake.llm.documents import KEY, keyed_texts, stored
-from waitlake.llm.word_classes import BOUNDARY, exchange_classes
-from waitlake.operators.skew import lookup
+from waitlake.llm.word_classes import BOUNDARY, Bigrams, exchange_classes
+from waitlake.operators.skew import lookup, never_broadcast, number_within
 
 _BLOCK_BYTES = 3 << 20
 _ENDING_BYTES = 2
@@ -33,44 +32,19 @@ _MAX_HEAD_WORD_BYTES = 64
 _TRANSITION_PRIOR = 0.5
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The head of the vocabulary, most frequent first. Its first ``n_frequent`` words are units of their own."""
-
-    words: pa.Array
-    counts: np.ndarray
-    n_frequent: int
-    n_endings: int
-
-    @property
-    def n_units(self) -> int:
-        return 1 + self.n_frequent + self.n_endings
-
-    def places(self, words: pa.Array) -> np.ndarray:
-        """The place of each word in the head; the head's length for those that are not in it."""
-        return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-
-    def units(self, words: pa.Array) -> np.ndarray:
-        endings = np.fromiter((zlib.crc32(word[-_ENDING_BYTES:]) for word in byte_strings(words)), np.int64, len(words))
-        own = pc.index_in(words, self.words[: self.n_frequent]).fill_null(-1).to_numpy()
-        return 1 + np.where(own >= 0, own, self.n_frequent + endings % self.n_endings)
-
-    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each token of a block, end marks included: the unit before it, and its own."""
-        tokens = np.insert(self.units(words.distinct)[words.ids], words.offsets[1:], BOUNDARY)
-        return np.roll(tokens, 1), tokens
-
-
 @dataclass(frozen=True)
 class ClassModel:
     """A trained model.
 
     Within its class, a word weighs its count plus one, and each group of endings holds one unknown word. So an unknown
     word is less probable than any known word of its class. ``class_weights`` are the sums of these weights.
+
+    ``vocabulary`` has each ``word`` with its ``count`` and ``unit``, and ``head`` its most frequent rows. ``classes``
+    has the class of each unit, and after them that of each group of endings.
     """
 
     vocabulary: DataFrame
-    lexicon: Lexicon
+    head: pa.Table
     classes: np.ndarray
     class_bigrams: np.ndarray
     class_weights: np.ndarray
@@ -87,35 +61,45 @@ class ClassModel:
     @property
     def transitions(self) -> np.ndarray:
         """The smoothed probability of each class (column) after each class (row)."""
-        smoothed = self.class_bigrams + _TRANSITION_PRIOR
-        return smoothed / smoothed.sum(axis=1, keepdims=True)
+        return _transitions(self.class_bigrams)
 
 
 def train_model(
     docs: DataFrame,
     n_classes: int = 64,
-    frequent_words: int = 4096,
     endings: int = 1024,
     sweeps: int = 8,
     head_words: int = 1 << 18,
 ) -> ClassModel:
     """Learn from every token of ``docs``.
 
-    Up to ``frequent_words`` words are clustered singly and the others in ``endings`` groups, so the table of unit
-    bigrams has a bounded size. At most ``head_words`` words of up to 64 bytes are sent to the tasks.
+    Every word is clustered by its own bigrams, and unknown words fall in ``endings`` groups. At most ``head_words``
+    words of up to 64 bytes are sent to the tasks.
     """
-    texts = keyed_texts(docs).select("text")
-    vocabulary = stored(_word_counts(texts))
-    head = _most_frequent(vocabulary, max(head_words, frequent_words))
-    counts = head["count"].to_numpy()
-    lexicon = Lexicon(head["word"].combine_chunks(), counts, min(frequent_words, int((counts > 1).sum())), endings)
-    classes, class_bigrams = exchange_classes(_unit_bigrams(texts, lexicon), lexicon.n_units, n_classes, sweeps)
-
-    n_words = _words_per_unit(vocabulary, lexicon)
-    is_ending = np.arange(lexicon.n_units) > lexicon.n_frequent
-    class_weights = class_bigrams.sum(axis=0) + np.bincount(classes, n_words + is_ending, n_classes)
+    texts = keyed_texts(docs)
+    vocabulary = stored(_with_units(stored(_word_counts(texts.select("text")))))
+    n_words, n_running = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    if n_words + endings > np.iinfo(np.int32).max:
+        raise ValueError(f"{n_words} distinct words are too many to number in 32 bits.")
+    head = vocabulary.where((F.col("unit") <= head_words) & (F.octet_length("word") <= _MAX_HEAD_WORD_BYTES))
+    head = head.toArrow().sort_by("unit").combine_chunks()
+    head_units = head.select(["unit"])
+
+    def bigrams_of(batch: pa.RecordBatch) -> Iterator[Bigrams]:
+        for block in text_blocks([batch]):
+            units, offsets = _per_word(block, head_units, "unit")
+            tokens = np.insert(units, offsets[1:], BOUNDARY)
+            pairs, counts = np.unique(np.roll(tokens, 1) << 32 | tokens, return_counts=True)
+            yield pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+    looked_up = _looked_up(texts, vocabulary, head, F.col("unit")).drop("key")
+    classes, class_bigrams = exchange_classes(looked_up, 1 + n_words, n_classes, sweeps, n_running or 0, bigrams_of)
+
+    by_ending = _words_per_ending_and_class(vocabulary, classes, endings, n_classes)
+    ending_classes = _ending_classes(by_ending, class_bigrams).astype(classes.dtype)
+    class_weights = class_bigrams.sum(axis=0) + by_ending.sum(axis=0) + np.bincount(ending_classes, minlength=n_classes)
     class_weights[BOUNDARY] += 1
-    return ClassModel(vocabulary, lexicon, classes, class_bigrams, class_weights, int(n_words.sum()))
+    return ClassModel(vocabulary, head, np.append(classes, ending_classes), class_bigrams, class_weights, n_words)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -124,26 +108,19 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     ``score`` is its log10 probability and ``perplexity`` follows from that. For comparison, ``base_score`` is the log10
     probability under a unigram model with add-one smoothing and one unknown word.
     """
-    head_sums = stored(_head_sums(keyed_texts(docs), model))
-    tail = lookup(head_sums.select("key", F.explode("tail").alias("word")), model.vocabulary, ["word"], "left")
-    tail_sums = tail.groupBy("key").agg(
-        F.count("*").alias("tail_words"),
-        F.count("count").alias("tail_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("tail_log_weight"),
-    )
-    rows = lookup(head_sums.drop("tail"), tail_sums, ["key"], "left").fillna(0)
+    first_ending = 1 + model.n_distinct_words
+    unit = F.coalesce("unit", first_ending + _ending(len(model.classes) - first_ending)).alias("unit")
+    count = F.coalesce("count", F.lit(0)).alias("count")
+    rows = _sums(_looked_up(keyed_texts(docs), model.vocabulary, model.head, unit, count), model)
 
-    # Repeated rows share a key, so their tail words were added up once for each of them.
-    copies = F.coalesce(F.try_divide("tail_words", "n_tail"), F.lit(1))
-    n_unknown = ((F.col("tail_words") - F.col("tail_known")) / copies).cast("long")
-    log_weight = F.col("log_weight") + F.col("tail_log_weight") / copies + math.log10(model.n_texts + 1)
+    log_weight = F.col("log_weight") + math.log10(model.n_texts + 1)
     end_is_known = int(model.n_texts > 0)
     log_total = math.log10(model.n_tokens + model.n_distinct_words + end_is_known + 1)
     score = F.col("log_steps") + log_weight
     return rows.select(
         "key.doc_id",
         "n_tokens",
-        (F.col("n_tokens") - n_unknown - 1 + end_is_known).alias("n_known"),
+        (F.col("n_tokens") - F.col("n_unknown") - 1 + end_is_known).alias("n_known"),
         (log_weight - F.col("n_tokens") * log_total).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
@@ -163,57 +140,100 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The short words above the lowest count that leaves at most ``limit`` of them, most frequent first."""
-    short = vocabulary.where(F.octet_length("word") <= _MAX_HEAD_WORD_BYTES)
-    tally = short.groupBy("count").agg(F.count("*").alias("n_words"))
-    tally = tally.orderBy(F.desc("count")).limit(limit + 1).toArrow()
-    too_low = tally["count"].to_numpy()[tally["n_words"].to_numpy().cumsum() > limit]
-    head = short.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
-    return head.sort_by([("count", "descending"), ("word", "ascending")])
+def _with_units(counts: DataFrame) -> DataFrame:
+    """Number the words from 1, most frequent first."""
+    numbered = number_within(counts.withColumn("rarity", -F.col("count")), [], ["rarity", "word"], "place", hot=True)
+    return numbered.select("word", "count", (F.col("place") + 1).alias("unit"))
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _word_blocks(batches):
-            left, right = lexicon.bigrams(words)
-            pairs, counts = np.unique(left << 32 | right, return_counts=True)
-            yield pa.record_batch({"pair": pairs, "count": counts})
+def _ending(n_endings: int) -> Column:
+    return F.crc32(F.substring("word", -_ENDING_BYTES, _ENDING_BYTES)) % n_endings
 
-    totals = texts.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    return totals.selectExpr("int(pair >> 32) AS left", "int(pair & 4294967295) AS right", "count")
 
-
-def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
+def _words_per_ending_and_class(vocabulary: DataFrame, classes: np.ndarray, endings: int, n_classes: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        return np.bincount(lexicon.units(batch["word"]), minlength=lexicon.n_units)
+        cells = batch["ending"].to_numpy() * n_classes + classes[batch["unit"].to_numpy()]
+        return np.bincount(cells, minlength=endings * n_classes)
 
-    return sum_over_batches(vocabulary.select("word"), count, lexicon.n_units)
+    words = vocabulary.select("unit", _ending(endings).alias("ending"))
+    return sum_over_batches(words, count, endings * n_classes).reshape(endings, n_classes)
 
 
-def _head_sums(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """A text's class steps and the weights of its words in the head, and its other words as the list ``tail``."""
-    lexicon, classes = model.lexicon, model.classes
-    log_steps = np.log10(model.transitions / np.maximum(model.class_weights, 1))
+def _transitions(class_bigrams: np.ndarray) -> np.ndarray:
+    smoothed = class_bigrams + _TRANSITION_PRIOR
+    return smoothed / smoothed.sum(axis=1, keepdims=True)
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_weights = np.append(np.log10(lexicon.counts + 1), 0)
+
+def _ending_classes(by_ending: np.ndarray, class_bigrams: np.ndarray) -> np.ndarray:
+    """For each ending, the class in which an unknown word is likeliest where the known ones' classes occur.
+
+    Their most common class would not do: it may be a narrow one, in which all their other contexts are improbable.
+    """
+    sizes, n_words = class_bigrams.sum(axis=0), by_ending.sum(axis=0)
+    log_steps = np.log(_transitions(class_bigrams) / (sizes + n_words + 1))
+    standing_in = (class_bigrams.T @ log_steps + class_bigrams @ log_steps.T) / np.maximum(sizes, 1)[:, None]
+    # An ending without words goes by the whole vocabulary.
+    fits = (by_ending + n_words / max(n_words.sum(), 1)) @ standing_in
+    return 1 + np.where(n_words > 0, fits, -np.inf)[:, 1:].argmax(axis=1)
+
+
+def _looked_up(texts: DataFrame, vocabulary: DataFrame, head: pa.Table, *fields: Column) -> DataFrame:
+    """Each ``text`` as the places of its words in the head, 4 bytes each, and -1 for those that are not in it.
+
+    The list ``tail`` has the ``fields`` of those other words, in their order. It is null if there are none.
+    """
+    head_words = head["word"].combine_chunks()
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words in _word_blocks(batches):
-            left, right = lexicon.bigrams(words)
-            first_tokens = words.offsets[:-1] + np.arange(len(block))
-            places = lexicon.places(words.distinct)
-            in_tail = np.flatnonzero((places == len(lexicon.words))[words.ids])
+            places = pc.index_in(words.distinct, head_words).fill_null(-1).to_numpy()[words.ids]
+            in_tail = np.flatnonzero(places < 0)
             tail_offsets = np.searchsorted(in_tail, words.offsets)
             yield pa.record_batch(
                 {
                     "key": block["key"],
-                    "n_tokens": words.per_text + 1,
-                    "n_tail": np.diff(tail_offsets),
+                    "text": [text.tobytes() for text in np.split(places, words.offsets[1:-1])],
                     "tail": pa.ListArray.from_arrays(tail_offsets, words.distinct.take(words.ids[in_tail])),
-                    "log_weight": words.sum_per_text(log_weights[places]),
-                    "log_steps": np.add.reduceat(log_steps[classes[left], classes[right]], first_tokens),
                 }
             )
 
-    schema = f"{KEY}, n_tokens long, n_tail long, tail array<binary>, log_weight double, log_steps double"
-    return texts.mapInArrow(add_up, schema)
+    # Repeated rows share a key, so each gets a number, which storing fixes.
+    rows = texts.mapInArrow(split, f"{KEY}, text binary, tail array<binary>")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    words = lookup(rows.select("row", F.posexplode("tail").alias("place", "word")), vocabulary, ["word"], "left")
+    tails = words.select("row", F.struct("place", *fields).alias("found")).repartition("row").groupBy("row")
+    tails = tails.agg(F.sort_array(F.collect_list("found")).alias("tail"))
+    return rows.drop("tail").join(never_broadcast(tails), "row", "left").drop("row")
+
+
+def _per_word(block: pa.RecordBatch, head: pa.Table, field: str) -> tuple[np.ndarray, np.ndarray]:
+    """From rows of ``_looked_up``: the ``field`` of every word, and with which word each text begins."""
+    data, offsets = concatenated(byte_strings(block["text"]))
+    places = np.frombuffer(data, np.int32)
+    found = np.append(head[field].to_numpy(), 0)[places]
+    found[places < 0] = block["tail"].flatten().field(field).to_numpy()
+    return found, offsets // places.itemsize
+
+
+def _sums(looked_up: DataFrame, model: ClassModel) -> DataFrame:
+    """A text's class steps, the weights of its words, and how many of them are unknown."""
+    head, classes = model.head.drop_columns("word"), model.classes
+    log_steps = np.log10(model.transitions / np.maximum(model.class_weights, 1))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            (units, offsets), (counts, _) = (_per_word(block, head, field) for field in ("unit", "count"))
+            path = np.insert(classes[units], offsets[1:], BOUNDARY)
+            texts = np.arange(len(block))
+            text_of_word = np.repeat(texts, np.diff(offsets))
+            yield pa.record_batch(
+                {
+                    "key": block["key"],
+                    "n_tokens": np.diff(offsets) + 1,
+                    "n_unknown": np.bincount(text_of_word[counts == 0], minlength=len(block)),
+                    "log_weight": np.bincount(text_of_word, np.log10(counts + 1), len(block)).astype(np.float64),
+                    "log_steps": np.add.reduceat(log_steps[np.roll(path, 1), path], offsets[:-1] + texts),
+                }
+            )
+
+    return looked_up.mapInArrow(add_up, f"{KEY}, n_tokens long, n_unknown long, log_weight double, log_steps double")

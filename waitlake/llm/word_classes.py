@@ -1,11 +1,14 @@
 """Word classes by distributed exchange clustering (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
-The aim is the likelihood of the corpus under a class bigram model. In each sweep, every task takes the current class
-bigram counts and moves some of its units, one after another, to the class where they raise that likelihood most. The
-moves of all tasks are then put together and the class bigrams are counted again.
+The aim is the likelihood of the corpus under a class bigram model. The bigram counts of all units are a table of
+shards. In each sweep, a shard takes the current class bigram counts and moves its units to the class where they raise
+that likelihood most. The moves of all shards are then put together and the class bigrams are counted again.
+
+Besides its shard, a task holds the class of every unit, which is one byte each for up to 256 classes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,29 +16,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.llm.blocks import sum_over_batches
-from waitlake.session import materialize
+from waitlake.llm.documents import stored
 
 # The unit that stands before and after every text. It has the class of the same number to itself.
 BOUNDARY = 0
 
-_UNITS_PER_SHARD = 1024
+_TOKENS_PER_SHARD = 1 << 20
+_UNITS_PER_STEP = 512
+_TOKEN_SHARE_PER_STEP = 1 / 2048
+_ENTRIES_PER_MERGE = 1 << 20
+_SHARDS = "shard int, size long, entries binary"
+
+# Left units, right units, and how often each such pair occurs.
+Bigrams = tuple[np.ndarray, np.ndarray, np.ndarray]
+_BigramsOf = Callable[[pa.RecordBatch], Iterable[Bigrams]]
+# Sorted keys and their counts. From the top, a key holds a unit, its neighbour, and a bit for whether that comes first.
+_Entries = tuple[np.ndarray, np.ndarray]
+
+
+def _listed_bigrams(batch: pa.RecordBatch) -> Iterator[Bigrams]:
+    yield tuple(batch[name].to_numpy().astype(np.int64) for name in ("left", "right", "count"))
+
 
+def exchange_classes(
+    rows: DataFrame,
+    n_units: int,
+    n_classes: int,
+    sweeps: int,
+    n_tokens: int = 0,
+    bigrams_of: _BigramsOf = _listed_bigrams,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit and the class bigram counts, from the bigrams that ``bigrams_of`` finds in ``rows``.
 
-def exchange_classes(bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the class bigram counts, from the ``count`` of each pair of ``left`` and ``right``.
+    By default the rows list the ``count`` of each pair of ``left`` and ``right``. ``n_tokens`` sizes the shards.
 
-    Tasks do not see each other's moves, so only half of the units may move in a sweep, and a sweep that lowers the
-    likelihood is undone. The result does not depend on how ``bigrams`` is partitioned.
+    Shards do not see each other's moves, so only half of them take part in a sweep, and moves that together lower the
+    likelihood are thinned until they raise it. The result does not depend on how ``rows`` is partitioned.
     """
-    neighbours = _neighbour_lists(bigrams, n_units)
-    classes = np.concatenate([[BOUNDARY], 1 + np.arange(n_units - 1) % (n_classes - 1)])
-    counts = _class_bigrams(neighbours, classes, n_classes)
+    n_shards = 2 * (1 + n_tokens // (2 * _TOKENS_PER_SHARD))
+    shards = _neighbour_shards(rows, bigrams_of, n_shards)
+    classes = np.full(n_units, BOUNDARY, np.min_scalar_type(n_classes - 1))
+    classes[1:] = np.resize(np.arange(1, n_classes, dtype=classes.dtype), n_units - 1)
+    counts = _class_bigrams(shards, classes, n_classes)
     for turn in range(sweeps):
-        moved = _after_moves(neighbours.where(F.col("unit") % 2 == turn % 2), classes, counts)
-        if (moved != classes).any():
-            moved_counts = _class_bigrams(neighbours, moved, n_classes)
+        moved = _after_moves(shards.where(F.col("half") == turn % 2), n_shards, classes, counts)
+        while (changed := moved != classes).any():
+            moved_counts = _class_bigrams(shards, moved, n_classes)
             if log_likelihood(moved_counts) > log_likelihood(counts):
                 classes, counts = moved, moved_counts
+            else:
+                undone = np.flatnonzero(changed)[::2]
+                moved[undone] = classes[undone]
     return classes, counts
 
 
@@ -56,67 +87,171 @@ def joining_gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, loo
     return in_rows + in_columns + crossing - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
 
 
+def moving_gains(
+    counts: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """How ``log_likelihood`` changes if one unit alone (row) goes from its ``own`` class to each class (column).
+
+    These are the differences of ``joining_gains``, for many units at once and only from the cells that they touch.
+    """
+    n_units = len(own)
+    units, lines, sizes = np.arange(n_units), np.vstack([counts.T, counts]), counts.sum(axis=1)
+    neighbours = np.hstack([after, before])
+    unit, line = np.nonzero(neighbours)
+    amounts = neighbours[unit, line]
+    own_after, own_before, totals = after[units, own], before[units, own], after.sum(axis=1) + loops
+
+    leaving = np.bincount(unit, _growth(lines[line, own[unit]], -amounts), n_units) - 2 * _growth(sizes[own], -totals)
+    leaving += _overlap(counts[own, own], -own_after, -own_before, -loops)
+    distinct, which = np.unique(totals, return_inverse=True)
+    gains = leaving[:, None] - 2 * _growth(sizes, distinct[:, None])[which]
+
+    # Rare units add the same few amounts to the same lines, so each such term is worked out once.
+    distinct, which = np.unique(amounts.astype(np.int64) * len(lines) + line, return_inverse=True)
+    terms = _growth(lines[distinct % len(lines)], distinct[:, None] // len(lines))
+    n_terms = np.bincount(unit, minlength=n_units)
+    firsts = np.cumsum(n_terms) - n_terms
+    for n in np.unique(n_terms):
+        alike = np.flatnonzero(n_terms == n)
+        gains[alike] += terms[which[firsts[alike] + np.arange(n)[:, None]]].sum(axis=0)
+
+    unit, to = np.nonzero(after + before + loops[:, None])
+    to_after, to_before = after[unit, to], before[unit, to]
+    gains[unit, to] += (
+        _overlap(counts[to, to], to_after, to_before, loops[unit])
+        + _overlap(counts[own[unit], to], own_before[unit], -to_after)
+        + _overlap(counts[to, own[unit]], own_after[unit], -to_before)
+    )
+    gains[units, own] = 0
+    return gains
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbour_lists(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """A row per ``unit`` with its at most ``2 * n_units`` neighbours; those before it are offset by ``n_units``."""
-    sides = F.array(
-        F.struct(F.col("left").alias("unit"), F.col("right").alias("other")),
-        F.struct(F.col("right").alias("unit"), (F.col("left") + n_units).alias("other")),
-    )
-    entries = bigrams.select(F.inline(sides), "count").repartition("unit")
-    lists = entries.groupBy("unit").agg(
-        F.collect_list("other").alias("others"), F.collect_list("count").alias("counts")
-    )
-    n_shards = -(-n_units // _UNITS_PER_SHARD)
-    return materialize(lists.repartitionById(n_shards, F.shiftright("unit", 1)).sortWithinPartitions("unit"))
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
+def _overlap(counts: np.ndarray, one: np.ndarray, other: np.ndarray, loops: np.ndarray | int = 0) -> np.ndarray:
+    """What the separate growths by ``one`` and ``other`` miss when both, and ``loops``, fall in the same cell."""
+    return _growth(counts + one, other + loops) - _growth(counts, other)
 
 
-def _units(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for unit, others, counts in zip(*batch.columns):
-        yield unit.as_py(), others.values.to_numpy(), counts.values.to_numpy()
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and then where the last one ends. No value may be negative."""
+    return np.flatnonzero(np.diff(values, prepend=-1, append=-1))
 
 
-def _by_class(others: np.ndarray, counts: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Two rows: how often each class comes after a unit, and how often before it."""
-    side, other = np.divmod(others, len(classes))
-    return np.bincount(side * n_classes + classes[other], counts, 2 * n_classes).reshape(2, n_classes)
+def _packed(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    """A row of ``_SHARDS``. Most bytes of the counts and of the keys' differences are 0, so they compress well."""
+    planes = np.concatenate([np.diff(keys, prepend=0), counts]).view(np.uint8).reshape(-1, 8).T
+    entries = pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
+    return {"shard": np.int32(shard), "size": len(keys), "entries": entries}
 
 
-def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Entries]]:
+    for batch in batches:
+        for shard, size, entries in zip(batch["shard"].to_pylist(), batch["size"].to_pylist(), batch["entries"]):
+            planes = np.frombuffer(pa.decompress(entries.as_buffer(), 16 * size, "zstd", asbytes=True), np.uint8)
+            steps, counts = np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(2, -1)
+            yield shard, (np.cumsum(steps, out=steps), counts)
+
+
+def _added_up(pieces: list[_Entries]) -> _Entries:
+    keys, counts = map(np.concatenate, zip(*pieces))
+    order = np.argsort(keys)
+    firsts = _run_bounds(keys[order])[:-1]
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _neighbour_shards(rows: DataFrame, bigrams_of: _BigramsOf, n_shards: int) -> DataFrame:
+    """A row per ``shard``, with the count of every neighbour of the units that leave that remainder."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right, counts in (bigrams for batch in batches for bigrams in bigrams_of(batch)):
+            keys, counts = _added_up([(left << 32 | right << 1, counts), (right << 32 | left << 1 | 1, counts)])
+            shards = ((keys >> 32) % n_shards).astype(np.min_scalar_type(n_shards))
+            order = np.argsort(shards, kind="stable")
+            runs = np.split(order, _run_bounds(shards[order])[1:-1])
+            yield pa.RecordBatch.from_pylist([_packed(shards[run[0]], keys[run], counts[run]) for run in runs])
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, pieces in groupby(_unpacked(batches), lambda piece: piece[0]):
+            held, n_new = [], 0
+            for _, piece in pieces:
+                held.append(piece)
+                n_new += len(piece[0])
+                if n_new > max(_ENTRIES_PER_MERGE, len(held[0][0])):
+                    held, n_new = [_added_up(held)], 0
+            yield pa.RecordBatch.from_pylist([_packed(shard, *_added_up(held))])
+
+    dealt = rows.mapInArrow(deal, _SHARDS).repartitionById(n_shards, "shard").sortWithinPartitions("shard")
+    return stored(dealt.mapInArrow(merge, _SHARDS).withColumn("half", F.col("shard") % 2))
+
+
+def _fields(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return keys >> 32, keys >> 1 & (1 << 31) - 1, keys & 1
+
+
+def _tally(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return np.bincount(rows.astype(np.intp) * shape[1] + columns, counts, shape[0] * shape[1]).reshape(shape)
+
+
+def _class_bigrams(shards: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
         total = np.zeros((n_classes, n_classes))
-        for unit, others, counts in _units(batch):
-            total[classes[unit]] += _by_class(others, counts, classes, n_classes)[0]
+        for _, (keys, counts) in _unpacked([batch]):
+            forward = np.flatnonzero(keys & 1 == 0)
+            left, right, _ = _fields(keys[forward])
+            total += _tally(classes[left], classes[right], counts[forward], total.shape)
         return total.ravel()
 
-    return sum_over_batches(neighbours, count, n_classes**2).reshape(n_classes, n_classes)
+    return sum_over_batches(shards, count, n_classes**2).reshape(n_classes, n_classes)
 
 
-def _after_moves(neighbours: DataFrame, classes: np.ndarray, class_bigrams: np.ndarray) -> np.ndarray:
+def _after_moves(shards: DataFrame, n_shards: int, classes: np.ndarray, class_bigrams: np.ndarray) -> np.ndarray:
     def exchange(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        assigned, table = classes.copy(), class_bigrams.copy()
-        for unit, others, counts in (row for batch in batches for row in _units(batch)):
-            is_other, loops = others % len(classes) != unit, counts[others == unit].sum()
-            after, before = _by_class(others[is_other], counts[is_other], assigned, len(table))
-            _add_unit(table, assigned[unit], -after, -before, -loops)
-            gains = joining_gains(table, after, before, loops)
-            gains[BOUNDARY] = -np.inf
-            if gains.max() > gains[assigned[unit]] + 1e-6:
-                assigned[unit] = gains.argmax()
-            _add_unit(table, assigned[unit], after, before, loops)
-        units = np.flatnonzero(assigned != classes)
-        yield pa.record_batch({"unit": units, "to": assigned[units]})
-
-    moves = neighbours.where(F.col("unit") != BOUNDARY).mapInArrow(exchange, "unit long, to long").toArrow()
+        assigned = classes.copy()
+        for shard, (keys, counts) in _unpacked(batches):
+            table = class_bigrams.copy()
+            for first, end in pairwise(_step_bounds(keys, counts, table.sum())):
+                _move_units(keys[first:end], counts[first:end], assigned, table)
+            yield pa.record_batch({"shard": [shard], "classes": [assigned[shard::n_shards].tobytes()]})
+            assigned[shard::n_shards] = classes[shard::n_shards]
+
     moved = classes.copy()
-    moved[moves["unit"].to_numpy()] = moves["to"].to_numpy()
+    for shard, found in shards.mapInArrow(exchange, "shard long, classes binary").collect():
+        moved[shard::n_shards] = np.frombuffer(found, classes.dtype)
     return moved
 
 
-def _add_unit(counts: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
-    counts[to] += after
-    counts[:, to] += before
-    counts[to, to] += loops
+def _step_bounds(keys: np.ndarray, counts: np.ndarray, n_tokens: float) -> np.ndarray:
+    """Cut a shard into runs of units that move together: a frequent one alone, rare ones by the hundred."""
+    bounds = _run_bounds(keys >> 32)
+    # Every token has a neighbour on either side.
+    shares = np.add.reduceat(counts, bounds[:-1]).cumsum() / (2 * n_tokens)
+    return bounds[_run_bounds(shares // _TOKEN_SHARE_PER_STEP + np.arange(len(shares)) // _UNITS_PER_STEP)]
+
+
+def _move_units(keys: np.ndarray, counts: np.ndarray, classes: np.ndarray, table: np.ndarray) -> None:
+    """Put each unit of ``keys`` in its best class, and keep the class bigram counts ``table`` in step."""
+    unit, other, is_before = _fields(keys)
+    bounds, n_classes = _run_bounds(unit), len(table)
+    units, row = unit[bounds[:-1]], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    column = np.where(other == unit, 2 * n_classes + is_before, is_before * n_classes + classes[other])
+    by_class = _tally(row, column, counts, (len(units), 2 * n_classes + 2))
+    gains = moving_gains(table, classes[units], by_class[:, :n_classes], by_class[:, n_classes:-2], by_class[:, -1])
+    gains[:, BOUNDARY] = -np.inf
+    moves = (gains.max(axis=1) > 1e-6) & (units != BOUNDARY)
+
+    touched = np.flatnonzero(moves[row])
+    unit, other, is_before = unit[touched], other[touched], is_before[touched] == 1
+    left, right = np.where(is_before, other, unit), np.where(is_before, unit, other)
+    old_left, old_right = classes[left], classes[right]
+    classes[units[moves]] = gains[moves].argmax(axis=1)
+    # A bigram of two units that both moved is listed under each of them.
+    counts = np.where(is_before & (classes[left] != old_left), 0, counts[touched])
+    table += _tally(classes[left], classes[right], counts, table.shape)
+    table -= _tally(old_left, old_right, counts, table.shape)
