@@ -70,14 +70,20 @@ def test_the_neighbour_search_is_exact_with_ties_copies_and_outliers(spark, n_po
         assert_true_neighbours(values(nearest_neighbours(points, 3, k=4, cell_size=20)), ids, vectors, 4)
 
 
-def test_a_fixed_number_of_visits_finds_most_neighbours_of_many_noisy_profiles(spark, sample_dir):
+def test_the_neighbour_search_is_exact_when_many_cells_lie_within_reach(spark):
+    vectors = np.random.default_rng(4).random((600, 11))
+    points = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", list(enumerate(vectors.tolist())))
+    assert_true_neighbours(values(nearest_neighbours(points, 11, k=5, cell_size=16)), list(range(600)), vectors, 5)
+
+
+def test_all_neighbours_of_many_noisy_profiles_are_found(spark, sample_dir):
     chance = np.random.default_rng(0)
     vectors = chance.choice(profiles(sample_dir).to_numpy(), 20_000) * chance.normal(1, 0.25, (20_000, 11))
     points = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", list(enumerate(vectors.tolist())))
     found = set(values(nearest_neighbours(points, 11, k=5).where("id < 400"), "id", "neighbour_id"))
     nearest = (np.argsort(np.linalg.norm(vectors - vector, axis=1))[1:6] for vector in vectors[:400])
     assert len(found) == 2000
-    assert np.mean([(one, other) in found for one, others in enumerate(nearest) for other in others]) >= 0.9
+    assert all((one, other) in found for one, others in enumerate(nearest) for other in others)
 
 
 def test_clusters_are_tight_and_repeatable(spark, sample_dir):

@@ -20,7 +20,7 @@ def hourly_profiles(waits: DataFrame) -> DataFrame:
 
 
 def most_similar(waits: DataFrame, n_neighbours: int = 5) -> DataFrame:
-    """For each store, the other stores with the nearest profiles. Among many stores, a few may be missed."""
+    """For each store, the other stores with the nearest profiles."""
     points = hourly_profiles(waits).withColumnRenamed("store_id", "id")
     return nearest_neighbours(points, len(PROFILE_HOURS), n_neighbours).withColumnRenamed("id", "store_id")
 

@@ -1,10 +1,10 @@
-"""A nearest-neighbour join over an inverted file of cells, with a fixed amount of work per point.
+"""An exact nearest-neighbour join over an inverted file of cells.
 
 1. Equal vectors are reduced to the few ids that can be anyone's neighbour, so copies cannot crowd a cell.
 2. Space is cut at quantiles, level by level, until no cell holds more than ``cell_size`` points.
 3. The neighbours in a point's own cell give a radius that its true neighbours cannot lie beyond.
-4. The point is sent down the levels to the nearest few of the cells whose bounding box comes within that radius. Each
-   of them answers with its few closest members. If no more than those few come that close, the result is exact.
+4. The point is sent down the levels to every cell whose bounding box comes within that radius. Each of them answers
+   with its few closest members.
 """
 
 from collections.abc import Callable, Iterable
@@ -32,14 +32,11 @@ def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(sum(rest, first))
 
 
-def nearest_neighbours(
-    points: DataFrame, dimensions: int, k: int, cell_size: int = 512, max_visits: int | None = 10
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: int = 512) -> DataFrame:
     """For each row of ``id`` and ``vector``, its ``k`` nearest other rows; ties go to the smaller id.
 
-    A point is compared with the members of at most ``max_visits`` cells. Without that limit the search is always exact,
-    but its work per point grows with their number. Returns ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and the
-    true ``distance``.
+    A point is compared with the members of all cells that could hold a neighbour, so its work grows with the number
+    of those. Returns ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and the ``distance``.
     """
     # A point finds itself as well, so the search is for one more.
     wanted = k + 1
@@ -53,7 +50,7 @@ def nearest_neighbours(
         at_home = found.groupBy("probe").agg(F.when(F.count("*") >= wanted, F.max("distance")).alias("at_home"))
         radius = F.least("at_home", "reach") * _ROUNDING_MARGIN
         searching = probes.join(at_home, "probe").withColumn("radius", radius)
-        visits = materialize(_route(searching, levels, dimensions, max_visits))
+        visits = materialize(_route(searching, levels, dimensions))
         found = _closest_in_cell(*salt_hot_keys(visits, members, "cell", "probe"), wanted, ["cell", "salt"])
 
     near = ["distance", "neighbour_id"]
@@ -121,14 +118,13 @@ def _divide(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFra
         points = materialize(lookup(points, cuts, ["cell"], "left").withColumns(moved).select(*points.columns))
 
 
-def _route(probes: DataFrame, levels: list[DataFrame], dimensions: int, max_visits: int | None) -> DataFrame:
-    """Per probe, the undivided cells whose box comes within its ``radius``; on each level only the nearest ones."""
+def _route(probes: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+    """Per probe, the undivided cells whose box comes within its ``radius``."""
     vector, low, high = F.col("vector"), F.col("low"), F.col("high")
     to_box = _length(
         F.greatest(low[axis] - vector[axis], vector[axis] - high[axis], F.lit(0.0)) for axis in range(dimensions)
     )
     children = F.collect_list(F.struct(F.col("cell").alias("child"), low, high)).alias("children")
-    probes = probes.withColumn("gap", F.lit(0.0))
     for depth, boxes in enumerate(levels[1:]):
         if depth == 0:
             probes = probes.withColumn("children", boxes.agg(children).scalar())
@@ -136,11 +132,8 @@ def _route(probes: DataFrame, levels: list[DataFrame], dimensions: int, max_visi
             by_parent = boxes.groupBy(F.substring("cell", 1, depth).alias("cell")).agg(children)
             probes = lookup(probes, by_parent, ["cell"], "left")
         probes = (
-            probes.select("probe", "vector", "radius", "gap", "cell", F.inline_outer("children"))
-            .withColumn("gap", F.when(F.col("child").isNull(), F.col("gap")).otherwise(to_box))
-            .where("gap <= radius")
-            .select("probe", "vector", "radius", "gap", F.coalesce("child", "cell").alias("cell"))
+            probes.select("probe", "vector", "radius", "cell", F.inline_outer("children"))
+            .where(F.col("child").isNull() | (to_box <= F.col("radius")))
+            .select("probe", "vector", "radius", F.coalesce("child", "cell").alias("cell"))
         )
-        if max_visits and (len(_CUT_SHARES) + 1) ** (depth + 1) > max_visits:
-            probes = top_per_key(probes, ["probe"], ["gap", "cell"], max_visits, "place").drop("place")
     return probes
