@@ -90,6 +90,20 @@ def test_an_instruction_that_all_items_share_is_no_leak(spark):
     assert values(leaks, "doc_id", "item_id", "similarity") == [(1, 107, 1.0)]
 
 
+@pytest.mark.parametrize("n_items", [100, 101])
+def test_a_shared_reading_passage_contaminates_however_many_items_carry_it(spark, n_items):
+    reading = prose(9, 60, "qua ji fo")
+    items = [(number, f"{reading} {number} {prose(number, 29)}") for number in range(100, 100 + n_items)]
+    benchmark = frame(spark, TABLES["benchmark"], [*items, (1, ITEM)])
+    rows = [(1, f"{prose(10, 120)} {reading}"), (2, f"{items[7][1]} {ITEM}"), (3, prose(11, 200)), (4, ITEM)]
+    docs = documents(spark, rows)
+    only_reading, two_items, clean, other_item = values(contamination(docs, benchmark))
+    assert only_reading == (1, True, n_items, 100, 120, pytest.approx(2 / 3))
+    assert two_items[:3] == (2, True, n_items + 1)
+    assert (clean, other_item) == ((3, False, 0, None, 0, 0.0), (4, True, 1, 1, 80, 1.0))
+    assert values(drop_contaminated(docs, benchmark), "doc_id") == [(3,)]
+
+
 def test_items_that_are_variants_or_copies_of_one_text_are_all_found(spark):
     items = [(number, f"{ITEM} {number}" if number % 2 else ITEM) for number in range(300)]
     found = contamination(documents(spark, [(1, between_prose(10, ITEM))]), frame(spark, TABLES["benchmark"], items))

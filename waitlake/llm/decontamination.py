@@ -47,7 +47,9 @@ class LeakRules:
     An n-gram of more than ``template_items`` different items belongs to their template. It ranks after all others, so
     it is a seed only where an item has too little of its own to fill its ``rarest_share``. A template at the start or
     end of an item that could reach ``min_score`` alone, such as an instruction before each question, is not counted as
-    part of the item, provided that the rest can reach that score too and is at least the ``rarest_share``.
+    part of the item, provided that the rest can reach that score too and is at least the ``rarest_share``. Each
+    distinct one is seeded and aligned once as a part of its own, and a copy of it counts against the items that carry
+    it, by the same scores as if few items did.
 
     A passage is a stretch of ``passage_words`` words that holds a seed, with as many words before and after it. An item
     that is longer than a passage is seeded and aligned in parts of that length, which overlap by ``passage_words``.
@@ -66,36 +68,62 @@ class LeakRules:
     min_similarity: float = 0.5
 
 
+@dataclass(frozen=True)
+class _Findings:
+    """The ``leaks`` of items' own words, the ``copies`` of templates, and the ``carriers`` of each template.
+
+    A copy counts against those carriers whose ``item_length`` is at most its ``longest``, and names the first of them.
+    """
+
+    leaks: DataFrame
+    copies: DataFrame
+    carriers: DataFrame
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """A row per document and item that it leaks, with their best alignment; of equal ones, the first in the text.
 
     The columns are ``doc_id``, ``item_id``, ``score``, ``similarity`` (1 for an exact copy of an item that fits a
     passage), the number of ``matches``, and the document's words from ``first_word`` up to ``end_word``.
+
+    Copies of a template are not listed for each of its many items. ``contamination`` reports them.
     """
-    return _leaks(docs, benchmark, rules).select("key.doc_id", "*").drop("key")
+    return _search(docs, benchmark, rules).leaks.select("key.doc_id", "*").drop("key", "item")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``contaminated``, by how many items, and the leak with the highest score.
 
-    Of leaks that score alike, the one with the smallest ``item_id`` is shown. Clean rows score 0.
+    Of leaks that score alike, the one with the smallest ``item_id`` is shown. Clean rows score 0. A copy of text that
+    many items share is a leak of each of them.
     """
-    best = F.min_by(F.struct("item_id", "score", "similarity"), F.struct(-F.col("score"), "item_id", "similarity"))
-    leaking = _leaks(docs, benchmark, rules).groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
+    found = _search(docs, benchmark, rules)
+    shown = ["item_id", "score", "similarity"]
+    hits = found.leaks.select("key", *shown, F.lit(1).alias("n_items"))
+    if not found.carriers.isEmpty():
+        hits = hits.drop("n_items").unionByName(found.copies.select("key", *shown))
+        hits = hits.unionByName(_item_counts(found), allowMissingColumns=True)
+    order = F.when(F.col("score").isNotNull(), F.struct(-F.col("score"), "item_id", "similarity"))
+    best = F.min_by(F.struct(*shown), order)
+    leaking = hits.groupBy("key").agg(F.sum("n_items").alias("n_items"), best.alias("best"))
     rows = lookup(keyed_texts(docs).select("key"), leaking, ["key"], "left")
     rows = rows.select("key.doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "best.*")
     return rows.fillna(0, ["n_items", "score", "similarity"])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows that leak no item, with all their columns."""
-    return drop_keys(docs, broadcast_if_few(stored(_leaks(docs, benchmark, rules).select("key"))))
+    """The rows that leak no item and copy no template, with all their columns."""
+    found = _search(docs, benchmark, rules)
+    return drop_keys(docs, broadcast_if_few(stored(found.leaks.select("key").union(found.copies.select("key")))))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> _Findings:
     texts = keyed_texts(docs)
     parts = stored(_item_parts(benchmark, rules.passage_words))
     seeded = stored(_seeded_parts(_with_templates(parts, rules), _word_log_chances(texts), rules))
+    links = seeded.where("cut_from IS NOT NULL").selectExpr("part AS template", "cut_from AS part")
+    carriers = lookup(parts, links, ["part"]).selectExpr("template AS part", "item", "item_length")
+    seeded = seeded.drop("cut_from").dropDuplicates(["part"])
     seeds = seeded.select("part", F.explode("seeds").alias("seed"))
     passages = stored(_seeded_passages(texts, _seed_filter(seeds), rules))
 
@@ -103,18 +131,41 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     pairs = lookup(lookup(hits, seeds, ["seed"]).drop("seed").distinct(), seeded.drop("seeds"), ["part"])
     pairs = pairs.join(never_broadcast(passages.select("passage", "words").dropDuplicates(["passage"])), "passage")
 
-    aligned = _aligned(pairs).where(F.col("score") >= min(rules.min_score, rules.sure_score))
-    aligned = lookup(aligned, parts.drop("part_words"), ["part"])
-    aligned = aligned.withColumn("similarity", F.col("score") / (MATCH * F.expr("item_length - n_trimmed")))
-    leaking = aligned.where((F.col("similarity") >= rules.min_similarity) | (F.col("score") >= rules.sure_score))
+    aligned = stored(_aligned(pairs).where(F.col("score") >= min(rules.min_score, rules.sure_score)))
 
-    leaks = lookup(passages.select("passage", "key", "offset"), leaking, ["passage"])
+    def leaking(owners: DataFrame) -> DataFrame:
+        owned = lookup(aligned, owners, ["part"])
+        owned = owned.withColumn("similarity", F.col("score") / (MATCH * F.expr("item_length - n_trimmed")))
+        return owned.where((F.col("similarity") >= rules.min_similarity) | (F.col("score") >= rules.sure_score))
+
+    leaks = lookup(passages.select("passage", "key", "offset"), leaking(parts.drop("part_words")), ["passage"])
     leaks = leaks.withColumns({"first_word": F.expr("offset + start"), "end_word": F.expr("offset + end")})
     best = top_per_key(leaks, ["key", "item"], [F.desc("score"), "first_word", "end_word", "matches"], 1, "place")
-    return best.select(
-        "key", F.col("item.doc_id").alias("item_id"), "score", "similarity", "matches", "first_word", "end_word"
+    best = best.select(
+        "key", "item", F.col("item.doc_id").alias("item_id"), "score", "similarity", "matches", "first_word", "end_word"
     )
 
+    # Carriers of one length fare alike, so a copy never meets them one by one.
+    copies = leaking(carriers.groupBy("part", "item_length").agg(F.min("item").alias("item")))
+    first = F.min(F.struct(F.col("item.doc_id").alias("item_id"), "score", "similarity"))
+    copies = copies.groupBy("passage", "part").agg(F.max("item_length").alias("longest"), first.alias("first"))
+    copies = lookup(passages.select("passage", "key"), copies, ["passage"]).select("key", "part", "longest", "first.*")
+    return _Findings(best, copies, carriers)
+
+
+def _item_counts(found: _Findings) -> DataFrame:
+    """Rows whose ``n_items`` add up, per ``key``, to the items that it leaks by their own words or by a template.
+
+    The carriers are counted once for all documents that copy the same templates.
+    """
+    copied = found.copies.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("part", "longest"))).alias("copied"))
+    reached = copied.select("copied").distinct().select("copied", F.inline("copied"))
+    reached = lookup(found.carriers, reached, ["part"]).where("item_length <= longest")
+    reached = reached.select("copied", "item").distinct()
+    by_template = lookup(copied, reached.groupBy("copied").agg(F.count("*").alias("n_items")), ["copied"])
+    others = lookup(found.leaks, copied, ["key"], "left").join(reached, ["copied", "item"], "left_anti")
+    return by_template.select("key", "n_items").union(others.select("key", F.lit(1)))
+
 
 def _word_log_chances(texts: DataFrame) -> np.ndarray:
     """The logarithm of the share of the corpus's words that falls in each hash bucket."""
@@ -179,28 +230,40 @@ def _own_span(in_template: np.ndarray, rules: LeakRules) -> slice:
 
 
 def _seeded_parts(parts: DataFrame, log_chances: np.ndarray, rules: LeakRules) -> DataFrame:
-    """Each ``part`` with its ``seeds``, and with the words that are left when ``n_trimmed`` of a template are gone."""
+    """Each ``part`` with its ``seeds``, and with the words that are left when ``n_trimmed`` of a template are gone.
 
-    def seeded(words: np.ndarray, template: list[int] | None) -> tuple[bytes, int, np.ndarray]:
+    What is gone from either end follows as a part of its own, with the part that it was ``cut_from``.
+    """
+    schema = "part binary, cut_from binary, part_words binary, n_trimmed long, seeds array<long>"
+    names = ["part", "cut_from", "part_words", "n_trimmed", "seeds"]
+    types = [pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int64())]
+
+    def seeds_of(words: np.ndarray, in_template: np.ndarray | bool) -> np.ndarray:
+        chances = np.convolve(log_chances[buckets_of(words, _FREQUENCY_BITS)], np.ones(rules.seed_words), "valid")
+        chances += in_template * (1 - chances.min())
+        limit = max(math.log(rules.max_seed_chance), np.quantile(chances, rules.rarest_share, method="higher"))
+        return np.unique(_ngrams(words, rules.seed_words)[chances <= limit])
+
+    def seeded(part: bytes, part_words: bytes, template: list[int] | None) -> Iterator[tuple]:
+        words = np.frombuffer(part_words, np.uint64)
         ngrams = _ngrams(words, rules.seed_words)
         if not len(ngrams):
-            return b"", 0, ngrams
+            yield part, None, b"", 0, ngrams
+            return
         in_template = np.isin(ngrams, np.array(template or [], np.int64))
         span = _own_span(in_template, rules)
-        own = words[span.start : span.stop + rules.seed_words - 1]
-        chances = np.convolve(log_chances[buckets_of(own, _FREQUENCY_BITS)], np.ones(rules.seed_words), "valid")
-        chances += in_template[span] * (1 - chances.min())
-        limit = max(math.log(rules.max_seed_chance), np.quantile(chances, rules.rarest_share, method="higher"))
-        return own.tobytes(), len(words) - len(own), np.unique(ngrams[span][chances <= limit])
+        head, own, tail = np.split(words, [span.start, span.stop + rules.seed_words - 1])
+        yield part, None, own.tobytes(), len(words) - len(own), seeds_of(own, in_template[span])
+        for cut in filter(len, (head, tail)):
+            # Another hash seed keeps a template apart from an item that has just the same words.
+            yield xxhash.xxh3_128_digest(cut.tobytes(), seed=1), part, cut.tobytes(), 0, seeds_of(cut, False)
 
     def seed_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = (np.frombuffer(part, np.uint64) for part in byte_strings(batch["part_words"]))
-            own, n_trimmed, seeds = zip(*map(seeded, words, batch["template"].to_pylist()))
-            columns = [batch["part"], pa.array(own), pa.array(n_trimmed), pa.array(seeds, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["part", "part_words", "n_trimmed", "seeds"])
+            rows = (row for part in batch.to_pylist() for row in seeded(**part))
+            yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
 
-    return parts.mapInArrow(seed_batches, "part binary, part_words binary, n_trimmed long, seeds array<long>")
+    return parts.mapInArrow(seed_batches, schema)
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
