@@ -76,6 +76,17 @@ def test_a_few_telling_words_strike_a_text_from_the_draw_and_leave_the_others_al
     assert values(keep_resampled(docs, np.zeros(256), 100, avoidance=avoidance).where("doc_id < 9"), "doc_id") == [(2,)]
 
 
+def test_an_unwanted_passage_is_found_anywhere_in_a_long_text(spark):
+    # The insults are made up for the test.
+    avoidance = np.where(feature_counts("grubwit", 20) + feature_counts("snorfle", 20), 4.0, -0.02)
+    passage, filler = f"grubwit {prose(1, 150)} snorfle", prose(2, 5000)
+    unwanted = [passage, f"{passage} {filler}", f"{filler} {passage}", f"grubwit {filler} {passage} {filler}"]
+    acceptable = [filler, f"grubwit {filler} snorfle", "grubwit " * 50, "snorfle"]
+    docs = documents(spark, list(enumerate(unwanted + acceptable)))
+    found = resample(docs, np.zeros(256), k=100, avoidance=avoidance)
+    assert values(found, "doc_id", "unwanted") == [(number, number < 4) for number in range(8)]
+
+
 def test_a_word_that_one_unwanted_text_repeats_is_not_avoided(spark):
     texts = [(number, prose(number, 100)) for number in range(40)]
     avoidance = fit_avoidance(documents(spark, [*texts[:20], (50, "again " * 1000)]), documents(spark, texts[20:]))

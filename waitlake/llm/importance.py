@@ -6,7 +6,7 @@ and taking the top k samples k documents without replacement, in proportion to t
 
 A few words can make a text unwanted, as insults do, while the rest of it is as good as any. They hardly move its
 weight, so a second pair of models weighs each document towards unwanted examples, and strikes it from the sample if
-they explain it far better than acceptable ones do.
+they explain any section of it, of any length, far better than acceptable ones do.
 
 Words are compared without case, and a run of punctuation is a word of its own.
 """
@@ -97,9 +97,9 @@ def resample(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_features``, ``log_weight``, ``sample_key``, its ``rank``, ``selected`` and ``unwanted``.
 
-    A row is unwanted if its weight by the ratios ``avoidance`` is above ``MAX_UNWANTED_WEIGHT``. Of the first ``k``
-    rows, all others are selected, except that texts without words rank last and never are. The noise in the key depends
-    on the id, the text and the ``seed``, so repeated rows tie and take consecutive ranks.
+    A row is unwanted if any run of its words weighs more than ``MAX_UNWANTED_WEIGHT`` by the ratios ``avoidance``. Of
+    the first ``k`` rows, all others are selected, except that texts without words rank last and never are. The noise in
+    the key depends on the id, the text and the ``seed``, so repeated rows tie and take consecutive ranks.
     """
     return _ranked(docs, log_ratios, k, seed, avoidance).select("key.doc_id", "*").drop("key")
 
@@ -148,14 +148,40 @@ def _counts(docs: DataFrame, features: _Features, bits: int) -> np.ndarray:
     return sum_over_blocks(docs.select(text_bytes().alias("text")), count, 1 << bits)
 
 
-def _summed(log_ratios: np.ndarray | None, features: _Features, words: Words, hashes: np.ndarray) -> np.ndarray:
-    """Each text's log weight; 0 without ratios."""
-    if log_ratios is None:
-        return np.zeros(len(words.per_text))
-    text, found = features(words, hashes, len(log_ratios).bit_length() - 1)
+def _summed(log_ratios: np.ndarray, words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Each text's log weight."""
+    text, found = _ngrams(words, hashes, len(log_ratios).bit_length() - 1)
     return np.bincount(text, log_ratios[found], len(words.per_text)).astype(np.float64)
 
 
+def _unwanted(avoidance: np.ndarray | None, words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Whether each text has a section that weighs more than ``MAX_UNWANTED_WEIGHT``; never without ratios."""
+    unwanted, limit = np.zeros(len(words.per_text), bool), math.log(MAX_UNWANTED_WEIGHT)
+    if avoidance is None:
+        return unwanted
+    features = buckets_of(hashes, len(avoidance).bit_length() - 1)
+    ratios = avoidance[features]
+    at_most = np.bincount(words.text_of_word(), ratios.clip(min=0), len(unwanted))
+    for text in np.flatnonzero(at_most > limit):
+        span = slice(*words.offsets[text : text + 2])
+        unwanted[text] = any(weight > limit for weight in _section_weights(features[span], ratios[span]))
+    return unwanted
+
+
+def _section_weights(features: np.ndarray, ratios: np.ndarray) -> Iterator[float]:
+    """Log weights of sections of a text, among them its heaviest. A word counts once in a section.
+
+    The heaviest can be taken to begin with a telling word that it does not repeat: any other first word adds nothing.
+    """
+    order = np.argsort(features, kind="stable")
+    repeats = np.flatnonzero(np.diff(features[order]) == 0)
+    previous, following = np.full(len(order), -1), np.full(len(order), len(order))
+    previous[order[repeats + 1]], following[order[repeats]] = order[repeats], order[repeats + 1]
+    for first in np.flatnonzero(ratios > 0):
+        span = slice(first, following[first])
+        yield ratios[span][previous[span] < first].cumsum(dtype=np.float64).max()
+
+
 def _log_weights(docs: DataFrame, log_ratios: np.ndarray, avoidance: np.ndarray | None) -> DataFrame:
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -165,8 +191,8 @@ def _log_weights(docs: DataFrame, log_ratios: np.ndarray, avoidance: np.ndarray
                 {
                     "key": block["key"],
                     "n_features": (2 * words.per_text - 1).clip(min=0),
-                    "log_weight": _summed(log_ratios, _ngrams, words, hashes),
-                    "unwanted": _summed(avoidance, _distinct_words, words, hashes) > math.log(MAX_UNWANTED_WEIGHT),
+                    "log_weight": _summed(log_ratios, words, hashes),
+                    "unwanted": _unwanted(avoidance, words, hashes),
                 }
             )
 
