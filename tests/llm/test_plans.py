@@ -1,10 +1,12 @@
 """Texts are nearly all of a corpus, so no operator may shuffle them more than once."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tests.builders import setting
+from waitlake.llm import simhash
 from waitlake.llm.documents import keep_one_of_each, keyed_texts, stored
 from waitlake.llm.queries import load
 from waitlake.llm.substring_dedup import remove_repeats
@@ -38,3 +40,16 @@ def test_keeping_rows_takes_one_shuffle_of_the_texts_and_one_of_the_keys(docs, f
 
 def test_fetching_contexts_and_cutting_share_one_shuffle_of_the_texts(docs, final_plan):
     assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", final_plan(remove_repeats(docs)))) == 1
+
+
+def test_the_keys_of_fingerprints_are_not_broadcast_however_few_they_seem(spark, final_plan):
+    prints = stored(spark.range(200).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fingerprint"))
+    with patch.object(simhash, "stored", wraps=stored) as store:
+        links = simhash.close_links(prints)
+    assert "Broadcast" not in final_plan(store.call_args.args[0]) + final_plan(links)
+    assert links.distinct().count() == 100
+
+
+def test_the_keys_of_kept_rows_are_not_broadcast(spark, final_plan):
+    numbers = stored(spark.range(200).selectExpr("id AS doc_id", "string(id) AS text"))
+    assert "Broadcast" not in final_plan(keep_one_of_each(numbers, stored(keyed_texts(numbers).select("key"))))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitlake.operators.skew import top_per_key
+from waitlake.operators.skew import never_broadcast, top_per_key
 from waitlake.session import new_work_folder
 
 _KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
@@ -53,7 +53,7 @@ def may_be_among_first(draw: Column, size: int, n_rows: Column) -> Column:
 def keep_one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each ``key`` in ``keys``."""
     distinct_rows = top_per_key(keyed_rows(docs), ["key"], [tie_break()], 1, "place")
-    return distinct_rows.join(keys, "key", "left_semi").select("row.*")
+    return distinct_rows.join(never_broadcast(keys), "key", "left_semi").select("row.*")
 
 
 def drop_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:

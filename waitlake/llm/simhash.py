@@ -20,7 +20,7 @@ from waitlake.llm.blocks import byte_strings, text_blocks
 from waitlake.llm.documents import KEY, keep_one_of_each, keyed_texts, stored
 from waitlake.llm.golay import fuzzy_keys
 from waitlake.operators.lineage import connected_components
-from waitlake.operators.skew import lookup, top_per_key
+from waitlake.operators.skew import lookup, never_broadcast, top_per_key
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -85,11 +85,12 @@ def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
     distinct = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     entries = distinct.mapInArrow(_bucket_entries, "bucket long, fingerprint long")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(lookup(entries, sizes, ["bucket"]))
+    # Spark takes the entries for as few as the fingerprints, and would gather them all in one place to broadcast them.
+    shared = stored(lookup(never_broadcast(entries), sizes, ["bucket"]))
 
     small = shared.where(F.col("size") <= max_bucket)
     one, other = (small.select("bucket", F.col("fingerprint").alias(name)) for name in ("one", "other"))
-    pairs = one.join(other, "bucket").where("one < other").drop("bucket")
+    pairs = one.join(never_broadcast(other), "bucket").where("one < other").drop("bucket")
     crowded = shared.where(F.col("size") > max_bucket).select("fingerprint").distinct()
     return pairs.unionByName(_midpoint_stars(crowded)).where(_distance("one", "other") <= max_distance)
 

@@ -105,7 +105,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a join side whose rows hold arrays. Spark takes an array for a few bytes and would think the side small."""
+    """Mark a join side that Spark would think small: its rows hold arrays, were multiplied, or compress very well."""
     return rows.hint("merge")
 
 
