@@ -53,3 +53,8 @@ def test_the_keys_of_fingerprints_are_not_broadcast_however_few_they_seem(spark,
 def test_the_keys_of_kept_rows_are_not_broadcast(spark, final_plan):
     numbers = stored(spark.range(200).selectExpr("id AS doc_id", "string(id) AS text"))
     assert "Broadcast" not in final_plan(keep_one_of_each(numbers, stored(keyed_texts(numbers).select("key"))))
+
+
+def test_components_reach_their_documents_without_a_broadcast(spark, final_plan):
+    numbers = spark.range(200).selectExpr("id AS doc_id", "string(id div 2) AS text")
+    assert "Broadcast" not in final_plan(simhash.near_duplicates(numbers))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import body, damage, day, files_in, fill, frame, response, setting, stored_rows, values
 from waitlake.operators import skew
 from waitlake.operators.backfill import DateRange
+from waitlake.operators.lineage import connected_components
 from waitlake.plans import backfill
 from waitlake.plans.maintenance import compact
 from waitlake.queries.registry import all_queries
@@ -147,3 +148,10 @@ def test_a_large_day_is_written_by_many_tasks(spark, lake, n_stores):
         compact(lake, frame(spark, "observations", rows))
     assert len(files_in(lake.daily.path)) > 4
     assert lake.daily.read().count() == 400
+
+
+def test_the_estimated_size_of_components_does_not_grow_with_the_passes(spark, capsys):
+    roots = connected_components(spark.range(12).selectExpr("id + 1 AS high", "id AS low"))
+    roots.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+    assert values(roots) == [(node, 0) for node in range(1, 13)]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.operators.skew import never_broadcast, top_per_key
-from waitlake.session import new_work_folder
+from waitlake.session import through_parquet
 
 _KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
 KEY = f"key {_KEY_TYPE}"
@@ -68,11 +68,9 @@ def stored(rows: DataFrame) -> DataFrame:
     released as soon as it is written, and not only when the garbage collector next happens to run.
     """
     spark = rows.sparkSession
-    path = f"{new_work_folder(spark)}/rows"
     usual = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.option("compression", "zstd").parquet(path)
+        return through_parquet(rows)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, usual)
-    return spark.read.schema(rows.schema).parquet(path)

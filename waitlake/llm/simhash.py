@@ -34,7 +34,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """Per row: ``doc_id``, its ``fingerprint`` as BIGINT, and the smallest id it reaches as ``component_id``."""
     members = _with_roots(docs, shingle_words, max_distance)
     least_ids = members.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
-    return lookup(members, least_ids, ["root"]).select("key.doc_id", "fingerprint", "component_id")
+    return lookup(members, never_broadcast(least_ids), ["root"]).select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -121,4 +121,5 @@ def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
     links = close_links(prints, max_distance)
     edges = links.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
     roots = connected_components(edges).select(F.col("high").alias("fingerprint"), F.col("low").alias("root"))
-    return lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = lookup(prints, never_broadcast(roots), ["fingerprint"], "left")
+    return members.withColumn("root", F.coalesce("root", "fingerprint"))

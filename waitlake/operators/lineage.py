@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlake.operators.catalog import as_store_list
-from waitlake.operators.skew import lookup
-from waitlake.session import materialize
+from waitlake.operators.skew import lookup, never_broadcast
+from waitlake.session import materialize, through_parquet
 
 
 def lineages(records: DataFrame) -> DataFrame:
@@ -39,16 +39,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). A long chain takes a number of passes that is about the logarithm of its length.
     """
-    edges = materialize(edges.distinct())
+    # Spark estimates a join as the product of its sides. Carried from pass to pass, that number alone fills the memory.
+    edges = through_parquet(edges.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = through_parquet(_small_star(_large_star(edges)))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the least of it and its neighbours."""
     least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = lookup(edges.withColumnRenamed("low", "node"), least, ["node"], "left")
+    moved = lookup(edges.withColumnRenamed("low", "node"), never_broadcast(least), ["node"], "left")
     return moved.select("high", F.coalesce("least", "node").alias("low")).distinct()
 
 
@@ -56,7 +57,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, least, ["high"]).select(node.alias("high"), F.col("least").alias("low")).distinct()
+    moved = lookup(edges, never_broadcast(least), ["high"])
+    return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -73,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def through_parquet(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but Spark learns the result's true size instead of keeping its estimate for ``rows``."""
+    path = f"{new_work_folder(rows.sparkSession)}/rows"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def new_work_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared folder. It lasts until the application ends."""
     return files.make_temporary_folder(spark, shared_folder(spark))
