@@ -16,23 +16,52 @@ A store-day's verdict is the first of these that applies:
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlake.functions.columns import all_of, computed_once, or_zero
 from waitlake.functions.values import finite_or_null, numbers_match, texts_match
-from waitlake.operators.merge import without_nan
+from waitlake.operators.layout import in_day_buckets
+from waitlake.operators.merge import LANDING_ORDER, without_nan
 from waitlake.operators.responses import decode, latest_answers, undated_readings
-from waitlake.operators.skew import broadcast_if_few, last_per_key, lookup, never_broadcast, split_by_heat
+from waitlake.operators.skew import (
+    STANDS_FOR,
+    broadcast_if_few,
+    deal_out,
+    last_per_key,
+    lookup,
+    never_broadcast,
+    split_by_heat,
+    tasks_for,
+)
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY
 from waitlake.session import materialize
 
 COMPARED_COLUMNS = ["time", *METRICS]
 
+# The kinds of rows that meet in a repair, in the order in which a store-day is gone through.
+_CHANGE, _STORED, _SOURCE = range(3)
 
-def audit_answers(audit_responses: DataFrame) -> DataFrame:
-    """The decoded answer for each store-day that has one."""
-    return latest_answers(decode(audit_responses).drop("body"), STORE_DAY)
+
+def audit_answers(audit_responses: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The decoded answer for each store-day that has one.
+
+    Given the ``stored`` rows that they will be compared with, the responses go to the same tasks as those and are
+    decoded there. A body is much smaller than its arrays, and the comparison needs no further shuffle.
+    """
+
+    def answers(responses: DataFrame) -> DataFrame:
+        return latest_answers(decode(responses).drop("body"), STORE_DAY)
+
+    if stored is None or not (n_tasks := _series_tasks(stored)):
+        return answers(audit_responses)
+    return split_by_heat(
+        audit_responses, STORE_DAY, lambda part, hot: answers(part if hot else deal_out(part, STORE_DAY, n_tasks))
+    )
+
+
+def _series_tasks(stored: DataFrame) -> int | None:
+    return tasks_for(stored.sparkSession, stored.count())
 
 
 def _stored_series(stored: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -44,7 +73,7 @@ def _stored_series(stored: DataFrame, decoded: DataFrame) -> DataFrame:
 
     def pack(rows: DataFrame, hot: bool) -> DataFrame:
         if not hot:
-            return _pack(rows)
+            return _pack(deal_out(rows, STORE_DAY, _series_tasks(stored)))
         sizes = materialize(rows.groupBy(*STORE_DAY).agg(F.count("*").alias("stored_rows")))
         lengths = lookup(decoded, broadcast_if_few(sizes), STORE_DAY, "left_semi")
         lengths = lengths.select(*STORE_DAY, F.col("n_times").alias("stored_rows")).distinct()
@@ -236,9 +265,41 @@ def repairs(stored: DataFrame, answers: DataFrame) -> DataFrame:
     return changes.select(*STORE_DAY, "action", "stored_rows", "state", "n_times", "times", *METRICS)
 
 
-def apply_repairs(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that stay, and the source's rows under the name and region of the last row they replace."""
-    keys = broadcast_if_few(changes.select(*STORE_DAY))
-    replaced = lookup(stored.select(*STORE_DAY, "row_no", "store_name", "region"), keys, STORE_DAY, "left_semi")
-    named = never_broadcast(changes).join(last_per_key(replaced, STORE_DAY, ["row_no"]), STORE_DAY)
-    return lookup(stored, keys, STORE_DAY, "left_anti"), undated_readings(named, [*STORE_DAY, "store_name", "region"])
+def apply_repairs(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows that stay, and the source's rows under the name and region of the last row they replace.
+
+    ``stored`` and the result have the daily table's columns. However many changes there are, they meet the rows of
+    their store-days in the one shuffle that also lays out the files.
+    """
+    identity = ["store_name", "region"]
+    sizes = changes.select(*STORE_DAY, (F.col("n_times") + 1).alias(STANDS_FOR))
+    sizes = sizes.unionByName(stored.select(*STORE_DAY, F.lit(1).alias(STANDS_FOR)))
+    rows = (
+        stored.drop("row_no")
+        .withColumn("kind", F.lit(_STORED))
+        .unionByName(changes.select(*STORE_DAY, F.lit(_CHANGE).alias("kind")), allowMissingColumns=True)
+        .unionByName(undated_readings(changes, STORE_DAY).withColumn("kind", F.lit(_SOURCE)), allowMissingColumns=True)
+    )
+    kind = F.col("kind")
+
+    def by_joins(part: DataFrame) -> DataFrame:
+        old, new = part.where(kind == _STORED), part.where(kind == _SOURCE).drop(*identity)
+        keys = broadcast_if_few(part.where(kind == _CHANGE).select(*STORE_DAY))
+        last = last_per_key(lookup(old, keys, STORE_DAY, "left_semi"), STORE_DAY, LANDING_ORDER)
+        named = lookup(new, last.select(*STORE_DAY, *identity), STORE_DAY, "left")
+        repaired = lookup(old, keys, STORE_DAY, "left_anti").unionByName(named)
+        return repaired.drop("kind").hint("rebalance", "obs_date")
+
+    def by_window(part: DataFrame) -> DataFrame:
+        store_day = Window.partitionBy("obs_date", "store_id", "bucket").orderBy(kind, *LANDING_ORDER)
+        so_far = store_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        last = F.last(F.when(kind == _STORED, F.struct(*identity)), ignorenulls=True)
+        return (
+            in_day_buckets(part, F.xxhash64(*STORE_DAY), sizes)
+            .withColumns({"changed": F.first(kind).over(so_far) == _CHANGE, "last": last.over(so_far)})
+            .where((kind == _SOURCE) | ~F.col("changed"))
+            .withColumns({name: F.col("last")[name] for name in identity})
+            .drop("kind", "bucket", "changed", "last")
+        )
+
+    return split_by_heat(rows, STORE_DAY, lambda part, hot: by_joins(part) if hot else by_window(part), sizes)

@@ -4,8 +4,12 @@ A window sends each group to one task. That is the cheapest plan while groups ar
 is, and the worst when a feed runs wild. The helpers here first count the rows per group, which reads only the key
 columns and is combined before the shuffle. Hot groups then get a plan that splits them, and the others keep the
 cheap one. Both plans give the same rows.
+
+Readings compress so well that a partition of the usual size in bytes holds millions, more than a task can sort in
+memory. So the shuffles of whole tables choose their number of tasks by rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -15,6 +19,8 @@ from waitlake.session import materialize
 
 HOT_GROUP_ROWS = "spark.waitlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
+TASK_ROWS = "spark.waitlake.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 STANDS_FOR = "_stands_for"
 
 # Up to this many hot groups are named in a filter. More are found by a join.
@@ -27,6 +33,22 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
+def row_count(counted: DataFrame) -> Column:
+    """The aggregate that counts rows of ``counted``, each ``STANDS_FOR`` times if it has that column."""
+    return F.sum(STANDS_FOR) if STANDS_FOR in counted.columns else F.count("*")
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """Enough tasks that each can sort its share of ``n_rows`` in memory. None if any number will do."""
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def deal_out(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` to the tasks of ``tasks_for``."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+
+
 def split_by_heat(
     rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame], counted: DataFrame | None = None
 ) -> DataFrame:
@@ -36,9 +58,8 @@ def split_by_heat(
     ``STANDS_FOR``, each of its rows counts that many times.
     """
     counted = rows if counted is None else counted
-    size = F.sum(STANDS_FOR) if STANDS_FOR in counted.columns else F.count("*")
     group = F.xxhash64(F.lit(0), *keys)
-    sizes = counted.groupBy(*keys).agg(size.alias("_size"))
+    sizes = counted.groupBy(*keys).agg(row_count(counted).alias("_size"))
     hot = sizes.where(F.col("_size") > hot_group_rows(rows.sparkSession)).select(group.alias("_hot_group"))
     named = [row[0] for row in hot.take(_MAX_NAMED_GROUPS + 1)]
     if not named:

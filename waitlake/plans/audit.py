@@ -54,7 +54,7 @@ def _conclude(verdicts: DataFrame) -> Audit:
 
 def audit_everything(stored: DataFrame, audit_responses: DataFrame) -> Audit:
     """Check every stored store-day."""
-    return _conclude(audit.verdicts(stored, audit.audit_answers(audit_responses)))
+    return _conclude(audit.verdicts(stored, audit.audit_answers(audit_responses, stored)))
 
 
 def audit_sample(
@@ -116,7 +116,7 @@ def repair(lake: Lake, audit_responses: DataFrame, superseded_arrival: int | Non
     """
     table = lake.daily
     audited = table.read(distinct_days(audit_responses))
-    changes = materialize(audit.repairs(audited, audit.audit_answers(audit_responses)))
+    changes = materialize(audit.repairs(audited, audit.audit_answers(audit_responses, audited)))
     planned = report("Repairing", changes.groupBy("obs_date", "action").agg(F.count("*").alias("n_stores")))
     days = {change["obs_date"] for change in planned.rows}
     if days:
@@ -127,8 +127,7 @@ def repair(lake: Lake, audit_responses: DataFrame, superseded_arrival: int | Non
         overruled = table.read(days).groupBy(*STORE_DAY).agg(F.max("arrival").alias("arrival"))
         limit = F.greatest("arrival", F.lit(superseded_arrival), F.lit(_BEFORE_ALL_ARRIVALS))
         lake.repairs.add(overruled.join(changes, STORE_DAY, "left_semi").withColumn("superseded_arrival", limit))
-        kept, replacements = audit.apply_repairs(table.read(days), changes)
-        table.write_days(as_table_rows(kept).unionByName(as_table_rows(replacements)), emptied)
+        table.write_arranged(as_table_rows(audit.apply_repairs(table.read(days), changes)), emptied)
 
     after = table.read(days).groupBy(*STORE_DAY)
     after = after.agg(F.count("*").alias("rows_after"), F.sum("wait_data").alias("wait_sum_after"))

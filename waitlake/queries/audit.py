@@ -9,7 +9,8 @@ from waitlake.queries.inputs import clean, days_with_a_file, load, working_lake
 
 
 def _stored_and_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "observations"), audit.audit_answers(load(spark, data_dir, "audit_payloads"))
+    stored = load(spark, data_dir, "observations")
+    return stored, audit.audit_answers(load(spark, data_dir, "audit_payloads"), stored)
 
 
 def audit_sampled(spark: SparkSession, data_dir: str, n_days: int = 5, n_stores: int = 10, seed: int = 2) -> DataFrame:

@@ -69,15 +69,13 @@ class DailyTable:
         An emptied day holds one placeholder row without a store, which ``read`` hides. That tells it from a
         damaged day and lets it change in the same write as the others.
         """
-        rows = as_table_rows(rows)
-        if emptied := list(emptied):
-            rows = rows.unionByName(day_list(self.spark, emptied), allowMissingColumns=True)
+        rows = self._with_placeholders(as_table_rows(rows), emptied)
         # Rebalancing splits a large day over many tasks and joins small days. Sorting lets readers skip by store.
         self.write_arranged(rows.hint("rebalance", "obs_date").sortWithinPartitions("obs_date", "store_id"))
 
-    def write_arranged(self, rows: DataFrame) -> None:
+    def write_arranged(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
         """``write_days`` without a shuffle, for rows in the table's columns that each task has only a few days of."""
-        self._table.write(rows)
+        self._table.write(self._with_placeholders(rows, emptied))
 
     def finish_stopped_write(self) -> None:
         """What a job that resumes another does first, even if it then finds nothing more to write."""
@@ -112,6 +110,10 @@ class DailyTable:
             .select("obs_date", readable.eqNullSafe(True).alias("readable"), or_zero("n_rows"), or_zero("n_stores"))
         )
 
+    def _with_placeholders(self, rows: DataFrame, emptied: Iterable[date]) -> DataFrame:
+        emptied = list(emptied)
+        return rows.unionByName(day_list(self.spark, emptied), allowMissingColumns=True) if emptied else rows
+
     def _partitions(self) -> dict[date, list[str]]:
         """The folders of each day that has any. Stray names are passed over."""
         return {day: folders for text, folders in self._table.partitions().items() if (day := parse_day(text))}
