@@ -4,12 +4,15 @@ import re
 from collections import Counter
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import body, contents, frame, response, setting, stored_rows
-from waitlake.operators import audit, skew
+from tests.builders import body, contents, files_in, fill, frame, response, setting, stored_rows
+from waitlake.operators import audit, merge, skew
 from waitlake.plans.audit import repair
+from waitlake.plans.ingest import ingest
+from waitlake.sources.daily_table import as_table_rows
 from waitlake.sources.lake import Lake
 from waitlake.sources.partitions import PartitionedTable
 
@@ -76,3 +79,17 @@ def test_a_repair_of_many_store_days_shuffles_the_rows_once_to_small_tasks(spark
     assert_small_tasks(write.call_args.args[1])
     assert contents(lake) == revised_rows()
     assert lake.daily.read().where("store_name = concat('old ', store_id) AND region = 'north'").count() == len(ROWS)
+
+
+def test_an_ingest_keeps_each_store_day_in_one_file(spark, lake):
+    fill(lake, STORES)
+    with setting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ingest(lake, responses(spark))
+    stores_per_file = [set(pq.read_table(path)["store_id"].to_pylist()) for path in files_in(lake.daily.path)]
+    assert sum(map(len, stores_per_file)) == len(STORES)
+    assert contents(lake) == revised_rows()
+
+
+def test_a_merge_and_the_numbering_of_its_rows_give_no_task_many_rows(stored):
+    for result in (merge.keep_last(as_table_rows(stored)), merge.in_stored_order(stored)):
+        assert_small_tasks(result)

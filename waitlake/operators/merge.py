@@ -5,7 +5,6 @@ any other. Of the rows that share a key, the one that landed last wins whole, nu
 depend on the order in which rows are merged, so reruns and replays are harmless.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,37 +13,38 @@ from pyspark.sql import functions as F
 from waitlake.functions.columns import any_of, or_zero
 from waitlake.functions.values import nan_to_null
 from waitlake.operators.days import distinct_days
+from waitlake.operators.layout import in_day_buckets
 from waitlake.operators.responses import dated_readings, decode, response_days, unpack_readings, with_days
-from waitlake.operators.skew import last_per_key, lookup, number_within, split_by_heat, thin_hot_groups, with_previous
+from waitlake.operators.skew import in_small_tasks, last_per_key, lookup, number_within, split_by_heat, with_previous
 from waitlake.schemas import METRICS, READING_KEY, REQUEST_KEY, STORE_DAY, TICKET_COUNTS
 from waitlake.session import materialize
 
 LANDING_ORDER = ["arrival", "pos"]
 
-_BUCKETS_PER_TASK = 4
-
 
 def without_nan(stored: DataFrame) -> DataFrame:
     return stored.withColumns({count: nan_to_null(F.col(count)) for count in TICKET_COUNTS})
 
 
-def keep_last(
-    rows: DataFrame, n_days: int, keeps_repeats: Column | None = None, counted: DataFrame | None = None
-) -> DataFrame:
-    """One row per key, for rows of ``n_days`` days in the daily table's columns, except where ``keeps_repeats``.
+def keep_last(rows: DataFrame, keeps_repeats: Column | None = None, counted: DataFrame | None = None) -> DataFrame:
+    """One row per key, for rows in the daily table's columns, except where ``keeps_repeats``.
 
-    ``rows`` is read once. Each day is hashed into a few buckets and sorted by store, so the one shuffle that finds
-    the winners also lays out the files. ``counted`` is that of ``split_by_heat``.
+    ``rows`` is read in full once. Each day is cut into buckets and sorted by store, so the one shuffle that finds the
+    winners also lays out the files. A store-day's rows compress well together, so only hot ones are taken apart.
+    ``counted`` is that of ``split_by_heat``.
     """
+    counted = rows if counted is None else counted
     key = ["obs_date", "store_id", "obs_time"]
     if keeps_repeats is not None:
         rows = rows.withColumn("copy", F.when(keeps_repeats, F.struct(*LANDING_ORDER)))
         key.append("copy")
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*key), math.ceil(_BUCKETS_PER_TASK * n_tasks / max(n_days, 1)))
-    bucketed = thin_hot_groups(rows, STORE_DAY, key, LANDING_ORDER, counted).withColumn("bucket", bucket)
-    winners = last_per_key(bucketed.repartition("obs_date", "bucket"), [*key, "bucket"], LANDING_ORDER)
-    return winners.drop("copy", "bucket")
+
+    def thinned(part: DataFrame, hot: bool) -> DataFrame:
+        return (last_per_key(part, key, LANDING_ORDER) if hot else part).withColumn("hot", F.lit(hot))
+
+    spread = F.when(F.col("hot"), F.xxhash64(*key)).otherwise(F.xxhash64(*STORE_DAY))
+    bucketed = in_day_buckets(split_by_heat(rows, STORE_DAY, thinned, counted), spread, counted)
+    return last_per_key(bucketed, [*key, "bucket"], LANDING_ORDER).drop("copy", "hot", "bucket")
 
 
 def not_superseded(days: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -57,7 +57,9 @@ def not_superseded(days: DataFrame, repairs: DataFrame) -> DataFrame:
 def in_stored_order(stored: DataFrame, *extra: str) -> DataFrame:
     """Stored rows as people look at them, with ``seq`` numbering each store-day's rows from 0."""
     seq = F.col("seq").cast("int").alias("seq")
-    numbered = number_within(stored, STORE_DAY, ["row_no"], "seq")
+    numbered = in_small_tasks(
+        stored, STORE_DAY, lambda rows, hot: number_within(rows, STORE_DAY, ["row_no"], "seq", hot)
+    )
     return numbered.select("obs_date", "region", "store_id", "store_name", seq, "obs_time", *METRICS, *extra)
 
 

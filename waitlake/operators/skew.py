@@ -72,6 +72,17 @@ def split_by_heat(
     return plan(ordinary_rows, False).unionByName(plan(hot_rows, True))
 
 
+def in_small_tasks(
+    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame], counted: DataFrame | None = None
+) -> DataFrame:
+    """``split_by_heat``, with the ordinary groups dealt out first, so that ``plan`` can work within them in memory."""
+    counted = rows if counted is None else counted
+    n_tasks = tasks_for(rows.sparkSession, counted.agg(row_count(counted)).first()[0] or 0)
+    return split_by_heat(
+        rows, keys, lambda part, hot: plan(part if hot else deal_out(part, keys, n_tasks), hot), counted
+    )
+
+
 def thin_hot_groups(
     rows: DataFrame, group: Sequence[str], keys: Sequence[str], order: Sequence[str], counted: DataFrame | None = None
 ) -> DataFrame:

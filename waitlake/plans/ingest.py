@@ -90,7 +90,7 @@ def merge_responses(lake: Lake, dated: DataFrame, options: MergeOptions) -> Data
         sizes = days.where(is_among(touched)).select(*STORE_DAY, F.col("n_readings").alias(STANDS_FOR))
         sizes = sizes.unionByName(stored.select(*STORE_DAY, F.lit(1).alias(STANDS_FOR)))
         rows = stored.unionByName(readings_on(touched), allowMissingColumns=True)
-        table.write_arranged(keep_last(rows, len(touched), keeps_repeats, sizes))
+        table.write_arranged(keep_last(rows, keeps_repeats, sizes))
     totals = incoming.select("obs_date", "incoming_rows").join(day_totals(table.read(touched)), "obs_date")
     return report("Day written", totals).frame
 

@@ -29,8 +29,8 @@ class Rebuild:
 
 def compact(lake: Lake, history: DataFrame | None = None) -> None:
     """Write ``history``, by default the daily table itself, to the daily table with only the last row per key."""
-    rows, days = (lake.daily.read(), lake.daily.days()) if history is None else (history, distinct_days(history))
-    lake.daily.write_arranged(keep_last(as_table_rows(rows), len(days)))
+    rows = lake.daily.read() if history is None else history
+    lake.daily.write_arranged(keep_last(as_table_rows(rows)))
 
 
 def archive_superseded(lake: Lake, landed: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def rebuild_unreadable_days(lake: Lake, responses: DataFrame, legacy_files: Data
     rebuilt = distinct_days(recovered.select("obs_date").union(files.select("obs_date")))
     if rebuilt:
         rows = recovered.unionByName(as_table_rows(legacy.table_rows(files)))
-        lake.daily.write_arranged(keep_last(rows, len(rebuilt)))
+        lake.daily.write_arranged(keep_last(rows))
     for day in sorted(damaged):
         if day in rebuilt:
             log.info("Day rebuilt: %s", day)
