@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import body, contents, files_in, fill, frame, response, setting, stored_rows
-from waitlake.operators import audit, merge, skew
+from tests.builders import body, contents, files_in, fill, frame, response, setting, stored_rows, values
+from waitlake.operators import audit, merge, quality, skew
 from waitlake.plans.audit import repair
 from waitlake.plans.ingest import ingest
 from waitlake.sources.daily_table import as_table_rows
@@ -93,3 +93,10 @@ def test_an_ingest_keeps_each_store_day_in_one_file(spark, lake):
 def test_a_merge_and_the_numbering_of_its_rows_give_no_task_many_rows(stored):
     for result in (merge.keep_last(as_table_rows(stored)), merge.in_stored_order(stored)):
         assert_small_tasks(result)
+
+
+def test_the_daily_profile_is_counted_by_enough_tasks(stored, plan_of):
+    profile = quality.daily_profile(stored.union(stored))
+    (n_tasks,) = tasks_by_store(plan_of(profile))
+    assert n_tasks >= 2 * len(ROWS) / TASK_ROWS
+    assert values(profile, "n_rows", "n_repeats", "n_backward") == [(2 * len(ROWS), len(ROWS), 0)]

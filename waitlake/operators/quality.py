@@ -7,7 +7,7 @@ from waitlake.functions.clock import clock_minutes, clock_text, is_time_of_day
 from waitlake.functions.columns import any_of, computed_once
 from waitlake.operators.cleaning import day_so_far, through_the_day
 from waitlake.operators.merge import without_nan
-from waitlake.operators.skew import broadcast_if_few, lookup, number_within, split_by_heat, with_previous
+from waitlake.operators.skew import broadcast_if_few, in_small_tasks, lookup, number_within, with_previous
 from waitlake.schemas import METRICS, READING_KEY, STORE_DAY
 from waitlake.session import materialize
 
@@ -33,7 +33,6 @@ def daily_profile(stored: DataFrame) -> DataFrame:
     }
 
     def count_per_key(rows: DataFrame, hot: bool) -> DataFrame:
-        rows = rows if hot else rows.repartition(*STORE_DAY)
         rows = rows.withColumn("minutes", computed_once(clock_minutes(F.col("obs_time"))))
         rows = rows.withColumn("good_clock", is_time_of_day(minutes))
         return (
@@ -42,7 +41,7 @@ def daily_profile(stored: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
         )
 
-    per_key = split_by_heat(without_nan(stored).select(*READING_KEY, "row_no", *METRICS), STORE_DAY, count_per_key)
+    per_key = in_small_tasks(without_nan(stored).select(*READING_KEY, "row_no", *METRICS), STORE_DAY, count_per_key)
     return per_key.groupBy("obs_date").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.col("n") - 1).alias("n_repeats"),
