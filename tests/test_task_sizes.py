@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import body, contents, files_in, fill, frame, response, setting, stored_rows, values
 from waitlake.operators import audit, merge, quality, skew
+from waitlake.operators.responses import dated_readings, decode, with_days
 from waitlake.plans.audit import repair
-from waitlake.plans.ingest import ingest
+from waitlake.plans.ingest import hold_decoded, ingest
 from waitlake.sources.daily_table import as_table_rows
 from waitlake.sources.lake import Lake
 from waitlake.sources.partitions import PartitionedTable
@@ -61,6 +62,13 @@ def assert_small_tasks(result) -> None:
     assert sizes.total() == len(ROWS) and max(sizes.values()) <= 2 * TASK_ROWS
 
 
+def assert_grouped_only_in_small_tasks(plan: str) -> None:
+    """For a plan over the stored rows and as many readings."""
+    (n_tasks,) = tasks_by_store(plan)
+    assert n_tasks >= 2 * len(ROWS) / TASK_ROWS
+    assert not re.search("Sort|Aggregate", plan.partition("Exchange hashpartitioning(store_id")[2])
+
+
 def test_an_audit_shuffles_each_side_once_to_enough_tasks(spark, stored, plan_of):
     changes = audit.repairs(stored, audit.audit_answers(responses(spark, "audit_payloads"), stored))
     one, other = tasks_by_store(plan_of(changes))
@@ -100,3 +108,10 @@ def test_the_daily_profile_is_counted_by_enough_tasks(stored, plan_of):
     (n_tasks,) = tasks_by_store(plan_of(profile))
     assert n_tasks >= 2 * len(ROWS) / TASK_ROWS
     assert values(profile, "n_rows", "n_repeats", "n_backward") == [(2 * len(ROWS), len(ROWS), 0)]
+
+
+def test_a_change_feed_sorts_only_in_small_tasks(spark, stored, plan_of):
+    feed = merge.change_feed(stored, dated_readings(hold_decoded(with_days(decode(responses(spark))))))
+    assert_grouped_only_in_small_tasks(plan_of(feed))
+    expected = [(store, "10:05", "update", 6, 5) for store in STORES if store % 2]
+    assert values(feed, "store_id", "obs_time", "change", "wait_data", "old_wait_data") == expected

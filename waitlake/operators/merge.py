@@ -15,7 +15,15 @@ from waitlake.functions.values import nan_to_null
 from waitlake.operators.days import distinct_days
 from waitlake.operators.layout import in_day_buckets
 from waitlake.operators.responses import dated_readings, decode, response_days, unpack_readings, with_days
-from waitlake.operators.skew import in_small_tasks, last_per_key, lookup, number_within, split_by_heat, with_previous
+from waitlake.operators.skew import (
+    STANDS_FOR,
+    in_small_tasks,
+    last_per_key,
+    lookup,
+    number_within,
+    split_by_heat,
+    with_previous,
+)
 from waitlake.schemas import METRICS, READING_KEY, REQUEST_KEY, STORE_DAY, TICKET_COUNTS
 from waitlake.session import materialize
 
@@ -84,18 +92,30 @@ def day_totals(stored: DataFrame) -> DataFrame:
     return stored.groupBy("obs_date").agg(*day_total_columns())
 
 
-def change_feed(stored: DataFrame, readings: DataFrame) -> DataFrame:
+def store_day_sizes(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """A ``counted`` for stored rows together with the readings of ``response_days``, which need not be unpacked."""
+    incoming = days.select(*STORE_DAY, F.col("n_readings").alias(STANDS_FOR))
+    return incoming.unionByName(stored.select(*STORE_DAY, F.lit(1).alias(STANDS_FOR)))
+
+
+def change_feed(stored: DataFrame, readings: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """What merging ``readings`` would do: an ``insert`` per new key, an ``update`` per key whose metrics change.
 
-    One aggregate finds both sides' winners, so there is no join, and copies are combined before the only shuffle.
+    One aggregate finds both sides' winners, so there is no join and only one shuffle. Most keys have too few copies to
+    be worth a sort before it, so only those of hot store-days are combined there. ``counted`` is that of
+    ``split_by_heat``.
     """
-    new = readings.select(*READING_KEY, F.struct(*LANDING_ORDER, *METRICS).alias("new"))
-    old = without_nan(stored).select(*READING_KEY, F.struct("row_no", *METRICS).alias("old"))
-    winners = (
-        new.unionByName(old, allowMissingColumns=True)
-        .groupBy(*READING_KEY)
-        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
-    )
+    new = readings.select(*READING_KEY, *LANDING_ORDER, *METRICS)
+    old = without_nan(stored).select(*READING_KEY, "row_no", *METRICS)
+    is_new = F.col("pos").isNotNull()
+
+    def last_of_each_side(rows: DataFrame, _: bool) -> DataFrame:
+        return rows.groupBy(*READING_KEY).agg(
+            F.max(F.when(is_new, F.struct(*LANDING_ORDER, *METRICS))).alias("new"),
+            F.max(F.when(~is_new, F.struct("row_no", *METRICS))).alias("old"),
+        )
+
+    winners = in_small_tasks(new.unionByName(old, allowMissingColumns=True), STORE_DAY, last_of_each_side, counted)
     is_insert = F.col("old").isNull()
     differs = any_of(~F.col("new")[metric].eqNullSafe(F.col("old")[metric]) for metric in METRICS)
     return winners.where(F.col("new").isNotNull() & (is_insert | differs)).select(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from waitlake.operators.catalog import with_listing
 from waitlake.operators.days import distinct_days, is_among
-from waitlake.operators.merge import day_totals, days_that_would_change, keep_last, not_superseded
+from waitlake.operators.merge import day_totals, days_that_would_change, keep_last, not_superseded, store_day_sizes
 from waitlake.operators.responses import decode, is_rejected, response_days, unpack_readings, with_days
-from waitlake.operators.skew import STANDS_FOR, broadcast_if_few
+from waitlake.operators.skew import broadcast_if_few
 from waitlake.plans.reports import report
 from waitlake.schemas import STORE_DAY
 from waitlake.session import materialize
@@ -87,8 +87,7 @@ def merge_responses(lake: Lake, dated: DataFrame, options: MergeOptions) -> Data
         stored = stored_on(touched)
         as_received = set() if options.dedup_new_days else touched - set(table.days(touched))
         keeps_repeats = is_among(as_received) | F.col("settled").isNotNull() if as_received or has_repairs else None
-        sizes = days.where(is_among(touched)).select(*STORE_DAY, F.col("n_readings").alias(STANDS_FOR))
-        sizes = sizes.unionByName(stored.select(*STORE_DAY, F.lit(1).alias(STANDS_FOR)))
+        sizes = store_day_sizes(stored, days.where(is_among(touched)))
         rows = stored.unionByName(readings_on(touched), allowMissingColumns=True)
         table.write_arranged(keep_last(rows, keeps_repeats, sizes))
     totals = incoming.select("obs_date", "incoming_rows").join(day_totals(table.read(touched)), "obs_date")

@@ -12,7 +12,7 @@ from waitlake.operators.catalog import with_identity
 from waitlake.operators.coverage import requests_to_retry
 from waitlake.operators.days import distinct_days
 from waitlake.operators.redating import redate
-from waitlake.operators.responses import dated_readings, decode, is_rejected
+from waitlake.operators.responses import dated_readings, decode, is_rejected, response_days
 from waitlake.plans.backfill import collect_yesterday
 from waitlake.plans.ingest import MergeOptions, hold_decoded, ingest
 from waitlake.plans.maintenance import archive_superseded
@@ -93,8 +93,9 @@ def redate_gapped_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of an ingest: the rows it would insert and the stored values it would overwrite."""
-    readings = dated_readings(with_identity(dated_responses(spark, data_dir), load(spark, data_dir, "stores")))
-    return merge.change_feed(load(spark, data_dir, "observations"), readings)
+    stored = load(spark, data_dir, "observations")
+    dated = hold_decoded(with_identity(dated_responses(spark, data_dir), load(spark, data_dir, "stores")))
+    return merge.change_feed(stored, dated_readings(dated), merge.store_day_sizes(stored, response_days(dated)))
 
 
 def source_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
