@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import body, contents, files_in, fill, frame, response, setting, stored_rows, values
+from tests.builders import body, contents, day, files_in, fill, frame, response, setting, stored_rows, values
 from waitlake.operators import audit, merge, quality, skew
 from waitlake.operators.responses import dated_readings, decode, with_days
 from waitlake.plans.audit import repair
@@ -16,6 +16,7 @@ from waitlake.plans.ingest import hold_decoded, ingest
 from waitlake.sources.daily_table import as_table_rows
 from waitlake.sources.lake import Lake
 from waitlake.sources.partitions import PartitionedTable
+from waitlake.streaming import monitoring
 
 STORES = range(600)
 TIMES = ["10:00", "10:05"]
@@ -115,3 +116,18 @@ def test_a_change_feed_sorts_only_in_small_tasks(spark, stored, plan_of):
     assert_grouped_only_in_small_tasks(plan_of(feed))
     expected = [(store, "10:05", "update", 6, 5) for store in STORES if store % 2]
     assert values(feed, "store_id", "obs_time", "change", "wait_data", "old_wait_data") == expected
+
+
+def test_only_one_reading_of_each_response_competes_for_the_board(spark, lake):
+    two_days = body(["22:00", "9:05", "09:05", "09:10", "25:00", "late"], [1, 2, 3, None, 5, 6])
+    last_day_without_a_wait = body(["10:00", "11:00", "09:00"], [7, 8, None])
+    texts = [two_days, last_day_without_a_wait, body(["10:00"]), None]
+    batch = frame(spark, "payloads", [response(store, store, 1, 2, text) for store, text in enumerate(texts)])
+    with (
+        patch.object(monitoring, "start", lambda _lake, _name, rows, handle, _every: handle(rows, 0)),
+        patch.object(type(batch), "groupBy", autospec=True, side_effect=type(batch).groupBy) as group,
+    ):
+        monitoring.follow_latest_readings(lake, batch)
+    assert group.call_args.args[0].count() == 2
+    board = values(monitoring.latest_readings(lake).read(), "store_id", "obs_date", "minute_of_day", "wait_data")
+    assert board == [(0, day(2), 545, 3), (1, day(1), 660, 8)]

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waitlake.functions.clock import clock_minutes, is_time_of_day
 from waitlake.functions.columns import computed_once
-from waitlake.operators.responses import dated_readings, decode, is_rejected, with_days
+from waitlake.operators.responses import decode, is_rejected, with_days
 from waitlake.operators.streaks import STREAKS, extend_streaks
 from waitlake.plans.reports import log
 from waitlake.schemas import METRICS
@@ -69,15 +69,32 @@ def follow_latest_readings(lake: Lake, responses: DataFrame, every: str | None =
     reading = F.struct("obs_date", "minute_of_day", "arrival", "pos", *METRICS)
 
     def handle(batch: DataFrame, _: int) -> None:
-        readings = dated_readings(with_days(decode(batch)))
-        readings = readings.withColumn("minute_of_day", computed_once(clock_minutes(F.col("obs_time"))))
-        readings = readings.where(is_time_of_day(F.col("minute_of_day")) & F.col("wait_data").isNotNull())
-        contenders = readings.select(*board.columns).unionByName(board.read())
+        contenders = _latest_of_each(with_days(decode(batch))).unionByName(board.read())
         board.replace(contenders.groupBy("store_id").agg(F.max(reading).alias("latest")).select("store_id", "latest.*"))
 
     return start(lake, "latest_readings", responses, handle, every)
 
 
+def _latest_of_each(dated: DataFrame) -> DataFrame:
+    """Each response's most recent reading that has a time of day and a wait.
+
+    It is picked inside the response's own row, so a task has one row per response to sort and not one per reading.
+    """
+
+    def latest_of_day(first: Column, day_no: Column) -> Column:
+        def moment(pos: Column) -> Column:
+            minutes = clock_minutes(F.get("times", pos)).alias("minute_of_day")
+            return F.struct(F.date_add("oldest_date", day_no).alias("obs_date"), minutes, pos.alias("pos"))
+
+        positions = F.sequence(first, F.coalesce(F.get("day_starts", day_no + 1), "n_times") - 1)
+        moments = F.transform(F.filter(positions, lambda pos: F.get("wait_data", pos).isNotNull()), moment)
+        return F.array_max(F.filter(moments, lambda each: is_time_of_day(each["minute_of_day"])))
+
+    picked = dated.withColumn("latest", computed_once(F.array_max(F.transform("day_starts", latest_of_day))))
+    metrics = (F.get(metric, F.col("latest.pos")).alias(metric) for metric in METRICS)
+    return picked.where(F.col("latest").isNotNull()).select("store_id", "arrival", "latest.*", *metrics)
+
+
 def _ended_streaks(lake: Lake) -> BatchLog:
     return BatchLog(lake.spark, lake.path("failure_streaks/ended"), STREAKS)
 
