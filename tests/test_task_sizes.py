@@ -131,3 +131,11 @@ def test_only_one_reading_of_each_response_competes_for_the_board(spark, lake):
     assert group.call_args.args[0].count() == 2
     board = values(monitoring.latest_readings(lake).read(), "store_id", "obs_date", "minute_of_day", "wait_data")
     assert board == [(0, day(2), 545, 3), (1, day(1), 660, 8)]
+
+
+def test_a_resumed_ingest_compares_the_keys_only_in_small_tasks(spark, plan_of):
+    readings = dated_readings(hold_decoded(with_days(decode(responses(spark)))))
+    with patch.object(merge, "distinct_days", wraps=merge.distinct_days) as days_of:
+        assert merge.days_that_would_change(readings, readings) == set()
+    assert_grouped_only_in_small_tasks(plan_of(days_of.call_args.args[0]))
+    assert merge.days_that_would_change(readings.where("store_id > 0"), readings) == {day(1)}

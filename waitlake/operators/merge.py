@@ -71,15 +71,20 @@ def in_stored_order(stored: DataFrame, *extra: str) -> DataFrame:
     return numbered.select("obs_date", "region", "store_id", "store_name", seq, "obs_time", *METRICS, *extra)
 
 
-def days_that_would_change(stored: DataFrame, incoming: DataFrame) -> set[date]:
-    """The days on which a merge has anything to do: a key is new, has a later response, or is stored twice."""
+def days_that_would_change(stored: DataFrame, incoming: DataFrame, counted: DataFrame | None = None) -> set[date]:
+    """The days on which a merge has anything to do: a key is new, has a later response, or is stored twice.
+
+    ``counted`` is that of ``split_by_heat``.
+    """
     old = stored.select(*READING_KEY, F.col("arrival").alias("old"), F.lit(1).alias("n_stored"))
     new = incoming.select(*READING_KEY, F.col("arrival").alias("new"))
-    per_key = (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy(*READING_KEY)
-        .agg(F.count("n_stored").alias("n_stored"), F.max("old").alias("old"), F.max("new").alias("new"))
-    )
+
+    def compare(rows: DataFrame, _: bool) -> DataFrame:
+        return rows.groupBy(*READING_KEY).agg(
+            F.count("n_stored").alias("n_stored"), F.max("old").alias("old"), F.max("new").alias("new")
+        )
+
+    per_key = in_small_tasks(old.unionByName(new, allowMissingColumns=True), STORE_DAY, compare, counted)
     return distinct_days(per_key.where("n_stored != 1 OR NOT greatest(old, new) <=> old"))
 
 

@@ -82,7 +82,9 @@ def merge_responses(lake: Lake, dated: DataFrame, options: MergeOptions) -> Data
         return rows.withColumn("settled", F.lit(None)) if settled is None else rows.join(settled, STORE_DAY, "left")
 
     if options.resume and (begun := distinct_days(stored_on(touched).where(F.col("arrival").isNotNull()))):
-        touched -= begun - days_that_would_change(stored_on(begun).where("settled IS NULL"), readings_on(begun))
+        stored = stored_on(begun).where("settled IS NULL")
+        sizes = store_day_sizes(stored, days.where(is_among(begun)))
+        touched -= begun - days_that_would_change(stored, readings_on(begun), sizes)
     if touched:
         stored = stored_on(touched)
         as_received = set() if options.dedup_new_days else touched - set(table.days(touched))
